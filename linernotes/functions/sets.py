@@ -1,0 +1,13 @@
+"""Compare sets without collecting them."""
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def set_fingerprint(member: str) -> Column:
+    """An aggregate over distinct members that is equal for equal sets: their `size` and 128 bits of hash."""
+    return F.struct(
+        F.count(F.lit(1)).alias("size"),
+        F.bit_xor(F.xxhash64(F.lit(1), member)).alias("high"),
+        F.bit_xor(F.xxhash64(F.lit(2), member)).alias("low"),
+    )
