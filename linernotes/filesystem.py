@@ -1,5 +1,7 @@
 """Small file operations through Spark's own Hadoop configuration, so that any shared store works."""
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -8,6 +10,12 @@ def _locate(spark: SparkSession, path: str):
     return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The absolute form of a path, with its scheme."""
+    store, target = _locate(spark, path)
+    return store.makeQualified(target).toString()
+
+
 def is_file(spark: SparkSession, path: str) -> bool:
     store, target = _locate(spark, path)
     return store.exists(target) and store.getFileStatus(target).isFile()
@@ -18,17 +26,15 @@ def make_folder(spark: SparkSession, path: str) -> None:
     store.mkdirs(target)
 
 
-def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
-    """The paths that a glob pattern matches."""
+def last_match(spark: SparkSession, pattern: str) -> str | None:
+    """The alphabetically last path that a glob pattern matches, if any."""
     store, target = _locate(spark, pattern)
-    return [status.getPath().toString() for status in store.globStatus(target) or ()]
+    matches = store.globStatus(target)
+    return matches[len(matches) - 1].getPath().toString() if matches else None
 
 
-def read_text(spark: SparkSession, path: str) -> str | None:
-    """The content of a small text file, or None if there is no such file."""
+def read_text(spark: SparkSession, path: str) -> str:
     store, target = _locate(spark, path)
-    if not store.exists(target):
-        return None
     stream = store.open(target)
     try:
         return bytes(stream.readAllBytes()).decode("utf-8")
@@ -36,17 +42,17 @@ def read_text(spark: SparkSession, path: str) -> str | None:
         stream.close()
 
 
-def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Write a small new text file, which appears whole or not at all."""
+def write_new_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small text file, which appears whole or not at all. An existing file is never replaced."""
     store, target = _locate(spark, path)
-    draft = target.suffix(".draft")
+    draft = target.suffix(f".{uuid.uuid4().hex}.draft")
     stream = store.create(draft, False)
     try:
         stream.write(bytearray(text.encode("utf-8")))
     finally:
         stream.close()
-    if not store.rename(draft, target):
-        raise OSError(f"could not write {path}")
+    if store.exists(target) or not store.rename(draft, target):
+        raise FileExistsError(path)
 
 
 def row_group_sizes(spark: SparkSession, file_uri: str) -> list[int]:
@@ -54,22 +60,9 @@ def row_group_sizes(spark: SparkSession, file_uri: str) -> list[int]:
     jvm = spark._jvm
     parquet = jvm.org.apache.parquet.hadoop
     path = jvm.org.apache.hadoop.fs.Path(jvm.java.net.URI(file_uri))
-    reader = parquet.ParquetFileReader.open(parquet.util.HadoopInputFile.fromPath(path, spark._jsc.hadoopConfiguration()))
+    file = parquet.util.HadoopInputFile.fromPath(path, spark._jsc.hadoopConfiguration())
+    reader = parquet.ParquetFileReader.open(file)
     try:
         return [group.getTotalByteSize() for group in reader.getRowGroups().toArray()]
     finally:
         reader.close()
-
-
-class OwnFolder:
-    """A folder that this process creates, and whose content it may therefore discard again."""
-
-    def __init__(self, spark: SparkSession, path: str):
-        self.path = path
-        self._store, self._root = _locate(spark, path)
-        if self._store.exists(self._root):
-            raise FileExistsError(path)
-        self._store.mkdirs(self._root)
-
-    def discard(self, child: str) -> None:
-        self._store.delete(self._root.suffix(f"/{child}"), True)

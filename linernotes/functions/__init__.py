@@ -1 +1 @@
-"""Column expressions that read raw text cells. All of them run inside the JVM."""
+"""Column expressions, most of them for reading raw text cells. All of them run inside the JVM."""

@@ -17,8 +17,8 @@ def is_well_quoted(text: Column) -> Column:
     return text.rlike(rf"\A{_CELL}(?:(?:,|\r?\n){_CELL})*+\z")
 
 
-def first_record(text: Column) -> Column:
-    return F.regexp_extract(text, rf"\A{_RECORD}", 0)
+def count_quotes(text: Column) -> Column:
+    return F.octet_length(text) - F.octet_length(F.replace(text, F.lit('"')))
 
 
 def split_records(text: Column) -> Column:
@@ -32,11 +32,6 @@ def split_cells(record: Column) -> Column:
     return F.when(record.contains('"'), between_quotes).otherwise(F.split(record, ","))
 
 
-def count_cells(record: Column) -> Column:
-    outside_quotes = F.when(record.contains('"'), F.regexp_replace(record, _QUOTED, "")).otherwise(record)
-    return F.regexp_count(outside_quotes, F.lit(",")) + 1
-
-
 def unquote(cell: Column) -> Column:
     inner = F.replace(cell.substr(F.lit(2), F.length(cell) - 2), F.lit('""'), F.lit('"'))
     return F.when(cell.startswith('"'), inner).otherwise(cell)

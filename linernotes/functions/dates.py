@@ -13,9 +13,9 @@ def date_piece(date: Column, index: int) -> Column:
     return F.get(F.split(date, "-"), index)
 
 
-def piece_number(piece: Column) -> Column:
-    """A date piece as a smallint; null unless, trimmed, it is all digits and fits."""
-    return first_match(piece, ONLY_DIGITS).try_cast("smallint")
+def date_numbers(date: Column) -> Column:
+    """One smallint for each piece of a date; null unless the piece, trimmed, is all digits and fits."""
+    return F.transform(F.split(date, "-"), lambda piece: first_match(piece, ONLY_DIGITS).try_cast("smallint"))
 
 
 def decade(year: Column) -> Column:

@@ -1,4 +1,9 @@
-"""Lenient numbers: a cell is read as far as it looks like a number, and the rest is ignored."""
+"""Lenient numbers: a cell is read as far as it looks like a number, and the rest is ignored.
+
+Nearly all cells are ordinary numbers, which a cast reads three times faster than a pattern does. The cast is tried
+first, but only on cells where it cannot disagree with the pattern: it would also accept control characters, `inf`
+and hexadecimal notation.
+"""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -11,16 +16,24 @@ LEADING_NUMBER = rf"\A{WHITE_SPACE_PATTERN}*+([+-]?(?:(?:[0-9]++\.?[0-9]*+|\.[0-
 # Bounds of the danceability labels; both belong to Medium.
 MEDIUM_FROM = 0.5
 HIGH_ABOVE = 0.6
+DANCEABILITY_LABELS = ("Low", "Medium", "High")
+
+
+def _starts_with_digits(text: Column) -> Column:
+    # A colon is the character after 9.
+    return text.between("0", ":") | text.between("-0", "-:")
 
 
 def leading_integer(text: Column, as_type: str = "bigint") -> Column:
     """'12.9' gives 12 and '1e3' gives 1. Null if there are no digits or they do not fit `as_type`."""
-    return first_match(text, LEADING_INTEGER).try_cast(as_type)
+    ordinary = F.when(_starts_with_digits(text), F.substring_index(text, ".", 1).try_cast("int"))
+    return F.coalesce(ordinary.cast(as_type), first_match(text, LEADING_INTEGER).try_cast(as_type))
 
 
 def leading_number(text: Column) -> Column:
     """'-5.5 dB' gives -5.5 and '6e-1' gives 0.6. May be infinite; null, never NaN, if there is no number."""
-    return first_match(text, LEADING_NUMBER).cast("double")
+    ordinary = F.when(_starts_with_digits(text) & ~text.contains("x") & ~text.contains("X"), text.try_cast("double"))
+    return F.coalesce(ordinary, first_match(text, LEADING_NUMBER).cast("double"))
 
 
 def finite(number: Column) -> Column:
@@ -30,14 +43,10 @@ def finite(number: Column) -> Column:
 
 def danceability_label(score: Column) -> Column:
     """High, Medium or Low. A missing score reads Low."""
-    return F.when(score > HIGH_ABOVE, "High").when(score >= MEDIUM_FROM, "Medium").otherwise("Low")
+    low, medium, high = DANCEABILITY_LABELS
+    return F.when(score > HIGH_ABOVE, high).when(score >= MEDIUM_FROM, medium).otherwise(low)
 
 
 def whole_quotient(dividend: Column, divisor: Column | int) -> Column:
     """Integer division, which stays exact where a division of doubles would not."""
     return F.call_function("div", dividend, F.lit(divisor))
-
-
-def mean(column: str) -> Column:
-    """The plain mean of a column of any numeric type, as a double."""
-    return F.avg(F.col(column).cast("double"))

@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 # White space: U+0009 to U+000D, every Unicode separator, and the byte order mark.
 WHITE_SPACE = (
-    "\t\n\v\f\r              "
-    "    　﻿"
+    "\t\n\v\f\r \u00a0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+    "\u2028\u2029\u202f\u205f\u3000\ufeff"
 )
 WHITE_SPACE_PATTERN = r"[\t-\r\p{Z}\x{FEFF}]"
 

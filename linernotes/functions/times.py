@@ -1,4 +1,4 @@
-"""UTC periods of a timestamp, whatever the session's time zone."""
+"""Arithmetic on timestamps that gives the same result in every session time zone."""
 
 from datetime import timedelta
 
@@ -12,6 +12,16 @@ def microseconds(span: timedelta) -> int:
     return span // timedelta(microseconds=1)
 
 
+def from_microseconds(since_epoch: int | None) -> Column:
+    """A constant timestamp. A Python datetime would pass through the local time zone on its way."""
+    return F.timestamp_micros(F.lit(since_epoch).cast("bigint"))
+
+
+def shifted(moment: Column, span: timedelta) -> Column:
+    """The moment an exact span later. Adding an interval would count its days by the local calendar."""
+    return F.timestamp_micros(F.unix_micros(moment) + microseconds(span))
+
+
 def period_number(moment: Column, length: timedelta) -> Column:
     """How many whole periods lie between the epoch and the moment; negative before the epoch."""
     since_epoch = F.unix_micros(moment)

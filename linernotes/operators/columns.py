@@ -1,6 +1,7 @@
 """Small reshaping steps."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
+from functools import reduce
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -8,13 +9,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, StructType
 
 
-def evaluate_once(rows: DataFrame, **columns: Column) -> DataFrame:
+def evaluate_once(rows: DataFrame, /, **columns: Column) -> DataFrame:
     """Add costly columns so that each is computed once per row.
 
-    Catalyst copies a projected expression into every filter that reads it. It cannot do that with the output of a
-    generator, and this one yields exactly one row for each input row.
+    Catalyst copies a projected expression into every filter that reads it, unless the projection is nondeterministic.
+    The partition number makes it so, and the filter on that number, which every row passes, keeps it in the plan.
     """
-    return rows.select("*", F.inline(F.array(F.struct(*[value.alias(name) for name, value in columns.items()]))))
+    marked = rows.withColumns({**columns, "_partition": F.spark_partition_id()})
+    return marked.where(F.col("_partition") >= 0).drop("_partition")
 
 
 def decimals_as_doubles(rows: DataFrame) -> DataFrame:
@@ -28,8 +30,21 @@ def names_where(conditions: Mapping[str, Column]) -> Column:
     return F.concat_ws(",", *[F.when(condition, name) for name, condition in conditions.items()])
 
 
+def union_all(parts: Iterable[DataFrame]) -> DataFrame:
+    """All rows of all parts, by column name. A column that a part lacks is null there."""
+    return reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), parts)
+
+
+def no_rows(spark: SparkSession, schema: str) -> DataFrame:
+    """An empty table that the optimizer knows to be empty, so that joins and unions with it cost nothing."""
+    nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in StructType.fromDDL(schema)]
+    return spark.range(1).select(*nulls).where(F.lit(False))
+
+
 def small_table(spark: SparkSession, rows: Sequence[Sequence], schema: str) -> DataFrame:
     """A DataFrame of a few known rows. Going through Arrow spares every later action a Python worker."""
+    if not rows:
+        return no_rows(spark, schema)
     struct = StructType.fromDDL(schema)
     columns = {name: [row[index] for row in rows] for index, name in enumerate(struct.names)}
     return spark.createDataFrame(pa.table(columns), struct)

@@ -5,10 +5,21 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linernotes.scratch import checkpoint
+from linernotes.scratch import counted
 
 TILE_ROWS = 500
-MAX_BROADCAST_KEYS = 100_000
+MAX_BROADCAST_ROWS = 200_000
+
+
+def broadcast_if_few(rows: DataFrame, count: int) -> DataFrame:
+    """Broadcast narrow rows whose number is known to be small; leave any others to a shuffle join."""
+    return F.broadcast(rows) if count <= MAX_BROADCAST_ROWS else rows
+
+
+def shuffle_partitions(rows: DataFrame) -> int:
+    """The session's partition count. Asking for it by number stops Spark from merging partitions that are small to
+    read but costly to process."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: str | Sequence[str], how: str = "inner") -> DataFrame:
@@ -30,26 +41,33 @@ def lookup_condition(rows: str, table: str, key: str) -> str:
     return f"{rows}.{key} = {table}.{key} AND hash({rows}.{key}) = hash({table}.{key})"
 
 
+def having(rows: DataFrame, table: DataFrame, *keys: str) -> DataFrame:
+    """The `rows` whose key is in a `table` that has few rows per key."""
+    return lookup(rows, table.select(*keys), keys, "left_semi").select(*rows.columns)
+
+
+def lacking(rows: DataFrame, table: DataFrame, *keys: str) -> DataFrame:
+    """The `rows` whose key is not in a `table` that has few rows per key."""
+    return lookup(rows, table.select(*keys), keys, "left_anti").select(*rows.columns)
+
+
 def tiled_join(
-    left: DataFrame, right: DataFrame, key: str, spread_by: str, how: str = "inner", tile_rows: int = TILE_ROWS
+    left: DataFrame, right: DataFrame, key: str, spread_by: Sequence[str], how: str = "inner", tile_rows: int = TILE_ROWS
 ) -> DataFrame:
     """An inner or left join in which a key may have many rows on both sides, and so a very large result.
 
-    The left rows of such a key are dealt into tiles by `spread_by`, a column that tells them apart. Each tile meets
+    The left rows of such a key are dealt into tiles by `spread_by`, columns that tell them apart. Each tile meets
     the key's right rows in a task of its own. The left side is read twice, so it should be cheap to read.
     """
     sizes = left.groupBy(key).count().where(F.col("count") > tile_rows)
-    crowded = checkpoint(sizes.select(key, F.ceil(F.col("count") / tile_rows).alias("_tiles")))
-    crowded_keys = crowded.count()
+    crowded, crowded_keys = counted(sizes.select(key, F.ceil(F.col("count") / tile_rows).alias("_tiles")))
     if crowded_keys == 0:
         return lookup(left, right, key, how)
-    if crowded_keys <= MAX_BROADCAST_KEYS:
-        crowded = F.broadcast(crowded)
 
-    tiles = F.coalesce("_tiles", F.lit(1))
-    dealt = lookup(left, crowded, key, "left").withColumn("_tile", F.pmod(F.xxhash64(spread_by), tiles))
+    crowded = broadcast_if_few(crowded, crowded_keys)
+    partitions = shuffle_partitions(left)
+    tiles = F.least(F.coalesce("_tiles", F.lit(1)), F.lit(4 * partitions))
+    dealt = lookup(left, crowded, key, "left").withColumn("_tile", F.pmod(F.xxhash64(*spread_by), tiles))
     copied = lookup(right, crowded, key, "left").withColumn("_tile", F.explode(F.sequence(F.lit(0), tiles - 1)))
-    # A fixed partition count stops Spark from merging tiles that are small to read but large to write.
-    partitions = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     dealt = dealt.drop("_tiles").repartition(partitions, key, "_tile")
     return dealt.join(copied.drop("_tiles").hint("merge"), [key, "_tile"], how).drop("_tile")

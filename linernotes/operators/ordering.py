@@ -30,6 +30,11 @@ def first_per_group(rows: DataFrame, keys: Sequence[str], order: Sequence[Column
     return top_per_group(rows, keys, order, 1, "_place").drop("_place")
 
 
+def last_per_key(rows: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
+    """Per key, the row that comes last by the `order` columns."""
+    return first_per_group(rows, [key], [F.desc(column) for column in order])
+
+
 def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str, after: int = 0) -> tuple[DataFrame, int]:
     """Number all rows in order, without gaps, from `after` + 1. Also returns the last number given out.
 
@@ -74,10 +79,15 @@ class OrderedGroups:
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> "OrderedGroups":
-        """Keys must not be null, and the order must tell the rows of a group apart. `rows` is read twice."""
+        """Keys must not be null, and only rows that differ in `order` can be sliced apart. `rows` is read twice."""
         sliced = rows.repartitionByRange(*keys, *order).withColumn(_SLICE, F.spark_partition_id())
         return cls(checkpoint(sliced), keys, order)
 
+    @classmethod
+    def presliced(cls, rows: DataFrame, keys: Sequence[str], slice_by: str, order: Sequence[str]) -> "OrderedGroups":
+        """For stored rows that are ordered by `slice_by` first, a column whose every value has a bounded share."""
+        return cls(rows.withColumn(_SLICE, F.col(slice_by)), keys, order)
+
     @property
     def rows(self) -> DataFrame:
         return self.sliced.drop(_SLICE)
@@ -100,12 +110,12 @@ class OrderedGroups:
 
         part = [_SLICE, *self.keys]
         subtotals = self.sliced.groupBy(*part).agg(fold.aggregate(value).alias("_subtotal"))
-        # Only one group can continue into a slice, so this has at most one row per partition.
+        # Only one group can continue into a slice, so at most one row per slice is left of this.
         carried = subtotals.select(*part, so_far(F.col("_subtotal"), self.keys, [_SLICE]).alias("_carried"))
         carried = carried.where(F.col("_carried").isNotNull())
         rows = (
             self.sliced.withColumn(name, so_far(value, part, self.order))
-            .join(F.broadcast(carried), part, "left")
+            .join(carried, part, "left")
             .withColumn(name, fold.combine(F.col("_carried"), F.col(name)))
         )
         return OrderedGroups(rows.select(*self.sliced.columns, name), self.keys, self.order)

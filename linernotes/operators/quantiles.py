@@ -8,6 +8,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from linernotes.functions.aggregates import row_count
 from linernotes.functions.numbers import whole_quotient
 from linernotes.operators.joins import lookup
 from linernotes.operators.ordering import SUM, OrderedGroups
@@ -17,7 +18,7 @@ def value_ranks(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     """Per group and distinct value: the number of rows `equal` to it, `below` it, and in the group (`total`)."""
     if not keys:
         return value_ranks(rows.withColumn("_all", F.lit(0)), ["_all"], value).drop("_all")
-    counts = OrderedGroups.of(rows.groupBy(*keys, value).agg(F.count(F.lit(1)).alias("equal")), keys, [value])
+    counts = OrderedGroups.of(rows.groupBy(*keys, value).agg(row_count().alias("equal")), keys, [value])
     totals = counts.rows.groupBy(*keys).agg(F.sum("equal").alias("total"))
     return lookup(counts.before("below", SUM, F.col("equal")).rows, totals, keys)
 
@@ -42,4 +43,6 @@ def medians(rows: DataFrame, keys: Sequence[str], value: str, name: str) -> Data
 
 def quartiles(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     """Per group of n rows, `q1` and `q3`: the values at positions ceil(n/4) and ceil(3n/4)."""
-    return values_at(rows, keys, value, q1=lambda n: whole_quotient(n + 3, 4), q3=lambda n: whole_quotient(3 * n + 3, 4))
+    return values_at(
+        rows, keys, value, q1=lambda n: whole_quotient(n + 3, 4), q3=lambda n: whole_quotient(3 * n + 3, 4)
+    )

@@ -3,12 +3,13 @@
 Parquet tables enforce neither NOT NULL nor lengths, so every constraint is checked here.
 """
 
-from dataclasses import dataclass
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from linernotes.functions.dates import ONLY_DIGITS, date_piece, piece_number
+from linernotes.functions.dates import ONLY_DIGITS, date_numbers, date_piece
 from linernotes.functions.numbers import LEADING_INTEGER, LEADING_NUMBER, leading_integer, leading_number
 from linernotes.functions.text import cell
 from linernotes.operators.columns import evaluate_once
@@ -23,7 +24,7 @@ OUT_OF_RANGE = "out_of_range"
 class Rule:
     """How one stored column is filled.
 
-    `parsed` is the costly reading of the cell, if there is one; the other expressions see it as `parsed_<name>`.
+    `readings` are the costly readings of the cell, by the names under which the other expressions use them.
     `value` is meaningful only where `fits` is true, and `reason` only where it is not.
     """
 
@@ -31,11 +32,12 @@ class Rule:
     value: Column
     fits: Column
     reason: Column
-    parsed: Column | None = None
+    readings: Mapping[str, Column] = field(default_factory=dict)
 
 
-def _parsed(column: StoredColumn) -> Column:
-    return F.col(f"parsed_{column.name}")
+def _reading(column: StoredColumn, parsed: Column) -> tuple[Column, dict[str, Column]]:
+    name = f"parsed_{column.field}"
+    return F.col(name), {name: parsed}
 
 
 def _number_fault(text: Column, pattern: str) -> Column:
@@ -48,38 +50,41 @@ def text_rule(column: StoredColumn, text: Column | None = None) -> Rule:
     return Rule(column, text, F.length(text) <= column.max_length, F.lit(TOO_LONG))
 
 
-def label_rule(column: StoredColumn, label: Column) -> Rule:
-    """A derived value that always fits."""
-    return Rule(column, label, F.lit(True), F.lit(None).cast("string"))
+def label_rule(column: StoredColumn, label: Callable[[Column], Column]) -> Rule:
+    """A label for the cell's leading number, which always fits."""
+    number, readings = _reading(column, leading_number(F.col(column.field)))
+    return Rule(column, label(number), F.lit(True), F.lit(None).cast("string"), readings)
 
 
 def integer_rule(column: StoredColumn, default: int | None = None) -> Rule:
     """The cell's leading integer. A default stands in for a missing one, but not for one that is too large."""
     text = cell(column.field)
-    number = leading_integer(text, column.type)
+    parsed = leading_integer(F.col(column.field), column.type)
     if default is not None:
-        number = F.coalesce(number, F.when(~text.rlike(LEADING_INTEGER), default))
-    return Rule(column, _parsed(column), _parsed(column).isNotNull(), _number_fault(text, LEADING_INTEGER), number)
+        parsed = F.coalesce(parsed, F.when(~text.rlike(LEADING_INTEGER), default))
+    number, readings = _reading(column, parsed)
+    return Rule(column, number, number.isNotNull(), _number_fault(text, LEADING_INTEGER), readings)
 
 
 def feature_rule(column: StoredColumn) -> Rule:
     """The cell's leading number, as a decimal."""
-    text, number = cell(column.field), _parsed(column)
+    number, readings = _reading(column, leading_number(F.col(column.field)))
     fits = number.isNotNull() & (F.abs(number) < FEATURE_LIMIT)
-    return Rule(column, number.try_cast(column.type), fits, _number_fault(text, LEADING_NUMBER), leading_number(text))
+    return Rule(column, number.try_cast(column.type), fits, _number_fault(cell(column.field), LEADING_NUMBER), readings)
 
 
 def date_rule(column: StoredColumn, index: int) -> Rule:
     """A piece of the date cell, which may be absent but must otherwise be a number."""
-    piece = date_piece(cell(column.field), index)
-    fits = _parsed(column).isNotNull() | piece.isNull()
-    return Rule(column, _parsed(column), fits, _number_fault(piece, ONLY_DIGITS), piece_number(piece))
+    date = cell(column.field)
+    numbers, readings = _reading(column, date_numbers(date))
+    fits = (F.size(numbers) <= index) | F.get(numbers, index).isNotNull()
+    return Rule(column, F.get(numbers, index), fits, _number_fault(date_piece(date, index), ONLY_DIGITS), readings)
 
 
-def parse_cells(records: DataFrame, rules: tuple[Rule, ...]) -> DataFrame:
-    """Add what the rules' expressions need to raw records."""
-    parsed = {f"parsed_{rule.column.name}": rule.parsed for rule in rules if rule.parsed is not None}
-    return evaluate_once(records, **parsed)
+def parse_cells(records: DataFrame, rules: Sequence[Rule], **further: Column) -> DataFrame:
+    """Add the rules' readings, and any further costly columns, to raw records."""
+    readings = {name: parsed for rule in rules for name, parsed in rule.readings.items()}
+    return evaluate_once(records, **readings, **further)
 
 
 def fault(target: str, item_no: Column, column_name: str, reason: Column, raw_value: Column) -> Column:
@@ -93,7 +98,7 @@ def fault(target: str, item_no: Column, column_name: str, reason: Column, raw_va
     )
 
 
-def record_faults(target: str, rules: tuple[Rule, ...]) -> Column:
+def record_faults(target: str, rules: Sequence[Rule]) -> Column:
     """One fault for each rule that the record breaks."""
     checks = [
         F.when(~rule.fits, fault(target, F.lit(0), rule.column.name, rule.reason, cell(rule.column.field)))

@@ -5,37 +5,26 @@ A staged row has, besides the columns of its input that are not raw fields:
 - the columns of Tracks or Artists;
 - `outcome`: unnamed, too_short, rejected or stored;
 - `items`: its credited artist ids or its genres;
-- `flawed` and `faults`: whether, and why, the record or one of its items cannot be stored;
-- `record`: the raw cells.
+- `flawed`: whether the record passes the filters, but it or one of its items cannot be stored;
+- `record`: the raw cells of a flawed record.
 
-Staging never shuffles, and Spark computes only the columns that a caller goes on to use.
+Staging never shuffles, and it reads every cell once.
 """
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import cache, reduce
+from functools import cache, cached_property, reduce
 from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from linernotes.functions.lists import credit_items, genre_items
-from linernotes.functions.numbers import danceability_label, leading_integer, leading_number
+from linernotes.functions.lists import credit_items, genre_items, genre_tokens
+from linernotes.functions.numbers import danceability_label, leading_integer
 from linernotes.functions.text import cell
 from linernotes.operators import validation
 from linernotes.operators.validation import Rule
-from linernotes.schemas import (
-    ARTIST_FIELDS,
-    ARTIST_GENRES,
-    ARTISTS,
-    DATE_PARTS,
-    FEATURES,
-    TRACK_ARTISTS,
-    TRACK_FIELDS,
-    TRACKS,
-    LinkTable,
-    Table,
-)
+from linernotes.schemas import ARTIST, ARTISTS, DATE_PARTS, FEATURES, TRACK, TRACKS, Entity, LinkTable
 
 MIN_DURATION_MS = 60_000
 
@@ -43,6 +32,10 @@ UNNAMED = "unnamed"
 TOO_SHORT = "too_short"
 REJECTED = "rejected"
 STORED = "stored"
+OUTCOMES = (UNNAMED, TOO_SHORT, REJECTED, STORED)
+
+# Ways to read a genres cell: as a quoted list where it is one, or always as space-separated tokens.
+GENRE_READERS = {"list": genre_items, "tokens": genre_tokens}
 
 
 def is_named() -> Column:
@@ -55,14 +48,24 @@ def is_long_enough(min_duration_ms: int = MIN_DURATION_MS) -> Column:
     return F.coalesce(leading_integer(F.col("duration_ms"), "double") >= min_duration_ms, F.lit(True))
 
 
-def kept_tracks(records: DataFrame, min_duration_ms: int = MIN_DURATION_MS) -> DataFrame:
-    """The raw track records that pass both filters, whether or not they can be stored."""
-    return records.where(is_named() & is_long_enough(min_duration_ms))
+def is_kept(min_duration_ms: int = MIN_DURATION_MS) -> Column:
+    """Whether a raw track passes both filters, whether or not it can be stored."""
+    return is_named() & is_long_enough(min_duration_ms)
+
+
+def is_stored() -> Column:
+    """Whether a staged row passes the filters and fits its table."""
+    return F.col("outcome") == STORED
 
 
-def credited_ids(records: DataFrame) -> DataFrame:
-    """The distinct `ArtistId`s that raw track records name, empty and overlong ones included."""
-    return records.select(F.explode(credit_items(cell("id_artists"))).alias("ArtistId")).distinct()
+def track_id() -> Column:
+    """The id under which a raw track is stored: its own without trailing spaces."""
+    return F.rtrim(cell("id"))
+
+
+def credited_items() -> Column:
+    """The artist ids that a raw track names, empty and overlong ones included."""
+    return credit_items(cell("id_artists"))
 
 
 def stage_tracks(records: DataFrame, min_duration_ms: int = MIN_DURATION_MS) -> DataFrame:
@@ -70,13 +73,14 @@ def stage_tracks(records: DataFrame, min_duration_ms: int = MIN_DURATION_MS) ->
     return _track_staging(min_duration_ms).apply(records)
 
 
-def stage_artists(records: DataFrame) -> DataFrame:
+def stage_artists(records: DataFrame, genres: str = "list") -> DataFrame:
     """One staged row for each raw artist record, credited or not."""
-    return _artist_staging().apply(records)
+    return _artist_staging(genres).apply(records)
 
 
-def storable(staged: DataFrame) -> DataFrame:
-    return staged.where(F.col("outcome") == STORED)
+def stored_tracks(records: DataFrame) -> DataFrame:
+    """The staged rows of the raw track records that the Tracks table stores."""
+    return stage_tracks(records).where(is_stored())
 
 
 def link_rows(owners: DataFrame, table: LinkTable, *keep: str) -> DataFrame:
@@ -87,67 +91,79 @@ def link_rows(owners: DataFrame, table: LinkTable, *keep: str) -> DataFrame:
     return items.where(F.length(item.name) <= item.max_length).withColumn("item_no", F.col("item_no") + 1)
 
 
-def quarantine_rows(staged: DataFrame, origin: Sequence[str]) -> DataFrame:
+def quarantine_rows(staged: DataFrame, entity: Entity, origin: Sequence[str]) -> DataFrame:
     """One row per fault, with the `origin` columns that identify its record and the whole record as JSON."""
-    return staged.where("flawed").select(*origin, F.inline_outer("faults"), F.to_json("record").alias("record"))
-
-
-def without_sound_records(staged: DataFrame) -> DataFrame:
-    """Blank the raw cells that no quarantine row will need, which halves a checkpoint of staged rows."""
-    return staged.withColumn("record", F.when(F.col("flawed"), F.col("record")))
+    rules = _rules(entity)
+    flawed = staged.where("flawed").select(*origin, "outcome", "items", "record", "record.*")
+    faults = validation.parse_cells(flawed, rules).select(*origin, _faults(entity).alias("faults"), "record")
+    return faults.select(*origin, F.inline_outer("faults"), F.to_json("record").alias("record"))
 
 
 @dataclass(frozen=True, eq=False)
 class _Staging:
     """The expressions that stage one kind of record. They take hundreds of JVM calls to build, so they are kept."""
 
-    fields: tuple[str, ...]
-    rules: tuple[Rule, ...]
-    columns: tuple[Column, ...]
+    entity: Entity
+    items: Column
+    dropped_as: Column
 
     def apply(self, records: DataFrame) -> DataFrame:
-        passed_on = [name for name in records.columns if name not in self.fields]
-        return validation.parse_cells(records, self.rules).select(*passed_on, *self.columns)
-
-
-def _staging(
-    fields: tuple[str, ...], table: Table, rules: Sequence[Rule], links: LinkTable, items: Column, dropped_as: Column
-) -> _Staging:
-    rules = tuple(sorted(rules, key=lambda rule: table.columns.index(rule.column)))
-    kept = dropped_as.isNull()
-    fits = reduce(and_, [rule.fits for rule in rules])
-    overlong_item = F.exists(items, lambda item: F.length(item) > links.item.max_length)
-    faults = F.when(fits, validation.item_faults(links.name, links.item, items))
-    columns = (
-        *[rule.value.alias(rule.column.name) for rule in rules],
-        F.coalesce(dropped_as, F.when(fits, STORED).otherwise(REJECTED)).alias("outcome"),
-        items.alias("items"),
-        ((~fits | overlong_item) & kept).alias("flawed"),
-        faults.otherwise(validation.record_faults(table.name, rules)).alias("faults"),
-        F.struct(*[cell(field).alias(field) for field in fields]).alias("record"),
-    )
-    return _Staging(fields, rules, columns)
+        passed_on = [name for name in records.columns if name not in self.entity.fields]
+        parsed = validation.parse_cells(records, _rules(self.entity), items=self.items, dropped_as=self.dropped_as)
+        return parsed.select(*passed_on, *self._columns)
+
+    @cached_property
+    def _columns(self) -> list[Column]:
+        rules = _rules(self.entity)
+        fits = reduce(and_, [rule.fits for rule in rules])
+        overlong_item = F.exists("items", lambda item: F.length(item) > self.entity.links.item.max_length)
+        flawed = F.col("dropped_as").isNull() & (~fits | overlong_item)
+        return [
+            *[rule.value.alias(rule.column.name) for rule in rules],
+            F.coalesce("dropped_as", F.when(fits, STORED).otherwise(REJECTED)).alias("outcome"),
+            F.col("items"),
+            flawed.alias("flawed"),
+            F.when(flawed, F.struct(*[cell(field).alias(field) for field in self.entity.fields])).alias("record"),
+        ]
 
 
 @cache
 def _track_staging(min_duration_ms: int) -> _Staging:
-    rules = [
-        validation.text_rule(TRACKS["TrackId"], F.rtrim(cell("id"))),
+    dropped_as = F.when(~is_named(), UNNAMED).when(~is_long_enough(min_duration_ms), TOO_SHORT)
+    return _Staging(TRACK, credited_items(), dropped_as)
+
+
+@cache
+def _artist_staging(genres: str) -> _Staging:
+    return _Staging(ARTIST, GENRE_READERS[genres](cell("genres")), F.lit(None).cast("string"))
+
+
+@cache
+def _rules(entity: Entity) -> list[Rule]:
+    rules = _track_rules() if entity == TRACK else _artist_rules()
+    return sorted(rules, key=lambda rule: entity.table.columns.index(rule.column))
+
+
+def _track_rules() -> list[Rule]:
+    return [
+        validation.text_rule(TRACKS["TrackId"], track_id()),
         validation.text_rule(TRACKS["TrackName"]),
-        validation.label_rule(TRACKS["Danceability"], danceability_label(leading_number(F.col("danceability")))),
+        validation.label_rule(TRACKS["Danceability"], danceability_label),
         *[validation.integer_rule(column) for column in TRACKS.columns_of_type("int", "bigint")],
         *[validation.date_rule(TRACKS[name], index) for index, name in enumerate(DATE_PARTS)],
         *[validation.feature_rule(TRACKS[name]) for name in FEATURES],
     ]
-    dropped_as = F.when(~is_named(), UNNAMED).when(~is_long_enough(min_duration_ms), TOO_SHORT)
-    return _staging(TRACK_FIELDS, TRACKS, rules, TRACK_ARTISTS, credit_items(cell("id_artists")), dropped_as)
 
 
-@cache
-def _artist_staging() -> _Staging:
-    rules = [
+def _artist_rules() -> list[Rule]:
+    return [
         *[validation.text_rule(column) for column in ARTISTS.columns_of_type("string")],
         *[validation.integer_rule(column, default=0) for column in ARTISTS.columns_of_type("int")],
     ]
-    never_dropped = F.lit(None).cast("string")
-    return _staging(ARTIST_FIELDS, ARTISTS, rules, ARTIST_GENRES, genre_items(cell("genres")), never_dropped)
+
+
+@cache
+def _faults(entity: Entity) -> Column:
+    """The faults of a flawed record: its own if it is rejected, otherwise those of its list items."""
+    in_items = validation.item_faults(entity.links.name, entity.links.item, F.col("items"))
+    return F.when(is_stored(), in_items).otherwise(validation.record_faults(entity.table.name, _rules(entity)))

@@ -1,5 +1,6 @@
 """The fields of the raw inputs and the columns of the four stored tables."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 # Header names of the two exports, in their usual order.
@@ -56,7 +57,10 @@ class Table:
 
     @property
     def ddl(self) -> str:
-        return ", ".join(f"`{column.name}` {column.type}" for column in self.columns)
+        return self.ddl_of(self.names)
+
+    def ddl_of(self, names: Sequence[str]) -> str:
+        return ", ".join(f"`{name}` {self[name].type}" for name in names)
 
     def columns_of_type(self, *types: str) -> list[StoredColumn]:
         return [column for column in self.columns if column.type in types]
@@ -77,6 +81,20 @@ class LinkTable(Table):
         return self.columns[-1]
 
 
+@dataclass(frozen=True)
+class Entity:
+    """A kind of record: its raw fields, the table that stores it and the table that stores its list."""
+
+    dataset: str
+    fields: tuple[str, ...]
+    table: Table
+    links: LinkTable
+
+    @property
+    def key(self) -> str:
+        return self.table.key
+
+
 # Names, types and length limits of the stored tables.
 TRACKS = Table(
     "Tracks",
@@ -134,6 +152,10 @@ ARTIST_GENRES = LinkTable(
 )
 TABLES = (ARTISTS, ARTIST_GENRES, TRACKS, TRACK_ARTISTS)
 
+TRACK = Entity("tracks", TRACK_FIELDS, TRACKS, TRACK_ARTISTS)
+ARTIST = Entity("artists", ARTIST_FIELDS, ARTISTS, ARTIST_GENRES)
+ENTITIES = (TRACK, ARTIST)
+
 FEATURES = tuple(column.name for column in TRACKS.columns_of_type(FEATURE_TYPE))
 FEATURE_FIELDS = tuple(column.field for column in TRACKS.columns_of_type(FEATURE_TYPE))
 TRACK_INTEGER_FIELDS = tuple(column.field for column in TRACKS.columns_of_type("int", "bigint"))

@@ -2,12 +2,11 @@
 
 import tempfile
 import uuid
+from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from linernotes.filesystem import OwnFolder
-
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
@@ -27,38 +26,28 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
 
 
-def checkpoint(rows: DataFrame) -> DataFrame:
-    """Compute `rows` once, now, for a result that is read several times."""
-    shared_folder(rows.sparkSession)
-    return rows.checkpoint()
-
-
-def scratch_table(rows: DataFrame, path: str | None = None) -> DataFrame:
-    """Like `checkpoint`, but as Parquet: later plans can prune columns and know the result's true size."""
+def scratch_table(rows: DataFrame) -> DataFrame:
+    """Compute `rows` once, now, as Parquet: later plans can prune its columns and know its true size."""
     spark = rows.sparkSession
-    path = path or scratch_folder(spark, "table")
+    path = scratch_folder(spark, "table")
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
-def counted_table(rows: DataFrame, where: Column | None = None, path: str | None = None) -> tuple[DataFrame, int]:
-    """A `scratch_table` and the number of its rows that meet `where`, counted while they are written."""
-    tally = Observation()
-    counter = F.count(F.lit(1)) if where is None else F.count_if(where)
-    table = scratch_table(rows.observe(tally, counter.alias("rows")), path)
-    return table, tally.get["rows"]
+def checkpoint(rows: DataFrame) -> DataFrame:
+    """Compute `rows` once, now, and cut its lineage. Cheaper than `scratch_table` for rows that are read whole."""
+    shared_folder(rows.sparkSession)
+    return rows.checkpoint()
 
 
-class LoopState:
-    """The changing table of an iterative job. Each step cuts the lineage and frees the step before it."""
+def measured(rows: DataFrame, /, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
+    """A checkpoint of `rows`, and some aggregates over them that are taken while it is written."""
+    observation = Observation()
+    kept = checkpoint(rows.observe(observation, *[measure.alias(name) for name, measure in measures.items()]))
+    return kept, observation.get
 
-    def __init__(self, spark: SparkSession, label: str):
-        self._folder = OwnFolder(spark, scratch_folder(spark, label))
-        self._step = 0
 
-    def advance(self, rows: DataFrame, count_where: Column | None = None) -> tuple[DataFrame, int]:
-        """Store the next state and count its rows that meet a condition. Earlier states become unreadable."""
-        result = counted_table(rows, count_where, f"{self._folder.path}/{self._step + 1}")
-        self._folder.discard(str(self._step))
-        self._step += 1
-        return result
+def counted(rows: DataFrame, where: Column | None = None) -> tuple[DataFrame, int]:
+    """A checkpoint of `rows`, and how many of them meet a condition."""
+    kept, measures = measured(rows, rows=F.count(F.lit(1)) if where is None else F.count_if(where))
+    return kept, measures["rows"]
