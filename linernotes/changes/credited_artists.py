@@ -15,9 +15,9 @@ from linernotes.scratch import checkpoint, counted
 from linernotes.sinks.warehouse import Warehouse
 
 
-def credited_ids(warehouse: Warehouse) -> DataFrame:
-    """The distinct `ArtistId`s of the stored credits."""
-    return warehouse.rows(TRACK_ARTISTS).select("ArtistId").distinct()
+def known_ids(warehouse: Warehouse) -> DataFrame:
+    """The distinct `ArtistId`s that the warehouse credits or stores: those whose changes concern it."""
+    return union_all(warehouse.rows(table).select("ArtistId") for table in (TRACK_ARTISTS, ARTISTS)).distinct()
 
 
 def sync(warehouse: Warehouse, artist_records: DataFrame, order: Sequence[str] = EXPORT_ORDER) -> DataFrame:
@@ -25,7 +25,7 @@ def sync(warehouse: Warehouse, artist_records: DataFrame, order: Sequence[str] =
 
     Returns one row per id that changed, with the `action` and how many artist and genre rows it concerned.
     """
-    needed = credited_ids(warehouse).withColumn("needed", F.lit(True))
+    needed = warehouse.rows(TRACK_ARTISTS).select("ArtistId", F.lit(True).alias("needed")).distinct()
     stored = warehouse.rows(ARTISTS).select("ArtistId", F.lit(True).alias("stored")).distinct()
     differing, count = counted(needed.join(stored, "ArtistId", "full").where("needed IS NULL OR stored IS NULL"))
     unwanted = broadcast_if_few(differing.where("stored"), count)

@@ -41,6 +41,11 @@ def finite(number: Column) -> Column:
     return F.when(F.abs(number) < float("inf"), number)
 
 
+def clipped(number: Column, low: float, high: float) -> Column:
+    """The number as a double, or the nearer bound if it lies outside."""
+    return F.least(F.greatest(number.cast("double"), F.lit(float(low))), F.lit(float(high)))
+
+
 def danceability_label(score: Column) -> Column:
     """High, Medium or Low. A missing score reads Low."""
     low, medium, high = DANCEABILITY_LABELS

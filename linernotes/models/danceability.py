@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linernotes.functions.aggregates import row_count
-from linernotes.functions.numbers import DANCEABILITY_LABELS, leading_number
+from linernotes.functions.numbers import DANCEABILITY_LABELS, clipped, leading_number
 from linernotes.models.evaluation import Predictions, Score, is_held_out
-from linernotes.models.features import clipped, plausible_features
+from linernotes.models.features import plausible_features
 from linernotes.operators.ordering import last_per_key
 from linernotes.plans.catalogue import EXPORT_ORDER
 from linernotes.plans.staging import stored_tracks

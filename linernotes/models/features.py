@@ -3,16 +3,10 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from linernotes.schemas import FEATURES
-
-# Loudness is in decibels and tempo in beats per minute; the other features run from 0 to 1.
-_RANGES = {"Loudness": (-60, 10), "Tempo": (0, 300)}
-
-
-def clipped(value: Column, low: float, high: float) -> Column:
-    return F.least(F.greatest(value.cast("double"), F.lit(float(low))), F.lit(float(high)))
+from linernotes.functions.numbers import clipped
+from linernotes.schemas import FEATURE_RANGES
 
 
 def plausible_features() -> list[Column]:
     """The eight audio features, under their own names."""
-    return [clipped(F.col(name), *_RANGES.get(name, (0, 1))).alias(name) for name in FEATURES]
+    return [clipped(F.col(name), low, high).alias(name) for name, (low, high) in FEATURE_RANGES.items()]

@@ -6,8 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linernotes.functions.aggregates import row_count
+from linernotes.functions.numbers import clipped
 from linernotes.models.evaluation import Predictions, Score, is_held_out
-from linernotes.models.features import clipped, plausible_features
+from linernotes.models.features import plausible_features
 from linernotes.operators.joins import lookup
 from linernotes.plans.catalogue import Catalogue
 from linernotes.schemas import FEATURES

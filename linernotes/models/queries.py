@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from linernotes.models import artist_genres, clusters, collaborators, danceability, genre_rules, neighbours, popularity
 from linernotes.models.sound import principal_components
 from linernotes.network.collaborations import artist_pairs, dated_credits
-from linernotes.plans.export import Export, read_catalogue, read_current_tracks
+from linernotes.plans.export import read_catalogue, read_current_tracks, read_genres
 from linernotes.schemas import FEATURES
 from linernotes.sinks.store import scratch_store
 from linernotes.sources.datasets import read_dataset
@@ -44,7 +44,7 @@ def predict_artist_genre(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def genre_association_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Combinations of genres that imply another genre, to suggest missing tags."""
-    return genre_rules.association_rules(Export.read(spark, data_dir).stage(tables=()).catalogue().genres)
+    return genre_rules.association_rules(read_genres(spark, data_dir))
 
 
 def recommend_collaborators(spark: SparkSession, data_dir: str) -> DataFrame:

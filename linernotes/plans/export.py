@@ -135,6 +135,11 @@ def read_credits(spark: SparkSession, data_dir: str) -> DataFrame:
     return distinct_credits(staging.link_rows(read_tracks(spark, data_dir), TRACK_ARTISTS))
 
 
+def read_genres(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The distinct genres of each stored artist of the export in a data folder, for a job that reads them only once."""
+    return Export.read(spark, data_dir).stage(tables=()).catalogue().genres
+
+
 def _credited_ids(credit_lists: DataFrame) -> DataFrame:
     return credit_lists.select(F.explode_outer("items").alias("ArtistId")).distinct()
 

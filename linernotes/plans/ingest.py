@@ -9,7 +9,7 @@ from linernotes.concurrency import concurrently
 from linernotes.plans import strict
 from linernotes.plans.catalogue import EXPORT_ORDER, FILE_ORDER
 from linernotes.plans.export import Export
-from linernotes.plans.load import Load
+from linernotes.plans.load import Load, checked_run_id
 from linernotes.plans.staging import GENRE_READERS, MIN_DURATION_MS
 from linernotes.schemas import ARTIST, TRACK
 from linernotes.sinks.warehouse import Warehouse
@@ -39,6 +39,7 @@ class Options:
     run_id: str | None = None
 
     def __post_init__(self) -> None:
+        checked_run_id(self.run_id)
         if self.on_error not in ERROR_POLICIES:
             raise ValueError(f"on_error must be one of {ERROR_POLICIES}")
         if self.genres not in GENRE_READERS:

@@ -19,6 +19,13 @@ from linernotes.sinks.warehouse import BROKEN_FILES, QUARANTINE, Warehouse, appl
 log = logging.getLogger(__name__)
 
 
+def checked_run_id(run_id: str | None) -> str | None:
+    """A run id becomes part of folder names, so it has to be plain."""
+    if run_id is not None and not re.fullmatch(r"[A-Za-z0-9][A-Za-z0-9_-]*", run_id):
+        raise ValueError(f"a run id is made of letters, digits, - and _: {run_id!r}")
+    return run_id
+
+
 class Load:
     """One run of the load. Tables are written out of sight and published together, so a failed run changes nothing.
 
@@ -35,9 +42,7 @@ class Load:
         broken_files: DataFrame | None = None,
     ):
         self._staged, self._warehouse, self._tables = staged, warehouse, tables
-        self._run_id = run_id or uuid.uuid4().hex
-        if not re.fullmatch(r"[A-Za-z0-9][\w-]*", self._run_id):
-            raise ValueError(f"a run id is made of letters, digits, - and _: {run_id!r}")
+        self._run_id = checked_run_id(run_id) or uuid.uuid4().hex
         self._last_ids: dict[str, int] = {}
         self._outputs: dict[str, Callable[[], DataFrame]] = {QUARANTINE: self._quarantine}
         self._outputs |= {table.name: partial(self._rows, table) for table in tables}

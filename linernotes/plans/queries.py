@@ -3,8 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from linernotes.functions.text import cell
 from linernotes.operators.columns import decimals_as_doubles, union_all
-from linernotes.plans import cells, ingest, inventory, strict, views
+from linernotes.operators.joins import having
+from linernotes.plans import cells, ingest, inventory, staging, strict, views
 from linernotes.plans.export import Export, read_catalogue, read_tracks
 from linernotes.plans.load import Load, load
 from linernotes.schemas import ARTIST, ARTIST_GENRES, ARTISTS, TRACK, TRACK_ARTISTS, TRACKS, Table
@@ -58,6 +60,12 @@ def track_artist_details(spark: SparkSession, data_dir: str) -> DataFrame:
     return views.track_artist_details(read_catalogue(spark, data_dir, "TrackName", "Popularity", "ReleaseYear"))
 
 
+def track_artist_inner_join(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The flat table of tracks and their artists, known or not, without the tracks that have no credit at all."""
+    catalogue = read_catalogue(spark, data_dir, "TrackName", "Popularity", "ReleaseYear")
+    return views.track_artist_details(catalogue, "inner")
+
+
 def rejected_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine every record and list item that cannot be stored, and report the column and reason of each fault."""
     warehouse = scratch_warehouse(spark)
@@ -135,6 +143,37 @@ def distinct_track_artists(spark: SparkSession, data_dir: str) -> DataFrame:
     return cells.mention_counts(Export.read(spark, data_dir).credit_lists)
 
 
+def filter_named_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw track records that have a name: the load's first filter by itself."""
+    return read_dataset(spark, data_dir, "raw_tracks").where(staging.is_named())
+
+
+def filter_min_duration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw track records that are not known to be under a minute: the load's second filter by itself."""
+    return read_dataset(spark, data_dir, "raw_tracks").where(staging.is_long_enough())
+
+
+def artists_with_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw artist records that a kept track credits, whether or not they can be stored."""
+    export = Export.read(spark, data_dir)
+    return having(export.artists.withColumn("ArtistId", cell("id")), export.credited_ids(), "ArtistId").drop("ArtistId")
+
+
+def conform_to_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A dry run of the load: for each track record, whether it is unnamed, too short, rejected or stored."""
+    return staging.stage_tracks(read_dataset(spark, data_dir, "raw_tracks")).select("record_no", "TrackId", "outcome")
+
+
+def type_artist_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every artist record with its followers and popularity typed, 0 standing in for what cannot be read."""
+    return cells.typed_artists(read_dataset(spark, data_dir, "raw_artists"))
+
+
+def split_genres(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each artist record's genres, credited or not, read as a quoted list where it is one."""
+    return cells.genre_pieces(read_dataset(spark, data_dir, "raw_artists"), "list", "genre")
+
+
 def _loaded(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
     warehouse = load(Export.read(spark, data_dir), scratch_warehouse(spark), [table])
     return decimals_as_doubles(warehouse.rows(table).select(*table.names))

@@ -2,9 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from linernotes.plans.export import Export, read_catalogue, read_current_tracks, read_tracks
+from linernotes.changes import messages
+from linernotes.plans.export import Export, read_catalogue, read_current_tracks, read_genres, read_tracks
+from linernotes.plans.staging import stage_tracks
 from linernotes.plans.views import FOLLOWER_VIEW_COLUMNS
-from linernotes.quality import artist_names, duplicate_artists, inputs, integrity, reissues, values
+from linernotes.quality import artist_names, drift, duplicate_artists, inputs, integrity, reissues, repairs, values
+from linernotes.quality.genre_spellings import variant_spellings
 from linernotes.schemas import ARTIST, ARTISTS, DATE_PARTS, TRACK, TRACKS
 from linernotes.sources.datasets import read_dataset
 
@@ -73,3 +76,25 @@ def similar_artist_names(spark: SparkSession, data_dir: str) -> DataFrame:
 def resolve_duplicate_artists(spark: SparkSession, data_dir: str) -> DataFrame:
     """Map every artist id to the one id that survives among those of the same act."""
     return duplicate_artists.resolve(read_catalogue(spark, data_dir, "ReleaseYear"))
+
+
+def genre_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored genres that are only another spelling of a commoner one, each with the spelling to use."""
+    return variant_spellings(read_genres(spark, data_dir))
+
+
+def recoverable_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which rejected tracks could be stored if their dates, flags and keys were put into the usual notation."""
+    return repairs.recoverable_tracks(read_dataset(spark, data_dir, "raw_tracks"))
+
+
+def csv_header_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every header that delivered files have used, when, and which fields it lacks, adds or reorders."""
+    tracks = drift.header_layouts(read_dataset(spark, data_dir, "track_files"), TRACK)
+    return tracks.unionByName(drift.header_layouts(read_dataset(spark, data_dir, "artist_files"), ARTIST))
+
+
+def feed_feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the tracks that the feed would add sound like those already stored, feature by feature."""
+    decided = messages.deciding(stage_tracks(read_dataset(spark, data_dir, "track_feed")), "TrackId")
+    return drift.feature_drift(read_tracks(spark, data_dir), decided.where(messages.adds_row()))

@@ -1,9 +1,12 @@
+-- The row without a record_no makes every field appear even if there are no records.
 WITH cells AS (
-    SELECT 'tracks' AS dataset, field, coalesce(text, '') AS text
-    FROM raw_tracks UNPIVOT INCLUDE NULLS (text FOR field IN (COLUMNS(* EXCLUDE record_no)))
+    SELECT 'tracks' AS dataset, record_no, field, coalesce(text, '') AS text
+    FROM (FROM raw_tracks UNION ALL BY NAME SELECT NULL AS record_no)
+    UNPIVOT INCLUDE NULLS (text FOR field IN (COLUMNS(* EXCLUDE record_no)))
     UNION ALL
-    SELECT 'artists', field, coalesce(text, '')
-    FROM raw_artists UNPIVOT INCLUDE NULLS (text FOR field IN (COLUMNS(* EXCLUDE record_no)))
+    SELECT 'artists', record_no, field, coalesce(text, '')
+    FROM (FROM raw_artists UNION ALL BY NAME SELECT NULL AS record_no)
+    UNPIVOT INCLUDE NULLS (text FOR field IN (COLUMNS(* EXCLUDE record_no)))
 ),
 parsed AS (
     SELECT
@@ -21,7 +24,7 @@ parsed AS (
 SELECT
     dataset,
     field,
-    count(*) FILTER (text = '') AS empty_cells,
+    count(record_no) FILTER (text = '') AS empty_cells,
     count(DISTINCT nullif(text, '')) AS distinct_values,
     max(length(text))::INTEGER AS max_length,
     if(is_numeric, count(*) FILTER (text <> '' AND number IS NULL), NULL) AS unparsable,

@@ -158,6 +158,8 @@ ENTITIES = (TRACK, ARTIST)
 
 FEATURES = tuple(column.name for column in TRACKS.columns_of_type(FEATURE_TYPE))
 FEATURE_FIELDS = tuple(column.field for column in TRACKS.columns_of_type(FEATURE_TYPE))
+# Where each feature usually lies: loudness in decibels, tempo in beats per minute, the others from 0 to 1.
+FEATURE_RANGES = {name: (0, 1) for name in FEATURES} | {"Loudness": (-60, 10), "Tempo": (0, 300)}
 TRACK_INTEGER_FIELDS = tuple(column.field for column in TRACKS.columns_of_type("int", "bigint"))
 ARTIST_INTEGER_FIELDS = tuple(column.field for column in ARTISTS.columns_of_type("int"))
 DATE_PARTS = ("ReleaseYear", "ReleaseMonth", "ReleaseDay")

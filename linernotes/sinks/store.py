@@ -83,8 +83,7 @@ class TableStore:
     def write(self, table: str, rows: DataFrame, run_id: str = "run") -> str:
         """Write rows to a new folder, which nobody sees until it is published."""
         folder = self.new_folder(table, run_id)
-        # Spark's default timestamp encoding has no min and max statistics, so filters on time could skip nothing.
-        rows.write.option("spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS").parquet(folder)
+        rows.write.parquet(folder)
         return folder
 
     def finished_folder(self, table: str, run_id: str) -> str | None:

@@ -1,38 +1,54 @@
 """Full exports in CSV: one file, or a folder of parts that share a header."""
 
+import csv
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from linernotes.functions.text import cell
-from linernotes.sources.deliveries import OK, Delivery, files_larger_than
+from linernotes.sources.deliveries import EMPTY, OK, WHOLE_FILE_BYTES, Delivery, files_larger_than
 
-# Quotes are doubled, never escaped with a backslash, and white space around a cell belongs to it.
-_DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+# Quotes are doubled, no other character escapes anything, and white space around a cell belongs to it.
+_DIALECT = {
+    "header": True,
+    "lineSep": "\n",
+    "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+}
 _STRICT = {"multiLine": True, "mode": "FAILFAST", "enforceSchema": False, "unescapedQuoteHandling": "RAISE_ERROR"}
 
 # Spark's reader is the fastest per byte, but gives each file to one task. Above this size, splitting the file wins.
-SINGLE_TASK_BYTES = 512 << 20
+SINGLE_TASK_BYTES = 1 << 30
 
 
 def read_csv_export(
     spark: SparkSession, path: str, fields: Sequence[str], single_task_bytes: int = SINGLE_TASK_BYTES
 ) -> DataFrame:
-    """The `fields` of every record as text, bound by header name. Reading fails if a file is damaged.
+    """The `fields` of every record as text, bound by header name. A record of the wrong length fails the job.
 
     If the export has a `record_no` field, that orders its records. Otherwise their `file` and a `record_no` that
     rises through it do.
     """
-    rows = spark.read.options(**_DIALECT, **_STRICT).csv(path)
-    if missing := [field for field in fields if field not in rows.columns]:
+    (first_line,) = spark.read.text(path, lineSep="\n").first() or [""]
+    header = next(csv.reader([first_line]))
+    if missing := [field for field in fields if header.count(field) != 1]:
         raise ValueError(f"the header of {path} lacks or repeats {', '.join(missing)}")
-    numbered = "record_no" in rows.columns
+    numbered = "record_no" in header
 
-    if files_larger_than(spark, path, single_task_bytes):
-        rows = _read_split(spark, path, fields, numbered)
-    elif not numbered:
-        rows = rows.withColumns({"file": F.col("_metadata.file_path"), "record_no": F.monotonically_increasing_id() + 1})
+    # In a file with CRLF line ends, Spark's reader would also rewrite the line breaks inside cells.
+    if first_line.endswith("\r") or files_larger_than(spark, path, single_task_bytes):
+        wanted = [*fields, "record_no"] if numbered else fields
+        rows = _read_as_delivery(spark, path, wanted, min(single_task_bytes, WHOLE_FILE_BYTES))
+    else:
+        schema = StructType([StructField(name, StringType()) for name in header])
+        rows = spark.read.schema(schema).options(**_DIALECT, **_STRICT).csv(path)
+        if not numbered:
+            place = {"file": F.col("_metadata.file_path"), "record_no": F.monotonically_increasing_id() + 1}
+            rows = rows.withColumns(place)
     order = [F.col("record_no").cast("bigint")] if numbered else ["file", "record_no"]
     return rows.select(*order, *[cell(field).alias(field) for field in fields])
 
@@ -42,8 +58,8 @@ def write_csv_export(records: DataFrame, path: str) -> None:
     records.write.options(**_DIALECT, quoteAll=True).csv(path)
 
 
-def _read_split(spark: SparkSession, path: str, fields: Sequence[str], numbered: bool) -> DataFrame:
-    delivery = Delivery.from_large_files(spark, [path], [*fields, "record_no"] if numbered else fields)
-    if broken := delivery.files.where(F.col("status") != OK).first():
+def _read_as_delivery(spark: SparkSession, path: str, fields: Sequence[str], whole_file_bytes: int) -> DataFrame:
+    delivery = Delivery.from_folder(spark, path, fields, whole_file_bytes)
+    if broken := delivery.files.where(~F.col("status").isin(OK, EMPTY)).first():
         raise ValueError(f"{broken.file} is damaged: {broken.status}")
-    return delivery.records.toDF("file", "position", *fields, "record_no") if numbered else delivery.records
+    return delivery.records

@@ -77,8 +77,8 @@ class Delivery:
         if large := files_larger_than(spark, folder, whole_file_bytes):
             parts.append(cls.from_large_files(spark, large, fields))
 
-        # Spark lists files of no bytes but never opens them.
-        listed = small_table(spark, [(path,) for path in whole.inputFiles()], "file string")
+        # Spark lists files of no bytes but never opens them. Its listing spells file:/ as file:///.
+        listed = small_table(spark, [(path.replace(":///", ":/", 1),) for path in whole.inputFiles()], "file string")
         files = listed.join(union_all(part.files for part in parts), "file", "left").fillna(EMPTY, "status")
         return cls(files, union_all(part.records for part in parts))
 
@@ -137,8 +137,9 @@ def _positions(fields: Sequence[str]) -> Column:
 
 
 def _bind(records: DataFrame, identity: Sequence[str], fields: Sequence[str]) -> DataFrame:
-    """Pick each field from the place that its file's header gives it."""
+    """Pick each field from the place that its file's header gives it. A `record_no` field replaces the count."""
     picked = F.transform("positions", lambda position: csv.unquote(F.get("cells", position)))
     bound = evaluate_once(records.where(F.col("record_no") > 0), picked=picked)
     cells = [F.col("picked")[index].alias(field) for index, field in enumerate(fields)]
-    return bound.select(*identity, F.col("record_no").cast("bigint"), *cells)
+    position = [] if "record_no" in fields else [F.col("record_no").cast("bigint")]
+    return bound.select(*identity, *position, *cells)

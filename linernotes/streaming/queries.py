@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from linernotes.operators.columns import decimals_as_doubles
 from linernotes.plans.export import Export, read_tracks
 from linernotes.plans.load import load
-from linernotes.schemas import ARTIST_GENRES, ARTISTS
+from linernotes.schemas import ARTIST_GENRES, ARTISTS, TRACK_ARTISTS, TRACKS
 from linernotes.scratch import scratch_table
 from linernotes.sinks.store import scratch_store
 from linernotes.sinks.warehouse import scratch_warehouse
@@ -42,6 +42,13 @@ def stream_upsert_artists(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.rows(ARTISTS).select(*ARTISTS.names, "message_id")
 
 
+def stream_upsert_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep the stored Tracks table, and its credits, current from changes that come late, twice or out of order."""
+    warehouse = load(Export.read(spark, data_dir), scratch_warehouse(spark), [TRACKS, TRACK_ARTISTS])
+    upserts.tracks_job(stream_dataset(spark, data_dir, "track_feed"), warehouse).catch_up()
+    return decimals_as_doubles(warehouse.rows(TRACKS).select(*TRACKS.names))
+
+
 def stream_annual_energising_track(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the most energetic track of each year current while tracks are added, corrected and deleted."""
     feed = stream_dataset(spark, data_dir, "track_feed")

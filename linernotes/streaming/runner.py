@@ -27,11 +27,15 @@ class StreamJob:
     update_for: Callable[[DataFrame], Update]
     output_mode: str = "append"
 
+    @property
+    def checkpoint_location(self) -> str:
+        return f"{self.store.location}/_streams/{self.name}"
+
     def start(self, every: str | None = None) -> StreamingQuery:
         """Resume where the job last stopped. It runs at an interval like '5 minutes', or else until it catches up."""
         writer = self.stream.writeStream.outputMode(self.output_mode).foreachBatch(self.process)
         writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-        return writer.option("checkpointLocation", f"{self.store.location}/_streams/{self.name}").start()
+        return writer.option("checkpointLocation", self.checkpoint_location).start()
 
     def catch_up(self) -> TableStore:
         """Process everything that has arrived, then stop."""
@@ -40,6 +44,8 @@ class StreamJob:
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         """Publish a batch's update together with its number. After a crash Spark may hand over the last batch again."""
+        # The stream has a session of its own. In the default encoding, filters on time could skip no stored rows.
+        batch.sparkSession.conf.set("spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS")
         # The query's id is new if its checkpoint is, and so are its batch numbers.
         query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
         progress = f"{self.name}/{query_id}"

@@ -10,6 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from linernotes.changes import merge
+from linernotes.changes.credited_artists import known_ids
 from linernotes.sinks.store import Update
 from linernotes.sinks.warehouse import Warehouse
 from linernotes.streaming.runner import StreamJob
@@ -57,11 +58,16 @@ def tracks_job(feed: DataFrame, warehouse: Warehouse, merge_every: int = 1) -> U
     return _job("TrackUpserts", feed, warehouse, lambda batch: merge.track_changes(warehouse, batch), merge_every)
 
 
-def artists_job(feed: DataFrame, warehouse: Warehouse, credited_ids: DataFrame, merge_every: int = 1) -> UpsertJob:
-    """Apply the messages for the credited ids to Artists and ArtistGenres, once per `merge_every` batches."""
+def artists_job(
+    feed: DataFrame, warehouse: Warehouse, credited_ids: DataFrame | None = None, merge_every: int = 1
+) -> UpsertJob:
+    """Apply artist messages to Artists and ArtistGenres, once per `merge_every` batches.
+
+    Only messages for `credited_ids` count; by default, for the ids that the warehouse knows at the time.
+    """
 
     def changes_for(batch: DataFrame) -> Update:
-        return merge.artist_changes(warehouse, batch, credited_ids)
+        return merge.artist_changes(warehouse, batch, known_ids(warehouse) if credited_ids is None else credited_ids)
 
     return _job("ArtistUpserts", feed, warehouse, changes_for, merge_every)
 
