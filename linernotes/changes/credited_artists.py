@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from linernotes.changes.merge import replacement
 from linernotes.operators.columns import union_all
-from linernotes.operators.joins import broadcast_if_few, having
+from linernotes.operators.joins import broadcast_if_few, having, lacking
 from linernotes.plans import staging
 from linernotes.plans.catalogue import EXPORT_ORDER
 from linernotes.schemas import ARTIST, ARTIST_GENRES, ARTISTS, TRACK_ARTISTS
@@ -23,13 +23,15 @@ def known_ids(warehouse: Warehouse) -> DataFrame:
 def sync(warehouse: Warehouse, artist_records: DataFrame, order: Sequence[str] = EXPORT_ORDER) -> DataFrame:
     """Remove the stored artists that no track credits, and add the newly credited ones from raw artist records.
 
+    An artist that the artist feed has deleted stays deleted.
     Returns one row per id that changed, with the `action` and how many artist and genre rows it concerned.
     """
     needed = warehouse.rows(TRACK_ARTISTS).select("ArtistId", F.lit(True).alias("needed")).distinct()
     stored = warehouse.rows(ARTISTS).select("ArtistId", F.lit(True).alias("stored")).distinct()
     differing, count = counted(needed.join(stored, "ArtistId", "full").where("needed IS NULL OR stored IS NULL"))
     unwanted = broadcast_if_few(differing.where("stored"), count)
-    wanted = broadcast_if_few(differing.where("needed"), count)
+    deleted = warehouse.applied_messages(ARTIST).select("ArtistId").distinct()
+    wanted = broadcast_if_few(lacking(differing.where("needed"), deleted, "ArtistId"), count)
     added = checkpoint(having(staging.stage_artists(artist_records).where(staging.is_stored()), wanted, "ArtistId"))
 
     def tally(action: str, artists: DataFrame, genres: DataFrame) -> DataFrame:

@@ -30,7 +30,8 @@ def refresh(warehouse: Warehouse) -> DataFrame:
     catalogue = warehouse.catalogue()
     changed_artists = warehouse.applied_messages(ARTIST).select("ArtistId").distinct()
     by_artist = having(catalogue.track_artists, changed_artists, "ArtistId").select("TrackId")
-    touched = broadcast_if_few(*counted(by_artist.union(warehouse.applied_messages(TRACK).select("TrackId")).distinct()))
+    by_message = warehouse.applied_messages(TRACK).select("TrackId")
+    touched = broadcast_if_few(*counted(by_artist.union(by_message).distinct()))
 
     tracks, links = (having(rows, touched, "TrackId") for rows in (catalogue.tracks, catalogue.track_artists))
     stored, fresh = read(warehouse), checkpoint(TRACK_FOLLOWERS.over(tracks, links, catalogue.artists))

@@ -62,7 +62,8 @@ def followers_at_change_time(track_feed: DataFrame, artist_feed: DataFrame, curr
     credits = checkpoint(changes.select("message_id", "TrackId", "changed_at", artist).distinct())
 
     followers = F.when(F.col("is_deleted"), 0).otherwise(F.col("Followers")).alias("followers")
-    events = stage_artists(artist_feed).where(messages.takes_effect()).select("ArtistId", *messages.VERSION, followers)
+    counted = stage_artists(artist_feed).where(messages.takes_effect())
+    events = counted.select("ArtistId", *messages.VERSION, followers).distinct()
     answered = with_latest_event(credits, events, "ArtistId", F.col("changed_at"), messages.VERSION)
     return (
         lookup(answered, current_artists.select("ArtistId", "Followers"), "ArtistId", "left")

@@ -1,7 +1,12 @@
 WITH sent AS (
-    SELECT dataset, message_id, coalesce(id, '') AS id, epoch_us(changed_at) AS changed, epoch_us(arrived_at) AS arrived,
+    SELECT
+        dataset, message_id, coalesce(id, '') AS id, epoch_us(changed_at) AS changed, epoch_us(arrived_at) AS arrived,
         count(*) AS copies
-    FROM (SELECT 'tracks' AS dataset, * FROM track_feed UNION ALL BY NAME SELECT 'artists' AS dataset, * FROM artist_feed)
+    FROM (
+        SELECT 'tracks' AS dataset, * FROM track_feed
+        UNION ALL BY NAME
+        SELECT 'artists' AS dataset, * FROM artist_feed
+    )
     GROUP BY ALL
 )
 SELECT

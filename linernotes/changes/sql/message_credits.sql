@@ -1,3 +1,4 @@
 -- uses: track_messages
-FROM (SELECT DISTINCT message_id, changed_at, TrackId, unnest(items) AS ArtistId FROM track_messages WHERE outcome = 'stored')
-WHERE length(ArtistId) BETWEEN 1 AND 22
+SELECT DISTINCT message_id, changed_at, TrackId, ArtistId
+FROM (SELECT *, unnest(items) AS ArtistId FROM track_messages)
+WHERE outcome = 'stored' AND length(ArtistId) BETWEEN 1 AND 22

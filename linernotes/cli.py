@@ -55,7 +55,8 @@ def _ingest(options: argparse.Namespace) -> None:
 def _merge(options: argparse.Namespace) -> None:
     """Apply the track feed and then the artist feed of a data folder to the warehouse."""
     warehouse = _loaded_warehouse(options)
-    track_feed, artist_feed = (read_dataset(warehouse.spark, options.data, f"{kind}_feed") for kind in ("track", "artist"))
+    track_feed = read_dataset(warehouse.spark, options.data, "track_feed")
+    artist_feed = read_dataset(warehouse.spark, options.data, "artist_feed")
     warehouse.apply(merge.track_changes(warehouse, track_feed))
     warehouse.apply(merge.artist_changes(warehouse, artist_feed, credited_artists.known_ids(warehouse)))
 
@@ -138,8 +139,9 @@ def _parser() -> argparse.ArgumentParser:
     shown.add_argument("--output", help="a new folder for the whole result, as Parquet")
     shown.add_argument("--show", type=int, default=20, help="how many rows to print if there is no --output")
 
-    def command(run: Callable[[argparse.Namespace], None], *parents: argparse.ArgumentParser) -> argparse.ArgumentParser:
-        added = commands.add_parser(run.__name__.lstrip("_"), help=run.__doc__, description=run.__doc__, parents=parents)
+    def command(run: Callable, *parents: argparse.ArgumentParser) -> argparse.ArgumentParser:
+        name = run.__name__.lstrip("_")
+        added = commands.add_parser(name, help=run.__doc__, description=run.__doc__, parents=parents)
         added.set_defaults(command=run)
         return added
 

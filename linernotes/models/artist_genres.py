@@ -8,7 +8,7 @@ import math
 from functools import partial
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from linernotes.functions.aggregates import row_count
@@ -48,10 +48,8 @@ def suggest(catalogue: Catalogue, count: int = 3, genres_per_block: int = GENRES
     candidates = [no_rows(tags.sparkSession, _SCORED)]
     for block in range(blocks):
         if rows := sorted(genres.where(F.pmod(F.hash("GenreName"), F.lit(blocks)) == block).collect()):
-            means = np.array([row.sound for row in rows])
-            slopes = means @ precision
-            weights = np.column_stack([slopes, -(slopes * means).sum(axis=1) / 2, np.log([row.artists for row in rows])])
-            score = partial(kernels.best_classes, classes=[row.GenreName for row in rows], weights=weights, count=count)
+            names, weights = [row.GenreName for row in rows], _discriminants(rows, precision)
+            score = partial(kernels.best_classes, classes=names, weights=weights, count=count)
             candidates.append(checkpoint(inputs.mapInArrow(score, _SCORED)))
 
     best = top_per_group(union_all(candidates), ["ArtistId"], [F.desc("score"), "class"], count)
@@ -76,6 +74,13 @@ def _genre_sounds(tagged_artists: DataFrame) -> DataFrame:
     return tagged_artists.groupBy("GenreName").agg(row_count().alias("artists"), sound.alias("sound"))
 
 
+def _discriminants(genres: list[Row], precision: np.ndarray) -> np.ndarray:
+    """Per genre, the weights of an artist's inputs: its sound times its trust, its trust alone, and the constant 1."""
+    means = np.array([genre.sound for genre in genres])
+    slopes = means @ precision
+    return np.column_stack([slopes, -(slopes * means).sum(axis=1) / 2, np.log([genre.artists for genre in genres])])
+
+
 def _score(suggestions: DataFrame, held_out_tags: DataFrame, commonest: list[str]) -> Score:
     """The share of held-out artists with one of their own genres among those suggested, or among the commonest."""
     marked = held_out_tags.toDF("artist_id", "genre").join(suggestions, ["artist_id", "genre"], "left")

@@ -31,8 +31,8 @@ def sound_clusters(current_tracks: DataFrame, store: TableStore, clusters: int =
     rows = [(number, *map(float, mean)) for number, mean in enumerate(means)]
     schema = f"cluster_no int, {', '.join(f'{name} double' for name in FEATURES)}"
     store.save(CENTRES, small_table(store.spark, rows, schema).coalesce(1))
-    assigned = sounds.withColumn("cluster_no", _nearest(centres))
-    return assigned.select("track_id", "cluster_no", F.sqrt(_squared_distance(means, F.col("cluster_no"))).alias("distance"))
+    distance = F.sqrt(_squared_distances(means)[F.col("cluster_no")]).alias("distance")
+    return sounds.withColumn("cluster_no", _nearest(centres)).select("track_id", "cluster_no", distance)
 
 
 def _settle(sounds: DataFrame, centres: np.ndarray, clusters: int) -> tuple[np.ndarray, np.ndarray]:
@@ -64,16 +64,12 @@ def _summarize(sounds: DataFrame, centres: np.ndarray) -> tuple[list[int], np.nd
 
 
 def _squared_distances(points: np.ndarray) -> Column:
-    def squared(point: np.ndarray) -> str:
-        return " + ".join(f"pow(sound[{index}] - {float(value)}D, 2)" for index, value in enumerate(point))
-
-    return F.expr(f"array({', '.join(map(squared, points))})")
-
-
-def _squared_distance(points: np.ndarray, index: Column) -> Column:
-    return _squared_distances(points)[index]
+    # Written out for every point, this would generate a method too long for the JVM to compile.
+    listed = ", ".join(f"array({', '.join(f'{float(value)}D' for value in point)})" for point in points)
+    squares = " + ".join(f"pow(sound[{index}] - point[{index}], 2)" for index in range(DIMENSIONS))
+    return F.expr(f"transform(array({listed}), point -> {squares})")
 
 
 def _nearest(centres: np.ndarray) -> Column:
-    numbers = F.lit(list(range(len(centres)))).alias("number")
-    return F.array_min(F.arrays_zip(_squared_distances(centres).alias("distance"), numbers))["number"]
+    numbered = F.transform(_squared_distances(centres), lambda square, index: F.struct(square, index.alias("number")))
+    return F.array_min(numbered)["number"]

@@ -39,12 +39,16 @@ def recommend(artist_pairs: DataFrame, new_from_year: int = 2020, count: int = 1
     )
     circles = checkpoint(ranked.before("position", SUM, F.lit(1)).rows.drop("idleness"))
 
-    offers = checkpoint(lacking(_introductions(circles, count), links.toDF("node", "suggested_id"), "node", "suggested_id"))
-    best, busiest = (
-        top_per_group(offers, ["node"], [F.desc(measure), "suggested_id"], count) for measure in ("worth", "busyness")
-    )
+    old_partners = links.toDF("node", "suggested_id")
+    offers = checkpoint(lacking(_introductions(circles, count), old_partners, *old_partners.columns))
     later = having(having(pairs.where(~is_old), degrees, "node"), degrees.toDF("partner", "degree"), "partner")
-    return Predictions(best.selectExpr("node AS artist_id", "place", "suggested_id"), _score(later, best, busiest))
+
+    def best(rows: DataFrame, measure: str) -> DataFrame:
+        return top_per_group(rows, ["node"], [F.desc(measure), "suggested_id"], count)
+
+    tested = having(offers, broadcast_if_few(*counted(both_ways(later).select("node").distinct())), "node")
+    score = _score(later, best(tested, "worth"), best(tested, "busyness"))
+    return Predictions(best(offers, "worth").selectExpr("node AS artist_id", "place", "suggested_id"), score)
 
 
 def _introductions(circles: DataFrame, count: int) -> DataFrame:
@@ -68,7 +72,7 @@ def _introductions(circles: DataFrame, count: int) -> DataFrame:
 
 def _score(later: DataFrame, suggested: DataFrame, baseline: DataFrame) -> Score:
     for name, rows in (("model", suggested), ("baseline", baseline)):
-        ends = rows.selectExpr("least(node, suggested_id) AS node", "greatest(node, suggested_id) AS partner", f"1 AS {name}")
-        later = later.join(ends.distinct(), ["node", "partner"], "left")
+        ends = rows.selectExpr("least(node, suggested_id) AS node", "greatest(node, suggested_id) AS partner")
+        later = later.join(ends.distinct().withColumn(name, F.lit(1)), ["node", "partner"], "left")
     figures = later.selectExpr("count(*)", "avg(coalesce(model, 0))", "avg(coalesce(baseline, 0))").first()
     return Score("collaborators", "share of new links found", *figures)

@@ -33,7 +33,7 @@ def impute(track_records: DataFrame, order: Sequence[str] = EXPORT_ORDER) -> Pre
         rows = tracks.withColumn("predicted", F.lit(commonest))
     else:
         tracks, labels = tracks.withColumn("features", array_to_vector("inputs")), F.lit(seen)
-        labelled = tracks.where(is_training).select("features", (F.array_position(labels, F.col("label")) - 1).alias("class"))
+        labelled = tracks.where(is_training).withColumn("class", F.array_position(labels, F.col("label")) - 1)
         model = LogisticRegression(labelCol="class", regParam=0.001, maxIter=15).fit(labelled)
         rows = model.transform(tracks).withColumn("predicted", labels[F.col("prediction").cast("int")])
 
@@ -47,7 +47,8 @@ def _examples(track_records: DataFrame, order: Sequence[str]) -> DataFrame:
     scored = F.col("scored")
     role = F.when(~scored, "missing").when(is_held_out("TrackId"), "held_out").otherwise("train")
     metres = [(F.col("TimeSignature") == beats).cast("double") for beats in (3, 4)]
-    tracks = stored_tracks(track_records.withColumn("scored", leading_number(F.col("danceability")).isNotNull())).select(
+    marked = track_records.withColumn("scored", leading_number(F.col("danceability")).isNotNull())
+    tracks = stored_tracks(marked).select(
         *order,
         F.col("TrackId").alias("track_id"),
         role.alias("role"),

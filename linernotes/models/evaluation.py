@@ -1,7 +1,7 @@
 """How models are tested: on ids that they have not learnt from, against a guess that ignores the inputs."""
 
 import logging
-from dataclasses import dataclass
+from dataclasses import astuple, dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -38,9 +38,8 @@ class Predictions:
 
     def reported(self, store: TableStore) -> DataFrame:
         """Log the score and add it to the store's history of scores. Returns the rows."""
-        score = self.score
-        log.info("%s: %s %s on %d cases, baseline %s", score.model, score.metric, score.value, score.cases, score.baseline)
-        store.apply(Update(append={SCORES: small_table(store.spark, [tuple(vars(score).values())], _SCORE_SCHEMA)}))
+        log.info("%s", self.score)
+        store.apply(Update(append={SCORES: small_table(store.spark, [astuple(self.score)], _SCORE_SCHEMA)}))
         return self.rows
 
 

@@ -21,7 +21,7 @@ def similar_tracks(current_tracks: DataFrame, count: int = 5, curves: int | None
     """Per track: `count` near tracks by `place`, each with its true distance. Nearly all are among the nearest.
 
     The tracks are sorted along several Z-order curves, each through a differently turned space, and each track is
-    compared with those around it (after Zhang, Li and Jestes, 2012). So the work per track is fixed, and tasks are
+    compared with those around it (after Zhang, Li and Jestes, 2012). The work per track hardly grows, and tasks are
     equally large however the sounds are distributed, even if many are identical.
     """
     sounds, tracks = track_sounds(current_tracks)
@@ -48,5 +48,5 @@ def similar_tracks(current_tracks: DataFrame, count: int = 5, curves: int | None
 
 
 def _curves_needed(tracks: int) -> int:
-    """One curve finds fewer of the true neighbours the more tracks there are, down to about a third."""
-    return min(10, max(3, round(math.log(max(tracks, 1) / 100, 4))))
+    """One curve finds fewer of the true neighbours the more tracks there are, so each fourfold growth adds one."""
+    return max(3, round(math.log(max(tracks, 1) / 100, 4)))

@@ -72,7 +72,8 @@ def train_and_predict(catalogue: Catalogue, store: TableStore) -> Predictions:
         store.publish({MODEL: [folder]})
         rows = predict(model, tracks)
 
-    errors = [F.sqrt(F.avg((F.col("popularity") - guess) ** 2)) for guess in (F.col("predicted"), F.lit(training["mean"]))]
+    guesses = (F.col("predicted"), F.lit(training["mean"]))
+    errors = [F.sqrt(F.avg((F.col("popularity") - guess) ** 2)) for guess in guesses]
     figures = rows.where("held_out").agg(row_count(), *errors).first()
     return Predictions(rows, Score("popularity", "root mean squared error", *figures))
 

@@ -28,7 +28,8 @@ def audio_principal_components(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def predict_track_popularity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every track's popularity as predicted from its sound, its age and its artists' following."""
-    catalogue, store = read_catalogue(spark, data_dir, *popularity.TRACK_COLUMNS), scratch_store(spark)
+    catalogue = read_catalogue(spark, data_dir, *popularity.TRACK_COLUMNS, all_artists=True)
+    store = scratch_store(spark)
     return popularity.train_and_predict(catalogue, store).reported(store)
 
 
@@ -39,7 +40,8 @@ def impute_danceability(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def predict_artist_genre(spark: SparkSession, data_dir: str) -> DataFrame:
     """Three genres for every artist, suggested by the sound of its tracks."""
-    return artist_genres.suggest(read_catalogue(spark, data_dir, *FEATURES)).reported(scratch_store(spark))
+    catalogue = read_catalogue(spark, data_dir, *FEATURES, all_artists=True)
+    return artist_genres.suggest(catalogue).reported(scratch_store(spark))
 
 
 def genre_association_rules(spark: SparkSession, data_dir: str) -> DataFrame:

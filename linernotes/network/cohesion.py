@@ -7,7 +7,7 @@ from linernotes.functions.numbers import whole_quotient
 from linernotes.network.graph import Network, Partners
 from linernotes.operators.columns import union_all
 from linernotes.operators.joins import MAX_BROADCAST_ROWS, broadcast_if_few, having, lacking, lookup
-from linernotes.scratch import checkpoint, counted
+from linernotes.scratch import carried_over, checkpoint, counted
 
 
 def cores(network: Network, narrow_above: int = MAX_BROADCAST_ROWS) -> DataFrame:
@@ -19,7 +19,10 @@ def cores(network: Network, narrow_above: int = MAX_BROADCAST_ROWS) -> DataFrame
     """
     partners = network.partners()
     state, fallen = counted(partners.counts().selectExpr("*", "collaborators AS core", "true AS fell"))
+    passes = 0
     while fallen:
+        passes += 1
+        state = carried_over(state, passes)
         if network.size <= narrow_above or 10 * fallen > network.size:
             lowered = _lower(state, partners.links, partners.cliques, network.per_node(state))
         else:
@@ -52,8 +55,8 @@ def _lower(nodes: DataFrame, links: DataFrame, cliques: DataFrame | None, state:
     ]
     if cliques is not None:
         tallies = lookup(cliques, state, "node").groupBy("clique", F.col("core").alias("level")).count()
-        members = lookup(cliques, nodes, "node")
-        parts.append(lookup(members, tallies, "clique").selectExpr("node", "level", "count - int(level = core) AS partners"))
+        members = lookup(lookup(cliques, nodes, "node"), tallies, "clique")
+        parts.append(members.selectExpr("node", "level", "count - int(level = core) AS partners"))
 
     # A node's partners stand at few distinct levels: about the root of the number of links at most.
     downward = Window.partitionBy("node").orderBy(F.desc("level")).rowsBetween(Window.unboundedPreceding, 0)

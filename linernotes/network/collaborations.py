@@ -19,7 +19,7 @@ def artist_pairs(credits: DataFrame) -> DataFrame:
     first = credits.withColumnRenamed("ArtistId", "artist_a")
     second = credits.select("TrackId", F.col("ArtistId").alias("artist_b"))
     return (
-        tiled_join(first, second, "TrackId", ["artist_a"])
+        tiled_join(first, second, "TrackId")
         .where("artist_a < artist_b")
         .groupBy("artist_a", "artist_b")
         .agg(

@@ -45,16 +45,16 @@ class Network:
             lambda: counted(ids.withColumn("node", F.monotonically_increasing_id())),
             lambda: counted(sizes.where(F.col("size") > largest_listed_cast)),
         )
-        members, crowds = lookup(credits, broadcast_if_few(artists, size), "ArtistId"), None
+        numbers, crowds = broadcast_if_few(artists, size), None
         if large_count:
             large = broadcast_if_few(large, large_count)
-            crowds = checkpoint(lookup(members, large, "TrackId").selectExpr("TrackId AS crowd", "size", "node"))
-            members = lacking(members, large, "TrackId")
+            members = lookup(lookup(credits, large, "TrackId"), numbers, "ArtistId")
+            crowds = checkpoint(members.selectExpr("TrackId AS crowd", "size", "node"))
+            credits = lacking(credits, large, "TrackId")
 
-        casts = members.groupBy("TrackId").agg(F.collect_list("node").alias("cast")).where(F.size("cast") > 1)
-        pairs = casts.select(F.explode("cast").alias("node"), "cast").select("node", F.explode("cast").alias("partner"))
-        links = pairs.where("node != partner").groupBy("node", "partner").agg(row_count().alias("weight"))
-        return cls(artists.withColumnRenamed("ArtistId", "artist_id"), size, checkpoint(links), crowds)
+        pairs = lookup(lookup(_listed_pairs(credits), numbers, "ArtistId"), numbers.toDF("other", "partner"), "other")
+        links = checkpoint(both_ways(pairs.select("node", "partner", "weight")))
+        return cls(artists.withColumnRenamed("ArtistId", "artist_id"), size, links, crowds)
 
     def per_node(self, rows: DataFrame) -> DataFrame:
         """Prepare a table with at most one narrow row per node for a join."""
@@ -96,7 +96,7 @@ class Network:
         shares = members.groupBy("crowd", "clique").count()
         hosts = shares.groupBy("crowd").agg(F.max(F.struct("count", "clique"))["clique"].alias("clique"))
         guests = lacking(members, hosts, "crowd", "clique").selectExpr("crowd", "node AS partner")
-        visits = both_ways(tiled_join(self.crowds, guests, "crowd", ["node"]).select("node", "partner"))
+        visits = both_ways(tiled_join(self.crowds, guests, "crowd").select("node", "partner"))
 
         pairs = lookup(visits.union(self.links.drop("weight")), homes, "node", "left")
         pairs = lookup(pairs, homes.toDF("partner", "other"), "partner", "left")
@@ -120,3 +120,10 @@ class Partners:
         if self.cliques is not None:
             parts.append(self.cliques.selectExpr("node", "size - 1 AS partners"))
         return union_all(parts).groupBy("node").agg(F.sum("partners").alias("collaborators"))
+
+
+def _listed_pairs(credits: DataFrame) -> DataFrame:
+    """Each pair of an `ArtistId` and a greater `other`, with the number of casts that have both. No cast is large."""
+    casts = credits.groupBy("TrackId").agg(F.collect_list("ArtistId").alias("cast")).where(F.size("cast") > 1)
+    pairs = casts.withColumn("ArtistId", F.explode("cast")).select("ArtistId", F.explode("cast").alias("other"))
+    return pairs.where("ArtistId < other").groupBy("ArtistId", "other").agg(row_count().alias("weight"))

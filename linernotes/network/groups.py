@@ -10,7 +10,7 @@ from linernotes.functions.aggregates import row_count, total
 from linernotes.network.graph import Network
 from linernotes.operators.graphs import connected_groups, final_groups, relabel
 from linernotes.operators.joins import broadcast_if_few, lookup
-from linernotes.scratch import checkpoint, counted, measured
+from linernotes.scratch import carried_over, checkpoint, counted, measured
 
 log = logging.getLogger(__name__)
 
@@ -36,8 +36,8 @@ def communities(network: Network, least_gain: float = 0.02) -> DataFrame:
             return _named_groups(network, final_groups(network.artists, passes), "community")
         modularity = reached
         passes.append(broadcast_if_few(*counted(_mergers(links, groups, weight))))
-        merged = relabel(links, passes[-1], "node", "partner")
-        links = checkpoint(merged.groupBy("node", "partner").agg(F.sum("weight").alias("weight")))
+        merged = relabel(links, passes[-1], "node", "partner").groupBy("node", "partner")
+        links = carried_over(checkpoint(merged.agg(F.sum("weight").alias("weight"))), len(passes))
 
 
 def _strengths(links: DataFrame) -> tuple[DataFrame, float, float]:

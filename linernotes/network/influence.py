@@ -5,10 +5,10 @@ from collections.abc import Iterator
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linernotes.functions.aggregates import row_count, total
+from linernotes.functions.aggregates import row_count
 from linernotes.network.graph import Network
 from linernotes.operators.columns import union_all
-from linernotes.scratch import measured
+from linernotes.scratch import carried_over, measured
 
 
 def influence(network: Network, damping: float = 0.85, tolerance: float = 0.009) -> DataFrame:
@@ -24,7 +24,7 @@ def influence(network: Network, damping: float = 0.85, tolerance: float = 0.009)
     start = jump + damping * F.col("strength") / F.lit(sums["strength"])
     state = nodes.withColumns({"score": start, "previous": start})
 
-    for boost in _boosts(damping):
+    for passes, boost in enumerate(_boosts(damping), 1):
         shares = network.per_node(state.selectExpr("node", "score / strength AS value"))
         received = network.send(shares, F.sum).selectExpr("node", "value * weight AS flow")
         # Each of a node's crowds has sent its own share back to it.
@@ -44,6 +44,7 @@ def influence(network: Network, damping: float = 0.85, tolerance: float = 0.009)
         state, misses = measured(stepped, worst=F.expr("coalesce(max(abs(target - previous)), 0)"))
         if misses["worst"] <= tolerance * jump:
             break
+        state = carried_over(state, passes)
 
     # The solution averages 1 over the linked nodes and is `jump` for every other.
     scale = network.size / (sums["linked"] + jump * (network.size - sums["linked"])) if network.size else 1.0

@@ -44,5 +44,5 @@ def collaboration_triangles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def propagate_genres(spark: SparkSession, data_dir: str) -> DataFrame:
     """A genre for untagged artists, spread outward from each tagged artist's first genre."""
-    catalogue = read_catalogue(spark, data_dir)
+    catalogue = read_catalogue(spark, data_dir, all_artists=True)
     return spreading.propagated_genres(Network.of(catalogue.credits), spreading.first_genres(catalogue))

@@ -10,7 +10,7 @@ from linernotes.network.graph import Network
 from linernotes.operators.columns import union_all
 from linernotes.operators.joins import broadcast_if_few, lookup
 from linernotes.plans.catalogue import Catalogue
-from linernotes.scratch import checkpoint, counted
+from linernotes.scratch import carried_over, checkpoint, counted
 
 # A very long chain is bundled every so many layers, to keep the final plan small.
 _LAYERS_PER_BUNDLE = 32
@@ -68,4 +68,4 @@ def _spread(seeds: DataFrame, reach: Callable[[DataFrame], DataFrame], depth_nam
         if following_size == 0:
             return union_all([*bundles, *layers])
         recent, recent_size = layer.union(following), size + following_size
-        layer, size = following, following_size
+        layer, size = carried_over(following, depth + 1), following_size

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linernotes.operators.joins import broadcast_if_few, lookup
-from linernotes.scratch import checkpoint, counted
+from linernotes.scratch import carried_over, checkpoint, counted
 
 
 def both_ways(links: DataFrame) -> DataFrame:
@@ -23,7 +23,7 @@ def relabel(rows: DataFrame, moves: DataFrame, *columns: str) -> DataFrame:
     for column in columns:
         targets = moves.select(F.col("node").alias(column), F.col("target").alias("_moved"))
         moved = lookup(rows, targets, column, "left")
-        rows = moved.select(*[F.coalesce("_moved", name).alias(name) if name == column else name for name in rows.columns])
+        rows = moved.withColumn(column, F.coalesce("_moved", column)).select(*rows.columns)
     return rows
 
 
@@ -50,3 +50,4 @@ def connected_groups(nodes: DataFrame, links: DataFrame) -> DataFrame:
         links, left = counted(relabel(links, passes[-1], "node", "partner").where("node != partner").distinct())
         if left == 0:
             return final_groups(nodes, passes)
+        links = carried_over(links, len(passes))

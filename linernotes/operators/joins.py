@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from linernotes.scratch import counted
 
-TILE_ROWS = 500
+TILE_ROWS = 100_000
 MAX_BROADCAST_ROWS = 200_000
 
 
@@ -52,22 +52,32 @@ def lacking(rows: DataFrame, table: DataFrame, *keys: str) -> DataFrame:
 
 
 def tiled_join(
-    left: DataFrame, right: DataFrame, key: str, spread_by: Sequence[str], how: str = "inner", tile_rows: int = TILE_ROWS
+    left: DataFrame, right: DataFrame, key: str, how: str = "inner", tile_rows: int = TILE_ROWS
 ) -> DataFrame:
-    """An inner or left join in which a key may have many rows on both sides, and so a very large result.
+    """An inner or left join in which a key may have many rows on either side or both, and so a very large result.
 
-    The left rows of such a key are dealt into tiles by `spread_by`, columns that tell them apart. Each tile meets
-    the key's right rows in a task of its own. The left side is read twice, so it should be cheap to read.
+    For such a key, the side with more rows is dealt into tiles by a hash of each row, and the other side is copied to
+    every tile. Rows should therefore differ in some column. Both sides are read twice, so they should be cheap to read.
     """
-    sizes = left.groupBy(key).count().where(F.col("count") > tile_rows)
-    crowded, crowded_keys = counted(sizes.select(key, F.ceil(F.col("count") / tile_rows).alias("_tiles")))
+    partitions = shuffle_partitions(left)
+    sides = left.select(key, F.lit(True).alias("_left")).union(right.select(key, F.lit(False)))
+    lefts, rights = F.count_if("_left"), F.count_if(~F.col("_left"))
+    tiles = F.greatest(lefts, F.lit(1.0)) * F.greatest(rights, F.lit(1.0)) / tile_rows
+    layout = sides.groupBy(key).agg(
+        F.ceil(F.least(tiles, F.lit(4 * partitions))).alias("_tiles"), (lefts >= rights).alias("_deal_left")
+    )
+    crowded, crowded_keys = counted(layout.where(F.col("_tiles") > 1))
     if crowded_keys == 0:
         return lookup(left, right, key, how)
 
-    crowded = broadcast_if_few(crowded, crowded_keys)
-    partitions = shuffle_partitions(left)
-    tiles = F.least(F.coalesce("_tiles", F.lit(1)), F.lit(4 * partitions))
-    dealt = lookup(left, crowded, key, "left").withColumn("_tile", F.pmod(F.xxhash64(*spread_by), tiles))
-    copied = lookup(right, crowded, key, "left").withColumn("_tile", F.explode(F.sequence(F.lit(0), tiles - 1)))
-    dealt = dealt.drop("_tiles").repartition(partitions, key, "_tile")
-    return dealt.join(copied.drop("_tiles").hint("merge"), [key, "_tile"], how).drop("_tile")
+    def in_tiles(rows: DataFrame, is_left: bool) -> DataFrame:
+        own_tile = F.pmod(F.xxhash64(*rows.columns), F.coalesce("_tiles", F.lit(1)))
+        tile = F.when(F.col("_copied"), F.sequence(F.lit(0), F.col("_tiles") - 1)).otherwise(F.array(own_tile))
+        marked = lookup(rows, broadcast_if_few(crowded, crowded_keys), key, "left")
+        marked = marked.withColumn("_copied", F.col("_deal_left").eqNullSafe(not is_left))
+        return marked.select(*rows.columns, "_copied", F.explode(tile).alias("_tile"))
+
+    others = in_tiles(right, is_left=False).withColumnRenamed("_copied", "_matched").hint("merge")
+    joined = in_tiles(left, is_left=True).repartition(partitions, key, "_tile").join(others, [key, "_tile"], how)
+    # A copied left row has matches in some tile, so it must not count as unmatched in a tile that happens to be empty.
+    return joined.where(~F.col("_copied") | F.col("_matched").isNotNull()).drop("_tile", "_copied", "_matched")

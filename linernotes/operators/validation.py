@@ -1,90 +1,140 @@
 """Turn raw cells into the columns of a stored table, and say why a cell does not fit.
 
 Parquet tables enforce neither NOT NULL nor lengths, so every constraint is checked here.
+
+In nearly all records every number is written in the ordinary way. One pattern over all of a record's numbers shows
+that, and then they are sure to fit, and a plain cast reads those that a job needs. Only the other records are read
+cell by cell, into the column `lenient`.
 """
 
-from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass, field
+from collections.abc import Sequence
+from dataclasses import dataclass
+from functools import reduce
+from operator import and_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from linernotes.functions.dates import ONLY_DIGITS, date_numbers, date_piece
 from linernotes.functions.numbers import LEADING_INTEGER, LEADING_NUMBER, leading_integer, leading_number
 from linernotes.functions.text import cell
-from linernotes.operators.columns import evaluate_once
-from linernotes.schemas import FEATURE_LIMIT, StoredColumn
+from linernotes.schemas import FEATURE_TYPE, StoredColumn, Table
 
 TOO_LONG = "too_long"
 UNPARSABLE = "unparsable"
 OUT_OF_RANGE = "out_of_range"
 
+# Ordinary notations. The fraction has so few digits that it is the same number as a double and as a decimal.
+_ORDINARY_INTEGER = r"-?[0-9]{1,9}+(?:\.0)?+"
+_ORDINARY_FRACTION = r"-?[0-9]{1,5}+(?:\.[0-9]{1,10}+)?+(?:e-[0-9]{1,2}+)?+"
+_ORDINARY_DATE = r"[0-9]{4}(?:-[0-9]{2}){0,2}+"
+
 
 @dataclass(frozen=True, eq=False)
-class Rule:
-    """How one stored column is filled.
+class Reading:
+    """Some fields that are read alike: their ordinary notation, and their values, each null if it does not fit."""
 
-    `readings` are the costly readings of the cell, by the names under which the other expressions use them.
-    `value` is meaningful only where `fits` is true, and `reason` only where it is not.
-    """
+    name: str
+    fields: Sequence[str]
+    ordinary: str
+    lenient: Column
+
+    @property
+    def values(self) -> Column:
+        return F.col("lenient")[self.name]
+
+
+@dataclass(frozen=True, eq=False)
+class Rule:
+    """How one stored column is filled. `value` means something only where it `fits`, and `reason` only elsewhere."""
 
     column: StoredColumn
     value: Column
     fits: Column
     reason: Column
-    readings: Mapping[str, Column] = field(default_factory=dict)
+    reading: Reading | None = None
 
 
-def _reading(column: StoredColumn, parsed: Column) -> tuple[Column, dict[str, Column]]:
-    name = f"parsed_{column.field}"
-    return F.col(name), {name: parsed}
+def text_rule(column: StoredColumn, text: Column | None = None) -> Rule:
+    """Text, by default the cell itself, that must not exceed the column's length."""
+    text = cell(column.field) if text is None else text
+    return Rule(column, text, ~is_longer(text, column.max_length), F.lit(TOO_LONG))
 
 
-def _number_fault(text: Column, pattern: str) -> Column:
-    return F.when(text.rlike(pattern), OUT_OF_RANGE).otherwise(UNPARSABLE)
+def label_rule(column: StoredColumn, label: Column) -> Rule:
+    """A derived value that always fits."""
+    return Rule(column, label, F.lit(True), F.lit(None).cast("string"))
 
 
-def text_rule(column: StoredColumn, text: Column | None = None) -> Rule:
-    """Text, by default the cell itself, that must not exceed the column's length."""
-    text = cell(column.field) if text is None else text
-    return Rule(column, text, F.length(text) <= column.max_length, F.lit(TOO_LONG))
+def integer_rules(table: Table, kind: str, default: int | None = None) -> list[Rule]:
+    """Each cell's leading integer, for a table's columns of one type. A default stands in for a missing one only."""
+    columns = table.columns_of_type(kind)
+    fields = [column.field for column in columns]
 
+    def read(text: Column) -> Column:
+        number = leading_integer(text, kind)
+        return number if default is None else F.when(text.rlike(LEADING_INTEGER), number).otherwise(default)
 
-def label_rule(column: StoredColumn, label: Callable[[Column], Column]) -> Rule:
-    """A label for the cell's leading number, which always fits."""
-    number, readings = _reading(column, leading_number(F.col(column.field)))
-    return Rule(column, label(number), F.lit(True), F.lit(None).cast("string"), readings)
+    reading = Reading(f"{kind}s", fields, _ORDINARY_INTEGER, F.transform(F.array(*fields), read))
+    return [
+        _number_rule(column, reading, index, F.substring_index(text, ".", 1), text.rlike(LEADING_INTEGER))
+        for index, (column, text) in enumerate(zip(columns, map(cell, fields)))
+    ]
 
 
-def integer_rule(column: StoredColumn, default: int | None = None) -> Rule:
-    """The cell's leading integer. A default stands in for a missing one, but not for one that is too large."""
-    text = cell(column.field)
-    parsed = leading_integer(F.col(column.field), column.type)
-    if default is not None:
-        parsed = F.coalesce(parsed, F.when(~text.rlike(LEADING_INTEGER), default))
-    number, readings = _reading(column, parsed)
-    return Rule(column, number, number.isNotNull(), _number_fault(text, LEADING_INTEGER), readings)
+def feature_rules(columns: Sequence[StoredColumn]) -> list[Rule]:
+    """Each cell's leading number, as a decimal. The cast rounds halves away from zero and refuses what is too large."""
+    fields = [column.field for column in columns]
+    decimals = F.transform(F.array(*fields), lambda text: leading_number(text).try_cast(FEATURE_TYPE))
+    reading = Reading("features", fields, _ORDINARY_FRACTION, decimals)
+    return [
+        _number_rule(column, reading, index, text, text.rlike(LEADING_NUMBER))
+        for index, (column, text) in enumerate(zip(columns, map(cell, fields)))
+    ]
+
+
+def date_rules(columns: Sequence[StoredColumn]) -> list[Rule]:
+    """The first pieces of one date cell, each of which may be absent but must otherwise be a number."""
+    date = cell(columns[0].field)
+    reading = Reading("date", [columns[0].field], _ORDINARY_DATE, F.slice(date_numbers(date), 1, len(columns)))
+    pieces = [date_piece(date, index) for index in range(len(columns))]
+    return [
+        _number_rule(column, reading, index, piece, piece.rlike(ONLY_DIGITS))
+        for index, (column, piece) in enumerate(zip(columns, pieces))
+    ]
 
 
-def feature_rule(column: StoredColumn) -> Rule:
-    """The cell's leading number, as a decimal."""
-    number, readings = _reading(column, leading_number(F.col(column.field)))
-    fits = number.isNotNull() & (F.abs(number) < FEATURE_LIMIT)
-    return Rule(column, number.try_cast(column.type), fits, _number_fault(cell(column.field), LEADING_NUMBER), readings)
+def _number_rule(column: StoredColumn, reading: Reading, index: int, digits: Column, parses: Column) -> Rule:
+    is_ordinary, lenient = F.col("lenient").isNull(), F.get(reading.values, index)
+    value = F.when(is_ordinary, digits.cast(column.type)).otherwise(lenient)
+    fits = is_ordinary | lenient.isNotNull() | (F.size(reading.values) <= index)
+    return Rule(column, value, fits, F.when(parses, OUT_OF_RANGE).otherwise(UNPARSABLE), reading)
 
 
-def date_rule(column: StoredColumn, index: int) -> Rule:
-    """A piece of the date cell, which may be absent but must otherwise be a number."""
-    date = cell(column.field)
-    numbers, readings = _reading(column, date_numbers(date))
-    fits = (F.size(numbers) <= index) | F.get(numbers, index).isNotNull()
-    return Rule(column, F.get(numbers, index), fits, _number_fault(date_piece(date, index), ONLY_DIGITS), readings)
+def _readings(rules: Sequence[Rule]) -> list[Reading]:
+    return list(dict.fromkeys(rule.reading for rule in rules if rule.reading))
+
+
+def lenient_readings(rules: Sequence[Rule]) -> Column:
+    """The column `lenient` that the rules rely on. It is null for a record whose numbers are all ordinary."""
+    notations = {field: reading.ordinary for reading in _readings(rules) for field in reading.fields}
+    is_ordinary = F.concat_ws(",", *map(cell, notations)).rlike(rf"\A{','.join(notations.values())}\z")
+    return F.when(~is_ordinary, F.struct(*[reading.lenient.alias(reading.name) for reading in _readings(rules)]))
+
+
+def all_fit(rules: Sequence[Rule]) -> Column:
+    """Whether a record meets every rule.
+
+    Numbers are checked an array at a time. Checking them rule by rule generates a method so long that the JVM
+    refuses to compile it, which makes the whole scan twice as slow.
+    """
+    numbers = reduce(and_, [F.forall(reading.values, F.isnotnull) for reading in _readings(rules)])
+    return reduce(and_, [rule.fits for rule in rules if not rule.reading], F.col("lenient").isNull() | numbers)
 
 
-def parse_cells(records: DataFrame, rules: Sequence[Rule], **further: Column) -> DataFrame:
-    """Add the rules' readings, and any further costly columns, to raw records."""
-    readings = {name: parsed for rule in rules for name, parsed in rule.readings.items()}
-    return evaluate_once(records, **readings, **further)
+def is_longer(text: Column, limit: int) -> Column:
+    """Whether a text has more characters than the limit. They are counted only if it has more bytes."""
+    return (F.octet_length(text) > limit) & (F.length(text) > limit)
 
 
 def fault(target: str, item_no: Column, column_name: str, reason: Column, raw_value: Column) -> Column:
@@ -111,6 +161,6 @@ def item_faults(target: str, column: StoredColumn, items: Column) -> Column:
     """One fault for each list item that is too long for its column."""
 
     def check(item: Column, index: Column) -> Column:
-        return F.when(F.length(item) > column.max_length, fault(target, index + 1, column.name, F.lit(TOO_LONG), item))
+        return F.when(is_longer(item, column.max_length), fault(target, index + 1, column.name, F.lit(TOO_LONG), item))
 
     return F.array_compact(F.transform(items, check))

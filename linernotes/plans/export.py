@@ -73,10 +73,14 @@ class Export:
             artists = scratch_table(artists)
         return StagedExport(tracks, artists, self.order)
 
-    def catalogue(self, *track_columns: str) -> Catalogue:
-        """What a load would store, for analysis without one. Tracks has its id and the given columns only."""
+    def catalogue(self, *track_columns: str, all_artists: bool = False) -> Catalogue:
+        """What a load would store, for analysis without one. Tracks has its id and the given columns only.
+
+        With `all_artists`, uncredited artists stay. That saves a join for a job that reaches artists through credits.
+        """
         tracks = scratch_table(self.kept_tracks().select(*self.order, "TrackId", *track_columns, "outcome", "items"))
-        return StagedExport(tracks, self.kept_artists(tracks), self.order).catalogue()
+        artists = staging.stage_artists(self.artists, self.genres) if all_artists else self.kept_artists(tracks)
+        return StagedExport(tracks, artists, self.order).catalogue()
 
 
 @dataclass(frozen=True)
@@ -114,9 +118,9 @@ class StagedExport:
         return faults.where(F.col("target").isin([table.name for table in tables]))
 
 
-def read_catalogue(spark: SparkSession, data_dir: str, *track_columns: str) -> Catalogue:
+def read_catalogue(spark: SparkSession, data_dir: str, *track_columns: str, all_artists: bool = False) -> Catalogue:
     """The catalogue of the export in a data folder, with the given columns of Tracks."""
-    return Export.read(spark, data_dir).catalogue(*track_columns)
+    return Export.read(spark, data_dir).catalogue(*track_columns, all_artists=all_artists)
 
 
 def read_tracks(spark: SparkSession, data_dir: str) -> DataFrame:

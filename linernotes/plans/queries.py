@@ -40,13 +40,13 @@ def load_artist_genres(spark: SparkSession, data_dir: str) -> DataFrame:
 def track_followers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every track with the total followers of its artists, published as vw_TakeTrack."""
     view = views.TRACK_FOLLOWERS
-    return _published(view, view.of(read_catalogue(spark, data_dir, *views.FOLLOWER_VIEW_COLUMNS)))
+    return _published(view, view.of(read_catalogue(spark, data_dir, *views.FOLLOWER_VIEW_COLUMNS, all_artists=True)))
 
 
 def followed_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distinct tracks that have an artist with followers, published as vw_FollowedTrack."""
     view = views.FOLLOWED_TRACKS
-    return _published(view, view.of(read_catalogue(spark, data_dir, *TRACKS.names[1:])))
+    return _published(view, view.of(read_catalogue(spark, data_dir, *TRACKS.names[1:], all_artists=True)))
 
 
 def annual_energising_track(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,12 +57,12 @@ def annual_energising_track(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def track_artist_details(spark: SparkSession, data_dir: str) -> DataFrame:
     """The flat table of tracks and their artists, which keeps tracks without credits and unknown artists."""
-    return views.track_artist_details(read_catalogue(spark, data_dir, "TrackName", "Popularity", "ReleaseYear"))
+    return views.track_artist_details(read_catalogue(spark, data_dir, *views.DETAIL_COLUMNS, all_artists=True))
 
 
 def track_artist_inner_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """The flat table of tracks and their artists, known or not, without the tracks that have no credit at all."""
-    catalogue = read_catalogue(spark, data_dir, "TrackName", "Popularity", "ReleaseYear")
+    catalogue = read_catalogue(spark, data_dir, *views.DETAIL_COLUMNS, all_artists=True)
     return views.track_artist_details(catalogue, "inner")
 
 

@@ -4,8 +4,8 @@ SELECT
     ReleaseYear,
     count(*) AS track_rows,
     (SELECT count(*) FROM links WHERE year = ReleaseYear) AS link_rows,
-    (SELECT coalesce(sum(Followers), 0)::BIGINT FROM links JOIN stored_artists USING (ArtistId) WHERE year = ReleaseYear)
-        AS followers,
+    (SELECT coalesce(sum(Followers), 0) FROM links JOIN stored_artists USING (ArtistId) WHERE year = ReleaseYear)
+        ::BIGINT AS followers,
     (SELECT count(*) FROM links JOIN stored_artist_genres USING (ArtistId) WHERE year = ReleaseYear) AS genre_rows
 FROM stored_tracks
 GROUP BY ReleaseYear

@@ -8,22 +8,22 @@ A staged row has, besides the columns of its input that are not raw fields:
 - `flawed`: whether the record passes the filters, but it or one of its items cannot be stored;
 - `record`: the raw cells of a flawed record.
 
-Staging never shuffles, and it reads every cell once.
+Staging never shuffles, and Spark computes only the stored columns that a caller goes on to use.
 """
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import cache, cached_property, reduce
-from operator import and_
+from functools import cache, cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linernotes.functions.lists import credit_items, genre_items, genre_tokens
-from linernotes.functions.numbers import danceability_label, leading_integer
+from linernotes.functions.numbers import danceability_label, leading_integer, leading_number
 from linernotes.functions.text import cell
 from linernotes.operators import validation
-from linernotes.operators.validation import Rule
+from linernotes.operators.columns import evaluate_once
+from linernotes.operators.validation import Rule, is_longer
 from linernotes.schemas import ARTIST, ARTISTS, DATE_PARTS, FEATURES, TRACK, TRACKS, Entity, LinkTable
 
 MIN_DURATION_MS = 60_000
@@ -88,14 +88,13 @@ def link_rows(owners: DataFrame, table: LinkTable, *keep: str) -> DataFrame:
     item = table.item
     # Unlike `posexplode`, the outer form does not make Spark compute the list again to see whether it is empty.
     items = owners.select(*keep, table.key, F.posexplode_outer("items").alias("item_no", item.name))
-    return items.where(F.length(item.name) <= item.max_length).withColumn("item_no", F.col("item_no") + 1)
+    return items.where(~is_longer(F.col(item.name), item.max_length)).withColumn("item_no", F.col("item_no") + 1)
 
 
 def quarantine_rows(staged: DataFrame, entity: Entity, origin: Sequence[str]) -> DataFrame:
     """One row per fault, with the `origin` columns that identify its record and the whole record as JSON."""
-    rules = _rules(entity)
     flawed = staged.where("flawed").select(*origin, "outcome", "items", "record", "record.*")
-    faults = validation.parse_cells(flawed, rules).select(*origin, _faults(entity).alias("faults"), "record")
+    faults = evaluate_once(flawed, lenient=_readings(entity)).withColumn("faults", _faults(entity))
     return faults.select(*origin, F.inline_outer("faults"), F.to_json("record").alias("record"))
 
 
@@ -109,14 +108,14 @@ class _Staging:
 
     def apply(self, records: DataFrame) -> DataFrame:
         passed_on = [name for name in records.columns if name not in self.entity.fields]
-        parsed = validation.parse_cells(records, _rules(self.entity), items=self.items, dropped_as=self.dropped_as)
+        parsed = evaluate_once(records, lenient=_readings(self.entity), items=self.items, dropped_as=self.dropped_as)
         return parsed.select(*passed_on, *self._columns)
 
     @cached_property
     def _columns(self) -> list[Column]:
         rules = _rules(self.entity)
-        fits = reduce(and_, [rule.fits for rule in rules])
-        overlong_item = F.exists("items", lambda item: F.length(item) > self.entity.links.item.max_length)
+        fits = validation.all_fit(rules)
+        overlong_item = F.exists("items", lambda item: is_longer(item, self.entity.links.item.max_length))
         flawed = F.col("dropped_as").isNull() & (~fits | overlong_item)
         return [
             *[rule.value.alias(rule.column.name) for rule in rules],
@@ -144,21 +143,27 @@ def _rules(entity: Entity) -> list[Rule]:
     return sorted(rules, key=lambda rule: entity.table.columns.index(rule.column))
 
 
+@cache
+def _readings(entity: Entity) -> Column:
+    return validation.lenient_readings(_rules(entity))
+
+
 def _track_rules() -> list[Rule]:
     return [
         validation.text_rule(TRACKS["TrackId"], track_id()),
         validation.text_rule(TRACKS["TrackName"]),
-        validation.label_rule(TRACKS["Danceability"], danceability_label),
-        *[validation.integer_rule(column) for column in TRACKS.columns_of_type("int", "bigint")],
-        *[validation.date_rule(TRACKS[name], index) for index, name in enumerate(DATE_PARTS)],
-        *[validation.feature_rule(TRACKS[name]) for name in FEATURES],
+        validation.label_rule(TRACKS["Danceability"], danceability_label(leading_number(F.col("danceability")))),
+        *validation.integer_rules(TRACKS, "int"),
+        *validation.integer_rules(TRACKS, "bigint"),
+        *validation.feature_rules([TRACKS[name] for name in FEATURES]),
+        *validation.date_rules([TRACKS[name] for name in DATE_PARTS]),
     ]
 
 
 def _artist_rules() -> list[Rule]:
     return [
         *[validation.text_rule(column) for column in ARTISTS.columns_of_type("string")],
-        *[validation.integer_rule(column, default=0) for column in ARTISTS.columns_of_type("int")],
+        *validation.integer_rules(ARTISTS, "int", default=0),
     ]
 
 

@@ -31,8 +31,9 @@ class View:
         return self.query.format(**{table.name: f"{database}.{table.name}" for table in self.tables})
 
 
-# The columns of Tracks that the followers view shows beside the id.
+# The columns of Tracks that the followers view and the flat table show beside the id.
 FOLLOWER_VIEW_COLUMNS = ("TrackName", "Popularity", "Energy", "Danceability")
+DETAIL_COLUMNS = ("TrackName", "Popularity", "ReleaseYear")
 
 # Every track with the total followers of its artists. Repeated tracks, credits and artists all count again.
 # Summing each table first and multiplying gives that total without ever joining repeats to repeats.
@@ -99,9 +100,13 @@ def track_artist_details(catalogue: Catalogue, how: str = "left") -> DataFrame:
 
     Unknown artists always stay. Tracks without any link stay in a `left` join and go in an `inner` one.
     """
-    order = catalogue.order
-    tracks = catalogue.tracks.select(*order, "TrackId", "TrackName", "Popularity", "ReleaseYear")
-    artists = catalogue.artists.select("ArtistId", "ArtistName", "Followers")
-    credits = tiled_join(catalogue.track_artists, artists, "ArtistId", [*order, "item_no"], "left")
-    details = tiled_join(tracks, credits.select("TrackId", *artists.columns), "TrackId", order, how)
-    return details.drop(*order).withColumn("followed", F.coalesce(F.col("Followers") > 0, F.lit(False)))
+
+    def distinguished(rows: DataFrame, origin: str, *columns: str) -> DataFrame:
+        return rows.select(*columns, F.struct(*catalogue.order).alias(origin))
+
+    tracks = distinguished(catalogue.tracks, "track_origin", "TrackId", *DETAIL_COLUMNS)
+    links = distinguished(catalogue.track_artists, "link_origin", "TrackId", "ArtistId", "item_no")
+    artists = distinguished(catalogue.artists, "artist_origin", "ArtistId", "ArtistName", "Followers")
+    details = tiled_join(tracks, tiled_join(links, artists, "ArtistId", "left"), "TrackId", how)
+    followed = F.coalesce(F.col("Followers") > 0, F.lit(False)).alias("followed")
+    return details.select("TrackId", *DETAIL_COLUMNS, "ArtistId", "ArtistName", "Followers", followed)

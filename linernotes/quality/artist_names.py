@@ -40,6 +40,6 @@ def one_edit_apart(names: DataFrame) -> DataFrame:
     patterns = places.select(F.struct("name", *others).alias("a"), pattern.alias("pattern"))
 
     meeting = checkpoint(having(patterns, patterns.groupBy("pattern").count().where("count > 1"), "pattern"))
-    pairs = tiled_join(meeting, meeting.withColumnRenamed("a", "b"), "pattern", ["a"])
+    pairs = tiled_join(meeting, meeting.withColumnRenamed("a", "b"), "pattern")
     # The patterns are hashed, so the distance is confirmed.
     return pairs.where("a.name < b.name AND levenshtein(a.name, b.name, 1) = 1").select("a", "b").distinct()

@@ -16,7 +16,9 @@ def header_layouts(files: DataFrame, entity: Entity) -> DataFrame:
     layouts = (
         files.where(F.col("csv_text") != "")
         .groupBy(F.lit(entity.dataset).alias("dataset"), header)
-        .agg(row_count().alias("files"), F.min("arrived_at").alias("first_seen"), F.max("arrived_at").alias("last_seen"))
+        .agg(
+            row_count().alias("files"), F.min("arrived_at").alias("first_seen"), F.max("arrived_at").alias("last_seen")
+        )
     )
     names, usual = F.transform(csv.split_cells(F.col("header")), csv.unquote), F.lit(list(entity.fields))
     return layouts.select(
@@ -42,7 +44,8 @@ def feature_drift(stored_tracks: DataFrame, new_tracks: DataFrame, bins: int = 1
         for name, (low, high) in FEATURE_RANGES.items()
     ]
     sides = {"stored": stored_tracks, "new": new_tracks}
-    values = union_all(rows.select(F.lit(side).alias("side"), F.inline(F.array(*placed))) for side, rows in sides.items())
+    tracks = union_all(rows.select(F.lit(side).alias("side"), *FEATURE_RANGES) for side, rows in sides.items())
+    values = tracks.select("side", F.inline(F.array(*placed)))
     histogram = values.groupBy("feature", "bin").pivot("side", list(sides))
     counts = histogram.agg(row_count().alias("tracks"), F.sum("value").alias("sum")).fillna(0)
 

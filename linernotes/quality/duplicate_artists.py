@@ -31,9 +31,8 @@ LARGEST_TELLING_CAST = 10
 
 def resolve(catalogue: Catalogue) -> DataFrame:
     """Per stored artist: the `surviving_id` and name of its act, and the number of ids that the act has."""
-    artists = checkpoint(
-        catalogue.current_artists.select("ArtistId", "ArtistName", "Followers", plain_name(F.col("ArtistName")).alias("name"))
-    )
+    name = plain_name(F.col("ArtistName")).alias("name")
+    artists = checkpoint(catalogue.current_artists.select("ArtistId", "ArtistName", "Followers", name))
     links = checkpoint(both_ways(_matches(artists.where(~F.col("name").isin(*PLACEHOLDER_NAMES)), catalogue)))
     members = connected_groups(artists.withColumnRenamed("ArtistId", "node"), links)
 
@@ -49,7 +48,7 @@ def resolve(catalogue: Catalogue) -> DataFrame:
 
 
 def _matches(artists: DataFrame, catalogue: Catalogue) -> DataFrame:
-    """Enough pairs of matching ids to connect all of them: those with one name and clue are each tied to their first."""
+    """Enough pairs to connect all matching ids: those with one name and clue are each tied to the first of them."""
     names = artists.groupBy("name").count()
     long_names = names.where(F.length("name") >= SHORTEST_MISTYPED_NAME).select("name")
     typos = checkpoint(one_edit_apart(long_names).selectExpr("a.name AS name", "b.name AS other"))

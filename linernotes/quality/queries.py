@@ -32,7 +32,7 @@ def load_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 def dangling_credits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Credited artists that are missing from the Artists table, with the likely cause."""
     export = Export.read(spark, data_dir)
-    return integrity.dangling_credits(export.catalogue(), export.artists)
+    return integrity.dangling_credits(export.catalogue(all_artists=True), export.artists)
 
 
 def conflicting_ids(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,7 +44,7 @@ def conflicting_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def follower_overcount(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tracks whose follower total is distorted by repeated tracks, credits or artists."""
-    return integrity.follower_overcount(read_catalogue(spark, data_dir, *FOLLOWER_VIEW_COLUMNS))
+    return integrity.follower_overcount(read_catalogue(spark, data_dir, *FOLLOWER_VIEW_COLUMNS, all_artists=True))
 
 
 def credit_name_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:

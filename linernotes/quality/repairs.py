@@ -34,10 +34,12 @@ def repaired(track_records: DataFrame) -> DataFrame:
 
 def recoverable_tracks(track_records: DataFrame, order: Sequence[str] = EXPORT_ORDER) -> DataFrame:
     """Per rejected record: the fields that `repaired` rewrites, and whether the record can be stored after that."""
-    rejected = staging.stage_tracks(track_records).where(F.col("outcome") == staging.REJECTED).select(*order, "record.*")
+    staged = staging.stage_tracks(track_records)
+    rejected = staged.where(F.col("outcome") == staging.REJECTED).select(*order, "record.*")
     changed = names_where({field: rewritten != F.col(field) for field, rewritten in _rewrites().items()})
     again = staging.stage_tracks(repaired(rejected.withColumn("repaired_fields", changed)))
-    return again.select(*order, F.col("TrackId").alias("track_id"), "repaired_fields", staging.is_stored().alias("recovered"))
+    recovered = staging.is_stored().alias("recovered")
+    return again.select(*order, F.col("TrackId").alias("track_id"), "repaired_fields", recovered)
 
 
 def _rewrites() -> dict[str, Column]:

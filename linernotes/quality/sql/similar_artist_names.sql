@@ -1,6 +1,8 @@
 -- uses: latest_artists
 WITH names AS (
-    SELECT lower(regexp_replace(ArtistName, '^[\t-\r\pZ\x{FEFF}]+|[\t-\r\pZ\x{FEFF}]+$', '', 'g')) AS name, count(*) AS n
+    SELECT
+        lower(regexp_replace(ArtistName, '^[\t-\r\pZ\x{FEFF}]+|[\t-\r\pZ\x{FEFF}]+$', '', 'g')) AS name,
+        count(*) AS n
     FROM latest_artists
     GROUP BY name
     HAVING name <> ''

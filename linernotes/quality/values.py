@@ -31,7 +31,7 @@ def release_date_quality(tracks: DataFrame) -> DataFrame:
 
 
 def outliers(current_tracks: DataFrame, spreads: int = 3) -> DataFrame:
-    """Each duration, loudness and tempo that lies more than `spreads` quartile ranges outside its decade's quartiles."""
+    """Each duration, loudness and tempo that is more than `spreads` quartile ranges outside its decade's quartiles."""
     keys = ["decade", "measure"]
     tracks = current_tracks.select(
         F.col("TrackId").alias("track_id"), decade(F.col("ReleaseYear")).alias("decade"), *OUTLIER_MEASURES

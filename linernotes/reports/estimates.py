@@ -44,7 +44,9 @@ def artists_per_period(sketches: DataFrame) -> DataFrame:
 def feature_quantiles(current_tracks: DataFrame) -> DataFrame:
     """Approximate percentiles of every audio feature in every decade."""
     shares = [percentile / 100 for percentile in PERCENTILES]
-    estimates = [F.percentile_approx(F.col(name).cast("double"), shares, _RANK_ACCURACY).alias(name) for name in FEATURES]
+    estimates = [
+        F.percentile_approx(F.col(name).cast("double"), shares, _RANK_ACCURACY).alias(name) for name in FEATURES
+    ]
     decades = current_tracks.groupBy(decade(F.col("ReleaseYear")).alias("decade"))
     features = decades.agg(row_count().alias("tracks"), *estimates).unpivot(["decade", "tracks"], None, "feature", "at")
     values = F.explode(F.map_from_arrays(F.lit(list(PERCENTILES)), "at")).alias("percentile", "value")

@@ -44,12 +44,13 @@ def genre_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def annual_energising_by_genre(spark: SparkSession, data_dir: str) -> DataFrame:
     """The most energetic track by a followed artist, for each genre and release year."""
-    return genres.most_energetic_by_year(read_catalogue(spark, data_dir, "ReleaseYear", "TrackName", "Energy"))
+    catalogue = read_catalogue(spark, data_dir, "ReleaseYear", "TrackName", "Energy", all_artists=True)
+    return genres.most_energetic_by_year(catalogue)
 
 
 def genre_share_by_decade(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each genre's share and rank in each decade."""
-    return genres.share_by_decade(read_catalogue(spark, data_dir, "ReleaseYear"))
+    return genres.share_by_decade(read_catalogue(spark, data_dir, "ReleaseYear", all_artists=True))
 
 
 def yearly_audio_trends(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,13 +60,14 @@ def yearly_audio_trends(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def danceability_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """Track counts and popularity by decade, danceability and explicit flag, with every subtotal."""
-    catalogue = read_catalogue(spark, data_dir, "ReleaseYear", "Danceability", "Explicit", "Popularity")
-    return trends.danceability_cube(catalogue)
+    columns = ("ReleaseYear", "Danceability", "Explicit", "Popularity")
+    return trends.danceability_cube(read_catalogue(spark, data_dir, *columns, all_artists=True))
 
 
 def popularity_by_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether tracks of widely followed artists are more popular, by follower decile and danceability."""
-    return trends.popularity_by_reach(TRACK_FOLLOWERS.of(read_catalogue(spark, data_dir, *FOLLOWER_VIEW_COLUMNS)))
+    catalogue = read_catalogue(spark, data_dir, *FOLLOWER_VIEW_COLUMNS, all_artists=True)
+    return trends.popularity_by_reach(TRACK_FOLLOWERS.of(catalogue))
 
 
 def feature_correlations(spark: SparkSession, data_dir: str) -> DataFrame:

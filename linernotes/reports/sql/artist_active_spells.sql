@@ -1,6 +1,9 @@
 -- uses: credits, latest_tracks
 WITH years AS (
-    SELECT ArtistId, ReleaseYear::INTEGER AS year, year - dense_rank() OVER (PARTITION BY ArtistId ORDER BY year) AS spell
+    SELECT
+        ArtistId,
+        ReleaseYear::INTEGER AS year,
+        year - dense_rank() OVER (PARTITION BY ArtistId ORDER BY year) AS spell
     FROM credits JOIN latest_tracks USING (TrackId)
 )
 SELECT

@@ -30,7 +30,6 @@ ARTIST_FIELDS = ("id", "followers", "genres", "name", "popularity")
 
 ID_LENGTH = 22
 FEATURE_TYPE = "decimal(18,10)"
-FEATURE_LIMIT = 1e8
 
 
 @dataclass(frozen=True)

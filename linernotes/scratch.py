@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+_PASSES_PER_TABLE = 6
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -51,3 +52,12 @@ def counted(rows: DataFrame, where: Column | None = None) -> tuple[DataFrame, in
     """A checkpoint of `rows`, and how many of them meet a condition."""
     kept, measures = measured(rows, rows=F.count(F.lit(1)) if where is None else F.count_if(where))
     return kept, measures["rows"]
+
+
+def carried_over(state: DataFrame, passes: int) -> DataFrame:
+    """A loop's checkpointed state, ready for the next pass.
+
+    A checkpoint inherits its plan's size estimate, and every join multiplies those. After some fifteen passes the
+    planner would be working on numbers with millions of digits. A table has a true size, so one is written at times.
+    """
+    return scratch_table(state) if passes % _PASSES_PER_TABLE == 0 else state

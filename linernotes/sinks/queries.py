@@ -14,7 +14,7 @@ from linernotes.sinks.store import scratch_store
 from linernotes.sinks.warehouse import scratch_warehouse
 
 # An embedded database that lives as long as this process, so only the executors of a local session can reach it.
-IN_PROCESS_DATABASE = Database(f"jdbc:derby:memory:catalogue_{uuid.uuid4().hex};create=true", connections=1)
+IN_PROCESS_DATABASE = Database(f"jdbc:derby:memory:catalogue_{uuid.uuid4().hex};create=true")
 
 
 def deliver_to_database(spark: SparkSession, data_dir: str, database: Database = IN_PROCESS_DATABASE) -> DataFrame:
@@ -27,6 +27,6 @@ def deliver_to_database(spark: SparkSession, data_dir: str, database: Database =
 
 def export_track_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export one JSON document per track, read the documents back and summarize each in a row."""
-    store = scratch_store(spark)
-    documents.export_documents(documents.track_documents(read_catalogue(spark, data_dir, *TRACKS.names[1:])), store)
+    catalogue, store = read_catalogue(spark, data_dir, *TRACKS.names[1:], all_artists=True), scratch_store(spark)
+    documents.export_documents(documents.track_documents(catalogue), store)
     return documents.summarize_documents(documents.read_documents(store))

@@ -18,29 +18,32 @@ SCHEMAS = {
 }
 
 # Below this many bytes, one task parses a row group sooner than a shuffle could share it out.
-SPREAD_FROM_BYTES = 2 << 20
+SPREAD_FROM_BYTES = 1_500_000
+_MOST_FOOTERS_READ = 32
 
 
 def read_dataset(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A dataset with its fixed schema, shared out if its files cannot be split among the cores."""
     rows = spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
-    cores = spark.sparkContext.defaultParallelism
-    return rows.repartition(cores, rows.columns[0]) if _starves(rows, cores) else rows
+    return _shared_out(rows, rows.inputFiles())
 
 
 def stream_dataset(spark: SparkSession, data_dir: str, name: str, files_per_batch: int = 1000) -> DataFrame:
     """A dataset as a stream that picks up every Parquet file added to it."""
     path = f"{data_dir}/{name}.parquet"
-    if filesystem.is_file(spark, path):
-        # The file source takes a folder or a pattern, so a lone file is named by a pattern that matches only it.
-        path = f"{data_dir}/{{{name}.parquet}}"
-    return spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch).parquet(path)
-
-
-def _starves(rows: DataFrame, cores: int) -> bool:
-    """Whether a scan would leave most cores idle while a few parse large row groups, which Spark cannot split."""
-    files = rows.inputFiles()
-    if 2 * len(files) >= cores:
-        return False
+    reader = spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch)
+    if not filesystem.is_file(spark, path):
+        return reader.parquet(path)
+    # The file source takes a folder or a pattern, so a lone file is named by a pattern that matches only it.
+    rows = reader.parquet(f"{data_dir}/{{{name}.parquet}}")
+    return _shared_out(rows, spark.read.schema(SCHEMAS[name]).parquet(path).inputFiles())
+
+
+def _shared_out(rows: DataFrame, files: list[str]) -> DataFrame:
+    """Shuffle the rows only if a scan would leave most cores idle while a few parse large row groups."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    if 2 * len(files) >= cores or len(files) > _MOST_FOOTERS_READ:
+        return rows
     sizes = [size for file in files for size in filesystem.row_group_sizes(rows.sparkSession, file)]
-    return 2 * len(sizes) < cores and max(sizes, default=0) >= SPREAD_FROM_BYTES
+    starved = 2 * len(sizes) < cores and max(sizes, default=0) >= SPREAD_FROM_BYTES
+    return rows.repartition(cores, rows.columns[0]) if starved else rows

@@ -14,7 +14,7 @@ SELECT
     CASE
         WHEN coalesce(csv_text, '') = '' THEN 'empty'
         WHEN lines IS NULL THEN 'bad_quoting'
-        WHEN list_sort([name FOR name IN lines[1] IF list_contains(fields, name)]) <> list_sort(fields) THEN 'bad_header'
+        WHEN list_sort([name FOR name IN lines[1] IF name IN fields]) <> list_sort(fields) THEN 'bad_header'
         WHEN list_unique([len(line) FOR line IN lines]) > 1 THEN 'ragged'
         ELSE 'ok'
     END AS status

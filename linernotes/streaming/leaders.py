@@ -43,7 +43,8 @@ def year_leaders(store: TableStore) -> DataFrame:
 
 def _update_for(staged: DataFrame, store: TableStore) -> Update:
     log, start = store.read(_CHANGES, _CHANGE_SCHEMA), store.read(_STARTING_TRACKS, _TRACK_SCHEMA)
-    decided = messages.deciding(staged, "TrackId").select(*_COLUMNS, *messages.VERSION, messages.adds_row().alias("adds"))
+    adds = messages.adds_row().alias("adds")
+    decided = messages.deciding(staged, "TrackId").select(*_COLUMNS, *messages.VERSION, adds)
     news, count = counted(messages.newer_than(decided, log, "TrackId"))
     changed = broadcast_if_few(news.select("TrackId"), count)
 
@@ -73,4 +74,5 @@ def _leaders(evidence: DataFrame) -> DataFrame:
     track = F.struct((-F.col("Energy")).alias("calm"), "TrackId", "TrackName", "Energy")
     best = F.min(F.when(F.col("TrackId").isNotNull(), track))
     columns = [best[name].alias(name) for name in ("TrackId", "TrackName", "Energy")]
-    return evidence.groupBy("ReleaseYear").agg(*columns, F.sum("track_rows").alias("track_rows")).where("track_rows > 0")
+    years = evidence.groupBy("ReleaseYear").agg(*columns, F.sum("track_rows").alias("track_rows"))
+    return years.where("track_rows > 0")

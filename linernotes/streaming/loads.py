@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from linernotes.changes import messages
 from linernotes.functions.aggregates import total
-from linernotes.operators.joins import lookup
+from linernotes.operators.joins import broadcast_if_few, having, lookup
 from linernotes.plans import staging
 from linernotes.plans.catalogue import FILE_ORDER
 from linernotes.plans.views import FOLLOWER_VIEW_COLUMNS
@@ -43,9 +43,9 @@ def deliveries_job(files: DataFrame, store: TableStore) -> StreamJob:
     """Append the storable tracks of each `file` and `csv_text` that arrives, unless the same text came before."""
 
     def update_for(batch: DataFrame) -> Update:
-        # Only names and digests are shuffled; the texts are parsed where they are read.
+        # Copies are found by their digests, so that the texts can be parsed where they are read.
         new, seen = first_seen(batch.select("file", "digest"), store, f"{DELIVERED_TRACKS}Seen", "digest")
-        texts = checkpoint(batch.join(new, ["file", "digest"], "left_semi").drop("digest"))
+        texts = checkpoint(having(batch, broadcast_if_few(new, new.count()), "file", "digest").drop("digest"))
         delivery = Delivery.from_texts(texts, TRACK.fields)
         staged = checkpoint(staging.stage_tracks(delivery.records))
         appended = {
@@ -55,7 +55,8 @@ def deliveries_job(files: DataFrame, store: TableStore) -> StreamJob:
         }
         return seen | Update(append=appended)
 
-    return StreamJob("deliveries", files.select("file", "csv_text", content_digest().alias("digest")), store, update_for)
+    digested = files.select("file", "csv_text", content_digest().alias("digest"))
+    return StreamJob("deliveries", digested, store, update_for)
 
 
 def delivered_tracks(store: TableStore) -> DataFrame:

@@ -24,8 +24,9 @@ MATCHES = "UnknownArtistMatches"
 _EVENTS = "UnknownArtistEvents"
 REACH = timedelta(hours=168)
 
-_EVENT_SCHEMA = "is_credit boolean, ArtistId string, changed_at timestamp, message_id bigint, Followers int"
-_MATCH_SCHEMA = "message_id bigint, ArtistId string, event struct<changed_at timestamp, message_id bigint, Followers int>"
+_SIGHTING = "changed_at timestamp, message_id bigint, Followers int"
+_EVENT_SCHEMA = f"is_credit boolean, ArtistId string, {_SIGHTING}"
+_MATCH_SCHEMA = f"message_id bigint, ArtistId string, event struct<{_SIGHTING}>"
 
 
 def unknown_artists_job(
@@ -47,7 +48,8 @@ def unknown_artists_job(
         return Update(append={_EVENTS: new, MATCHES: matches})
 
     def events(staged: DataFrame, is_credit: bool, *columns: Column | str) -> DataFrame:
-        return staged.where(messages.adds_row()).select(F.lit(is_credit).alias("is_credit"), *messages.VERSION, *columns)
+        kind = F.lit(is_credit).alias("is_credit")
+        return staged.where(messages.adds_row()).select(kind, *messages.VERSION, *columns)
 
     credits = events(stage_tracks(track_feed), True, F.explode(messages.credited_artists()).alias("ArtistId"))
     sightings = events(stage_artists(artist_feed), False, "ArtistId", "Followers")

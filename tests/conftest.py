@@ -7,6 +7,8 @@ from pyspark.sql import SparkSession
 from tests import awkward
 from tests.records import write_datasets
 
+JVM_OPTIONS = "-XX:+UseParallelGC -XX:+UseTransparentHugePages -XX:ReservedCodeCacheSize=512m"
+
 # Every example is a Spark job on many rows, so there are few of them and failures are not shrunk.
 settings.register_profile(
     "spark", max_examples=4, deadline=None, database=None, phases=[Phase.generate], suppress_health_check=HealthCheck
@@ -23,10 +25,11 @@ def spark(tmp_path_factory):
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.driver.memory", "4g")
-        .config("spark.driver.extraJavaOptions", f"-Dderby.stream.error.file={folder}/derby.log")
+        .config("spark.driver.extraJavaOptions", f"{JVM_OPTIONS} -Dderby.stream.error.file={folder}/derby.log")
         .config("spark.checkpoint.dir", f"{folder}/checkpoints")
         .config("spark.sql.warehouse.dir", f"{folder}/catalog")
         .config("spark.sql.codegen.cache.maxEntries", "2000")
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         # A zone with daylight saving and an odd offset, which no result may depend on.
         .config("spark.sql.session.timeZone", "America/St_Johns")
         .getOrCreate()

@@ -11,6 +11,10 @@ from pyspark.sql import functions as F
 
 from linernotes.functions import dates, lists, numbers, text
 from linernotes.operators.columns import small_table
+from linernotes.plans.staging import stored_tracks
+from linernotes.schemas import TRACKS
+from tests.compare import tuples
+from tests.records import frame, track
 
 INFINITY = float("inf")
 
@@ -92,7 +96,8 @@ def test_white_space_is_every_separator():
     assert set(text.WHITE_SPACE) == separators | set("\t\n\v\f\r\N{ZERO WIDTH NO-BREAK SPACE}")
 
 
-_PIECES = st.sampled_from([*"0019--+..eExXpfd ,\x00\x7f\N{FULLWIDTH DIGIT ONE}", "2147483648", "Infinity", "inf", "NaN"])
+_CHARACTERS = "0019--+..eExXpfd ,\x00\x7f\N{FULLWIDTH DIGIT ONE}"
+_PIECES = st.sampled_from([*_CHARACTERS, "2147483648", "Infinity", "inf", "NaN"])
 
 
 @given(st.lists(st.lists(_PIECES, max_size=5).map("".join), min_size=150, max_size=150))
@@ -105,6 +110,19 @@ def test_the_quick_cast_never_disagrees_with_the_pattern(spark, cells):
     assert read(spark, lambda cell: numbers.leading_integer(cell, "double"), cells) == expected(r" *[+-]?[0-9]+", float)
 
 
+_INTEGERS = st.from_regex(r"-?[0-9]{1,10}(\.0)?", fullmatch=True)
+_FRACTIONS = st.from_regex(r"-?[0-9]{1,6}(\.[0-9]{1,11})?(e-[0-9]|e-1[0-9])?", fullmatch=True)
+
+
+@given(st.lists(st.tuples(_INTEGERS, _FRACTIONS), min_size=80, max_size=80))
+def test_ordinary_and_unusual_records_are_read_alike(spark, cells):
+    def staged(**more):
+        records = [track("t", popularity=whole, tempo=fraction, **more) for whole, fraction in cells]
+        return tuples(stored_tracks(frame(spark, "raw_tracks", records)).select("record_no", *TRACKS.names))
+
+    assert staged() == staged(key="1 makes every record unusual")
+
+
 def test_a_very_long_list_does_not_overflow_the_stack(spark):
     genres = [f"genre {number}" for number in range(50_000)]
     assert read(spark, lists.genre_items, [str(genres)]) == {str(genres): genres}

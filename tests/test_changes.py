@@ -51,7 +51,8 @@ def test_a_feed_in_two_halves_and_then_again_whole(spark, awkward_dir, tmp_path)
 def test_removed_link_ids_are_never_used_again_and_faults_are_quarantined(warehouse):
     merge_tracks(warehouse, message(1, 10, track("t3"), deleted=True))
     unstorable = message(4, 20, track("t1", energy=""))
-    merge_tracks(warehouse, message(2, 5, track("t3", "a")), message(3, 20, track("t4", "x" * 23, "c")), unstorable, unstorable)
+    outdated, overlong = message(2, 5, track("t3", "a")), message(3, 20, track("t4", "x" * 23, "c"))
+    merge_tracks(warehouse, outdated, overlong, unstorable, unstorable)
 
     assert stored(warehouse, TRACK_ARTISTS) == [(1, "t1", "a"), (2, "t2", "a"), (5, "t4", "c")]
     assert tuples(warehouse.quarantine().select("message_id", "target")) == [(3, "TrackArtists"), (4, "Tracks")]
@@ -73,6 +74,12 @@ def test_the_artist_tables_follow_the_credits(warehouse, export):
     assert credited_artists.sync(warehouse, export.artists).count() == 0
 
 
+def test_a_sync_does_not_undo_a_delete(spark, warehouse, export):
+    feed = frame(spark, "artist_feed", [message(1, 10, artist("b"), deleted=True)])
+    warehouse.apply(merge.artist_changes(warehouse, feed, credited_artists.known_ids(warehouse)))
+    assert credited_artists.sync(warehouse, export.artists).count() == 0
+
+
 def test_the_stored_view_keeps_up_with_both_feeds(spark, warehouse):
     followers_table.rebuild(warehouse)
     merge_tracks(warehouse, message(1, 10, track("t1", "a")), message(2, 10, track("t2"), deleted=True))

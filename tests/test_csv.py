@@ -49,11 +49,13 @@ def verdicts(delivery):
 
 def hard_records(count):
     pick = random.Random(1).choices
-    return [{"id": str(number), "name": "".join(pick(["a", ",", '"', "\n", "\r\n", "é"], k=40))} for number in range(count)]
+    pieces = ["a", ",", '"', "\n", "\r\n", "é"]
+    return [{"id": str(number), "name": "".join(pick(pieces, k=40))} for number in range(count)]
 
 
 def test_texts_are_judged_and_read(spark):
-    texts = small_table(spark, [(str(number), text) for number, text in enumerate(FILES)], "file string, csv_text string")
+    files = [(str(number), text) for number, text in enumerate(FILES)]
+    texts = small_table(spark, files, "file string, csv_text string")
     assert verdicts(Delivery.from_texts(texts, FIELDS)) == dict(enumerate(FILES.values()))
 
 

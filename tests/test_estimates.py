@@ -50,7 +50,7 @@ def test_most_credited_artists(spark, sample_dir):
 
 
 def test_most_credited_among_far_more_artists_than_the_sketch_tracks(spark):
-    name = "CASE WHEN id % 3 = 0 THEN 'hot' WHEN id % 3 = 1 THEN concat('rare', id) ELSE string(int(sqrt(id) / 1.5)) END"
+    name = "CASE id % 3 WHEN 0 THEN 'hot' WHEN 1 THEN concat('rare', id) ELSE string(int(sqrt(id) / 1.5)) END"
     credits = spark.range(900_000).select(F.expr(name).alias("ArtistId"))
     counts = Counter(credits.toArrow()["ArtistId"].to_pylist())
     assert_finds_the_leaders(estimates.most_credited_artists(credits), counts)

@@ -61,7 +61,8 @@ def column(warehouse, relation, *names):
 def test_tables_views_counts_and_quarantine(inputs, warehouse):
     assert ingest.ingest_exports(*inputs, warehouse) == ingest.Report(7, 6, 3, [])
 
-    assert tuples(warehouse.relation(ARTISTS)) == [("a1", "Act a1", 100, 10), ("a2", "Act a2", 12, 0), ("a5", "Act a5", 0, 10)]
+    artists = [("a1", "Act a1", 100, 10), ("a2", "Act a2", 12, 0), ("a5", "Act a5", 0, 10)]
+    assert tuples(warehouse.relation(ARTISTS)) == artists
     genres = [("a2", "rock"), ("a2", "pop"), ("a5", "dance pop"), ("a5", "children's music")]
     assert tuples(warehouse.relation(ARTIST_GENRES)) == [(number, *row) for number, row in enumerate(genres, 1)]
     credited = ["a1", "a1", "a2", "", "a2", "a2", "a9", "a1", "a1"]
@@ -69,7 +70,8 @@ def test_tables_views_counts_and_quarantine(inputs, warehouse):
 
     followers = [("t1", 100), ("t2", 112), ("t5", 0), ("t6", 24), ("t7", 400)]
     assert column(warehouse, views.TRACK_FOLLOWERS, "TrackId", "Followers") == followers
-    assert column(warehouse, views.FOLLOWED_TRACKS, "TrackId", "ReleaseDay") == [("t1", 4), ("t2", None), ("t6", 40), ("t7", None)]
+    followed = [("t1", 4), ("t2", None), ("t6", 40), ("t7", None)]
+    assert column(warehouse, views.FOLLOWED_TRACKS, "TrackId", "ReleaseDay") == followed
     assert [tuple(row) for row in warehouse.relation(views.ANNUAL_ENERGISING_TRACK).collect()] == [
         ("Song t7", 2002, Decimal("0.5")),
         ("Song t1", 2001, Decimal("0.9")),

@@ -2,14 +2,23 @@
 
 import math
 from collections import Counter, defaultdict
-from dataclasses import replace
+from dataclasses import astuple, replace
 from itertools import combinations
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from linernotes.models import artist_genres, clusters, collaborators, danceability, neighbours, popularity, queries, sound
+from linernotes.models import (
+    artist_genres,
+    clusters,
+    collaborators,
+    danceability,
+    neighbours,
+    popularity,
+    queries,
+    sound,
+)
 from linernotes.models.evaluation import is_held_out, scores
 from linernotes.network.collaborations import artist_pairs, dated_credits
 from linernotes.operators.columns import small_table
@@ -66,7 +75,7 @@ def test_similar_tracks_are_nearly_always_the_nearest(catalogue, space):
     assert right >= 0.9 * 5 * len(ids)
 
 
-@pytest.mark.parametrize(("energies", "each"), [([1], 0), ([1, 2, 2], 2), ([1] * 15_000 + [2], 5)], ids=["one", "few", "alike"])
+@pytest.mark.parametrize(("energies", "each"), [([1], 0), ([1, 2, 2], 2), ([1] * 15_000 + [2], 5)])
 def test_similar_tracks_among_few_or_identical_sounds(spark, energies, each):
     rows = neighbours.similar_tracks(tracks_with_energies(spark, energies)).where("track_id != similar_id")
     assert rows.select("track_id", "similar_id").distinct().count() == each * len(energies)
@@ -74,7 +83,8 @@ def test_similar_tracks_among_few_or_identical_sounds(spark, energies, each):
 
 def test_clusters_are_tight_and_settled(catalogue, space, store):
     ids, points = space
-    track_ids, numbers, distances = map(np.array, zip(*tuples(clusters.sound_clusters(catalogue.current_tracks, store))))
+    rows = tuples(clusters.sound_clusters(catalogue.current_tracks, store))
+    track_ids, numbers, distances = map(np.array, zip(*rows))
     means = np.array([points[numbers == number].mean(axis=0) for number in range(8)])
     to_means = np.linalg.norm(points[:, None] - means, axis=2)
 
@@ -119,7 +129,8 @@ def test_popularity_beats_the_mean_without_seeing_held_out_tracks(catalogue, spa
     expected = tuples(predictions.rows.select("track_id", "predicted"))
     scored_later = popularity.predict(popularity.saved_model(store), popularity.examples(catalogue))
     assert_close(tuples(scored_later.select("track_id", "predicted")), expected)
-    falsified = catalogue.tracks.withColumn("Popularity", F.when(is_held_out("TrackId"), 0).otherwise(F.col("Popularity")))
+    hidden = F.when(is_held_out("TrackId"), 0).otherwise(F.col("Popularity"))
+    falsified = catalogue.tracks.withColumn("Popularity", hidden)
     again = popularity.train_and_predict(replace(catalogue, tracks=falsified), store)
     assert_close(tuples(again.rows.select("track_id", "predicted")), expected)
 
@@ -157,7 +168,7 @@ def test_genre_suggestions_beat_the_commonest_without_seeing_held_out_artists(ca
     assert lists.keys() == {row["ArtistId"] for row in defined(sample_dir, "credits")}
     assert all(len({genre for _, genre in rows} & training.keys()) == len(rows) == 3 for rows in lists.values())
     assert hit_rate >= baseline + 0.05
-    assert tuple(vars(predictions.score).values())[2:] == pytest.approx((len(held), hit_rate, baseline))
+    assert astuple(predictions.score)[2:] == pytest.approx((len(held), hit_rate, baseline))
 
     hidden = F.when(is_held_out("ArtistId"), "hidden").otherwise(F.col("GenreName"))
     falsified = replace(catalogue, artist_genres=catalogue.artist_genres.withColumn("GenreName", hidden))
@@ -169,10 +180,14 @@ def test_association_rules(spark, sample_dir):
     for row in defined(sample_dir, "genre_tags"):
         baskets[row["ArtistId"]].add(row["GenreName"])
     having = Counter(
-        frozenset(genres) for basket in baskets.values() for size in range(len(basket) + 1) for genres in combinations(basket, size)
+        frozenset(genres)
+        for basket in baskets.values()
+        for size in range(len(basket) + 1)
+        for genres in combinations(basket, size)
     )
+    shares = {min(genres): artists / len(baskets) for genres, artists in having.items() if len(genres) == 1}
     expected = [
-        ("|".join(sorted(genres - {genre})), genre, artists, confidence, confidence * len(baskets) / having[frozenset([genre])])
+        ("|".join(sorted(genres - {genre})), genre, artists, confidence, confidence / shares[genre])
         for genres, artists in having.items()
         if len(genres) > 1 and artists >= max(3, len(baskets) / 1000)
         for genre in genres
@@ -202,7 +217,8 @@ def test_recommendations_equal_those_from_all_introductions(catalogue, sample_di
     expected, busiest = {name: best_ten(name, old[name]) for name in old}, {name: best_ten(name, []) for name in old}
     predictions = collaborators.recommend(artist_pairs(dated_credits(catalogue)))
     assert {name: sum(rows, []) for name, rows in lists_by_first(predictions.rows).items()} == expected
-    assert (predictions.score.value, predictions.score.baseline) == pytest.approx((share_found(expected), share_found(busiest)))
+    assert predictions.score.value == pytest.approx(share_found(expected))
+    assert predictions.score.baseline == pytest.approx(share_found(busiest))
     assert predictions.score.value >= 1.2 * predictions.score.baseline
 
 

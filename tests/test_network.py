@@ -4,7 +4,6 @@ import random
 from collections import defaultdict
 
 import pytest
-from pyspark.sql import functions as F
 
 from linernotes.network import cohesion, groups, influence, queries, spreading
 from linernotes.network.graph import Network
@@ -71,7 +70,8 @@ def test_triangles(case):
 
 def test_influence_is_within_one_percent(case):
     network, graph = case
-    expected = {artist: (pytest.approx(score, rel=0.01), len(graph[artist])) for artist, score in brute.page_rank(graph).items()}
+    scores = brute.page_rank(graph)
+    expected = {artist: (pytest.approx(scores[artist], rel=0.01), len(graph[artist])) for artist in graph}
     assert by_artist(influence.influence(network)) == expected
 
 
@@ -91,7 +91,8 @@ def test_communities_are_connected_and_modular(case):
 def test_genres_spread_through_crowds(spark):
     known = {"a01": "pop", "a02": "Pop", "a03": "folk", "a04": "folk", "c05": "jazz", "not credited": "pop"}
     network = network_of(spark, made_up_casts(), largest_listed_cast=3)
-    result = spreading.propagated_genres(network, small_table(spark, list(known.items()), "artist_id string, genre string"))
+    seeds = small_table(spark, list(known.items()), "artist_id string, genre string")
+    result = spreading.propagated_genres(network, seeds)
     assert by_artist(result) == brute.propagated(brute.graph_of(made_up_casts()), known)
 
 
@@ -107,9 +108,10 @@ def test_a_long_chain_is_followed_to_its_end(spark):
 
 
 def test_a_huge_cast_is_never_listed_as_pairs(spark):
-    choir = spark.range(50_000).select(F.explode(F.lit(["t1", "t2"])).alias("TrackId"), F.expr("string(id) AS ArtistId"))
+    choir = spark.range(50_000).selectExpr("explode(array('t1', 't2')) AS TrackId", "string(id) AS ArtistId")
     network = Network.of(choir.union(spark.sql("VALUES ('t3', '0'), ('t3', '1'), ('t3', 'guest')")))
 
     assert network.partners().links.count() == 4
     in_choir = 49_999 * 49_998 // 2
-    assert tuples(cohesion.triangles(network).groupBy("triangles").count()) == [(1, 1), (in_choir, 49_998), (in_choir + 1, 2)]
+    expected = [(1, 1), (in_choir, 49_998), (in_choir + 1, 2)]
+    assert tuples(cohesion.triangles(network).groupBy("triangles").count()) == expected

@@ -77,7 +77,7 @@ def test_rows_find_the_nearest_event_in_either_direction(spark, table, rows):
 
     def expected(pick, admits):
         return {
-            number: pick([(at, event_no) for k, event_no, at in events if k == key and admits(at, moment)], default=None)
+            number: pick([(at, n) for k, n, at in events if k == key and admits(at, moment)], default=None)
             for key, number, moment in rows
         }
 
@@ -85,15 +85,17 @@ def test_rows_find_the_nearest_event_in_either_direction(spark, table, rows):
     assert found(asof.with_next_event) == expected(min, int.__ge__)
 
 
-@pytest.mark.parametrize("how", ["inner", "left"])
-def test_a_tiled_join_shares_out_a_hot_key_and_loses_nothing(spark, table, how):
-    other = small_table(spark, skewed(12, seed=3), "key string, other bigint, extra bigint")
-    tiled = tiled_join(table, other, "key", ["number"], how, tile_rows=10)
-    assert tuples(tiled) == tuples(table.join(other, "key", how))
+@pytest.mark.parametrize(("how", "larger_side"), [("inner", "left"), ("left", "left"), ("left", "right")])
+def test_a_tiled_join_shares_out_a_hot_key_and_loses_nothing(spark, table, how, larger_side):
+    other = small_table(spark, [*skewed(12, seed=3), ("z", 1, 1)], "key string, other bigint, extra bigint")
+    left, right = (table, other) if larger_side == "left" else (other, table)
+    tiled = tiled_join(left, right, "key", how, tile_rows=2)
+    assert tuples(tiled) == tuples(left.join(right, "key", how))
     assert tiled.withColumn("task", F.spark_partition_id()).where("key = 'h'").select("task").distinct().count() > 2
 
 
-def test_a_long_chain_is_one_group(spark):
-    links = graphs.both_ways(spark.range(300).where("id != 100").selectExpr("id AS node", "id + 1 AS partner"))
-    groups = graphs.connected_groups(spark.range(303).toDF("node"), links).groupBy("group")
-    assert tuples(groups.agg(F.min("node"), F.count("node")).drop("group")) == [(0, 101), (101, 200), (301, 1), (302, 1)]
+def test_a_chain_that_takes_dozens_of_passes_is_one_group(spark, configure):
+    configure(**{"spark.sql.adaptive.coalescePartitions.enabled": True})
+    links = graphs.both_ways(spark.range(20_000).where("id != 100").selectExpr("id AS node", "id + 1 AS partner"))
+    groups = graphs.connected_groups(spark.range(20_002).toDF("node"), links).groupBy("group")
+    assert tuples(groups.agg(F.min("node"), F.count("node")).drop("group")) == [(0, 101), (101, 19_900), (20_001, 1)]

@@ -20,6 +20,8 @@ from linernotes.sources.datasets import read_dataset
 from tests.compare import tuples
 from tests.records import arrow_table, track
 
+TRACK_VALUES = ("'' AS TrackName", "1 AS Popularity", "1 AS Energy", "'' AS Danceability")
+
 
 @pytest.fixture
 def as_if_large(configure):
@@ -55,7 +57,7 @@ def test_a_hot_key_is_split_even_between_aggregates_on_it(spark, as_if_large):
 
 def test_the_followers_view_splits_a_hot_artist(spark, as_if_large):
     links = hot_links(spark)
-    tracks = links.selectExpr("TrackId", "'' AS TrackName", "1 AS Popularity", "1 AS Energy", "'' AS Danceability")
+    tracks = links.selectExpr("TrackId", *TRACK_VALUES)
     artists = spark.range(1000).selectExpr("string(id) AS ArtistId", "id AS Followers")
     view = TRACK_FOLLOWERS.over(tracks, links, artists)
     view.collect()
@@ -64,16 +66,16 @@ def test_the_followers_view_splits_a_hot_artist(spark, as_if_large):
 
 def test_the_followers_view_never_pairs_up_repeats(spark):
     copies = spark.range(1_000_000)
-    tracks = copies.selectExpr("'t' AS TrackId", "'' AS TrackName", "1 AS Popularity", "1 AS Energy", "'' AS Danceability")
+    tracks = copies.selectExpr("'t' AS TrackId", *TRACK_VALUES)
     links = copies.selectExpr("'t' AS TrackId", "'a' AS ArtistId")
     view = TRACK_FOLLOWERS.over(tracks, links, copies.selectExpr("'a' AS ArtistId", "2 AS Followers"))
     assert tuples(view.select("Followers")) == [(2 * 10**18,)]
 
 
-def test_staging_neither_shuffles_nor_parses_a_cell_twice(spark, awkward_dir):
+def test_staging_neither_shuffles_nor_checks_a_record_twice(spark, awkward_dir):
     text = plan(Export.read(spark, awkward_dir).kept_tracks(), "formatted")
     assert "Exchange" not in text and "Python" not in text
-    assert text.count("try_cast(tempo#") == 1
+    assert text.count("RLIKE(concat_ws(") == 1
 
 
 @pytest.mark.parametrize("query", [plans.type_track_columns, reports.current_tracks, sources.scan_tracks_csv])
@@ -85,7 +87,8 @@ def test_generated_methods_are_small_enough_for_the_jit_compiler(spark, awkward_
 
 def test_counting_reads_three_track_fields_and_pushes_the_filter_down(spark, awkward_dir):
     text = plan(plans.ingest_counts(spark, awkward_dir), "formatted")
-    assert re.findall(r"ReadSchema: struct<(.*)>", text) == ["name:string,duration_ms:string,id_artists:string", "id:string"]
+    read = re.findall(r"ReadSchema: struct<(.*)>", text)
+    assert read == ["name:string,duration_ms:string,id_artists:string", "id:string"]
     assert "PushedFilters: [IsNotNull(name), Not(EqualTo(name,))]" in text
 
 

@@ -43,7 +43,8 @@ def export(spark, tracks, artists):
 
 def test_tables_are_replaced_extended_and_found_again(spark, store):
     store.apply(Update({"a": spark.range(2), "b": spark.range(2), "c": spark.range(2)}, marks={"last": 1}))
-    store.apply(Update({"a": spark.range(5, 6), "b": None}, {"c": spark.range(1)}) | Update(append={"c": spark.range(1)}))
+    one_more = Update(append={"c": spark.range(1)})
+    store.apply(Update({"a": spark.range(5, 6), "b": None}) | one_more | one_more)
 
     reopened = TableStore(spark, store.location)
     assert [ids(reopened, table) for table in "abcd"] == [[5], [], [0, 0, 0, 1], []]

@@ -101,11 +101,13 @@ def test_artist_upserts(spark, run_roughly, inbox, tmp_path, awkward_dir, merge_
     export = Export.read(spark, awkward_dir)
     warehouse = load(export, Warehouse(spark, str(tmp_path / "warehouse")), [ARTISTS, ARTIST_GENRES])
     credited = export.credited_ids()
-    run_roughly(lambda: upserts.artists_job(inbox.stream("artist_feed"), warehouse, credited, merge_every), "artist_feed")
+    feed = "artist_feed"
+    run_roughly(lambda: upserts.artists_job(inbox.stream(feed), warehouse, credited, merge_every), feed)
 
     assert_as_defined(warehouse.rows(ARTISTS).select(*ARTISTS.names, "message_id"), awkward_dir, "merged_artists")
     genres = tuples(warehouse.rows(ARTIST_GENRES).select(*ARTIST_GENRES.names))
-    assert sorted(row[1:] for row in genres if row[1] in ("a1", "a2", "nobody")) == [("a1", "again"), ("nobody", "found")]
+    changed = sorted(row[1:] for row in genres if row[1] in ("a1", "a2", "nobody"))
+    assert changed == [("a1", "again"), ("nobody", "found")]
     assert len({row[0] for row in genres}) == len(genres)
 
 
