@@ -25,12 +25,9 @@ def varies(column: str) -> Column:
 
 
 def set_fingerprint(member: str) -> Column:
-    """Over distinct members, a value that is equal for equal sets: their `size` and 128 bits of hash.
+    """Over distinct members, a text that is equal for equal sets: their size and 128 bits of hash.
 
     It lets sets of any size be compared without collecting them.
     """
-    return F.struct(
-        row_count().alias("size"),
-        F.bit_xor(F.xxhash64(F.lit(1), member)).alias("high"),
-        F.bit_xor(F.xxhash64(F.lit(2), member)).alias("low"),
-    )
+    halves = [F.hex(F.bit_xor(F.xxhash64(F.lit(seed), member))) for seed in (1, 2)]
+    return F.concat_ws("-", *halves, row_count())

@@ -1,9 +1,13 @@
-"""Reports on genres. A track belongs to a genre once, however many of its artists have it."""
+"""Reports on genres. A track belongs to a genre once, however many of its artists have it.
+
+Tracks with the same set of artists, a *lineup*, have the same genres. They are therefore aggregated by lineup before
+they meet any genre, so that a prolific artist's tracks are never multiplied by its genres.
+"""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from linernotes.functions.aggregates import mean, row_count
+from linernotes.functions.aggregates import row_count, set_fingerprint
 from linernotes.functions.dates import decade
 from linernotes.operators.joins import having, lookup
 from linernotes.plans.catalogue import Catalogue
@@ -12,61 +16,72 @@ from linernotes.scratch import checkpoint
 
 def genre_summary(catalogue: Catalogue) -> DataFrame:
     """Per genre: its artists and their followers, its tracks and how those sound."""
-    genre = F.col("GenreName").alias("genre")
     audience = (
         lookup(catalogue.genres, catalogue.current_artists, "ArtistId")
-        .groupBy(genre)
+        .groupBy(F.col("GenreName").alias("genre"))
         .agg(row_count().alias("artists"), F.sum("Followers").alias("followers"))
     )
-    sound = (
-        lookup(_track_genres(catalogue.credits, catalogue.genres), catalogue.current_tracks, "TrackId")
-        .groupBy(genre)
-        .agg(
-            row_count().alias("tracks"),
-            mean("Popularity").alias("mean_popularity"),
-            mean("Energy").alias("mean_energy"),
-            mean("Tempo").alias("mean_tempo"),
-            (F.count_if(F.col("Danceability") == "High") / row_count()).alias("high_dance_share"),
-        )
+    measures = {
+        "mean_popularity": F.col("Popularity"),
+        "mean_energy": F.col("Energy"),
+        "mean_tempo": F.col("Tempo"),
+        "high_dance_share": F.col("Danceability") == "High",
+    }
+    tracks, genres = _by_lineup(catalogue, catalogue.genres)
+    sums = tracks.groupBy("lineup").agg(
+        row_count().alias("tracks"), *[F.sum(value.cast("double")).alias(name) for name, value in measures.items()]
     )
+    means = [(F.sum(name) / F.sum("tracks")).alias(name) for name in measures]
+    sound = lookup(genres, sums, "lineup").groupBy("genre").agg(F.sum("tracks").alias("tracks"), *means)
     return audience.join(sound, "genre", "left").fillna(0, "tracks")
 
 
 def most_energetic_by_year(catalogue: Catalogue) -> DataFrame:
     """Per genre and release year: the tracks by followed artists of that genre, and the most energetic of them."""
-    followed_genres = having(catalogue.genres, catalogue.current_artists.where("Followers > 0"), "ArtistId")
-    candidates = lookup(_track_genres(catalogue.credits, followed_genres), catalogue.current_tracks, "TrackId")
-    best = F.min(F.struct((-F.col("Energy")).alias("calm"), "TrackId", "TrackName"))
-    year = F.col("ReleaseYear").cast("int").alias("release_year")
-    return candidates.groupBy(F.col("GenreName").alias("genre"), year).agg(
+    followed = catalogue.current_artists.where("Followers > 0")
+    tracks, genres = _by_lineup(catalogue, having(catalogue.genres, followed, "ArtistId"))
+    years = tracks.groupBy("lineup", F.col("ReleaseYear").cast("int").alias("release_year")).agg(
         row_count().alias("candidates"),
-        F.max("Energy").cast("double").alias("energy"),
-        best["TrackId"].alias("track_id"),
-        best["TrackName"].alias("track_name"),
+        F.min(F.struct((-F.col("Energy")).alias("calm"), "TrackId", "TrackName")).alias("best"),
+    )
+    best = F.min("best")
+    return (
+        lookup(years, genres, "lineup")
+        .groupBy("genre", "release_year")
+        .agg(
+            F.sum("candidates").alias("candidates"),
+            (-best["calm"]).cast("double").alias("energy"),
+            best["TrackId"].alias("track_id"),
+            best["TrackName"].alias("track_name"),
+        )
     )
 
 
 def share_by_decade(catalogue: Catalogue) -> DataFrame:
     """Per decade and genre: its tracks, its `place` by them, and its share when each track splits one vote."""
-    tagged = checkpoint(_track_genres(catalogue.credits, catalogue.genres))
-    votes = tagged.groupBy("TrackId").agg((1 / row_count()).alias("vote"))
-    tracks = catalogue.current_tracks.select("TrackId", decade(F.col("ReleaseYear")).alias("decade"))
-    genres = checkpoint(
-        lookup(tagged, tracks.join(votes, "TrackId"), "TrackId")
-        .groupBy("decade", F.col("GenreName").alias("genre"))
-        .agg(row_count().alias("tracks"), F.sum("vote").alias("votes"))
+    tracks, genres = _by_lineup(catalogue, catalogue.genres)
+    decades = tracks.groupBy("lineup", decade(F.col("ReleaseYear")).alias("decade")).agg(row_count().alias("tracks"))
+    ballots = lookup(decades, genres.groupBy("lineup").agg(row_count().alias("genres")), "lineup")
+    tallies = checkpoint(
+        lookup(genres, ballots, "lineup")
+        .groupBy("decade", "genre")
+        .agg(F.sum("tracks").alias("tracks"), F.sum(F.col("tracks") / F.col("genres")).alias("votes"))
     )
 
     # The windows run over a decade's distinct track counts, whose number grows only as the root of their sum.
-    levels = genres.groupBy("decade", "tracks").agg(row_count().alias("genres"), F.sum("votes").alias("votes"))
+    levels = tallies.groupBy("decade", "tracks").agg(row_count().alias("genres"), F.sum("votes").alias("votes"))
     whole = Window.partitionBy("decade")
     larger = F.sum("genres").over(whole.orderBy(F.desc("tracks"))) - F.col("genres")
     standings = levels.select(
         "decade", "tracks", F.round(F.sum("votes").over(whole)).alias("voters"), (larger + 1).cast("int").alias("place")
     )
     share = (F.col("votes") / F.col("voters")).alias("share")
-    return lookup(genres, standings, ["decade", "tracks"]).select("decade", "genre", "tracks", share, "place")
+    return lookup(tallies, standings, ["decade", "tracks"]).select("decade", "genre", "tracks", share, "place")
 
 
-def _track_genres(credits: DataFrame, genres: DataFrame) -> DataFrame:
-    return lookup(credits, genres, "ArtistId").select("TrackId", "GenreName").distinct()
+def _by_lineup(catalogue: Catalogue, artist_genres: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The credited current tracks, each with its `lineup`; and each lineup with every distinct `genre` of it."""
+    lineups = checkpoint(catalogue.credits.groupBy("TrackId").agg(set_fingerprint("ArtistId").alias("lineup")))
+    members = lookup(catalogue.credits, lineups.groupBy("lineup").agg(F.min("TrackId").alias("TrackId")), "TrackId")
+    genres = lookup(members, artist_genres, "ArtistId").select("lineup", F.col("GenreName").alias("genre"))
+    return catalogue.current_tracks.join(lineups, "TrackId"), genres.distinct()

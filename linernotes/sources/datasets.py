@@ -45,5 +45,7 @@ def _shared_out(rows: DataFrame, files: list[str]) -> DataFrame:
     if 2 * len(files) >= cores or len(files) > _MOST_FOOTERS_READ:
         return rows
     sizes = [size for file in files for size in filesystem.row_group_sizes(rows.sparkSession, file)]
-    starved = 2 * len(sizes) < cores and max(sizes, default=0) >= SPREAD_FROM_BYTES
-    return rows.repartition(cores, rows.columns[0]) if starved else rows
+    if 2 * len(sizes) >= cores or max(sizes, default=0) < SPREAD_FROM_BYTES:
+        return rows
+    # Hashing a unique column spares the sort that dealing rows out in turn needs. A feed has no such column.
+    return rows.repartition(cores, *[name for name in rows.columns if name in ("record_no", "file_id")])

@@ -10,18 +10,20 @@ from linernotes.streaming.runner import StreamJob
 
 HOURLY_COUNTS = "HourlyCounts"
 _KINDS = ("deletes", *OUTCOMES)
+_SALTS = 256
 
 
 def hourly_counts_job(feed: DataFrame, store: TableStore) -> StreamJob:
     """Count each distinct message once, in the UTC hour of its change, by what a load would do with it.
 
-    Spark's state store holds one number per message and one row per hour. The hours are few, so each batch stores
-    all of them.
+    Copies are dropped in two steps, so that those of one message are not all sent to one task. Spark's state store
+    holds the message ids and one row per hour. The hours are few, so each batch stores all of them.
     """
     kind = F.when(F.col("is_deleted"), "deletes").otherwise(F.col("outcome")).alias("kind")
     counts = (
         stage_tracks(feed)
-        .select("message_id", "changed_at", kind)
+        .select("message_id", "changed_at", kind, (F.spark_partition_id() % _SALTS).alias("salt"))
+        .dropDuplicates(["message_id", "salt"])
         .dropDuplicates(["message_id"])
         .groupBy(F.window("changed_at", "1 hour")["start"].alias("hour_start"))
         .agg(row_count().alias("messages"), *[F.count_if(F.col("kind") == name).alias(name) for name in _KINDS])
