@@ -11,6 +11,7 @@ from pyspark import cloudpickle
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _CHUNK_ROWS = 128
+_REACHES_PER_BATCH = 50
 
 
 def matrix(vectors: pa.Array) -> np.ndarray:
@@ -43,7 +44,7 @@ def on_curves(batches: Iterator[pa.RecordBatch], frames: np.ndarray, offsets: np
 
 def nearest_on_curves(batches: Iterator[pa.RecordBatch], count: int, reach: int) -> Iterator[pa.RecordBatch]:
     """For rows sorted along their curves: the `count` nearest tracks among at least `reach` rows to either side."""
-    for batch in filter(len, batches):
+    for batch in _gathered(batches, _REACHES_PER_BATCH * reach):
         points, ids = matrix(batch["sound"]), batch["track_id"]
         edges = [0, *(np.flatnonzero(np.diff(batch["curve"].to_numpy())) + 1), len(batch)]
         for first, end in zip(edges, edges[1:]):
@@ -68,6 +69,18 @@ def best_classes(
         yield rows.append_column("class", names.take(best.ravel())).append_column("score", pa.array(scores.ravel()))
 
 
+def _gathered(batches: Iterator[pa.RecordBatch], rows: int) -> Iterator[pa.RecordBatch]:
+    """Batches of at least so many rows, but for the last, whatever batch size the session sends."""
+    waiting = []
+    for batch in filter(len, batches):
+        waiting.append(batch)
+        if sum(map(len, waiting)) >= rows:
+            yield pa.concat_batches(waiting)
+            waiting = []
+    if waiting:
+        yield pa.concat_batches(waiting)
+
+
 def _nearest(points: np.ndarray, count: int, reach: int) -> np.ndarray:
     found = []
     for start in range(0, len(points), _CHUNK_ROWS):

@@ -2,11 +2,14 @@
 
 import tempfile
 import uuid
+from functools import cache
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from linernotes import filesystem
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 _PASSES_PER_TABLE = 6
 
@@ -14,14 +17,23 @@ _PASSES_PER_TABLE = 6
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under `spark.checkpoint.dir`. Only a local session may leave that unset."""
     context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        configured = spark.conf.get(CHECKPOINT_SETTING, None)
-        if not configured and context.master.partition("[")[0] != "local":
+    current, configured = context.getCheckpointDir() or "", spark.conf.get(CHECKPOINT_SETTING, None)
+    if configured:
+        if not current.startswith(filesystem.qualified(spark, configured)):
+            context.setCheckpointDir(configured)
+    elif not current:
+        if context.master.partition("[")[0] != "local":
             raise ValueError(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")
-        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="linernotes-"))
+        context.setCheckpointDir(_local_folder().name)
     return context.getCheckpointDir()
 
 
+@cache
+def _local_folder() -> tempfile.TemporaryDirectory:
+    """A new temporary folder, which goes when this process ends."""
+    return tempfile.TemporaryDirectory(prefix="linernotes-", ignore_cleanup_errors=True)
+
+
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """A path in the shared folder that nothing has used yet."""
     return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"

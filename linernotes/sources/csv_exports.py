@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from linernotes.functions.text import cell
-from linernotes.sources.deliveries import EMPTY, OK, WHOLE_FILE_BYTES, Delivery, files_larger_than
+from linernotes.sources.datasets import SPREAD_FROM_BYTES
+from linernotes.sources.deliveries import EMPTY, OK, WHOLE_FILE_BYTES, Delivery, file_sizes
 
 # Quotes are doubled, no other character escapes anything, and white space around a cell belongs to it.
 _DIALECT = {
@@ -39,16 +40,13 @@ def read_csv_export(
         raise ValueError(f"the header of {path} lacks or repeats {', '.join(missing)}")
     numbered = "record_no" in header
 
+    largest = file_sizes(spark, path).agg(F.max("length")).first()[0]
     # In a file with CRLF line ends, Spark's reader would also rewrite the line breaks inside cells.
-    if first_line.endswith("\r") or files_larger_than(spark, path, single_task_bytes):
+    if first_line.endswith("\r") or largest > single_task_bytes:
         wanted = [*fields, "record_no"] if numbered else fields
         rows = _read_as_delivery(spark, path, wanted, min(single_task_bytes, WHOLE_FILE_BYTES))
     else:
-        schema = StructType([StructField(name, StringType()) for name in header])
-        rows = spark.read.schema(schema).options(**_DIALECT, **_STRICT).csv(path)
-        if not numbered:
-            place = {"file": F.col("_metadata.file_path"), "record_no": F.monotonically_increasing_id() + 1}
-            rows = rows.withColumns(place)
+        rows = _read_file_by_file(spark, path, header, largest)
     order = [F.col("record_no").cast("bigint")] if numbered else ["file", "record_no"]
     return rows.select(*order, *[cell(field).alias(field) for field in fields])
 
@@ -58,6 +56,18 @@ def write_csv_export(records: DataFrame, path: str) -> None:
     records.write.options(**_DIALECT, quoteAll=True).csv(path)
 
 
+def _read_file_by_file(spark: SparkSession, path: str, header: Sequence[str], largest: int) -> DataFrame:
+    schema = StructType([StructField(name, StringType()) for name in header])
+    rows = spark.read.schema(schema).options(**_DIALECT, **_STRICT).csv(path)
+    if "record_no" not in header:
+        place = {"file": F.col("_metadata.file_path"), "record_no": F.monotonically_increasing_id() + 1}
+        rows = rows.withColumns(place)
+    # Typing and storing the cells takes several times as long as splitting them, so that work is shared out.
+    cores = spark.sparkContext.defaultParallelism
+    few_large_files = largest >= SPREAD_FROM_BYTES and 2 * len(rows.inputFiles()) < cores
+    return rows.repartition(cores, "record_no") if few_large_files else rows
+
+
 def _read_as_delivery(spark: SparkSession, path: str, fields: Sequence[str], whole_file_bytes: int) -> DataFrame:
     delivery = Delivery.from_folder(spark, path, fields, whole_file_bytes)
     if broken := delivery.files.where(~F.col("status").isin(OK, EMPTY)).first():

@@ -74,8 +74,8 @@ class Delivery:
         """Read every UTF-8 file of a folder. Both results name the `file`."""
         whole = spark.read.text(folder, wholetext=True)
         parts = [cls.from_texts(file_texts(whole.where(F.col("_metadata.file_size") <= whole_file_bytes)), fields)]
-        if large := files_larger_than(spark, folder, whole_file_bytes):
-            parts.append(cls.from_large_files(spark, large, fields))
+        if large := file_sizes(spark, folder).where(F.col("length") > whole_file_bytes).collect():
+            parts.append(cls.from_large_files(spark, [file.path for file in large], fields))
 
         # Spark lists files of no bytes but never opens them. Its listing spells file:/ as file:///.
         listed = small_table(spark, [(path.replace(":///", ":/", 1),) for path in whole.inputFiles()], "file string")
@@ -112,10 +112,9 @@ def content_digest() -> Column:
     return F.sha2(cell("csv_text"), 256)
 
 
-def files_larger_than(spark: SparkSession, path: str, size: int) -> list[str]:
-    """The large files at a path, by their listed size. None of them is opened."""
-    listing = spark.read.format("binaryFile").load(path)
-    return [row.path for row in listing.where(F.col("length") > size).select("path").collect()]
+def file_sizes(spark: SparkSession, path: str) -> DataFrame:
+    """The `path` and `length` of each file at a path, from the listing alone."""
+    return spark.read.format("binaryFile").load(path).select("path", "length")
 
 
 def _status(well_quoted: Column, even: Column, fields: Sequence[str]) -> Column:

@@ -147,6 +147,12 @@ def test_a_later_session_finds_the_tables_again(spark, inputs, warehouse):
     assert later.sql("SELECT sum(Followers) FROM music.vw_TakeTrack").first()[0] == 636
 
 
+def test_the_annual_query_is_published_and_comes_newest_first(spark, awkward_dir):
+    years = [row.ReleaseYear for row in queries.annual_energising_track(spark, awkward_dir).collect()]
+    assert years == sorted(set(years), reverse=True)
+    assert spark.catalog.tableExists(views.ANNUAL_ENERGISING_TRACK.name)
+
+
 def test_preparing_again_loses_nothing(spark, awkward_dir):
     rows = queries.prepare_tables_and_views(spark, awkward_dir).collect()
     columns = {(row.relation, row.column_name): row for row in rows}
