@@ -10,6 +10,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from linernotes.analyses import ANALYSES
 from linernotes.changes import credited_artists, merge
 from linernotes.plans import ingest
 from linernotes.plans.staging import GENRE_READERS, MIN_DURATION_MS
@@ -79,6 +80,11 @@ def _sql(options: argparse.Namespace) -> None:
     _present(warehouse.spark.sql(options.statement), options)
 
 
+def _analyse(options: argparse.Namespace) -> None:
+    """Run a check, a report or a network analysis on the warehouse's tables."""
+    _present(ANALYSES[options.name](_loaded_warehouse(options).catalogue()), options)
+
+
 def _deliver(options: argparse.Namespace) -> None:
     """Copy the four tables to a JDBC database, as LINERNOTES_JDBC_USER with LINERNOTES_JDBC_PASSWORD."""
     credentials = {name: os.environ[variable] for name, variable in _CREDENTIALS.items() if variable in os.environ}
@@ -163,6 +169,7 @@ def _parser() -> argparse.ArgumentParser:
     streaming.add_argument("--merge-every", type=int, default=1, help="how many batches an upsert job merges at once")
 
     command(_sql, stored, shown).add_argument("statement")
+    command(_analyse, stored, shown).add_argument("name", choices=ANALYSES, metavar="name", help="one of %(choices)s")
 
     delivering = command(_deliver, stored)
     delivering.add_argument("url", help="a JDBC address")

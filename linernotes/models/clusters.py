@@ -3,13 +3,14 @@
 import numpy as np
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linernotes.functions.aggregates import row_count
 from linernotes.models.sound import DIMENSIONS, track_sounds
-from linernotes.operators.columns import small_table
+from linernotes.operators.columns import evaluate_once, small_table
 from linernotes.schemas import FEATURES
+from linernotes.scratch import checkpoint
 from linernotes.sinks.store import TableStore
 
 CENTRES = "ClusterCentres"
@@ -26,50 +27,53 @@ def sound_clusters(current_tracks: DataFrame, store: TableStore, clusters: int =
         return sounds.selectExpr("track_id", "0 AS cluster_no", "0D AS distance")
     kmeans = KMeans(k=clusters, seed=_SEED, maxIter=15, tol=0.03)
     start = np.array(kmeans.fit(sounds.select(array_to_vector("sound").alias("features"))).clusterCenters())
-    centres, means = _settle(sounds, start, clusters)
+    assigned, means = _settle(sounds, start, clusters)
 
     rows = [(number, *map(float, mean)) for number, mean in enumerate(means)]
     schema = f"cluster_no int, {', '.join(f'{name} double' for name in FEATURES)}"
     store.save(CENTRES, small_table(store.spark, rows, schema).coalesce(1))
-    distance = F.sqrt(_squared_distances(means)[F.col("cluster_no")]).alias("distance")
-    return sounds.withColumn("cluster_no", _nearest(centres)).select("track_id", "cluster_no", distance)
+    measured = _with_squares(assigned, means)
+    return measured.selectExpr("track_id", "cluster_no", "sqrt(squares[cluster_no]) AS distance")
 
 
-def _settle(sounds: DataFrame, centres: np.ndarray, clusters: int) -> tuple[np.ndarray, np.ndarray]:
-    """Centres that give the final clusters, and the true means of those clusters.
+def _settle(sounds: DataFrame, centres: np.ndarray, clusters: int) -> tuple[DataFrame, np.ndarray]:
+    """The tracks in their final clusters, and the true means of those clusters.
 
     Spark's k-means may stop early or leave a cluster empty. This goes on until the clusters are settled, and starts a
     new one at the farthest track for as long as there are too few and some cluster still has two different sounds.
     """
-    sizes, means, mixed = _summarize(sounds, centres)
     while True:
+        assigned = _assigned(sounds, centres)
+        sizes, means, mixed = _summarize(assigned)
+        measured = _with_squares(assigned, means)
         if len(means) < clusters and mixed:
-            candidates = sounds.withColumn("cluster_no", _nearest(centres)).where(F.col("cluster_no").isin(mixed))
-            farthest = candidates.agg(F.max_by("sound", F.array_min(_squared_distances(means)))).first()[0]
-            means = np.vstack([means, farthest])
+            candidates = measured.where(F.col("cluster_no").isin(mixed))
+            means = np.vstack([means, candidates.agg(F.max_by("sound", F.array_min("squares"))).first()[0]])
         elif len(means) == len(centres):
-            if sounds.where(_nearest(centres) != _nearest(means)).count() <= _RESTLESS_SHARE * sum(sizes):
-                return centres, means
+            if measured.where("squares[cluster_no] > array_min(squares)").count() <= _RESTLESS_SHARE * sum(sizes):
+                return assigned, means
         centres = means
-        sizes, means, mixed = _summarize(sounds, centres)
 
 
-def _summarize(sounds: DataFrame, centres: np.ndarray) -> tuple[list[int], np.ndarray, list[int]]:
+def _summarize(assigned: DataFrame) -> tuple[list[int], np.ndarray, list[int]]:
     """The sizes and means of the clusters that have tracks, and the numbers of those with differing sounds."""
     mean = F.expr(f"array({', '.join(f'avg(sound[{index}])' for index in range(DIMENSIONS))})")
     mixed = F.min(F.xxhash64("sound")) != F.max(F.xxhash64("sound"))
-    summary = sounds.groupBy(_nearest(centres).alias("cluster_no"))
-    rows = sorted(summary.agg(row_count().alias("size"), mean.alias("mean"), mixed.alias("mixed")).collect())
+    summary = assigned.groupBy("cluster_no").agg(row_count().alias("size"), mean.alias("mean"), mixed.alias("mixed"))
+    rows = sorted(summary.collect())
     return [row.size for row in rows], np.array([row.mean for row in rows]), [row[0] for row in rows if row.mixed]
 
 
-def _squared_distances(points: np.ndarray) -> Column:
-    # Written out for every point, this would generate a method too long for the JVM to compile.
-    listed = ", ".join(f"array({', '.join(f'{float(value)}D' for value in point)})" for point in points)
-    squares = " + ".join(f"pow(sound[{index}] - point[{index}], 2)" for index in range(DIMENSIONS))
-    return F.expr(f"transform(array({listed}), point -> {squares})")
+def _with_squares(sounds: DataFrame, points: np.ndarray) -> DataFrame:
+    """Add `squares`: the squared distance of the sound from each point."""
 
+    def square(point: np.ndarray) -> str:
+        return " + ".join(f"pow(sound[{index}] - {float(value)}D, 2)" for index, value in enumerate(point))
 
-def _nearest(centres: np.ndarray) -> Column:
-    numbered = F.transform(_squared_distances(centres), lambda square, index: F.struct(square, index.alias("number")))
-    return F.array_min(numbered)["number"]
+    return evaluate_once(sounds, squares=F.expr(f"array({', '.join(map(square, points))})"))
+
+
+def _assigned(sounds: DataFrame, centres: np.ndarray) -> DataFrame:
+    """The tracks, each with the number of its nearest centre."""
+    nearest = "int(array_position(squares, array_min(squares))) - 1 AS cluster_no"
+    return checkpoint(_with_squares(sounds, centres).selectExpr("track_id", "sound", nearest))

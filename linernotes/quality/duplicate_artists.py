@@ -3,7 +3,7 @@
 A name alone proves nothing: many acts share one. Two ids are taken for the same act if their plain names are equal or
 one typing error apart, and they also share a clue:
 
-- both have worked with the same other artist, or
+- both have worked with the same other artist or the same large ensemble, or
 - both have the same genre and released a track in the same decade.
 
 Matches chain, so an act is a connected group of ids. Its surviving id is the one with the most followers.
@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from linernotes.functions.aggregates import row_count
 from linernotes.functions.dates import decade
 from linernotes.functions.text import plain_name
+from linernotes.operators.columns import union_all
 from linernotes.operators.graphs import both_ways, connected_groups
 from linernotes.operators.joins import having, lookup
 from linernotes.plans.catalogue import Catalogue
@@ -25,8 +26,8 @@ from linernotes.scratch import checkpoint
 PLACEHOLDER_NAMES = ("", "n/a", "null", "unknown", "unknown artist", "various", "various artists")
 # In a shorter name, one changed character is more likely another name than a typing error.
 SHORTEST_MISTYPED_NAME = 5
-# Standing in the same choir or orchestra does not show that two artists have worked together.
-LARGEST_TELLING_CAST = 10
+# A larger cast, such as a choir, counts as one colleague: having a single singer in common shows nothing.
+LARGEST_BAND = 10
 
 
 def resolve(catalogue: Catalogue) -> DataFrame:
@@ -65,16 +66,25 @@ def _matches(artists: DataFrame, catalogue: Catalogue) -> DataFrame:
 def _clues(suspects: DataFrame, catalogue: Catalogue) -> DataFrame:
     """The distinct clues of each suspect, as `ArtistId`, `name` and `clue`."""
     credits = checkpoint(lookup(catalogue.credits, suspects, "ArtistId"))
-    tracks = credits.select("TrackId").distinct()
-    casts = checkpoint(having(catalogue.credits, tracks, "TrackId").withColumnRenamed("ArtistId", "colleague"))
-    telling = having(casts, casts.groupBy("TrackId").count().where(F.col("count") <= LARGEST_TELLING_CAST), "TrackId")
-    colleagues = lookup(credits, telling, "TrackId").where("colleague != ArtistId")
-
     dated = lookup(credits, catalogue.current_tracks, "TrackId")
     decades = dated.select("ArtistId", "name", decade(F.col("ReleaseYear")).alias("decade")).distinct()
-    scenes = lookup(catalogue.genres, decades, "ArtistId")
-    return (
-        colleagues.select("ArtistId", "name", F.concat(F.lit("with "), "colleague").alias("clue"))
-        .union(scenes.select("ArtistId", "name", F.concat_ws(" ", "decade", "GenreName")))
-        .distinct()
+    scenes = lookup(catalogue.genres, decades, "ArtistId").withColumn("clue", F.concat_ws(" ", "decade", "GenreName"))
+    return union_all([scenes, _colleagues(credits, catalogue.credits)]).select("ArtistId", "name", "clue").distinct()
+
+
+def _colleagues(credits: DataFrame, all_credits: DataFrame) -> DataFrame:
+    """Some credits, each with a `clue` for every other member of its band, or one for the rest of its ensemble."""
+    tracks = credits.select("TrackId").distinct()
+    members = checkpoint(having(all_credits, tracks, "TrackId").withColumnRenamed("ArtistId", "colleague"))
+    casts = members.groupBy("TrackId").agg(row_count().alias("size"), F.bit_xor(F.xxhash64("colleague")).alias("all"))
+    is_band = F.col("size") <= LARGEST_BAND
+
+    in_bands = lookup(credits, having(members, casts.where(is_band), "TrackId"), "TrackId")
+    in_ensembles = lookup(credits, casts.where(~is_band), "TrackId")
+    the_rest = F.hex(F.col("all").bitwiseXOR(F.xxhash64("ArtistId")))
+    return union_all(
+        [
+            in_bands.where("colleague != ArtistId").withColumn("clue", F.concat(F.lit("with "), "colleague")),
+            in_ensembles.withColumn("clue", F.concat(F.lit("among "), the_rest)),
+        ]
     )

@@ -28,7 +28,7 @@ def rank_by_energy(tracks: DataFrame, order: Sequence[str]) -> DataFrame:
     A window would sort each year in one task, so all tracks are numbered together and each year's start is taken off.
     """
     narrow = checkpoint(tracks.select("ReleaseYear", "TrackId", "TrackName", "Energy", *order))
-    numbered, _ = number_rows(narrow, ["ReleaseYear", F.desc("Energy"), *order], "number")
+    numbered, _ = number_rows(narrow, ["ReleaseYear", F.desc("Energy"), *order, "TrackId"], "number")
     # A year is a smallint, so there are at most 32,768 of them.
     starts = F.broadcast(numbered.groupBy("ReleaseYear").agg(F.min("number").alias("start")))
     position = (F.col("number") - F.col("start") + 1).alias("PosId")

@@ -14,11 +14,12 @@ from linernotes.sinks.store import scratch_store
 from linernotes.sinks.warehouse import scratch_warehouse
 
 # An embedded database that lives as long as this process, so only the executors of a local session can reach it.
-IN_PROCESS_DATABASE = Database(f"jdbc:derby:memory:catalogue_{uuid.uuid4().hex};create=true")
+_IN_PROCESS_URL = f"jdbc:derby:memory:catalogue_{uuid.uuid4().hex};create=true"
 
 
-def deliver_to_database(spark: SparkSession, data_dir: str, database: Database = IN_PROCESS_DATABASE) -> DataFrame:
+def deliver_to_database(spark: SparkSession, data_dir: str, database: Database | None = None) -> DataFrame:
     """Deliver the four tables twice, the second delivery replacing the first, and total what the database holds."""
+    database = database or _in_process_database(spark)
     warehouse = load(Export.read(spark, data_dir), scratch_warehouse(spark))
     database.deliver(warehouse)
     database.deliver(warehouse)
@@ -30,3 +31,10 @@ def export_track_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     catalogue, store = read_catalogue(spark, data_dir, *TRACKS.names[1:], all_artists=True), scratch_store(spark)
     documents.export_documents(documents.track_documents(catalogue), store)
     return documents.summarize_documents(documents.read_documents(store))
+
+
+def _in_process_database(spark: SparkSession) -> Database:
+    """Derby lets a large insert lock its whole table, so the other connections must not give up waiting for it."""
+    patience = "CALL SYSCS_UTIL.SYSCS_SET_DATABASE_PROPERTY('derby.locks.waitTimeout', '-1')"
+    spark.read.option("sessionInitStatement", patience).jdbc(_IN_PROCESS_URL, "SYSIBM.SYSDUMMY1").collect()
+    return Database(_IN_PROCESS_URL)

@@ -29,8 +29,9 @@ class Update:
 
     def __or__(self, other: "Update") -> "Update":
         """Both updates as one. Rows that they append to the same table are all appended."""
-        both = (self.append, other.append)
-        append = {table: union_all(part[table] for part in both if table in part) for table in {*both[0], *both[1]}}
+        append = {**self.append, **other.append}
+        for table in self.append.keys() & other.append.keys():
+            append[table] = union_all([self.append[table], other.append[table]])
         return Update({**self.replace, **other.replace}, append, {**self.marks, **other.marks})
 
 

@@ -43,7 +43,7 @@ class Warehouse(TableStore):
     def create_tables(self) -> None:
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database} LOCATION {_quoted(f'{self.location}/_sql')}")
         for table in TABLES:
-            if self.spark.catalog.tableExists(f"{self.database}.{table.name}"):
+            if self._is_created(table):
                 self._repoint(table)
             else:
                 self.spark.sql(
@@ -60,7 +60,7 @@ class Warehouse(TableStore):
         super().publish(folders, marks)
         if self.spark.catalog.databaseExists(self.database):
             for table in TABLES:
-                if table.name in folders:
+                if table.name in folders and self._is_created(table):
                     self._repoint(table)
 
     def relation(self, relation: Table | View) -> DataFrame:
@@ -85,6 +85,9 @@ class Warehouse(TableStore):
     def applied_messages(self, entity: Entity) -> DataFrame:
         return self.read(applied_table(entity), f"{entity.key} string, changed_at timestamp, message_id bigint")
 
+    def _is_created(self, table: Table) -> bool:
+        return self.spark.catalog.tableExists(f"{self.database}.{table.name}")
+
     def _repoint(self, table: Table) -> None:
         self.spark.sql(f"ALTER TABLE {self.database}.{table.name} SET LOCATION {self._sql_location(table)}")
 

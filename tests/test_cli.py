@@ -41,6 +41,7 @@ def test_ingest_change_query_and_pass_on(spark, run, tmp_path):
     run("sql", warehouse, "SELECT TrackId, Followers FROM vw_TakeTrack", "--output", tmp_path / "result")
     assert tuples(spark.read.parquet(str(tmp_path / "result"))) == [("t1", 100), ("t3", 7), ("t4", 107)]
 
+    assert "Song t4" in run("analyse", warehouse, "top_tracks_per_artist")
     assert Path(run("export", warehouse).strip().removeprefix("file:"), "release_year=2001").is_dir()
     database = Database(f"jdbc:derby:memory:{uuid.uuid4().hex};create=true")
     run("deliver", warehouse, database.url)

@@ -147,6 +147,11 @@ def test_a_later_session_finds_the_tables_again(spark, inputs, warehouse):
     assert later.sql("SELECT sum(Followers) FROM music.vw_TakeTrack").first()[0] == 636
 
 
+def test_tables_can_be_loaded_before_they_are_created_in_an_existing_database(spark, tmp_path):
+    export = Export(frame(spark, "raw_tracks", TRACK_RECORDS), frame(spark, "raw_artists", ARTIST_RECORDS))
+    assert load(export, Warehouse(spark, str(tmp_path), "default"), [ARTISTS]).rows(ARTISTS).count() == 3
+
+
 def test_the_annual_query_is_published_and_comes_newest_first(spark, awkward_dir):
     years = [row.ReleaseYear for row in queries.annual_energising_track(spark, awkward_dir).collect()]
     assert years == sorted(set(years), reverse=True)

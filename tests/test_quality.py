@@ -33,7 +33,8 @@ def test_ids_are_one_act_only_with_a_name_and_a_clue_in_common(spark, tmp_path):
         (artist("same-scene", "folk", name=" the LARKS"), "2009", ["friend"]),
         (artist("typo", name="The Lark"), "1950", ["friend"]),
         (artist("other-genre", "jazz", name="The Larks"), "2001", choir),
-        (artist("other-decade", "folk", name="The Larks"), "1970", choir),
+        (artist("same-choir", name="The Larks"), "1930", choir),
+        (artist("other-decade", "folk", name="The Larks"), "1970", choir[1:]),
         (artist("other-name", "folk", name="The Wrens"), "2001", ["friend"]),
         (artist("short-1", "folk", name="Ana"), "2001", []),
         (artist("short-2", "folk", name="Ava"), "2001", []),
@@ -45,7 +46,9 @@ def test_ids_are_one_act_only_with_a_name_and_a_clue_in_common(spark, tmp_path):
 
     resolved = {row[0]: row[2:] for row in tuples(queries.resolve_duplicate_artists(spark, data_dir))}
     alone = {record["id"]: (record["id"], record["name"], 1) for record, _, _ in acts}
-    assert resolved == alone | dict.fromkeys(["big", "same-scene", "typo"], ("big", "The Larks", 3))
+    folk_act = dict.fromkeys(["big", "same-scene", "typo"], ("big", "The Larks", 3))
+    jazz_act = dict.fromkeys(["other-genre", "same-choir"], ("other-genre", "The Larks", 2))
+    assert resolved == alone | folk_act | jazz_act
 
 
 def test_only_unambiguous_cells_are_repaired(spark):
