@@ -1,7 +1,7 @@
 """Reports on genres. A track belongs to a genre once, however many of its artists have it.
 
 Tracks with the same set of artists, a *lineup*, have the same genres. They are therefore aggregated by lineup before
-they meet any genre, so that a prolific artist's tracks are never multiplied by its genres.
+they meet any genre, so that an artist's genres are repeated once per lineup and not once per track.
 """
 
 from pyspark.sql import DataFrame, Window
