@@ -25,7 +25,7 @@ _MOST_FOOTERS_READ = 32
 def read_dataset(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A dataset with its fixed schema, shared out if its files cannot be split among the cores."""
     rows = spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
-    return _shared_out(rows, rows.inputFiles())
+    return shared_out(rows, rows.inputFiles())
 
 
 def stream_dataset(spark: SparkSession, data_dir: str, name: str, files_per_batch: int = 1000) -> DataFrame:
@@ -36,10 +36,10 @@ def stream_dataset(spark: SparkSession, data_dir: str, name: str, files_per_batc
         return reader.parquet(path)
     # The file source takes a folder or a pattern, so a lone file is named by a pattern that matches only it.
     rows = reader.parquet(f"{data_dir}/{{{name}.parquet}}")
-    return _shared_out(rows, spark.read.schema(SCHEMAS[name]).parquet(path).inputFiles())
+    return shared_out(rows, spark.read.schema(SCHEMAS[name]).parquet(path).inputFiles())
 
 
-def _shared_out(rows: DataFrame, files: list[str]) -> DataFrame:
+def shared_out(rows: DataFrame, files: list[str]) -> DataFrame:
     """Shuffle the rows only if a scan would leave most cores idle while a few parse large row groups."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
     if 2 * len(files) >= cores or len(files) > _MOST_FOOTERS_READ:
