@@ -53,8 +53,9 @@ class Ragged:
         return np.searchsorted(self.bounds, positions, side="right") - 1
 
     def take(self, rows: np.ndarray) -> "Ragged":
-        lengths = self.lengths[rows]
-        return Ragged.of_lengths(self.values[ranges(self.bounds[rows], lengths)], lengths)
+        starts = self.bounds[rows]
+        lengths = self.bounds[1:][rows] - starts
+        return Ragged.of_lengths(self.values[ranges(starts, lengths)], lengths)
 
     def as_binary(self) -> pa.Array:
         """Each row's bytes, without copying them."""

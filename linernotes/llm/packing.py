@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from linernotes.llm.batches import portions
 from linernotes.llm.corpus import texts
-from linernotes.llm.tokens import ID_TYPE, Encoder, part_starts
+from linernotes.llm.tokens import ID_TYPE, PORTION_BYTES, Encoder, part_starts
 from linernotes.operators.joins import broadcast_if_few
 from linernotes.scratch import scratch_table
 
@@ -84,7 +84,7 @@ def _in_bytes(ids: Column) -> Column:
 
 def _encode_part(encoder: Encoder, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     part, so_far = TaskContext.get().partitionId(), 0
-    for batch in portions(batches):
+    for batch in portions(batches, PORTION_BYTES):
         ids = encoder.encode(batch["text"])
         yield pa.record_batch(
             {

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from linernotes.llm.batches import Ragged, portions
 from linernotes.llm.corpus import texts
 from linernotes.llm.grammar import Grammar
-from linernotes.llm.tokens import STARTS_SCHEMA, Encoder, part_starts
+from linernotes.llm.tokens import PORTION_BYTES, STARTS_SCHEMA, Encoder, part_starts
 from linernotes.operators.joins import broadcast_if_few
 
 SHARD_TOKENS = 500_000
@@ -94,7 +94,7 @@ def _decoded(shards: DataFrame, start: Column, stop: Column) -> DataFrame:
 
 def _shards_of(encoder: Encoder, shard_tokens: int, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list, Ragged]]:
     doc_ids, documents, held = [], [], 0
-    for batch in portions(batches):
+    for batch in portions(batches, PORTION_BYTES):
         for doc_id, ids in zip(batch["doc_id"].to_pylist(), encoder.encode(batch["text"])):
             doc_ids.append(doc_id)
             documents.append(ids)

@@ -2,7 +2,7 @@
 
 import json
 import os
-from itertools import accumulate
+from itertools import accumulate, chain
 
 import numpy as np
 import pyarrow as pa
@@ -10,6 +10,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from linernotes.llm.batches import Ragged
 from linernotes.operators.columns import small_table
@@ -17,10 +18,11 @@ from linernotes.operators.columns import small_table
 # In a binary column, ids are little-endian unsigned 32-bit integers.
 ID_TYPE = np.dtype("<u4")
 STARTS_SCHEMA = "part int, part_start bigint"
+# Every call of an encoder looks through the words that it remembers, so it should get this much text at a time.
+PORTION_BYTES = 4 << 20
 
-_MOST_REMEMBERED = 700_000
-_LONGEST_REMEMBERED = 32
-_WORDS_PER_CALL = 20_000
+_REMEMBERED_BYTES = 48 << 20
+_WORDS_PER_RUN = 200
 # The first UTF-8 bytes of the white space characters beyond ASCII.
 _WIDE_SPACE_LEADS = (0xC2, 0xE1, 0xE2, 0xE3)
 _OTHER, _BLANK, _STOP, _VISIBLE, _LETTER = range(5)
@@ -47,47 +49,46 @@ class Encoder:
         tokenizer.no_truncation()
         tokenizer.no_padding()
         self._end_id = end_id
-        self._by_word = _encodes_word_by_word(json.loads(tokenizer.to_str()))
-        self._added = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
+        self._by_word = _encodes_word_by_word(tokenizer)
         # A worker keeps a broadcast value from task to task, and with it the words that it has put into the dict.
-        self._worker_state = spark.sparkContext.broadcast((tokenizer, {}))
+        self._worker_state = spark.sparkContext.broadcast((tokenizer, _token_sizes(tokenizer), {}))
 
     def encode(self, texts: pa.Array) -> Ragged:
         """A null text is an empty one."""
+        # Spark has given this task one core, and would not know of the library's own threads.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         texts = texts.fill_null("")
         ids = self._word_by_word(texts) if self._by_word else self._text_by_text(texts)
         return Ragged(np.insert(ids.values, ids.bounds[1:], self._end_id), ids.bounds + np.arange(len(ids) + 1))
 
     def _text_by_text(self, texts: pa.Array) -> Ragged:
-        tokenizer, _ = self._worker_state.value
+        tokenizer, _, _ = self._worker_state.value
         encodings = (tokenizer.encode(text, add_special_tokens=False) for text in texts.to_pylist())
         return Ragged.of_rows([np.array(encoding.ids, ID_TYPE) for encoding in encodings])
 
     def _word_by_word(self, texts: pa.Array) -> Ragged:
         utf8 = Ragged.of_texts(texts)
         is_cut = _certain_cuts(utf8.values)
-        for token in self._added:
-            for text in pc.indices_nonzero(pc.match_substring(texts, token)).to_pylist():
-                is_cut[utf8.bounds[text] : utf8.bounds[text + 1]] = False
         is_cut[utf8.bounds] = True
         cuts = np.flatnonzero(is_cut)
         words = Ragged(utf8.values, cuts).as_binary().dictionary_encode()
-        ids = self._ids_of(words.dictionary.to_numpy(zero_copy_only=False).tolist())
-        ids = ids.take(words.indices.to_numpy().astype(np.intp))
+        ids = self._ids_of(words.dictionary).take(words.indices.to_numpy().astype(np.intp))
         return Ragged(ids.values, ids.bounds[np.searchsorted(cuts, utf8.bounds)])
 
-    def _ids_of(self, words: list[bytes]) -> Ragged:
-        tokenizer, remembered = self._worker_state.value
-        found = list(map(remembered.get, words))
-        new = [index for index, ids in enumerate(found) if ids is None]
-        for first in range(0, len(new), _WORDS_PER_CALL):
-            some = new[first : first + _WORDS_PER_CALL]
-            for index, ids in zip(some, _encode_each(tokenizer, [words[index].decode() for index in some])):
-                found[index] = ids
-                if len(remembered) < _MOST_REMEMBERED and len(words[index]) <= _LONGEST_REMEMBERED:
-                    remembered[words[index]] = ids
-        sizes = np.fromiter(map(len, found), np.int64, len(found))
-        return Ragged.of_lengths(np.frombuffer(b"".join(found), ID_TYPE), sizes // ID_TYPE.itemsize)
+    def _ids_of(self, words: pa.Array) -> Ragged:
+        """The ids of distinct words. The new ones are remembered as long as there is room."""
+        tokenizer, token_sizes, memory = self._worker_state.value
+        known, ids = memory.get("words", words[:0]), memory.get("ids", Ragged(np.zeros(0, ID_TYPE), np.zeros(1, int)))
+        places, rows = pc.index_in(known, words), np.full(len(words), -1)
+        rows[places.drop_null().to_numpy()] = pc.indices_nonzero(places.is_valid()).to_numpy()
+        if len(new := np.flatnonzero(rows < 0)):
+            rows[new] = len(known) + np.arange(len(new))
+            more = _encode_each(tokenizer, token_sizes, words.take(new))
+            known = pa.concat_arrays([known, words.take(new)])
+            ids = Ragged(np.append(ids.values, more.values), np.append(ids.bounds, more.bounds[1:] + ids.bounds[-1]))
+            if known.nbytes + ids.values.nbytes <= _REMEMBERED_BYTES:
+                memory.update(words=known, ids=ids)
+        return ids.take(rows)
 
 
 def part_starts(rows: DataFrame) -> tuple[DataFrame, int]:
@@ -102,16 +103,33 @@ def part_starts(rows: DataFrame) -> tuple[DataFrame, int]:
     return small_table(rows.sparkSession, table, STARTS_SCHEMA), len(table)
 
 
-def _encodes_word_by_word(definition: dict) -> bool:
-    splitter = definition["pre_tokenizer"] or {}
+def _encodes_word_by_word(tokenizer: Tokenizer) -> bool:
+    """Whether it splits by the byte-level pattern alone, and its tokens always spell the text exactly."""
+    definition = json.loads(tokenizer.to_str())
+    splitter, model = definition["pre_tokenizer"] or {}, definition["model"]
+    extras = [definition["normalizer"], *map(model.get, ("dropout", "continuing_subword_prefix", "end_of_word_suffix"))]
+    for token in definition["added_tokens"]:
+        extras += [token["lstrip"], token["rstrip"], _certain_cuts(np.array(bytearray(token["content"].encode()))).any()]
     is_plain = splitter.get("type") == "ByteLevel" and splitter["use_regex"] and not splitter["add_prefix_space"]
-    return is_plain and not definition["normalizer"] and not definition["model"].get("dropout")
+    return is_plain and not any(extras) and None not in map(tokenizer.token_to_id, ByteLevel.alphabet())
 
 
-def _encode_each(tokenizer: Tokenizer, words: list[str]) -> np.ndarray:
-    encoding = tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
-    counts = np.bincount(np.array(encoding.word_ids, np.intp), minlength=len(words))
-    return Ragged.of_lengths(np.array(encoding.ids, ID_TYPE), counts).as_binary().to_numpy(zero_copy_only=False)
+def _token_sizes(tokenizer: Tokenizer) -> np.ndarray:
+    """How many bytes of text each id stands for. A byte-level vocabulary spells a byte as one character."""
+    sizes = {number: len(token) for token, number in tokenizer.get_vocab(with_added_tokens=False).items()}
+    sizes |= {number: len(token.content.encode()) for number, token in tokenizer.get_added_tokens_decoder().items()}
+    return np.array([sizes.get(number, 0) for number in range(max(sizes) + 1)])
+
+
+def _encode_each(tokenizer: Tokenizer, token_sizes: np.ndarray, words: pa.Array) -> Ragged:
+    """Words are run together wherever the tokenizer is bound to cut them apart again, which halves its work."""
+    utf8 = Ragged.of_texts(words)
+    is_apart = ~_certain_cuts(utf8.values)[utf8.bounds]
+    is_apart[::_WORDS_PER_RUN] = True
+    runs = Ragged(utf8.values, utf8.bounds[is_apart]).as_binary().cast(pa.string()).to_pylist()
+    encodings = tokenizer.encode_batch_fast(runs, add_special_tokens=False)
+    ids = np.fromiter(chain.from_iterable(encoding.ids for encoding in encodings), ID_TYPE)
+    return Ragged(ids, np.searchsorted(np.cumsum(token_sizes[ids]), utf8.bounds, side="right"))
 
 
 def _kind(byte: int) -> int:
