@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linernotes.operators.joins import broadcast_if_few
+from linernotes.operators.joins import MAX_BROADCAST_ROWS
 from linernotes.scratch import counted
 from linernotes.sources.datasets import shared_out
 
@@ -29,7 +29,7 @@ def as_documents(rows: DataFrame) -> DataFrame:
 
 def texts(docs: DataFrame, *more: Column) -> DataFrame:
     """The id and the text in the types that tasks expect, and any further columns."""
-    return docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").cast("string").alias("text"), *more)
+    return docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string"), *more)
 
 
 def row_key() -> list[Column]:
@@ -40,13 +40,17 @@ def row_key() -> list[Column]:
     ]
 
 
-def beside(docs: DataFrame, findings: DataFrame, how: str = "left") -> DataFrame:
-    """Join documents to `findings`, which have at most one row per row key.
+def for_texts(keys: DataFrame, count: int) -> DataFrame:
+    """Prepare `count` narrow rows for a join with texts: few spare the texts a shuffle, and more at least a sort."""
+    return keys.hint("broadcast" if count <= MAX_BROADCAST_ROWS else "shuffle_hash")
 
-    Each document is packed into the struct `doc`, so that none of its columns can clash with a finding's. The findings
-    are much the smaller side, and hashing them spares sorting the texts.
+
+def beside(docs: DataFrame, findings: DataFrame) -> DataFrame:
+    """Every document, as the struct `doc`, with its `findings`, of which there is at most one row per row key.
+
+    The findings are much the smaller side, and hashing them spares sorting the texts.
     """
-    return docs.select(F.struct("*").alias("doc"), *row_key()).join(findings.hint("shuffle_hash"), ROW_KEY, how)
+    return _packed(docs).join(findings.hint("shuffle_hash"), ROW_KEY, "left")
 
 
 def unpacked(rows: DataFrame, /, **results: Column) -> DataFrame:
@@ -57,5 +61,10 @@ def unpacked(rows: DataFrame, /, **results: Column) -> DataFrame:
 
 def without(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
     """The documents whose row key is not in `unwanted`. Texts are shuffled only if the keys are too many to send."""
-    keys = broadcast_if_few(*counted(unwanted.select(*ROW_KEY).distinct()))
-    return unpacked(beside(docs, keys, "left_anti"))
+    keys = for_texts(*counted(unwanted.select(*ROW_KEY).distinct()))
+    return unpacked(_packed(docs).join(keys, ROW_KEY, "left_anti"))
+
+
+def _packed(docs: DataFrame) -> DataFrame:
+    """Inside a struct, no column of a document can clash with another table's."""
+    return docs.select(F.struct("*").alias("doc"), *row_key())
