@@ -84,7 +84,7 @@ def _whole_sets(rows: DataFrame, nodes: DataFrame, shingle_words: int) -> DataFr
 
 
 def _shortlist(proposed: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
-    """The proposed pairs whose sizes allow a link. Among crowded sets, each one's longest prefix in any tree will do."""
+    """The proposed pairs whose sizes allow a link. Among crowded sets, each one's longest prefix will do."""
     partners = nodes.select(F.col("node").alias("partner"), F.struct("n_shingles", "crowded").alias("other"))
     pairs = lookup(lookup(proposed, nodes, "node"), partners, "partner")
     sizes = "n_shingles", "other.n_shingles"

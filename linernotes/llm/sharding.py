@@ -82,7 +82,7 @@ def _propagate(edges: DataFrame, capacity: np.ndarray, tolerance: float) -> tupl
 
 
 def _neighbourhoods(edges: DataFrame, state: DataFrame, closed: list[int]) -> DataFrame:
-    """Each node's `cut` links, its best other shard as `target`, the `gain` there, and the neighbour that it follows."""
+    """Each node's `cut` links, its best other shard as `target`, the `gain` there, and the `leader` it follows."""
     around = lookup(edges, state.toDF("partner", "leader", "target"), "partner")
     pulls = around.groupBy("node", "target").agg(F.count("*").alias("pull"), F.min("leader").alias("leader"))
     at_home = F.col("target") == F.col("shard")

@@ -4,12 +4,14 @@ WITH RECURSIVE split AS (
     FROM documents),
 words AS (SELECT doc_id, len(words) AS n, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM split),
 shingles AS (
-    SELECT DISTINCT doc_id,
-           string_agg(word, ' ') OVER (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 4 FOLLOWING) AS shingle
-    FROM words QUALIFY place <= greatest(n - 4, 1)),
+    SELECT DISTINCT doc_id, string_agg(word, ' ') OVER five AS shingle
+    FROM words
+    WINDOW five AS (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 4 FOLLOWING)
+    QUALIFY place <= greatest(n - 4, 1)),
 sizes AS (SELECT doc_id, count(shingle) AS n_shingles FROM documents LEFT JOIN shingles USING (doc_id) GROUP BY doc_id),
 common AS (
-    SELECT a.doc_id, b.doc_id AS partner, count(*) AS shared FROM shingles a JOIN shingles b USING (shingle) GROUP BY ALL),
+    SELECT a.doc_id, b.doc_id AS partner, count(*) AS shared
+    FROM shingles a JOIN shingles b USING (shingle) GROUP BY ALL),
 links AS (
     SELECT common.doc_id, partner
     FROM common JOIN sizes a ON a.doc_id = common.doc_id JOIN sizes b ON b.doc_id = partner

@@ -109,7 +109,8 @@ def _encodes_word_by_word(tokenizer: Tokenizer) -> bool:
     splitter, model = definition["pre_tokenizer"] or {}, definition["model"]
     extras = [definition["normalizer"], *map(model.get, ("dropout", "continuing_subword_prefix", "end_of_word_suffix"))]
     for token in definition["added_tokens"]:
-        extras += [token["lstrip"], token["rstrip"], _certain_cuts(np.array(bytearray(token["content"].encode()))).any()]
+        spelling = np.frombuffer(token["content"].encode(), np.uint8)
+        extras += [token["lstrip"], token["rstrip"], token["single_word"], _certain_cuts(spelling).any()]
     is_plain = splitter.get("type") == "ByteLevel" and splitter["use_regex"] and not splitter["add_prefix_space"]
     return is_plain and not any(extras) and None not in map(tokenizer.token_to_id, ByteLevel.alphabet())
 

@@ -40,7 +40,7 @@ def test_whole_edited_and_scattered_items_of_every_size(spark, index_chars):
     generator = random.Random(3)
     sizes = [5, 6, 9, 14, 20, 37, 70, 300, 1200] * 2
     items = [(number, " ".join(words(f"item {number}", size))) for number, size in enumerate(sizes)]
-    rows = [*ODD_ROWS, (None, items[3][1]), (1, items[4][1].upper().replace(" ", ",\n")), (2, items[2][1]), (2, items[2][1])]
+    rows = [*ODD_ROWS, (None, items[3][1]), (1, items[4][1].upper().replace(" ", ",\n")), *[(2, items[2][1])] * 2]
     for doc_id in range(10, 130):
         item, host = generator.choice(items)[1].split(), words(doc_id, generator.choice([20, 400, 5000]))
         for _ in range(generator.choice([0, 1, len(item) // 9])):

@@ -48,12 +48,12 @@ def test_held_out_documents_of_the_sample_are_recognised(spark, sample_dir, samp
 def test_whole_texts_decide_and_odd_ones_are_undetermined(spark):
     model = train(labelled(spark, [("en", ENGLISH), ("de", GERMAN), (None, "ignored"), ("xx", None), ("yy", "12")]))
     mostly_german = f"{ENGLISH} " * 50 + f"{GERMAN} " * 500
-    rows = [*ODD_ROWS, (1, "The CHILDREN, the garden!"), (2, mostly_german), (3, "12 + 34 €"), (None, GERMAN), (None, GERMAN)]
+    rows = [*ODD_ROWS, (1, "The CHILDREN, the garden!"), (2, mostly_german), (3, "12 + 34 €"), *[(None, GERMAN)] * 2]
     predictions = predict(documents(spark, rows), model).collect()
     by_id = {row.doc_id: row for row in predictions}
     assert len(predictions) == len(rows)
     assert [by_id[doc_id].lang_pred for doc_id in (1, 2, None)] == ["en", "de", "de"]
-    assert {row.doc_id for row in predictions if (row.lang_pred, row.score) == ("und", 0)} == {3, 9000, 9001, 9002, 9003}
+    assert {row.doc_id for row in predictions if row[1:3] == ("und", 0)} == {3, 9000, 9001, 9002, 9003}
     text = "the children the garden "
     bits = [greedy_phrases(text.encode(), own.encode()) * math.log2(len(own.encode()) + 1) for own in (ENGLISH, GERMAN)]
     assert (by_id[1].score, by_id[1].bits_per_byte) == pytest.approx((1 - bits[0] / bits[1], bits[0] / len(text)))

@@ -2,7 +2,6 @@ import random
 from collections import Counter, defaultdict
 
 import pytest
-from pyspark.sql import functions as F
 
 from linernotes.llm import queries
 from linernotes.llm.line_dedup import remove_common_lines, remove_seen_lines
@@ -64,7 +63,7 @@ def test_later_batches_lose_what_earlier_ones_had_and_can_be_repeated(spark, tmp
 
 def test_runs_are_compacted_and_merged_with_without_a_shuffle(spark, tmp_path):
     def keys(stop):
-        return spark.range(stop).select(F.col("id").cast("string").cast("binary").alias("key"), F.col("id").alias("keeper"))
+        return spark.range(stop).selectExpr("binary(string(id)) AS key", "id AS keeper")
 
     runs = SortedRuns(spark, str(tmp_path))
     for batch in range(7):

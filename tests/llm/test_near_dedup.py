@@ -43,7 +43,8 @@ def varied(base, generator, edits):
 
 
 def test_the_sample_agrees_with_plain_sql(spark, sample_dir):
-    assert sorted(queries.near_duplicate_groups(spark, sample_dir).collect()) == defined_rows(sample_dir, "near_duplicate_groups")
+    found = sorted(queries.near_duplicate_groups(spark, sample_dir).collect())
+    assert found == defined_rows(sample_dir, "near_duplicate_groups")
 
 
 @pytest.mark.parametrize("percent, forest", [(85, None), (80, Forest(trees=40, leaf_size=2, block_rows=700))])
@@ -55,10 +56,11 @@ def test_crowds_chains_and_odd_rows_agree_with_comparing_all_pairs(spark, percen
     texts += [" ".join(chain[first : first + 200]) for first in range(0, 400, 10)]
     texts += [" ".join(edge), " ".join(edge[: percent + 4]), " ".join(edge[101 - percent :]), *[prose("copy")] * 300]
     rows = list(zip(generator.sample(range(-500, 5000), len(texts)), texts))
-    rows += [*ODD_ROWS, (8000, " ONE "), (8001, ""), (8002, ODD_ROWS[-1][1] + " more"), (8003, prose(5)), (8003, prose(5))]
+    rows += [*ODD_ROWS, (8000, " ONE "), (8001, ""), (8002, ODD_ROWS[-1][1] + " more"), *[(8003, prose(5))] * 2]
     rows += [(8003, prose("copy")), (None, prose("copy")), (None, prose(6))]
     found = near_duplicate_groups(documents(spark, rows), percent, forest=forest)
-    assert Counter(found.select("doc_id", "n_shingles", "component_id", "kept").collect()) == Counter(brute_groups(rows, percent))
+    found = found.select("doc_id", "n_shingles", "component_id", "kept").collect()
+    assert Counter(found) == Counter(brute_groups(rows, percent))
 
 
 def test_no_rows_give_no_rows(spark):
@@ -68,8 +70,9 @@ def test_no_rows_give_no_rows(spark):
 
 
 def test_a_tree_grows_deeper_only_where_it_is_crowded(spark):
-    labels = ["A", "bbbbbb1", "bbbbbb2", "bbbbbb3", "ccccc", "ddddddx1", "ddddddx2", "ddddddx3", "ddddddy1", "ddddddy2", "z"]
-    sets = small_table(spark, [(n, label.ljust(15).encode()) for n, label in enumerate(labels)], "node bigint, signature binary")
+    labels = "A bbbbbb1 bbbbbb2 bbbbbb3 ccccc ddddddx1 ddddddx2 ddddddx3 ddddddy1 ddddddy2 z".split()
+    signatures = [(node, label.ljust(15).encode()) for node, label in enumerate(labels)]
+    sets = small_table(spark, signatures, "node bigint, signature binary")
     rows = Forest(trees=1, leaf_size=3).neighbours(sets).collect()
     shallow, deep = {(1, 2, 6), (1, 3, 6), (2, 3, 6)}, {(5, 6, 7), (5, 7, 7), (6, 7, 7), (8, 9, 7), (7, 8, 6)}
     assert {row for row in rows if row.partner is not None} == shallow | deep

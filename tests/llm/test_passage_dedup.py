@@ -12,8 +12,8 @@ from tests.llm.made_up import ODD_ROWS, documents, prose, words
 def word_runs(text, width):
     """Every run of `width` words, with the offsets of its first and last character."""
     found = list(re.finditer(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", text.lower()))
-    own = [match[0] for match in found]
-    return [(hash(tuple(own[at : at + width])), found[at].start(), found[at + width - 1].end()) for at in range(len(own) - width + 1)]
+    own, firsts = [match[0] for match in found], range(len(found) - width + 1)
+    return [(hash(tuple(own[at : at + width])), found[at].start(), found[at + width - 1].end()) for at in firsts]
 
 
 def cut(text, spans):
@@ -75,5 +75,6 @@ def test_odd_rows(spark):
     result = remove_repeated_passages(docs)
     assert result.columns == docs.columns
     changed = {(1, prose(1)): "", (9999, long): "", ODD_ROWS[-2]: "again " * 32}
-    assert Counter(result.select("doc_id", "text").collect()) == Counter((row[0], changed.get(row, row[1])) for row in rows)
+    expected = Counter((row[0], changed.get(row, row[1])) for row in rows)
+    assert Counter(result.select("doc_id", "text").collect()) == expected
     assert remove_repeated_passages(documents(spark, [])).collect() == []

@@ -25,7 +25,8 @@ def with_all_columns(docs):
 
 def test_the_decisions_of_every_stage_reach_the_sequences(spark, data_dir, encode):
     rows = [(n, f"Home | News | Shop\n{prose(n, 200)}\n{FOOTER}") for n in (1, 2, 3)]
-    rows += [(4, prose(1, 200).replace(".", " too.", 1)), (5, f"{prose(5)} {ITEM}"), (6, "buy!! " * 99), (None, prose(7))]
+    rows += [(4, prose(1, 200).replace(".", " too.", 1)), (5, f"{prose(5)} {ITEM}")]
+    rows += [(6, "buy!! " * 99), (None, prose(7))]
     with_all_columns(documents(spark, rows + ODD_ROWS)).write.parquet(f"{data_dir}/documents.parquet")
     packed = defaultdict(list)
     for piece in corpus_pipeline.run(spark, data_dir).orderBy("start").collect():

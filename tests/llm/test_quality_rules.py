@@ -47,14 +47,16 @@ def test_each_rule_removes_its_lines_and_no_others(spark):
     good = f'{prose(1, 200)}\n\nPrices fell by 5% to $3.\n"Really?!" she said\nStep 1: wait\n東京です。'
     rows = [(number, "\n".join([lines[0], good, *lines[1:]])) for number, lines in enumerate(JUNK.values())]
     for row, (rule, lines) in zip(sorted(assess(documents(spark, rows)).collect()), JUNK.items()):
-        assert (row.text, row[f"n_{rule}_lines"], row.kept, row.doc, row.words) == (good, len(lines), True, "extra", "extra")
+        assert (row.text, row[f"n_{rule}_lines"], row.kept) == (good, len(lines), True)
+        assert row.doc == row.words == row.lines == "extra"
 
 
 def test_a_document_that_loses_too_much_is_rejected(spark):
     menus = [" | ".join(prose(number, 5).split()) for number in range(20)]
     rows = [(1, "\n".join([prose("a"), *menus])), (2, "\n".join([prose("a"), *menus[:3]])), (3, None), (4, "")]
     found = sorted(assess(documents(spark, rows)).select("doc_id", "text", "base_failed", "kept").collect())
-    assert found == [(1, prose("a"), False, False), (2, prose("a"), False, True), (3, None, True, False), (4, "", True, False)]
+    assert found[:2] == [(1, prose("a"), False, False), (2, prose("a"), False, True)]
+    assert found[2:] == [(3, None, True, False), (4, "", True, False)]
 
 
 def test_it_is_one_pass_inside_the_jvm_even_for_no_rows(spark, sample_dir):

@@ -53,7 +53,8 @@ def test_a_group_of_a_third_fills_one_shard_and_splits_no_other_group(spark, man
 def test_communities_gather_by_swapping_when_every_shard_is_full(spark):
     generator = random.Random(2)
     pairs = [(node, 12 * (node // 12) + generator.randrange(12)) for node in range(480) for _ in range(5)]
-    rows = assign_shards(documents(spark, [(n, "") for n in range(480)]), links(spark, pairs), 4, tolerance=0.2).collect()
+    docs = documents(spark, [(n, "") for n in range(480)])
+    rows = assign_shards(docs, links(spark, pairs), 4, tolerance=0.2).collect()
     shard = {row.doc_id: row.shard for row in rows}
     assert_even_and_gapless(rows, 4)
     assert sum(shard[a] != shard[b] for a, b in pairs) < 0.15 * len(pairs)
@@ -61,7 +62,8 @@ def test_communities_gather_by_swapping_when_every_shard_is_full(spark):
 
 def test_odd_rows_and_links_and_more_shards_than_rows(spark):
     rows = [*ODD_ROWS, (None, "a"), (None, "a"), (1, "b"), (1, "c")]
-    docs, pairs = documents(spark, rows), [(9000, 9000), (9000, 1), (9000, None), (9001, 77), (9002, 9003), (9003, 9002)]
+    docs = documents(spark, rows)
+    pairs = [(9000, 9000), (9000, 1), (9000, None), (9001, 77), (9002, 9003), (9003, 9002)]
     for shards in (3, 40):
         placed = assign_shards(docs, links(spark, pairs[: 4 if shards == 40 else None]), shards)
         assert placed.columns == docs.columns and Counter(row[:2] for row in placed.collect()) == Counter(rows)

@@ -12,7 +12,8 @@ from linernotes.llm.grammar import Grammar
 from linernotes.llm.token_shards import read_range, read_tokens, write_tokens
 from tests.llm.made_up import ODD_ROWS, checksum, documents, ids_of, prose
 
-RUNS = st.tuples(st.lists(st.sampled_from([0, 1, 2, 300, 70_000, 2**32 - 1]), min_size=1, max_size=5), st.integers(1, 40))
+IDS = st.sampled_from([0, 1, 2, 300, 70_000, 2**32 - 1])
+RUNS = st.tuples(st.lists(IDS, min_size=1, max_size=5), st.integers(1, 40))
 
 
 @settings(max_examples=200)
