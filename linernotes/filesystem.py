@@ -1,8 +1,10 @@
 """Small file operations through Spark's own Hadoop configuration, so that any shared store works."""
 
+import re
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def _locate(spark: SparkSession, path: str):
@@ -21,6 +23,57 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return store.exists(target) and store.getFileStatus(target).isFile()
 
 
+def escaped(path: str) -> str:
+    """A glob pattern that matches just this path. Spark's readers take every path for a pattern."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
+def as_pattern(spark: SparkSession, path: str) -> str:
+    """What to give a reader for a caller's path: a name that exists means itself, and any other is a pattern."""
+    store, target = _locate(spark, path)
+    return escaped(path) if store.exists(target) else path
+
+
+def listed_files(scan: DataFrame) -> DataFrame:
+    """The `file` of everything that Spark has listed for a scan, even of no bytes. The list stays in the JVM."""
+    spark = scan.sparkSession
+    names = spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(scan._jdf.inputFiles())
+    listed = spark._jsparkSession.createDataset(names, spark._jvm.org.apache.spark.sql.Encoders.STRING()).toDF()
+    # The listing spells file:/ as file:///, which a scan's metadata does not.
+    return DataFrame(listed, spark).select(F.regexp_replace("value", r"^(\w+):///", "$1:/").alias("file"))
+
+
+def size_in_bytes(spark: SparkSession, folders: list[str]) -> int:
+    located = (_locate(spark, folder) for folder in folders)
+    return sum(store.getContentSummary(target).getLength() for store, target in located)
+
+
+def subfolders(spark: SparkSession, path: str) -> list[str]:
+    """The names of the folders directly inside a folder."""
+    store, target = _locate(spark, path)
+    entries = store.listStatus(target) if store.exists(target) else []
+    return sorted(entry.getPath().getName() for entry in entries if entry.isDirectory())
+
+
+_own_folders: set[str] = set()
+
+
+def new_folder(parent: str, label: str) -> str:
+    """A path under `parent` that nothing has used, and that this process alone is going to fill."""
+    folder = f"{parent}/{label}.{uuid.uuid4().hex}"
+    _own_folders.add(folder)
+    return folder
+
+
+def remove_if_own(spark: SparkSession, folder: str) -> bool:
+    """Remove a folder that `new_folder` has named in this very process. Any other is left alone."""
+    if folder not in _own_folders:
+        return False
+    _own_folders.remove(folder)
+    store, target = _locate(spark, folder)
+    return store.delete(target, True)
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     store, target = _locate(spark, path)
     store.mkdirs(target)

@@ -24,7 +24,7 @@ def varies(column: str) -> Column:
     return partly_null | ~F.min(column).eqNullSafe(F.max(column))
 
 
-def set_fingerprint(member: str) -> Column:
+def set_fingerprint(member: Column | str) -> Column:
     """Over distinct members, a text that is equal for equal sets: their size and 128 bits of hash.
 
     It lets sets of any size be compared without collecting them.

@@ -21,6 +21,11 @@ def count_quotes(text: Column) -> Column:
     return F.octet_length(text) - F.octet_length(F.replace(text, F.lit('"')))
 
 
+def first_record(text: Column) -> Column:
+    """A text up to its first line end outside quotes, or up to a quote that never closes."""
+    return F.regexp_extract(text, rf"\A{_RECORD}", 0)
+
+
 def split_records(text: Column) -> Column:
     """The records of a well-quoted text, without their line ends. A blank line is a record."""
     return F.regexp_extract_all(text, F.lit(rf"(?!\z)({_RECORD})(?:\r?\n|\z)"), 1)

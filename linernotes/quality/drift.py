@@ -11,8 +11,8 @@ from linernotes.schemas import FEATURE_RANGES, Entity
 
 
 def header_layouts(files: DataFrame, entity: Entity) -> DataFrame:
-    """Per distinct first line of some files: how many have it and when, and how it departs from the usual header."""
-    header = F.regexp_extract("csv_text", r"\A[^\r\n]*+", 0).alias("header")
+    """Per distinct header of some files: how many have it and when, and how it departs from the usual one."""
+    header = csv.first_record(F.col("csv_text")).alias("header")
     layouts = (
         files.where(F.col("csv_text") != "")
         .groupBy(F.lit(entity.dataset).alias("dataset"), header)

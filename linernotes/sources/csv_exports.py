@@ -1,15 +1,11 @@
-"""Full exports in CSV: one file, or a folder of parts that share a header."""
+"""Full exports in CSV: one file, or a folder of parts. The grammar is that of deliveries, but damage is refused."""
 
-import csv
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
 
-from linernotes.functions.text import cell
-from linernotes.sources.datasets import SPREAD_FROM_BYTES
-from linernotes.sources.deliveries import EMPTY, OK, WHOLE_FILE_BYTES, Delivery, file_sizes
+from linernotes.sources.deliveries import EMPTY, OK, WHOLE_FILE_BYTES, Delivery
 
 # Quotes are doubled, no other character escapes anything, and white space around a cell belongs to it.
 _DIALECT = {
@@ -20,56 +16,37 @@ _DIALECT = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
-_STRICT = {"multiLine": True, "mode": "FAILFAST", "enforceSchema": False, "unescapedQuoteHandling": "RAISE_ERROR"}
-
-# Spark's reader is the fastest per byte, but gives each file to one task. Above this size, splitting the file wins.
-SINGLE_TASK_BYTES = 1 << 30
 
 
 def read_csv_export(
-    spark: SparkSession, path: str, fields: Sequence[str], single_task_bytes: int = SINGLE_TASK_BYTES
+    spark: SparkSession, path: str, fields: Sequence[str], whole_file_bytes: int = WHOLE_FILE_BYTES
 ) -> DataFrame:
-    """The `fields` of every record as text, bound by header name. A record of the wrong length fails the job.
+    """The `fields` of every record as text, bound by each part's own header. Any damaged part is an error.
 
     If the export has a `record_no` field, that orders its records. Otherwise their `file` and a `record_no` that
     rises through it do.
     """
-    (first_line,) = spark.read.text(path, lineSep="\n").first() or [""]
-    header = next(csv.reader([first_line]))
-    if missing := [field for field in fields if header.count(field) != 1]:
-        raise ValueError(f"the header of {path} lacks or repeats {', '.join(missing)}")
-    numbered = "record_no" in header
-
-    largest = file_sizes(spark, path).agg(F.max("length")).first()[0]
-    # In a file with CRLF line ends, Spark's reader would also rewrite the line breaks inside cells.
-    if first_line.endswith("\r") or largest > single_task_bytes:
-        wanted = [*fields, "record_no"] if numbered else fields
-        rows = _read_as_delivery(spark, path, wanted, min(single_task_bytes, WHOLE_FILE_BYTES))
-    else:
-        rows = _read_file_by_file(spark, path, header, largest)
-    order = [F.col("record_no").cast("bigint")] if numbered else ["file", "record_no"]
-    return rows.select(*order, *[cell(field).alias(field) for field in fields])
+    delivery = Delivery.from_folder(spark, path, fields, whole_file_bytes)
+    is_ok, is_numbered = F.col("status") == OK, F.array_contains("header", "record_no")
+    found = delivery.judged.agg(
+        F.min(F.when(~is_ok & (F.col("status") != EMPTY), F.struct("file", "status", "header"))).alias("damaged"),
+        F.count_if(is_ok).alias("parts"),
+        F.count_if(is_ok & is_numbered).alias("numbered"),
+    ).first()
+    if (damaged := found.damaged) and damaged.status == "bad_header":
+        missing = [field for field in fields if damaged.header.count(field) != 1]
+        raise ValueError(f"{damaged.file} is damaged: bad_header, which lacks or repeats {', '.join(missing)}")
+    if damaged:
+        raise ValueError(f"{damaged.file} is damaged: {damaged.status}")
+    if not found.parts:
+        raise ValueError(f"{path} is empty")
+    if 0 < found.numbered < found.parts:
+        raise ValueError(f"only some parts of {path} have a record_no")
+    if found.numbered:
+        return delivery.bound.select(F.col("stated_no").cast("bigint").alias("record_no"), *fields)
+    return delivery.records
 
 
 def write_csv_export(records: DataFrame, path: str) -> None:
     """Write raw records to a new folder, in the form that `read_csv_export` reads back unchanged."""
     records.write.options(**_DIALECT, quoteAll=True).csv(path)
-
-
-def _read_file_by_file(spark: SparkSession, path: str, header: Sequence[str], largest: int) -> DataFrame:
-    schema = StructType([StructField(name, StringType()) for name in header])
-    rows = spark.read.schema(schema).options(**_DIALECT, **_STRICT).csv(path)
-    if "record_no" not in header:
-        place = {"file": F.col("_metadata.file_path"), "record_no": F.monotonically_increasing_id() + 1}
-        rows = rows.withColumns(place)
-    # Typing and storing the cells takes several times as long as splitting them, so that work is shared out.
-    cores = spark.sparkContext.defaultParallelism
-    few_large_files = largest >= SPREAD_FROM_BYTES and 2 * len(rows.inputFiles()) < cores
-    return rows.repartition(cores, "record_no") if few_large_files else rows
-
-
-def _read_as_delivery(spark: SparkSession, path: str, fields: Sequence[str], whole_file_bytes: int) -> DataFrame:
-    delivery = Delivery.from_folder(spark, path, fields, whole_file_bytes)
-    if broken := delivery.files.where(~F.col("status").isin(OK, EMPTY)).first():
-        raise ValueError(f"{broken.file} is damaged: {broken.status}")
-    return delivery.records

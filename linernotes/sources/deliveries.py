@@ -2,6 +2,9 @@
 
 A file's `status` is the first that applies of empty, bad_quoting, bad_header (a needed field is missing or repeated),
 ragged (a record is shorter or longer than the header) and ok. Only an ok file gives records.
+
+A byte order mark at the start of a stored file belongs to its encoding and not to its text. The size of a file decides
+only how the work is split, never what is read.
 """
 
 from collections.abc import Sequence
@@ -10,30 +13,43 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from linernotes import filesystem
 from linernotes.functions import csv
 from linernotes.functions.text import cell
-from linernotes.operators.columns import evaluate_once, small_table, union_all
+from linernotes.operators.columns import evaluate_once, union_all
 from linernotes.operators.joins import lookup
 from linernotes.sources.datasets import read_dataset
-from linernotes.sources.large_csv import read_split_records
+from linernotes.sources.large_csv import read_split_records, scan_lines
 
 EMPTY = "empty"
 OK = "ok"
 
 # Files up to this size are parsed whole, in memory, by one task each. Larger ones are split among many.
 WHOLE_FILE_BYTES = 32 << 20
+# The endings by which Spark knows a compressed file, whose size says nothing about the size of its text.
+_COMPRESSED = r"(?i)\.(bz2|deflate|gz|gzip|lz4|snappy|zst|zstd)$"
 
 
 @dataclass(frozen=True)
 class Delivery:
     """What some CSV files hold.
 
-    `files` has each file's `status` and, if it is ok, its number of `records`. `records` has a row per record, with
-    its `record_no` in the file, from 1, and the wanted fields as text that is never null.
+    `judged` is `files` with each one's `header`. `bound` is `records` with their `stated_no`, the text of a
+    `record_no` field if the file has one.
     """
 
-    files: DataFrame
-    records: DataFrame
+    judged: DataFrame
+    bound: DataFrame
+
+    @property
+    def files(self) -> DataFrame:
+        """Each file's `status` and, if it is ok, its number of `records`."""
+        return self.judged.drop("header")
+
+    @property
+    def records(self) -> DataFrame:
+        """Each record's `record_no` in its file, from 1, and the wanted fields as text that is never null."""
+        return self.bound.drop("stated_no")
 
     @classmethod
     def from_texts(cls, texts: DataFrame, fields: Sequence[str]) -> "Delivery":
@@ -46,16 +62,15 @@ class Delivery:
         status = F.when(text == "", EMPTY).otherwise(_status(rows.isNotNull(), even, fields))
         judged = evaluate_once(parsed, status=status, positions=_positions(fields))
 
-        files = judged.select(*identity, "status", _if_ok(F.size(rows) - 1).alias("records"))
+        files = judged.select(*identity, "status", _if_ok(F.size(rows) - 1).alias("records"), "header")
         records = judged.where(F.col("status") == OK).select(
             *identity, "positions", F.posexplode_outer(rows).alias("record_no", "cells")
         )
         return cls(files, _bind(records, identity, fields))
 
     @classmethod
-    def from_large_files(cls, spark: SparkSession, paths: Sequence[str], fields: Sequence[str]) -> "Delivery":
-        """Read files of any size. Both results name the `file`."""
-        quoting, records = read_split_records(spark, paths)
+    def from_split_records(cls, quoting: DataFrame, records: DataFrame, fields: Sequence[str]) -> "Delivery":
+        """Read files of any size, as `read_split_records` gives them. Both results name the `file`."""
         shapes = records.groupBy("file").agg(
             F.transform(F.max(F.when(F.col("record_no") == 0, F.col("cells"))), csv.unquote).alias("header"),
             (F.min(F.size("cells")) == F.max(F.size("cells"))).alias("even"),
@@ -64,23 +79,26 @@ class Delivery:
         verdicts = {"status": _status(F.col("well_quoted"), F.col("even"), fields), "positions": _positions(fields)}
         judged = quoting.join(shapes, "file", "left").withColumns(verdicts)
         readable = judged.where(F.col("status") == OK).select("file", "positions")
-        files = judged.select("file", "status", _if_ok(F.col("records")).alias("records"))
+        files = judged.select("file", "status", _if_ok(F.col("records")).alias("records"), "header")
         return cls(files, _bind(lookup(records, readable, "file"), ["file"], fields))
 
     @classmethod
     def from_folder(
         cls, spark: SparkSession, folder: str, fields: Sequence[str], whole_file_bytes: int = WHOLE_FILE_BYTES
     ) -> "Delivery":
-        """Read every UTF-8 file of a folder. Both results name the `file`."""
-        whole = spark.read.text(folder, wholetext=True)
-        parts = [cls.from_texts(file_texts(whole.where(F.col("_metadata.file_size") <= whole_file_bytes)), fields)]
-        if large := file_sizes(spark, folder).where(F.col("length") > whole_file_bytes).collect():
-            parts.append(cls.from_large_files(spark, [file.path for file in large], fields))
-
-        # Spark lists files of no bytes but never opens them. Its listing spells file:/ as file:///.
-        listed = small_table(spark, [(path.replace(":///", ":/", 1),) for path in whole.inputFiles()], "file string")
-        files = listed.join(union_all(part.files for part in parts), "file", "left").fillna(EMPTY, "status")
-        return cls(files, union_all(part.records for part in parts))
+        """Read every UTF-8 file of a folder, or a single one. Both results name the `file`."""
+        pattern = filesystem.as_pattern(spark, folder)
+        is_large = (F.col("_metadata.file_size") > whole_file_bytes) | F.col("_metadata.file_name").rlike(_COMPRESSED)
+        whole = spark.read.text(pattern, wholetext=True)
+        parts = [cls.from_texts(_file_texts(whole.where(~is_large)), fields)]
+        if not scan_listing(spark, pattern).where(is_large).isEmpty():
+            large = read_split_records(scan_lines(spark, pattern).where(is_large))
+            parts.append(cls.from_split_records(*large, fields))
+
+        # Spark lists files of no bytes but never opens them.
+        listed = filesystem.listed_files(whole)
+        files = listed.join(union_all(part.judged for part in parts), "file", "left").fillna(EMPTY, "status")
+        return cls(files, union_all(part.bound for part in parts))
 
     @classmethod
     def from_dataset(cls, spark: SparkSession, data_dir: str, name: str, fields: Sequence[str]) -> "Delivery":
@@ -92,29 +110,25 @@ class Delivery:
         return self.files.where(F.col("status") != OK).select(F.lit(dataset).alias("dataset"), "file", "status")
 
 
-def file_texts(whole_files: DataFrame) -> DataFrame:
-    """The `file` and `csv_text` of a batch or stream of whole text files."""
-    return whole_files.select(F.col("_metadata.file_path").alias("file"), F.col("value").alias("csv_text"))
-
-
 def dataset_texts(files: DataFrame) -> DataFrame:
     """The `file_id`, `file` and `csv_text` of a batch or stream of a files dataset, whose names may repeat."""
     return files.select("file_id", F.concat_ws("#", "file_name", "file_id").alias("file"), "csv_text")
 
 
-def watch_folder(spark: SparkSession, folder: str, files_per_batch: int = 10_000) -> DataFrame:
-    """The `file` and `csv_text` of each file that is dropped into a folder, as a stream."""
-    return file_texts(spark.readStream.option("maxFilesPerTrigger", files_per_batch).text(folder, wholetext=True))
-
-
 def content_digest() -> Column:
     """What is equal for files with identical text, and small enough to shuffle in its place."""
     return F.sha2(cell("csv_text"), 256)
 
 
-def file_sizes(spark: SparkSession, path: str) -> DataFrame:
-    """The `path` and `length` of each file at a path, from the listing alone."""
-    return spark.read.format("binaryFile").load(path).select("path", "length")
+def scan_listing(spark: SparkSession, pattern: str) -> DataFrame:
+    """The `path`, `length` and `modificationTime` of each file that has bytes, from the listing alone."""
+    return spark.read.format("binaryFile").load(pattern).drop("content")
+
+
+def _file_texts(whole_files: DataFrame) -> DataFrame:
+    text = F.col("value")
+    unmarked = F.when(text.startswith("\N{BYTE ORDER MARK}"), F.substr(text, F.lit(2))).otherwise(text)
+    return whole_files.select(F.col("_metadata.file_path").alias("file"), unmarked.alias("csv_text"))
 
 
 def _status(well_quoted: Column, even: Column, fields: Sequence[str]) -> Column:
@@ -132,13 +146,12 @@ def _if_ok(count: Column) -> Column:
 
 
 def _positions(fields: Sequence[str]) -> Column:
-    return F.transform(F.lit(list(fields)), lambda field: F.array_position("header", field).cast("int") - 1)
+    return F.transform(F.lit([*fields, "record_no"]), lambda field: F.array_position("header", field).cast("int") - 1)
 
 
 def _bind(records: DataFrame, identity: Sequence[str], fields: Sequence[str]) -> DataFrame:
-    """Pick each field from the place that its file's header gives it. A `record_no` field replaces the count."""
+    """Pick each field from the place that its file's header gives it."""
     picked = F.transform("positions", lambda position: csv.unquote(F.get("cells", position)))
     bound = evaluate_once(records.where(F.col("record_no") > 0), picked=picked)
-    cells = [F.col("picked")[index].alias(field) for index, field in enumerate(fields)]
-    position = [] if "record_no" in fields else [F.col("record_no").cast("bigint")]
-    return bound.select(*identity, *position, *cells)
+    cells = [F.col("picked")[index].alias(field) for index, field in enumerate([*fields, "stated_no"])]
+    return bound.select(*identity, F.col("record_no").cast("bigint"), *cells)

@@ -5,8 +5,6 @@ quotes. But that is just the parity of the quotes before it: the files are read
 a running count of quotes says which lines belong together.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,9 +14,14 @@ from linernotes.operators.ordering import SUM, OrderedGroups
 from linernotes.scratch import scratch_table
 
 
-def read_split_records(spark: SparkSession, paths: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+def scan_lines(spark: SparkSession, *patterns: str) -> DataFrame:
+    """The lines of some files, which only a line feed ends. Spark drops a byte order mark at the start of a file."""
+    return spark.read.text(list(patterns), lineSep="\n")
+
+
+def read_split_records(scan: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Each `file` and whether it is `well_quoted`; and the `cells` of those that are, by `record_no`, header at 0."""
-    lines = _numbered_lines(spark, paths)
+    lines = _numbered_lines(scan)
     starts_inside, ends_inside = F.col("starts_inside"), F.col("ends_inside")
     closed_line = F.concat_ws("", F.when(starts_inside, '"'), "text", F.when(ends_inside, '"'))
     well_quoted = F.bool_and(csv.is_well_quoted(closed_line)) & (F.sum("quotes") % 2 == 0)
@@ -33,10 +36,10 @@ def read_split_records(spark: SparkSession, paths: Sequence[str]) -> tuple[DataF
     return files, scratch_table(records.select("file", "record_no", csv.split_cells(F.col("text")).alias("cells")))
 
 
-def _numbered_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+def _numbered_lines(scan: DataFrame) -> DataFrame:
     # Stored before use, since two scans need not split a file at the same places.
     lines = scratch_table(
-        spark.read.text(list(paths), lineSep="\n").select(
+        scan.select(
             F.col("_metadata.file_path").alias("file"),
             F.col("_metadata.file_block_start").alias("block"),
             F.monotonically_increasing_id().alias("line"),

@@ -51,7 +51,10 @@ def configure(spark):
 
     yield change
     for name, value in original.items():
-        spark.conf.set(name, value)
+        if value is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, value)
 
 
 @pytest.fixture
@@ -60,13 +63,18 @@ def many_partitions(configure):
     configure(**{"spark.sql.adaptive.coalescePartitions.enabled": False})
 
 
+def sample(name):
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds the samples sf0.001 and sf0.01", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)
+
+
 @pytest.fixture(scope="session")
 def sample_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return sample("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def awkward_dir(tmp_path_factory):
     """The smallest sample, with hand-made records on every boundary added to it."""
-    small_sample = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
-    return write_datasets(tmp_path_factory.mktemp("awkward"), on_top_of=small_sample, **awkward.DATASETS)
+    return write_datasets(tmp_path_factory.mktemp("awkward"), on_top_of=sample("sf0.001"), **awkward.DATASETS)

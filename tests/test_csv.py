@@ -1,13 +1,15 @@
-"""The three ways of reading CSV agree with each other and with Python's own reader."""
+"""Every way of reading CSV gives one answer at every size, and agrees with Python's own writer."""
 
 import gzip
 import random
+from functools import partial
 from pathlib import Path
 
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
+from linernotes.concurrency import concurrently
 from linernotes.operators.columns import small_table
 from linernotes.sources.csv_exports import read_csv_export, write_csv_export
 from linernotes.sources.deliveries import Delivery
@@ -24,6 +26,8 @@ FILES = {
     "id,name": ("ok", []),
     "": ("empty", []),
     'id,name\n1,"cut\n': ("bad_quoting", []),
+    'id,name\n1,"cut\n2,b\n3,c\n': ("bad_quoting", []),
+    'id,name\n1,a"b\n': ("bad_quoting", []),
     'id,name\n1,a"b\n2,c"d\n': ("bad_quoting", []),
     'id,name\n1,"a" \n': ("bad_quoting", []),
     "id,name\n1,a\rb\n": ("bad_quoting", []),
@@ -33,8 +37,18 @@ FILES = {
     "ID,name\n": ("bad_header", []),
     "\n": ("bad_header", []),
     "id,name\n1,a\n\n": ("ragged", []),
+    "id,name\n1,a\n\n2,b\n": ("ragged", []),
     "id,name\n1,a,b\n": ("ragged", []),
+    "id,name\n1\n": ("ragged", []),
 }
+MARK = "\N{BYTE ORDER MARK}"
+STORED_FILES = FILES | {
+    f"{MARK}id,name\r\n1,a\r\n": ("ok", [("1", "a")]),
+    f'{MARK}"id",name\n{MARK}1,a': ("ok", [(f"{MARK}1", "a")]),
+    f"{MARK}{MARK}id,name\n": ("bad_header", []),
+    MARK: ("empty", []),
+}
+at_every_size = pytest.mark.parametrize("whole_file_bytes", [10**9, 0], ids=["whole", "split"])
 
 _CELLS = st.text('ab ,"\\\n\r#\t\0é\N{GUITAR}\N{LINE SEPARATOR}\N{ZERO WIDTH NO-BREAK SPACE}', max_size=6)
 
@@ -59,24 +73,24 @@ def test_texts_are_judged_and_read(spark):
     assert verdicts(Delivery.from_texts(texts, FIELDS)) == dict(enumerate(FILES.values()))
 
 
-@pytest.mark.parametrize("whole_file_bytes", [1000, 0], ids=["whole", "split"])
+@at_every_size
 def test_a_folder_is_judged_and_read(spark, tmp_path, configure, whole_file_bytes):
-    configure(**{"spark.sql.files.maxPartitionBytes": 16})
-    folder = tmp_path / "drop folder"
+    configure(**{"spark.sql.files.maxPartitionBytes": 16, "spark.sql.files.maxPartitionNum": 24})
+    folder = tmp_path / "drop folder [1]"
     folder.mkdir()
-    for number, text in enumerate(FILES):
+    for number, text in enumerate(STORED_FILES):
         (folder / f"{number}.csv").write_bytes(text.encode())
     delivery = Delivery.from_folder(spark, str(folder), FIELDS, whole_file_bytes)
-    assert verdicts(delivery) == dict(enumerate(FILES.values()))
+    assert verdicts(delivery) == dict(enumerate(STORED_FILES.values()))
 
 
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"], ids=["lf", "crlf"])
-@pytest.mark.parametrize("single_task_bytes", [10**9, 0], ids=["whole", "split"])
-def test_an_export_keeps_its_cells_and_its_order(spark, tmp_path, configure, single_task_bytes, line_end):
+@at_every_size
+def test_an_export_keeps_its_cells_and_its_order(spark, tmp_path, configure, whole_file_bytes, line_end):
     configure(**{"spark.sql.files.maxPartitionBytes": 1500})
     records = hard_records(300)
     (tmp_path / "export.csv").write_bytes(csv_text(records, ["name", "id"], line_end).encode())
-    rows = read_csv_export(spark, str(tmp_path / "export.csv"), FIELDS, single_task_bytes)
+    rows = read_csv_export(spark, str(tmp_path / "export.csv"), FIELDS, whole_file_bytes)
     assert [row[2:] for row in tuples(rows)] == [tuple(record.values()) for record in records]
 
 
@@ -88,25 +102,40 @@ def test_a_written_export_is_read_back_unchanged(spark, tmp_path_factory, cells)
     assert tuples(read_csv_export(spark, path, FIELDS)) == records
 
 
-@pytest.mark.parametrize("single_task_bytes", [10**9, 0], ids=["whole", "split"])
-def test_an_export_may_be_compressed_and_number_its_records(spark, tmp_path, single_task_bytes):
+@at_every_size
+def test_an_export_may_be_compressed_and_number_its_records(spark, tmp_path, whole_file_bytes):
     (tmp_path / "export.csv.gz").write_bytes(gzip.compress(b"name,record_no,id\n,7,x\n"))
-    assert tuples(read_csv_export(spark, str(tmp_path), FIELDS, single_task_bytes)) == [(7, "x", "")]
-
-
-@pytest.mark.parametrize(
-    ("text", "single_task_bytes", "complaint"),
-    [
-        ("id,title\n1,a\n", 10**9, "lacks or repeats name"),
-        ("id,name\n1,a,b\n", 10**9, "MALFORMED"),
-        ("id,name\n1\n", 10**9, "MALFORMED"),
-        ("id,name\n1\n", 0, "ragged"),
-    ],
-)
-def test_a_damaged_export_is_refused(spark, tmp_path, text, single_task_bytes, complaint):
-    (tmp_path / "export.csv").write_text(text)
-    with pytest.raises(Exception, match=complaint):
-        read_csv_export(spark, str(tmp_path), FIELDS, single_task_bytes).collect()
+    assert tuples(read_csv_export(spark, str(tmp_path), FIELDS, whole_file_bytes)) == [(7, "x", "")]
+
+
+@at_every_size
+def test_every_damaged_export_is_refused(spark, tmp_path, whole_file_bytes):
+    def refuse(number, text, complaint):
+        (tmp_path / f"{number}.csv").write_bytes(text.encode())
+        with pytest.raises(ValueError, match=complaint):
+            read_csv_export(spark, str(tmp_path / f"{number}.csv"), FIELDS, whole_file_bytes)
+
+    cases = [(text, status) for text, (status, _) in STORED_FILES.items() if status != "ok"]
+    cases.append(("id,title\n1,a\n", "lacks or repeats name"))
+    concurrently(spark, *[partial(refuse, number, *case) for number, case in enumerate(cases)])
+
+
+@at_every_size
+def test_every_sound_file_can_be_a_part_of_an_export(spark, tmp_path, whole_file_bytes):
+    parts = {text: records for text, (status, records) in STORED_FILES.items() if status in ("ok", "empty")}
+    for number, text in enumerate(parts):
+        (tmp_path / f"part[{number}].csv").write_bytes(text.encode())
+    rows = read_csv_export(spark, str(tmp_path), FIELDS, whole_file_bytes)
+    assert [row[2:] for row in tuples(rows)] == sum(parts.values(), [])
+    alone = read_csv_export(spark, str(tmp_path / "part[0].csv"), FIELDS, whole_file_bytes)
+    assert [row[1:] for row in tuples(alone)] == [(1, "1", "a")]
+
+
+def test_either_all_parts_number_their_records_or_none(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("id,name,record_no\n1,a,1\n")
+    (tmp_path / "b.csv").write_text("id,name\n2,b\n")
+    with pytest.raises(ValueError, match="only some parts"):
+        read_csv_export(spark, str(tmp_path), FIELDS)
 
 
 def test_a_long_file_does_not_overflow_the_stack(spark):

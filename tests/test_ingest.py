@@ -83,6 +83,14 @@ def test_tables_views_counts_and_quarantine(inputs, warehouse):
     assert tuples(faults) == [("t7", "ArtistId", 2, "too_long"), ("t8", "DurationMS", 0, "unparsable")]
 
 
+def test_an_unclosed_quote_fails_the_job_instead_of_swallowing_records(inputs, tmp_path, warehouse):
+    header, first, *others = csv_text([track(f"t{number}", "a1") for number in range(3)]).splitlines()
+    tracks = write_csv(tmp_path / "tracks", cut="\n".join([header, first.removesuffix("4") + '"4', *others]))
+    with pytest.raises(ValueError, match="bad_quoting"):
+        ingest.ingest_exports(tracks, inputs[1], warehouse)
+    assert warehouse.live_folders() == []
+
+
 def test_a_dirty_export_passes_through_csv_unchanged(spark, awkward_dir, tmp_path, warehouse):
     export = Export.read(spark, awkward_dir)
     write_csv_export(export.tracks, str(tmp_path / "tracks"))
