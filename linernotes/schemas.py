@@ -162,6 +162,8 @@ FEATURE_RANGES = {name: (0, 1) for name in FEATURES} | {"Loudness": (-60, 10), "
 TRACK_INTEGER_FIELDS = tuple(column.field for column in TRACKS.columns_of_type("int", "bigint"))
 ARTIST_INTEGER_FIELDS = tuple(column.field for column in ARTISTS.columns_of_type("int"))
 DATE_PARTS = ("ReleaseYear", "ReleaseMonth", "ReleaseDay")
+# The only columns in which a relational database allows null.
+OPTIONAL_COLUMNS = ("Popularity", "DurationMS", "Explicit", *DATE_PARTS, "Followers")
 
 
 def text_ddl(fields: tuple[str, ...]) -> str:

@@ -1,7 +1,10 @@
 """The sinks, run on the export of a data folder."""
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager, nullcontext, suppress
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
 from linernotes.plans.export import Export, read_catalogue
@@ -13,17 +16,23 @@ from linernotes.sinks.database import Database
 from linernotes.sinks.store import scratch_store
 from linernotes.sinks.warehouse import scratch_warehouse
 
-# An embedded database that lives as long as this process, so only the executors of a local session can reach it.
-_IN_PROCESS_URL = f"jdbc:derby:memory:catalogue_{uuid.uuid4().hex};create=true"
-
 
 def deliver_to_database(spark: SparkSession, data_dir: str, database: Database | None = None) -> DataFrame:
     """Deliver the four tables twice, the second delivery replacing the first, and total what the database holds."""
-    database = database or _in_process_database(spark)
     warehouse = load(Export.read(spark, data_dir), scratch_warehouse(spark))
-    database.deliver(warehouse)
-    database.deliver(warehouse)
-    return checkpoint(database.control_totals(spark))
+    with nullcontext(database) if database else _in_process_database(spark) as target:
+        target.deliver(warehouse)
+        target.deliver(warehouse)
+        return checkpoint(target.control_totals(spark))
+
+
+def provision_database(spark: SparkSession, data_dir: str, database: Database | None = None) -> DataFrame:
+    """Give a database the loaded tables, their indexes and the views, prepare it again, and total every column."""
+    warehouse = load(Export.read(spark, data_dir), scratch_warehouse(spark))
+    with nullcontext(database) if database else _in_process_database(spark) as target:
+        target.deliver(warehouse)
+        target.prepare(spark)
+        return checkpoint(target.column_totals(spark))
 
 
 def export_track_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,8 +42,16 @@ def export_track_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return documents.summarize_documents(documents.read_documents(store))
 
 
-def _in_process_database(spark: SparkSession) -> Database:
-    """Derby lets a large insert lock its whole table, so the other connections must not give up waiting for it."""
+@contextmanager
+def _in_process_database(spark: SparkSession) -> Iterator[Database]:
+    """A new database in this process's memory, which only the executors of a local session can reach."""
+    url = f"jdbc:derby:memory:catalogue_{uuid.uuid4().hex}"
+    # Derby lets a large insert lock its whole table, so the other connections must not give up waiting for it.
     patience = "CALL SYSCS_UTIL.SYSCS_SET_DATABASE_PROPERTY('derby.locks.waitTimeout', '-1')"
-    spark.read.option("sessionInitStatement", patience).jdbc(_IN_PROCESS_URL, "SYSIBM.SYSDUMMY1").collect()
-    return Database(_IN_PROCESS_URL)
+    spark.read.option("sessionInitStatement", patience).jdbc(f"{url};create=true", "SYSIBM.SYSDUMMY1").collect()
+    try:
+        yield Database(url)
+    finally:
+        # Derby reports that it has freed the memory by raising an error.
+        with suppress(Py4JJavaError):
+            spark._jvm.java.sql.DriverManager.getConnection(f"{url};drop=true")
