@@ -1,38 +1,52 @@
 """Keep the artist tables in step with who is credited."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linernotes.changes.merge import replacement
+from linernotes.changes import merge
+from linernotes.concurrency import concurrently
 from linernotes.operators.columns import union_all
-from linernotes.operators.joins import broadcast_if_few, having, lacking
+from linernotes.operators.joins import broadcast_if_few, having
 from linernotes.plans import staging
-from linernotes.plans.catalogue import EXPORT_ORDER
+from linernotes.plans.catalogue import FILE_ORDER
 from linernotes.schemas import ARTIST, ARTIST_GENRES, ARTISTS, TRACK_ARTISTS
 from linernotes.scratch import checkpoint, counted
+from linernotes.sinks.store import Update
 from linernotes.sinks.warehouse import Warehouse
 
+_SYNCED_LINKS, _SYNCED_RECORDS = "CreditedArtists/links", "CreditedArtists/records"
+
 
-def known_ids(warehouse: Warehouse) -> DataFrame:
-    """The distinct `ArtistId`s that the warehouse credits or stores: those whose changes concern it."""
-    return union_all(warehouse.rows(table).select("ArtistId") for table in (TRACK_ARTISTS, ARTISTS)).distinct()
+def merge_feeds(warehouse: Warehouse, track_feed: DataFrame, artist_feed: DataFrame) -> None:
+    """Apply raw messages of both feeds, so that the artist tables hold exactly the artists that tracks credit.
+
+    How the messages are divided among calls does not matter, and a call that has failed half way can be repeated.
+    """
+    _require_records(warehouse)
+    tracks, artists = concurrently(
+        warehouse.spark,
+        lambda: merge.track_changes(warehouse, track_feed),
+        lambda: merge.artist_changes(warehouse, artist_feed),
+    )
+    warehouse.apply(tracks | artists)
+    sync(warehouse)
 
 
-def sync(warehouse: Warehouse, artist_records: DataFrame, order: Sequence[str] = EXPORT_ORDER) -> DataFrame:
-    """Remove the stored artists that no track credits, and add the newly credited ones from raw artist records.
+def sync(warehouse: Warehouse) -> DataFrame:
+    """Remove the stored artists that no track credits, and add the newly credited ones from the artist records.
 
-    An artist that the artist feed has deleted stays deleted.
     Returns one row per id that changed, with the `action` and how many artist and genre rows it concerned.
     """
-    needed = warehouse.rows(TRACK_ARTISTS).select("ArtistId", F.lit(True).alias("needed")).distinct()
-    stored = warehouse.rows(ARTISTS).select("ArtistId", F.lit(True).alias("stored")).distinct()
-    differing, count = counted(needed.join(stored, "ArtistId", "full").where("needed IS NULL OR stored IS NULL"))
-    unwanted = broadcast_if_few(differing.where("stored"), count)
-    deleted = warehouse.applied_messages(ARTIST).select("ArtistId").distinct()
-    wanted = broadcast_if_few(lacking(differing.where("needed"), deleted, "ArtistId"), count)
-    added = checkpoint(having(staging.stage_artists(artist_records).where(staging.is_stored()), wanted, "ArtistId"))
+    _require_records(warehouse)
+    links, records = warehouse.keyed(TRACK_ARTISTS), warehouse.artist_records
+    needed = links.rows().select("ArtistId", F.lit(True).alias("needed"))
+    mentions = union_all([needed, warehouse.rows(ARTISTS).select("ArtistId", F.lit(True).alias("stored"))])
+    if (touched := _touched_ids(warehouse)) is not None:
+        mentions = having(mentions, touched, "ArtistId")
+    ids = mentions.groupBy("ArtistId").agg(F.max("needed").alias("needed"), F.max("stored").alias("stored"))
+    differing, count = counted(ids.where("needed IS NULL OR stored IS NULL"))
+    wanted, unwanted = (broadcast_if_few(differing.where(state), count) for state in ("needed", "stored"))
+    added = checkpoint(having(records.rows(), wanted, "ArtistId"))
 
     def tally(action: str, artists: DataFrame, genres: DataFrame) -> DataFrame:
         rows = union_all([artists.select("ArtistId", "ArtistName"), genres.select("ArtistId", "GenreName")])
@@ -42,6 +56,25 @@ def sync(warehouse: Warehouse, artist_records: DataFrame, order: Sequence[str] =
 
     removed = [having(warehouse.rows(table), unwanted, "ArtistId") for table in (ARTISTS, ARTIST_GENRES)]
     report = tally("remove", *removed).unionByName(tally("add", added, staging.link_rows(added, ARTIST_GENRES)))
-    if count:
-        warehouse.apply(replacement(warehouse, ARTIST, unwanted, added, order))
+    update = Update(marks={_SYNCED_LINKS: links.revision, _SYNCED_RECORDS: records.revision})
+    changed, changes = counted(differing.where("stored").select("ArtistId").union(added.select("ArtistId")).distinct())
+    if changes:
+        update |= merge.replacement(warehouse, ARTIST, changed, added, ["message_id", *FILE_ORDER])
+    warehouse.apply(update)
     return report
+
+
+def _require_records(warehouse: Warehouse) -> None:
+    if warehouse.folders(ARTISTS.name) and not warehouse.folders(warehouse.artist_records.name):
+        raise ValueError("the artist records are missing; only a load of all four tables stores them")
+
+
+def _touched_ids(warehouse: Warehouse) -> DataFrame | None:
+    """The artists whose record or credits may have changed since the last sync, or None if that can be any."""
+    links = warehouse.keyed(TRACK_ARTISTS)
+    tracks = links.changed_since(warehouse.mark(_SYNCED_LINKS, default=-1))
+    artists = warehouse.artist_records.changed_since(warehouse.mark(_SYNCED_RECORDS, default=-1))
+    if tracks is None or artists is None:
+        return None
+    credited_then_or_now = having(links.stored_rows(), tracks.distinct(), "TrackId").select("ArtistId")
+    return broadcast_if_few(*counted(credited_then_or_now.union(artists).distinct()))

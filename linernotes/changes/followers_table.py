@@ -3,40 +3,59 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linernotes.operators.joins import broadcast_if_few, having, lacking
-from linernotes.plans.views import FOLLOWER_VIEW_COLUMNS, TRACK_FOLLOWERS
-from linernotes.schemas import ARTIST, TRACK, TRACKS
+from linernotes.operators.columns import no_rows, union_all
+from linernotes.operators.joins import broadcast_if_few, having
+from linernotes.plans.views import TRACK_FOLLOWERS
+from linernotes.schemas import TRACK_ARTISTS
 from linernotes.scratch import checkpoint, counted
+from linernotes.sinks.store import Update
 from linernotes.sinks.warehouse import Warehouse
 
-TABLE = "TrackFollowers"
-SCHEMA = f"TrackId string, {TRACKS.ddl_of(FOLLOWER_VIEW_COLUMNS)}, Followers bigint"
-
 
 def rebuild(warehouse: Warehouse) -> None:
-    """Store the whole view. A full load calls for this; after merges, `refresh` is enough."""
-    warehouse.save(TABLE, TRACK_FOLLOWERS.of(warehouse.catalogue()))
+    """Store the whole view."""
+    whole = warehouse.track_followers.replacing_all(TRACK_FOLLOWERS.of(warehouse.catalogue()))
+    warehouse.apply(whole | Update(marks=_revisions(warehouse)))
 
 
 def read(warehouse: Warehouse) -> DataFrame:
-    return warehouse.read(TABLE, SCHEMA)
+    """The view as of the last refresh."""
+    return warehouse.track_followers.rows()
 
 
 def refresh(warehouse: Warehouse) -> DataFrame:
-    """Recompute the tracks that merges since the last load have touched, directly or through an artist.
+    """Recompute the tracks that have been touched since the last refresh, directly or through an artist.
 
-    Returns the difference: each row of the view with the `action` removed or added.
+    After a load, or when a table no longer knows what has changed since then, that is all of them. Returns the
+    difference: each row of the view with the `action` removed or added.
     """
+    revisions, before = _revisions(warehouse), read(warehouse)
+    seen = [warehouse.mark(name, default=-1) for name in revisions]
+    if seen == list(revisions.values()):
+        return no_rows(warehouse.spark, f"action string, {warehouse.track_followers.schema}")
+
+    changed = [warehouse.keyed(table).changed_since(since) for table, since in zip(TRACK_FOLLOWERS.tables, seen)]
+    if any(keys is None for keys in changed):
+        rebuild(warehouse)
+        return _difference(before, read(warehouse))
+
+    *changed_tracks, changed_artists = changed
+    by_artist = having(warehouse.rows(TRACK_ARTISTS), changed_artists.distinct(), "ArtistId").select("TrackId")
+    touched = broadcast_if_few(*counted(union_all([*changed_tracks, by_artist]).distinct()))
     catalogue = warehouse.catalogue()
-    changed_artists = warehouse.applied_messages(ARTIST).select("ArtistId").distinct()
-    by_artist = having(catalogue.track_artists, changed_artists, "ArtistId").select("TrackId")
-    by_message = warehouse.applied_messages(TRACK).select("TrackId")
-    touched = broadcast_if_few(*counted(by_artist.union(by_message).distinct()))
-
     tracks, links = (having(rows, touched, "TrackId") for rows in (catalogue.tracks, catalogue.track_artists))
-    stored, fresh = read(warehouse), checkpoint(TRACK_FOLLOWERS.over(tracks, links, catalogue.artists))
-    warehouse.save(TABLE, lacking(stored, touched, "TrackId").unionByName(fresh))
+    fresh = checkpoint(TRACK_FOLLOWERS.over(tracks, links, catalogue.artists))
+    warehouse.apply(warehouse.track_followers.replacing(touched, fresh) | Update(marks=revisions))
+    return _difference(having(before, touched, "TrackId"), fresh)
+
+
+def _revisions(warehouse: Warehouse) -> dict[str, int]:
+    """The present revisions of the view's tables, under the marks by which the copy remembers them."""
+    copy = warehouse.track_followers.name
+    return {f"{copy}/{table.name}": warehouse.keyed(table).revision for table in TRACK_FOLLOWERS.tables}
+
 
-    signed = fresh.withColumn("sign", F.lit(1)).union(having(stored, touched, "TrackId").withColumn("sign", F.lit(-1)))
-    difference = signed.groupBy(*stored.columns).agg(F.sum("sign").alias("sign")).where("sign != 0")
-    return difference.select(F.when(F.col("sign") > 0, "added").otherwise("removed").alias("action"), *stored.columns)
+def _difference(before: DataFrame, after: DataFrame) -> DataFrame:
+    signed = after.withColumn("sign", F.lit(1)).union(before.withColumn("sign", F.lit(-1)))
+    difference = signed.groupBy(*before.columns).agg(F.sum("sign").alias("sign")).where("sign != 0")
+    return difference.select(F.when(F.col("sign") > 0, "added").otherwise("removed").alias("action"), *before.columns)

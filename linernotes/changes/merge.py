@@ -1,4 +1,4 @@
-"""Apply feed messages to the stored tables without reloading the export."""
+"""Apply feed messages to the stored tables without reloading the export or rewriting the rows that stay."""
 
 from collections.abc import Sequence
 
@@ -10,42 +10,44 @@ from linernotes.operators.columns import union_all
 from linernotes.operators.joins import broadcast_if_few, having, lacking
 from linernotes.operators.ordering import number_rows
 from linernotes.plans import staging
-from linernotes.schemas import ARTIST, TABLES, TRACK, Entity, Table
+from linernotes.schemas import ARTIST, ARTISTS, TABLES, TRACK, Entity, Table
 from linernotes.scratch import checkpoint, counted
 from linernotes.sinks.store import Update
 from linernotes.sinks.warehouse import QUARANTINE, Warehouse, applied_table
 
 
 def track_changes(warehouse: Warehouse, feed: DataFrame, tables: Sequence[Table] = TABLES) -> Update:
-    """What raw track messages do to Tracks and TrackArtists, or to those of the two that are among `tables`."""
-    return changes(warehouse, TRACK, staging.stage_tracks(feed), tables)
+    """What raw track messages do to Tracks and TrackArtists, or to those of the two that are among `tables`.
+
+    The deciding message of an id removes all of its rows, and adds the record that it carries, if any. Messages that
+    cannot be stored are quarantined. The warehouse remembers what it has applied, so a message that comes again, or
+    after a newer one, changes nothing. The result is ready for `warehouse.apply`.
+    """
+    news, noted = _news(warehouse, TRACK, staging.stage_tracks(feed))
+    if news is None:
+        return noted
+    return noted | replacement(warehouse, TRACK, news, news.where(messages.adds_row()), ["message_id"], tables)
 
 
 def artist_changes(
-    warehouse: Warehouse, feed: DataFrame, credited_ids: DataFrame, tables: Sequence[Table] = TABLES
+    warehouse: Warehouse, feed: DataFrame, credited_ids: DataFrame | None = None, tables: Sequence[Table] = TABLES
 ) -> Update:
-    """What raw artist messages do to Artists and ArtistGenres. Only messages for the credited ids count."""
-    return changes(warehouse, ARTIST, having(staging.stage_artists(feed), credited_ids, "ArtistId"), tables)
-
+    """Likewise, what raw artist messages do to Artists and ArtistGenres.
 
-def changes(warehouse: Warehouse, entity: Entity, staged: DataFrame, tables: Sequence[Table] = TABLES) -> Update:
-    """The update that staged messages make, ready for `warehouse.apply`.
-
-    The deciding message of an id removes all of its rows, and adds the record that it carries, if any. Messages that
-    cannot be stored are quarantined. The warehouse remembers what it has applied, so a message that comes again, or
-    after a newer one, changes nothing.
+    These change only for the `credited_ids`: by default, the ids that the last load credited or that Artists has now.
+    No message is lost, though. All of them go into the warehouse's artist records, from which `credited_artists` adds
+    an artist once a track credits it, whichever of the two came first.
     """
-    staged = checkpoint(staged)
-    decided = messages.deciding(staged, entity.key).drop("flawed", "record")
-    news, count = counted(messages.newer_than(decided, warehouse.applied_messages(entity), entity.key))
-    update = Update(append={QUARANTINE: _new_faults(warehouse, entity, staged)})
-    if count == 0:
-        return update
-
-    changed_keys = broadcast_if_few(news.select(entity.key), count)
-    added = news.where(messages.adds_row())
-    applied = Update(append={applied_table(entity): news.select(entity.key, *messages.VERSION)})
-    return update | applied | replacement(warehouse, entity, changed_keys, added, ["message_id"], tables)
+    news, noted = _news(warehouse, ARTIST, staging.stage_artists(feed))
+    if news is None:
+        return noted
+    if credited_ids is None:
+        known = union_all([warehouse.credited_at_load(), warehouse.rows(ARTISTS).select("ArtistId")])
+        credited_ids = having(known, broadcast_if_few(news, news.count()), "ArtistId").distinct()
+    records = news.where(messages.adds_row()).select("message_id", *ARTISTS.names, "items")
+    credited = checkpoint(having(news, credited_ids, "ArtistId"))
+    stored = replacement(warehouse, ARTIST, credited, credited.where(messages.adds_row()), ["message_id"], tables)
+    return noted | warehouse.artist_records.replacing(news, records) | stored
 
 
 def replacement(
@@ -61,18 +63,25 @@ def replacement(
     Links that stay keep their ids. New ones go on from the highest id ever given out, so none is used twice.
     """
     table, links = entity.table, entity.links
-    new_rows, marks = {}, {}
+    update = Update()
     if table in tables:
-        new_rows[table] = added.select(*origin, *table.names)
+        update |= warehouse.keyed(table).replacing(removed_keys, added.select(*origin, *table.names))
     if links in tables:
         items = staging.link_rows(added, links, *origin)
-        last_id = warehouse.mark(links.row_id)
-        new_rows[links], marks[links.row_id] = number_rows(items, [*origin, "item_no"], links.row_id, after=last_id)
-    contents = {
-        target.name: union_all([lacking(warehouse.rows(target), removed_keys, entity.key), rows])
-        for target, rows in new_rows.items()
-    }
-    return Update(contents, marks=marks)
+        numbered, last_id = number_rows(items, [*origin, "item_no"], links.row_id, after=warehouse.mark(links.row_id))
+        update |= warehouse.keyed(links).replacing(removed_keys, numbered) | Update(marks={links.row_id: last_id})
+    return update
+
+
+def _news(warehouse: Warehouse, entity: Entity, staged: DataFrame) -> tuple[DataFrame | None, Update]:
+    """The deciding messages that have not been applied, if any; and the update that notes them and the faults."""
+    staged = checkpoint(staged)
+    decided = messages.deciding(staged, entity.key).drop("flawed", "record")
+    news, count = counted(messages.newer_than(decided, warehouse.applied_messages(entity), entity.key))
+    faults = Update(append={QUARANTINE: _new_faults(warehouse, entity, staged)})
+    if count == 0:
+        return None, faults
+    return news, faults | Update(append={applied_table(entity): news.select(entity.key, *messages.VERSION)})
 
 
 def _new_faults(warehouse: Warehouse, entity: Entity, staged: DataFrame) -> DataFrame:

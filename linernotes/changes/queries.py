@@ -1,16 +1,20 @@
 """The jobs on the change feeds, run on the raw datasets of a data folder. Tables go to a scratch warehouse."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from linernotes.changes import audit, credited_artists, followers_table, history, merge
+from linernotes.changes import audit, credited_artists, followers_table, history, merge, tidying
 from linernotes.concurrency import concurrently
-from linernotes.operators.columns import decimals_as_doubles
+from linernotes.operators.columns import decimals_as_doubles, union_all
 from linernotes.operators.joins import having
 from linernotes.operators.ordering import last_per_key
 from linernotes.plans import staging
 from linernotes.plans.export import Export
 from linernotes.plans.load import load
-from linernotes.schemas import ARTIST_GENRES, ARTISTS, TRACK_ARTISTS, TRACKS, Table
+from linernotes.schemas import ARTISTS, TABLES, TRACK_ARTISTS, TRACKS, Table
+from linernotes.scratch import scratch_table
 from linernotes.sinks.store import scratch_store
 from linernotes.sinks.warehouse import scratch_warehouse
 from linernotes.sources.datasets import read_dataset
@@ -28,10 +32,27 @@ def merge_track_credits(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sync_credited_artists(spark: SparkSession, data_dir: str) -> DataFrame:
     """After the track feed, add the newly credited artists and remove those that nothing credits any more."""
-    export, tables = Export.read(spark, data_dir), [TRACK_ARTISTS, ARTISTS, ARTIST_GENRES]
-    warehouse = load(export, scratch_warehouse(spark), tables)
-    warehouse.apply(merge.track_changes(warehouse, read_dataset(spark, data_dir, "track_feed"), tables))
-    return credited_artists.sync(warehouse, export.artists)
+    warehouse = load(Export.read(spark, data_dir), scratch_warehouse(spark))
+    warehouse.apply(merge.track_changes(warehouse, read_dataset(spark, data_dir, "track_feed")))
+    return credited_artists.sync(warehouse)
+
+
+def compact_catalogue(spark: SparkSession, data_dir: str, batches: int = 3) -> DataFrame:
+    """Apply the track feed in batches, tidy the tables and apply it again. Shows what that did to files and rows."""
+    warehouse = load(Export.read(spark, data_dir), scratch_warehouse(spark))
+    feed = read_dataset(spark, data_dir, "track_feed")
+    for batch in range(batches):
+        warehouse.apply(merge.track_changes(warehouse, feed.where(F.pmod(F.hash("message_id"), batches) == batch)))
+    before = concurrently(spark, *[partial(scratch_table, warehouse.rows(table)) for table in TABLES])
+    untidy = tidying.footprint(warehouse.prepare()).selectExpr("relation", "files AS files_before")
+
+    tidying.tidy(spark, warehouse.location)
+    warehouse.refresh()
+    tidy = tidying.footprint(warehouse).toDF("relation", "rows_in_files", "files_after")
+    warehouse.apply(merge.track_changes(warehouse, feed))
+    rows = union_all(tidying.compared(table, old, warehouse.relation(table)) for table, old in zip(TABLES, before))
+    report = rows.join(untidy, "relation").join(tidy, "relation")
+    return report.select(*rows.columns, "rows_in_files", "files_before", "files_after")
 
 
 def refresh_track_followers(spark: SparkSession, data_dir: str) -> DataFrame:

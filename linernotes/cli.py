@@ -11,7 +11,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from linernotes.analyses import ANALYSES
-from linernotes.changes import credited_artists, merge
+from linernotes.changes import credited_artists, followers_table, tidying
 from linernotes.plans import ingest
 from linernotes.plans.staging import GENRE_READERS, MIN_DURATION_MS
 from linernotes.session import create_session
@@ -54,12 +54,16 @@ def _ingest(options: argparse.Namespace) -> None:
 
 
 def _merge(options: argparse.Namespace) -> None:
-    """Apply the track feed and then the artist feed of a data folder to the warehouse."""
+    """Apply both feeds of a data folder to the warehouse, adding and removing artists as credits come and go."""
     warehouse = _loaded_warehouse(options)
     track_feed = read_dataset(warehouse.spark, options.data, "track_feed")
     artist_feed = read_dataset(warehouse.spark, options.data, "artist_feed")
-    warehouse.apply(merge.track_changes(warehouse, track_feed))
-    warehouse.apply(merge.artist_changes(warehouse, artist_feed, credited_artists.known_ids(warehouse)))
+    credited_artists.merge_feeds(warehouse, track_feed, artist_feed)
+
+
+def _refresh(options: argparse.Namespace) -> None:
+    """Bring the stored copy of the followers view up to date, and show the difference."""
+    _present(followers_table.refresh(_loaded_warehouse(options)), options)
 
 
 def _stream(options: argparse.Namespace) -> None:
@@ -86,7 +90,7 @@ def _analyse(options: argparse.Namespace) -> None:
 
 
 def _deliver(options: argparse.Namespace) -> None:
-    """Copy the four tables to a JDBC database, as LINERNOTES_JDBC_USER with LINERNOTES_JDBC_PASSWORD."""
+    """Give a JDBC database the tables and views, as LINERNOTES_JDBC_USER with LINERNOTES_JDBC_PASSWORD."""
     credentials = {name: os.environ[variable] for name, variable in _CREDENTIALS.items() if variable in os.environ}
     Database(options.url, credentials, options.connections).deliver(_loaded_warehouse(options))
 
@@ -98,10 +102,10 @@ def _export(options: argparse.Namespace) -> None:
 
 
 def _compact(options: argparse.Namespace) -> None:
-    """Merge the many small folders of appended tables, and print the folders that are still in use."""
-    store = _loaded_warehouse(options)
-    store.compact()
-    print(*store.live_folders(), sep="\n")
+    """Rewrite the changed tables in few files, and print the outdated folders of earlier runs, which can go."""
+    warehouse = _loaded_warehouse(options)
+    for folder in tidying.tidy(warehouse.spark, warehouse.location, options.database):
+        print(f"outdated: {folder}")
 
 
 def _query(options: argparse.Namespace) -> None:
@@ -175,6 +179,7 @@ def _parser() -> argparse.ArgumentParser:
     delivering.add_argument("url", help="a JDBC address")
     delivering.add_argument("--connections", type=int, default=4, help="per table")
 
+    command(_refresh, stored, shown)
     command(_export, stored)
     command(_compact, stored)
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from linernotes.functions.aggregates import row_count, total
 from linernotes.functions.text import cell
 from linernotes.operators.columns import union_all
-from linernotes.operators.joins import having
+from linernotes.operators.joins import having, lookup
 from linernotes.operators.ordering import last_per_key
 from linernotes.plans import staging
 from linernotes.plans.catalogue import EXPORT_ORDER, Catalogue, distinct_credits
@@ -46,7 +46,7 @@ class Export:
 
     def kept_tracks(self) -> DataFrame:
         """The staged track records that pass the filters."""
-        staged = staging.stage_tracks(self.tracks, self.min_duration_ms)
+        staged = staging.stage_tracks(self.tracks.where(staging.is_named()), self.min_duration_ms)
         return staged.where(F.col("outcome").isin(staging.STORED, staging.REJECTED))
 
     def kept_artists(self, credit_lists: DataFrame | None = None) -> DataFrame:
@@ -66,6 +66,8 @@ class Export:
         """The kept records. Those that fill the given tables are parsed now, once; the others only on demand."""
         if TRACKS in tables or TRACK_ARTISTS in tables:
             tracks = scratch_table(self.kept_tracks().drop(*([] if TRACKS in tables else TRACKS.names[1:])))
+            if set(tables) == set(TABLES):
+                return self._with_all_artists(tracks)
             artists = self.kept_artists(tracks)
         else:
             tracks, artists = self.kept_tracks(), self.kept_artists()
@@ -73,23 +75,35 @@ class Export:
             artists = scratch_table(artists)
         return StagedExport(tracks, artists, self.order)
 
+    def _with_all_artists(self, tracks: DataFrame) -> "StagedExport":
+        credited = _credited_ids(tracks).withColumn("credited", F.lit(True))
+        artists = scratch_table(lookup(staging.stage_artists(self.artists, self.genres), credited, "ArtistId", "left"))
+        kept, others = (artists.where(condition).drop("credited") for condition in ("credited", "credited IS NULL"))
+        return StagedExport(tracks, kept, self.order, others)
+
     def catalogue(self, *track_columns: str, all_artists: bool = False) -> Catalogue:
         """What a load would store, for analysis without one. Tracks has its id and the given columns only.
 
-        With `all_artists`, uncredited artists stay. That saves a join for a job that reaches artists through credits.
+        With `all_artists`, uncredited artists stay, and are read only on demand. That saves a join for a job that
+        reaches artists through credits, or not at all.
         """
         tracks = scratch_table(self.kept_tracks().select(*self.order, "TrackId", *track_columns, "outcome", "items"))
-        artists = staging.stage_artists(self.artists, self.genres) if all_artists else self.kept_artists(tracks)
+        staged = staging.stage_artists(self.artists, self.genres)
+        artists = staged if all_artists else scratch_table(self.kept_artists(tracks).drop("record"))
         return StagedExport(tracks, artists, self.order).catalogue()
 
 
 @dataclass(frozen=True)
 class StagedExport:
-    """The staged rows of the records that pass the filters, whether or not they can be stored."""
+    """The staged rows of the records that pass the filters, whether or not they can be stored.
+
+    A load of all four tables also keeps the `uncredited` artist records, for tracks that may credit them later.
+    """
 
     tracks: DataFrame
     artists: DataFrame
     order: tuple[str, ...]
+    uncredited: DataFrame | None = None
 
     def __getitem__(self, entity: Entity) -> DataFrame:
         return self.tracks if entity == TRACK else self.artists
@@ -100,6 +114,14 @@ class StagedExport:
     def counts(self) -> DataFrame:
         return _counts(self.tracks, self.artists)
 
+    def credited_ids(self) -> DataFrame:
+        return _credited_ids(self.tracks)
+
+    def artist_records(self) -> DataFrame:
+        """The storable artist records with their genres as `items`, credited or not."""
+        records = union_all([self.artists, self.uncredited]).where(staging.is_stored())
+        return records.select(*self.order, *ARTISTS.names, "items")
+
     def rows(self, table: Table) -> DataFrame:
         """The rows of one table. Those of a link table have their `item_no`, but no row id yet."""
         entity = next(entity for entity in ENTITIES if table in (entity.table, entity.links))

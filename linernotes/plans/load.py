@@ -13,8 +13,8 @@ from linernotes.concurrency import concurrently
 from linernotes.operators.columns import union_all
 from linernotes.operators.ordering import number_rows
 from linernotes.plans.export import Export, StagedExport
-from linernotes.schemas import ENTITIES, TABLES, LinkTable, Table
-from linernotes.sinks.warehouse import BROKEN_FILES, QUARANTINE, Warehouse, applied_table
+from linernotes.schemas import ARTISTS, ENTITIES, TABLES, LinkTable, Table
+from linernotes.sinks.warehouse import BROKEN_FILES, CREDITED_AT_LOAD, QUARANTINE, Warehouse, applied_table
 
 log = logging.getLogger(__name__)
 
@@ -48,6 +48,9 @@ class Load:
         self._outputs |= {table.name: partial(self._rows, table) for table in tables}
         if broken_files is not None:
             self._outputs[BROKEN_FILES] = lambda: broken_files
+        if staged.uncredited is not None:
+            self._outputs[warehouse.artist_records.name] = staged.artist_records
+            self._outputs[CREDITED_AT_LOAD] = staged.credited_ids
 
     def write(self, *names: str) -> dict[str, str]:
         """Write the named tables side by side, unless this run already has, and return their folders."""
@@ -59,6 +62,14 @@ class Load:
         links = [table for table in self._tables if isinstance(table, LinkTable)]
         marks = {table.row_id: self._last_id(table, folders[table.name]) for table in links}
         outdated = [BROKEN_FILES, *[applied_table(entity) for entity in ENTITIES if entity.table in self._tables]]
+        replaced = [self._warehouse.keyed(table) for table in self._tables]
+        if ARTISTS in self._tables:
+            outdated.append(CREDITED_AT_LOAD)
+            replaced.append(self._warehouse.artist_records)
+        for table in replaced:
+            fresh_start = table.replacing_all(None)
+            outdated += fresh_start.replace
+            marks |= fresh_start.marks
         emptied = {name: [] for name in outdated}
         self._warehouse.publish(emptied | {name: [folder] for name, folder in folders.items()}, marks)
 

@@ -80,7 +80,7 @@ def stage_artists(records: DataFrame, genres: str = "list") -> DataFrame:
 
 def stored_tracks(records: DataFrame) -> DataFrame:
     """The staged rows of the raw track records that the Tracks table stores."""
-    return stage_tracks(records).where(is_stored())
+    return stage_tracks(records.where(is_named())).where(is_stored())
 
 
 def link_rows(owners: DataFrame, table: LinkTable, *keep: str) -> DataFrame:

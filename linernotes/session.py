@@ -11,10 +11,6 @@ DEFAULTS = {
     # Splits a hot key's partition sooner than by default. Its rows compress well, so it is more work than it seems.
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "3",
-    # Keeps streaming state on disk instead of the heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
 }
 
 

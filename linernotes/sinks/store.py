@@ -2,11 +2,15 @@
 
 Overwriting a folder in place loses the table if the job dies half way, and cannot change two tables at once. Here
 rows always go to a new folder, and a small manifest, written last, says which folders make up each table. Readers see
-the old tables or the new ones, never a mixture. Nothing is ever deleted. A location has one writer at a time.
+the old tables or the new ones, never a mixture. A location has one writer at a time.
+
+Appended folders are merged as they pile up, eight of one level into one of the next. So after n appends a table has at
+most 7 log8(n) of them, and each row has been rewritten log8(n) times.
 """
 
 import json
-import uuid
+import math
+import re
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 from functools import partial
@@ -18,6 +22,9 @@ from linernotes.concurrency import concurrently
 from linernotes.operators.columns import no_rows, union_all
 from linernotes.scratch import scratch_folder
 
+FOLDERS_PER_LEVEL = 8
+FILE_BYTES = 256 << 20
+
 
 @dataclass(frozen=True)
 class Update:
@@ -34,6 +41,15 @@ class Update:
             append[table] = union_all([self.append[table], other.append[table]])
         return Update({**self.replace, **other.replace}, append, {**self.marks, **other.marks})
 
+    def __bool__(self) -> bool:
+        return bool(self.replace or self.append or self.marks)
+
+
+def append_level(folder: str) -> int | None:
+    """How often the rows of an appended folder have been merged. None for a folder that replaced its table."""
+    match = re.search(r"/appended\.(\d+)\.\w+$", folder)
+    return int(match[1]) if match else None
+
 
 class TableStore:
     """The tables under one location, as they stood when it was opened or last changed through this object."""
@@ -41,13 +57,19 @@ class TableStore:
     def __init__(self, spark: SparkSession, location: str):
         self.spark = spark
         self.location = filesystem.qualified(spark, location)
+        self._manifest = {"version": 0, "tables": {}, "marks": {}}
         self.refresh()
 
     def refresh(self) -> None:
-        """Catch up with what other jobs have published."""
-        latest = filesystem.last_match(self.spark, f"{self.location}/_manifests/*.json")
-        empty = {"version": 0, "tables": {}, "marks": {}}
-        self._manifest = json.loads(filesystem.read_text(self.spark, latest)) if latest else empty
+        """Catch up with what other jobs have published. Versions have no gaps, so a few probes find the latest."""
+        version, stride = self._manifest["version"], 1
+        while stride:
+            if filesystem.is_file(self.spark, self._manifest_path(version + stride)):
+                version, stride = version + stride, 2 * stride
+            else:
+                stride //= 2
+        if version > self._manifest["version"]:
+            self._manifest = json.loads(filesystem.read_text(self.spark, self._manifest_path(version)))
 
     def folders(self, table: str) -> list[str]:
         return [f"{self.location}/{table}/{name}" for name in self._manifest["tables"].get(table, [])]
@@ -56,6 +78,11 @@ class TableStore:
         """The folders of all tables. Any other folder beside them is left from an earlier or an unfinished run."""
         return [folder for table in sorted(self._manifest["tables"]) for folder in self.folders(table)]
 
+    def stored_folders(self, table: str) -> list[str]:
+        """All folders that are there for a table, in use or not."""
+        parent = f"{self.location}/{table}"
+        return [f"{parent}/{name}" for name in filesystem.subfolders(self.spark, parent)]
+
     def mark(self, name: str, default: int = 0) -> int:
         return self._manifest["marks"].get(name, default)
 
@@ -67,11 +94,14 @@ class TableStore:
     def apply(self, update: Update) -> None:
         """Write all rows of an update side by side, then publish them at once."""
         written = {table: rows for table, rows in {**update.replace, **update.append}.items() if rows is not None}
-        writes = [partial(self.write, table, rows) for table, rows in written.items()]
+        labels = {table: "appended.0" if table in update.append else "run" for table in written}
+        writes = [partial(self.write, table, rows, labels[table]) for table, rows in written.items()]
         folders = {table: [] for table in update.replace} | {table: self.folders(table) for table in update.append}
         for table, folder in zip(written, concurrently(self.spark, *writes)):
             folders[table].append(folder)
         self.publish(folders, update.marks)
+        for table in update.append:
+            self._merge_newest(table)
 
     def save(self, table: str, rows: DataFrame) -> DataFrame:
         """Replace one table, and return its rows as they are now stored."""
@@ -79,7 +109,7 @@ class TableStore:
         return self.spark.read.schema(rows.schema).parquet(*self.folders(table))
 
     def new_folder(self, table: str, run_id: str = "run") -> str:
-        return f"{self.location}/{table}/{run_id}.{uuid.uuid4().hex}"
+        return filesystem.new_folder(f"{self.location}/{table}", run_id)
 
     def write(self, table: str, rows: DataFrame, run_id: str = "run") -> str:
         """Write rows to a new folder, which nobody sees until it is published."""
@@ -100,15 +130,40 @@ class TableStore:
             "tables": self._manifest["tables"] | names,
             "marks": self._manifest["marks"] | dict(marks or {}),
         }
-        path = f"{self.location}/_manifests/{manifest['version']:012d}.json"
-        filesystem.write_new_text(self.spark, path, json.dumps(manifest, indent=2))
+        filesystem.write_new_text(self.spark, self._manifest_path(manifest["version"]), json.dumps(manifest, indent=2))
         self._manifest = manifest
 
     def compact(self) -> None:
-        """Rewrite each table that has grown by many appends as a single folder."""
+        """Rewrite each table that has grown by appends as a single folder of large files."""
         scattered = [table for table, folders in self._manifest["tables"].items() if len(folders) > 1]
-        reader = self.spark.read.option("mergeSchema", True)
-        self.apply(Update({table: reader.parquet(*self.folders(table)).hint("rebalance") for table in scattered}))
+        if scattered:
+            self.apply(Update({table: self._merged(self.folders(table)) for table in scattered}))
+
+    def sweep(self) -> list[str]:
+        """Remove the outdated folders that this process has written, and return those that other runs have left.
+
+        Nobody may still be reading an earlier state of the tables, or writing a new one.
+        """
+        live = set(self.live_folders())
+        stored = [folder for table in sorted(self._manifest["tables"]) for folder in self.stored_folders(table)]
+        return [folder for folder in stored if folder not in live and not filesystem.remove_if_own(self.spark, folder)]
+
+    def in_large_files(self, rows: DataFrame, folders: list[str]) -> DataFrame:
+        """Rows that come from these folders, in as few partitions as their size calls for."""
+        return rows.coalesce(max(1, math.ceil(filesystem.size_in_bytes(self.spark, folders) / FILE_BYTES)))
+
+    def _merged(self, folders: list[str]) -> DataFrame:
+        return self.in_large_files(self.spark.read.option("mergeSchema", True).parquet(*folders), folders)
+
+    def _merge_newest(self, table: str) -> None:
+        folders = self.folders(table)
+        older, newest, level = folders[:-FOLDERS_PER_LEVEL], folders[-FOLDERS_PER_LEVEL:], append_level(folders[-1])
+        if list(map(append_level, newest)) == [level] * FOLDERS_PER_LEVEL:
+            self.publish({table: [*older, self.write(table, self._merged(newest), f"appended.{level + 1}")]})
+            self._merge_newest(table)
+
+    def _manifest_path(self, version: int) -> str:
+        return f"{self.location}/_manifests/{version:012d}.json"
 
 
 def scratch_store(spark: SparkSession) -> TableStore:

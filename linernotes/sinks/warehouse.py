@@ -2,15 +2,18 @@
 
 import hashlib
 from collections.abc import Mapping
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame, SparkSession
 
 from linernotes import filesystem
 from linernotes.plans.catalogue import FILE_ORDER, Catalogue
-from linernotes.plans.views import VIEWS, View
+from linernotes.plans.views import FOLLOWER_VIEW_COLUMNS, VIEWS, View
 from linernotes.schemas import ARTIST_GENRES, ARTISTS, TABLES, TRACK_ARTISTS, TRACKS, Entity, LinkTable, Table
 from linernotes.scratch import scratch_folder
-from linernotes.sinks.store import TableStore
+from linernotes.sinks.keyed import KeyedTable
+from linernotes.sinks.store import TableStore, Update
 
 # Where a row came from: a record of an export or a file, or a feed message. SQL users do not see these columns.
 _LINEAGE = "file string, record_no bigint, message_id bigint"
@@ -18,6 +21,7 @@ _FAULT = "target string, item_no int, column_name string, reason string, raw_val
 
 QUARANTINE = "Quarantine"
 BROKEN_FILES = "BrokenFiles"
+CREDITED_AT_LOAD = "CreditedAtLoad"
 
 
 def applied_table(entity: Entity) -> str:
@@ -26,13 +30,21 @@ def applied_table(entity: Entity) -> str:
 
 
 class Warehouse(TableStore):
-    """A catalogue under one location. Once prepared, it is also a SQL database of the given name."""
+    """A catalogue under one location. Once prepared, it is also a SQL database of the given name.
+
+    Beside the four tables it keeps `artist_records`, the current storable records of all artists, from which one that
+    becomes credited can be added at any time; and `track_followers`, a stored copy of the followers view.
+    """
 
     def __init__(self, spark: SparkSession, location: str, database: str | None = None):
         super().__init__(spark, location)
         self.database = database or f"catalogue_{hashlib.sha256(self.location.encode()).hexdigest()[:12]}"
         if not self.database.isidentifier():
             raise ValueError(f"not a database name: {self.database!r}")
+        records = f"{ARTISTS.ddl}, {_LINEAGE}, items array<string>"
+        followers = f"TrackId string, {TRACKS.ddl_of(FOLLOWER_VIEW_COLUMNS)}, Followers bigint"
+        self.artist_records = KeyedTable(self, "ArtistRecords", records, "ArtistId")
+        self.track_followers = KeyedTable(self, "TrackFollowers", followers, "TrackId")
 
     def prepare(self) -> "Warehouse":
         """Create the tables if absent, and create or replace the views. Safe to repeat, in this or a later session."""
@@ -43,13 +55,7 @@ class Warehouse(TableStore):
     def create_tables(self) -> None:
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database} LOCATION {_quoted(f'{self.location}/_sql')}")
         for table in TABLES:
-            if self._is_created(table):
-                self._repoint(table)
-            else:
-                self.spark.sql(
-                    f"CREATE TABLE {self.database}.{table.name} ({table.ddl}) "
-                    f"USING parquet LOCATION {self._sql_location(table)}"
-                )
+            self._expose(table)
 
     def publish_views(self) -> None:
         for view in VIEWS:
@@ -61,16 +67,31 @@ class Warehouse(TableStore):
         if self.spark.catalog.databaseExists(self.database):
             for table in TABLES:
                 if table.name in folders and self._is_created(table):
-                    self._repoint(table)
+                    self._expose(table)
+
+    def apply(self, update: Update) -> None:
+        super().apply(update)
+        for table in self._keyed_tables():
+            if table.log in update.append:
+                table.settle_if_due()
+
+    def compact(self) -> None:
+        """Rewrite every changed table as a single folder of large files, without its replaced and deleted rows."""
+        if settling := reduce(or_, (table.settling() for table in self._keyed_tables())):
+            self.apply(settling)
+        super().compact()
 
     def relation(self, relation: Table | View) -> DataFrame:
         """A table or view of the prepared database, as a SQL user sees it."""
         return self.spark.table(f"{self.database}.{relation.name}")
 
+    def keyed(self, table: Table) -> KeyedTable:
+        position = ", item_no int" if isinstance(table, LinkTable) else ""
+        return KeyedTable(self, table.name, f"{table.ddl}, {_LINEAGE}{position}", table.key)
+
     def rows(self, table: Table) -> DataFrame:
         """A table's rows with their lineage."""
-        position = ", item_no int" if isinstance(table, LinkTable) else ""
-        return self.read(table.name, f"{table.ddl}, {_LINEAGE}{position}")
+        return self.keyed(table).rows()
 
     def catalogue(self) -> Catalogue:
         return Catalogue(*map(self.rows, (TRACKS, TRACK_ARTISTS, ARTISTS, ARTIST_GENRES)), FILE_ORDER)
@@ -85,14 +106,34 @@ class Warehouse(TableStore):
     def applied_messages(self, entity: Entity) -> DataFrame:
         return self.read(applied_table(entity), f"{entity.key} string, changed_at timestamp, message_id bigint")
 
+    def credited_at_load(self) -> DataFrame:
+        """The distinct `ArtistId`s that the kept tracks of the last whole load credit, stored or not."""
+        return self.read(CREDITED_AT_LOAD, "ArtistId string")
+
+    def _keyed_tables(self) -> list[KeyedTable]:
+        return [*map(self.keyed, TABLES), self.artist_records, self.track_followers]
+
     def _is_created(self, table: Table) -> bool:
         return self.spark.catalog.tableExists(f"{self.database}.{table.name}")
 
-    def _repoint(self, table: Table) -> None:
-        self.spark.sql(f"ALTER TABLE {self.database}.{table.name} SET LOCATION {self._sql_location(table)}")
+    def _expose(self, table: Table) -> None:
+        """Make a table's SQL name a table on its one folder or, while it has unsettled changes, a view with them."""
+        name, keyed = f"{self.database}.{table.name}", self.keyed(table)
+        kind = self.spark.catalog.getTable(name).tableType if self._is_created(table) else None
+        # Dropping a view or an external table touches no file, but dropping a managed table would.
+        if kind not in (None, "EXTERNAL", "VIEW"):
+            raise ValueError(f"{name} is somebody else's table; give the warehouse another database")
+        if kind == ("VIEW" if keyed.is_settled else "EXTERNAL"):
+            self.spark.sql(f"DROP {'VIEW' if keyed.is_settled else 'TABLE'} {name}")
+        if not keyed.is_settled:
+            self.spark.sql(f"CREATE OR REPLACE VIEW {name} AS {keyed.as_sql(table.names)}")
+        elif kind == "EXTERNAL":
+            self.spark.sql(f"ALTER TABLE {name} SET LOCATION {self._sql_location(table)}")
+        else:
+            self.spark.sql(f"CREATE TABLE {name} ({table.ddl}) USING parquet LOCATION {self._sql_location(table)}")
 
     def _sql_location(self, table: Table) -> str:
-        (folder,) = self.folders(table.name) or [f"{self.location}/{table.name}/empty"]
+        (folder,) = self.folders(table.name) or [f"{self.location}/_sql/empty"]
         filesystem.make_folder(self.spark, folder)
         return _quoted(folder)
 

@@ -20,6 +20,8 @@ SCHEMAS = {
 # Below this many bytes, one task parses a row group sooner than a shuffle could share it out.
 SPREAD_FROM_BYTES = 1_500_000
 _MOST_FOOTERS_READ = 32
+# By default a stream skips new files that are a week older than the newest, as moved or backfilled ones often are.
+_ANY_AGE = "365000d"
 
 
 def read_dataset(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -29,9 +31,9 @@ def read_dataset(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def stream_dataset(spark: SparkSession, data_dir: str, name: str, files_per_batch: int = 1000) -> DataFrame:
-    """A dataset as a stream that picks up every Parquet file added to it."""
+    """A dataset as a stream that picks up every Parquet file added to it, however old."""
     path = f"{data_dir}/{name}.parquet"
-    reader = spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch)
+    reader = spark.readStream.schema(SCHEMAS[name]).options(maxFilesPerTrigger=files_per_batch, maxFileAge=_ANY_AGE)
     if not filesystem.is_file(spark, path):
         return reader.parquet(path)
     # The file source takes a folder or a pattern, so a lone file is named by a pattern that matches only it.

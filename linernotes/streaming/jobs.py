@@ -6,11 +6,11 @@ from linernotes.schemas import ARTISTS, TRACKS
 from linernotes.sinks.store import TableStore
 from linernotes.sinks.warehouse import Warehouse
 from linernotes.sources.datasets import stream_dataset
-from linernotes.sources.deliveries import watch_folder
-from linernotes.streaming import leaders, loads, monitoring, sessions, unknown_artists, upserts
+from linernotes.streaming import drop_folder, leaders, loads, monitoring, sessions, unknown_artists, upserts
 from linernotes.streaming.runner import StreamJob
 
 NAMES = (
+    "sync-catalogue",
     "upsert-tracks",
     "upsert-artists",
     "csv-drops",
@@ -26,8 +26,8 @@ NAMES = (
 def create(name: str, source: str, warehouse: Warehouse, merge_every: int = 1) -> StreamJob:
     """The named job. `source` is the data folder that holds the feeds or, for csv-drops, the drop folder.
 
-    The upsert jobs change the warehouse itself. Every other job has a store of its own, at `streams/<name>` in the
-    warehouse's location, so that they can all run at the same time.
+    The first three jobs change the warehouse itself. Every other job has a store of its own, at `streams/<name>` in
+    the warehouse's location, so that they can all run at the same time.
     """
     spark = warehouse.spark
     store = TableStore(spark, f"{warehouse.location}/streams/{name}")
@@ -36,12 +36,14 @@ def create(name: str, source: str, warehouse: Warehouse, merge_every: int = 1) -
         return stream_dataset(spark, source, f"{kind}_feed")
 
     match name:
+        case "sync-catalogue":
+            return upserts.catalogue_job(feed("track"), feed("artist"), warehouse)
         case "upsert-tracks":
             return upserts.tracks_job(feed("track"), warehouse, merge_every)
         case "upsert-artists":
             return upserts.artists_job(feed("artist"), warehouse, merge_every=merge_every)
         case "csv-drops":
-            return loads.deliveries_job(watch_folder(spark, source), store)
+            return drop_folder.drop_folder_job(source, store)
         case "track-versions":
             return loads.track_versions_job(feed("track"), store)
         case "enriched-tracks":

@@ -46,19 +46,23 @@ def deliveries_job(files: DataFrame, store: TableStore) -> StreamJob:
         # Copies are found by their digests, so that the texts can be parsed where they are read.
         new, seen = first_seen(batch.select("file", "digest"), store, f"{DELIVERED_TRACKS}Seen", "digest")
         texts = checkpoint(having(batch, broadcast_if_few(new, new.count()), "file", "digest").drop("digest"))
-        delivery = Delivery.from_texts(texts, TRACK.fields)
-        staged = checkpoint(staging.stage_tracks(delivery.records))
-        appended = {
-            DELIVERED_TRACKS: staged.where(staging.is_stored()).select(*FILE_ORDER, *TRACKS.names),
-            QUARANTINE: staging.quarantine_rows(staged, TRACK, FILE_ORDER).where(F.col("target") == TRACKS.name),
-            BROKEN_FILES: delivery.broken_files(TRACK.dataset),
-        }
-        return seen | Update(append=appended)
+        return seen | appending(Delivery.from_texts(texts, TRACK.fields))
 
     digested = files.select("file", "csv_text", content_digest().alias("digest"))
     return StreamJob("deliveries", digested, store, update_for)
 
 
+def appending(delivery: Delivery) -> Update:
+    """The update that appends a delivery's storable tracks, its faults and its broken files."""
+    staged = checkpoint(staging.stage_tracks(delivery.records))
+    appended = {
+        DELIVERED_TRACKS: staged.where(staging.is_stored()).select(*FILE_ORDER, *TRACKS.names),
+        QUARANTINE: staging.quarantine_rows(staged, TRACK, FILE_ORDER).where(F.col("target") == TRACKS.name),
+        BROKEN_FILES: delivery.broken_files(TRACK.dataset),
+    }
+    return Update(append=appended)
+
+
 def delivered_tracks(store: TableStore) -> DataFrame:
     return store.read(DELIVERED_TRACKS, TRACKS.ddl)
 

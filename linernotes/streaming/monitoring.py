@@ -6,29 +6,28 @@ from pyspark.sql import functions as F
 from linernotes.functions.aggregates import row_count
 from linernotes.plans.staging import OUTCOMES, stage_tracks
 from linernotes.sinks.store import TableStore, Update
-from linernotes.streaming.runner import StreamJob
+from linernotes.streaming.runner import StreamJob, first_seen
 
 HOURLY_COUNTS = "HourlyCounts"
 _KINDS = ("deletes", *OUTCOMES)
-_SALTS = 256
 
 
 def hourly_counts_job(feed: DataFrame, store: TableStore) -> StreamJob:
     """Count each distinct message once, in the UTC hour of its change, by what a load would do with it.
 
-    Copies are dropped in two steps, so that those of one message are not all sent to one task. Spark's state store
-    holds the message ids and one row per hour. The hours are few, so each batch stores all of them.
+    The ids of the counted messages are a table of the store. The hours are few, so each batch stores all of them.
     """
+
+    def update_for(batch: DataFrame) -> Update:
+        new, seen = first_seen(batch, store, f"{HOURLY_COUNTS}Seen")
+        counts = new.groupBy(F.window("changed_at", "1 hour")["start"].alias("hour_start")).agg(
+            row_count().alias("messages"), *[F.count_if(F.col("kind") == name).alias(name) for name in _KINDS]
+        )
+        sums = [F.sum(name).alias(name) for name in ("messages", *_KINDS)]
+        return seen | Update({HOURLY_COUNTS: counts.union(hourly_counts(store)).groupBy("hour_start").agg(*sums)})
+
     kind = F.when(F.col("is_deleted"), "deletes").otherwise(F.col("outcome")).alias("kind")
-    counts = (
-        stage_tracks(feed)
-        .select("message_id", "changed_at", kind, (F.spark_partition_id() % _SALTS).alias("salt"))
-        .dropDuplicates(["message_id", "salt"])
-        .dropDuplicates(["message_id"])
-        .groupBy(F.window("changed_at", "1 hour")["start"].alias("hour_start"))
-        .agg(row_count().alias("messages"), *[F.count_if(F.col("kind") == name).alias(name) for name in _KINDS])
-    )
-    return StreamJob("hourly_counts", counts, store, lambda hours: Update({HOURLY_COUNTS: hours}), "complete")
+    return StreamJob("hourly_counts", stage_tracks(feed).select("message_id", "changed_at", kind), store, update_for)
 
 
 def hourly_counts(store: TableStore) -> DataFrame:

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from linernotes.operators.columns import decimals_as_doubles
 from linernotes.plans.export import Export, read_tracks
+from linernotes.plans.inventory import artist_standings
 from linernotes.plans.load import load
 from linernotes.schemas import ARTIST_GENRES, ARTISTS, TRACK_ARTISTS, TRACKS
 from linernotes.scratch import scratch_table
@@ -49,6 +50,14 @@ def stream_upsert_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
     return decimals_as_doubles(warehouse.rows(TRACKS).select(*TRACKS.names))
 
 
+def stream_sync_catalogue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep all tables and views current from both feeds. Returns each artist with its genres, links and top reach."""
+    warehouse = load(Export.read(spark, data_dir), scratch_warehouse(spark)).prepare()
+    feeds = [stream_dataset(spark, data_dir, name) for name in ("track_feed", "artist_feed")]
+    upserts.catalogue_job(*feeds, warehouse).catch_up()
+    return artist_standings(warehouse)
+
+
 def stream_annual_energising_track(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the most energetic track of each year current while tracks are added, corrected and deleted."""
     feed = stream_dataset(spark, data_dir, "track_feed")

@@ -1,7 +1,7 @@
 """Run a stream into a store so that every batch takes effect exactly once.
 
 The feeds have no bound on lateness and no message may be dropped, so there is no watermark, and state would only
-grow. Most jobs therefore keep what they must remember in the store's tables, beside their results, and publish both
+grow. The jobs therefore keep what they must remember in the store's tables, beside their results, and publish both
 in one step.
 """
 
@@ -25,7 +25,6 @@ class StreamJob:
     stream: DataFrame
     store: TableStore
     update_for: Callable[[DataFrame], Update]
-    output_mode: str = "append"
 
     @property
     def checkpoint_location(self) -> str:
@@ -33,7 +32,7 @@ class StreamJob:
 
     def start(self, every: str | None = None) -> StreamingQuery:
         """Resume where the job last stopped. It runs at an interval like '5 minutes', or else until it catches up."""
-        writer = self.stream.writeStream.outputMode(self.output_mode).foreachBatch(self.process)
+        writer = self.stream.writeStream.foreachBatch(self.process)
         writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
         return writer.option("checkpointLocation", self.checkpoint_location).start()
 
@@ -50,11 +49,8 @@ class StreamJob:
         query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
         progress = f"{self.name}/{query_id}"
         self.store.refresh()
-        if batch_id > self.store.mark(progress, default=-1):
-            self.store.apply(self.update_for(batch) | Update(marks={progress: batch_id}))
-        else:
-            # A stateful stream saves its state only if the batch is computed.
-            batch.write.format("noop").mode("append").save()
+        if batch_id > self.store.mark(progress, default=-1) and (update := self.update_for(batch)):
+            self.store.apply(update | Update(marks={progress: batch_id}))
 
 
 def first_seen(batch: DataFrame, store: TableStore, table: str, key: str = "message_id") -> tuple[DataFrame, Update]:

@@ -1,16 +1,17 @@
 """Streams that keep the tables of a warehouse current.
 
-A merge rewrites its tables, at the same cost for few changes as for many. So these jobs can gather several batches,
-at the cost of a small append each, and merge them together.
+A merge writes only what it changes, but it has to look through the messages applied before. So the two jobs for a
+single feed can gather several batches, at the cost of a small append each, and merge them together.
 """
 
 from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from linernotes.changes import merge
-from linernotes.changes.credited_artists import known_ids
+from linernotes.changes import credited_artists, merge
+from linernotes.operators.columns import union_all
 from linernotes.sinks.store import Update
 from linernotes.sinks.warehouse import Warehouse
 from linernotes.streaming.runner import StreamJob
@@ -63,15 +64,30 @@ def artists_job(
 ) -> UpsertJob:
     """Apply artist messages to Artists and ArtistGenres, once per `merge_every` batches.
 
-    Only messages for `credited_ids` count; by default, for the ids that the warehouse knows at the time.
+    Only the `credited_ids` change; by default, those that the last load credited or that Artists has.
     """
 
     def changes_for(batch: DataFrame) -> Update:
-        return merge.artist_changes(warehouse, batch, known_ids(warehouse) if credited_ids is None else credited_ids)
+        return merge.artist_changes(warehouse, batch, credited_ids)
 
     return _job("ArtistUpserts", feed, warehouse, changes_for, merge_every)
 
 
+def catalogue_job(track_feed: DataFrame, artist_feed: DataFrame, warehouse: Warehouse) -> StreamJob:
+    """Apply both feeds to all four tables, adding and removing artists as credits come and go.
+
+    Every step of a batch is safe to repeat, so each is published as soon as it is done.
+    """
+
+    def update_for(batch: DataFrame) -> Update:
+        tracks, artists = (batch.where(f"{own} IS NOT NULL").select(f"{own}.*") for own in batch.columns)
+        credited_artists.merge_feeds(warehouse, tracks, artists)
+        return Update()
+
+    feeds = [track_feed.select(F.struct("*").alias("track")), artist_feed.select(F.struct("*").alias("artist"))]
+    return StreamJob("CatalogueSync", union_all(feeds), warehouse, update_for)
+
+
 def _job(
     name: str, feed: DataFrame, warehouse: Warehouse, changes_for: Callable[[DataFrame], Update], merge_every: int
 ) -> UpsertJob:

@@ -1,17 +1,20 @@
 """Merges leave the same tables however the messages are divided, ordered or repeated."""
 
+from pathlib import Path
+
 import pytest
 from pyspark.sql import functions as F
 
-from linernotes.changes import credited_artists, followers_table, merge
+from linernotes.changes import credited_artists, followers_table, merge, queries, tidying
 from linernotes.operators.columns import decimals_as_doubles
 from linernotes.plans.export import Export
 from linernotes.plans.load import load
 from linernotes.plans.views import TRACK_FOLLOWERS
 from linernotes.schemas import ARTIST_GENRES, ARTISTS, TRACK_ARTISTS, TRACKS
+from linernotes.sinks import keyed
 from linernotes.sinks.warehouse import Warehouse
 from linernotes.sources.datasets import read_dataset
-from tests.compare import assert_as_defined, tuples
+from tests.compare import assert_as_defined, defined, tuples
 from tests.records import artist, frame, message, track
 
 ARTIST_RECORDS = [artist("a", "pop"), artist("b", "folk", followers="5"), artist("c", "jazz", "soul", followers="1")]
@@ -65,28 +68,86 @@ def test_a_full_load_forgets_the_applied_messages(warehouse, export):
     assert tuples(warehouse.rows(TRACKS).select("TrackId")) == [("t1",), ("t2",)]
 
 
-def test_the_artist_tables_follow_the_credits(warehouse, export):
+def test_the_artist_tables_follow_the_credits(warehouse):
     merge_tracks(warehouse, message(1, 10, track("t3", "c", "unknown")))
 
-    assert tuples(credited_artists.sync(warehouse, export.artists)) == [("b", "remove", 1, 1), ("c", "add", 1, 2)]
+    assert tuples(credited_artists.sync(warehouse)) == [("b", "remove", 1, 1), ("c", "add", 1, 2)]
     assert [row[0] for row in stored(warehouse, ARTISTS)] == ["a", "c"]
     assert stored(warehouse, ARTIST_GENRES) == [(1, "a", "pop"), (3, "c", "jazz"), (4, "c", "soul")]
-    assert credited_artists.sync(warehouse, export.artists).count() == 0
+    assert credited_artists.sync(warehouse).count() == 0
 
 
-def test_a_sync_does_not_undo_a_delete(spark, warehouse, export):
+def test_a_sync_does_not_undo_a_delete(spark, warehouse):
     feed = frame(spark, "artist_feed", [message(1, 10, artist("b"), deleted=True)])
-    warehouse.apply(merge.artist_changes(warehouse, feed, credited_artists.known_ids(warehouse)))
-    assert credited_artists.sync(warehouse, export.artists).count() == 0
+    warehouse.apply(merge.artist_changes(warehouse, feed))
+    assert credited_artists.sync(warehouse).count() == 0
 
 
 def test_the_stored_view_keeps_up_with_both_feeds(spark, warehouse):
     followers_table.rebuild(warehouse)
     merge_tracks(warehouse, message(1, 10, track("t1", "a")), message(2, 10, track("t2"), deleted=True))
     feed = frame(spark, "artist_feed", [message(1, 10, artist("b", followers="6"))])
-    warehouse.apply(merge.artist_changes(warehouse, feed, credited_artists.known_ids(warehouse)))
+    warehouse.apply(merge.artist_changes(warehouse, feed))
 
     difference = followers_table.refresh(warehouse).select("TrackId", "action", "Followers")
     assert tuples(difference) == [("t2", "removed", 100), ("t3", "added", 12), ("t3", "removed", 10)]
     assert tuples(followers_table.read(warehouse)) == tuples(TRACK_FOLLOWERS.of(warehouse.catalogue()))
-    assert followers_table.refresh(warehouse).count() == 0
+
+    folders = warehouse.live_folders()
+    assert followers_table.refresh(warehouse).count() == 0 and warehouse.live_folders() == folders
+    merge_tracks(warehouse, message(3, 20, track("t9", "b")))
+    followers_table.refresh(warehouse)
+    copy = warehouse.track_followers
+    assert tuples(copy.changed_since(copy.revision - 1)) == [("t9",)]
+
+
+def test_the_stored_view_follows_a_full_load(spark, warehouse, export):
+    followers_table.rebuild(warehouse)
+    load(Export(frame(spark, "raw_tracks", [track("t1", "a"), track("t7", "c")]), export.artists), warehouse)
+
+    difference = followers_table.refresh(warehouse).select("TrackId", "action")
+    assert tuples(difference) == [("t2", "removed"), ("t3", "removed"), ("t7", "added")]
+    assert tuples(followers_table.read(warehouse).select("TrackId", "Followers")) == [("t1", 100), ("t7", 1)]
+
+
+def test_a_merge_writes_only_what_it_changes_and_the_views_show_it(warehouse):
+    (loaded,) = warehouse.prepare().folders(TRACKS.name)
+    merge_tracks(warehouse, message(1, 10, track("t1", "b")))
+
+    kept, added = warehouse.folders(TRACKS.name)
+    assert kept == loaded and warehouse.spark.read.parquet(added).count() == 1
+    followers = warehouse.relation(TRACK_FOLLOWERS).select("TrackId", "Followers")
+    assert tuples(followers) == [("t1", 5), ("t2", 100), ("t3", 10)]
+
+
+def test_a_table_settles_by_itself_once_its_log_is_large(warehouse, monkeypatch):
+    followers_table.rebuild(warehouse.prepare())
+    monkeypatch.setattr(keyed, "_LARGE_LOG_BYTES", 0)
+    monkeypatch.setattr(keyed, "_LARGE_LOG_SHARE", 0)
+    merge_tracks(warehouse, message(1, 10, track("t1"), deleted=True))
+
+    assert tuples(warehouse.keyed(TRACKS).stored_rows().select("TrackId")) == [("t2",), ("t3",)]
+    assert warehouse.relation(TRACKS).count() == 2
+    assert tuples(followers_table.refresh(warehouse).select("TrackId", "action")) == [("t1", "removed")]
+
+
+def test_tidying_keeps_the_answers_and_removes_only_its_own_folders(spark, warehouse, tmp_path):
+    merge_tracks(warehouse.prepare(), message(1, 10, track("t3"), deleted=True), message(2, 10, track("t1", "b")))
+    (tmp_path / "Tracks" / "yesterday.0").mkdir()
+    for _ in range(2):
+        assert [Path(folder).name for folder in tidying.tidy(spark, str(tmp_path))] == ["yesterday.0"]
+    warehouse.refresh()
+    assert tuples(tidying.footprint(warehouse))[2:] == [("TrackArtists", 2, 1), ("Tracks", 2, 1)]
+
+    merge_tracks(warehouse, message(0, 5, track("t3", "a")), message(3, 20, track("t4", "a")))
+    assert tuples(warehouse.relation(TRACK_ARTISTS)) == [(2, "t2", "a"), (5, "t1", "b"), (6, "t4", "a")]
+
+
+def test_a_tidied_sample_holds_just_its_rows(spark, awkward_dir):
+    report = {row.relation: row for row in queries.compact_catalogue(spark, awkward_dir).collect()}
+    tracks = defined(awkward_dir, "merged_tracks")
+
+    assert report["Tracks"][1:3] == (len(tracks), len({row["TrackId"] for row in tracks}))
+    assert report["Tracks"].files_after < report["Tracks"].files_before and len(report) == 4
+    for row in report.values():
+        assert (row.changed_rows, row.rows_in_files) == (0, row.row_count) and row.files_after <= row.files_before

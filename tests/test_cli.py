@@ -36,7 +36,9 @@ def test_ingest_change_query_and_pass_on(spark, run, tmp_path):
     run("merge", warehouse, morning)
     evening = write_datasets(tmp_path / "evening", track_feed=[message(2, 2, track("t4", "a", "b"))])
     run("stream", warehouse, "upsert-tracks", evening)
-    assert "/Quarantine/" in run("compact", warehouse)
+    (warehouse / "Quarantine" / "yesterday.0").mkdir()
+    assert run("compact", warehouse) == f"outdated: file:{warehouse}/Quarantine/yesterday.0\n"
+    assert "107" in run("refresh", warehouse)
 
     run("sql", warehouse, "SELECT TrackId, Followers FROM vw_TakeTrack", "--output", tmp_path / "result")
     assert tuples(spark.read.parquet(str(tmp_path / "result"))) == [("t1", 100), ("t3", 7), ("t4", 107)]

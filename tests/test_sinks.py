@@ -9,13 +9,14 @@ from pyspark.sql import functions as F
 
 from linernotes.plans.export import Export
 from linernotes.plans.load import load
+from linernotes.plans.views import VIEWS
 from linernotes.schemas import ARTISTS, TABLES, TRACKS
-from linernotes.sinks import documents
+from linernotes.sinks import documents, queries
 from linernotes.sinks.database import Database
 from linernotes.sinks.store import TableStore, Update
 from linernotes.sinks.warehouse import Warehouse
 from tests import awkward
-from tests.compare import tuples
+from tests.compare import defined, tuples
 from tests.records import artist, frame, track
 
 
@@ -54,6 +55,15 @@ def test_tables_are_replaced_extended_and_found_again(spark, store):
     assert (len(reopened.folders("c")), ids(reopened, "c")) == (1, [0, 0, 0, 1])
 
 
+def test_appended_folders_are_merged_as_they_pile_up(spark, store):
+    most_folders = 0
+    for number in range(200):
+        store.apply(Update(append={"a": spark.range(number, number + 1, numPartitions=1)}))
+        most_folders = max(most_folders, len(store.folders("a")))
+    assert most_folders == 2 + 7 + 7 and len(store.folders("a")) == 3 + 1
+    assert ids(TableStore(spark, store.location), "a") == list(range(200))
+
+
 def test_a_failed_update_changes_no_table(spark, store):
     store.save("a", spark.range(1))
     with pytest.raises(Exception, match="lost"):
@@ -75,6 +85,21 @@ def test_a_delivery_replaces_the_last_one_and_changes_no_value(spark, tmp_path,
     database.deliver(load(export(spark, awkward.TRACKS, awkward.ARTISTS), warehouse))
     for table in TABLES:
         assert tuples(database.read(spark, table)) == tuples(warehouse.rows(table).select(*table.names))
+    for view in VIEWS:
+        assert tuples(spark.read.jdbc(database.url, f'"{view.name}"')) == tuples(view.of(warehouse.catalogue()))
+    indexes = spark.read.jdbc(database.url, "(SELECT CONGLOMERATENAME FROM SYS.SYSCONGLOMERATES) names")
+    assert {("Tracks_by_TrackId",), ("ArtistGenres_by_ArtistId",)} <= set(tuples(indexes))
+
+
+def test_a_provisioned_database_describes_and_totals_its_own_columns(spark, awkward_dir):
+    columns = {row[:2]: row[2:] for row in tuples(queries.provision_database(spark, awkward_dir))}
+    tracks, followers = defined(awkward_dir, "stored_tracks"), defined(awkward_dir, "track_followers")
+    days = [row["ReleaseDay"] for row in tracks if row["ReleaseDay"] is not None]
+
+    assert len(columns) == 59 and sum(required is False for required, _, _ in columns.values()) == 8
+    assert columns["Tracks", "TrackName"] == (True, len(tracks), None)
+    assert columns["Tracks", "ReleaseDay"] == (False, len(days), sum(days))
+    assert columns["vw_TakeTrack", "Followers"] == (None, len(followers), sum(row["Followers"] for row in followers))
 
 
 def test_a_table_that_arrives_doubled_is_delivered_again(spark, database, monkeypatch):
@@ -82,6 +107,7 @@ def test_a_table_that_arrives_doubled_is_delivered_again(spark, database, monkey
     monkeypatch.setattr(Database, "row_count", lambda *_: next(counts))
     rows = spark.sql("SELECT 'a' AS ArtistId, 'A' AS ArtistName, 1 AS Followers, 1 AS Popularity")
 
+    database.prepare(spark)
     database.replace_rows(rows, ARTISTS)
     assert tuples(database.read(spark, ARTISTS)) == [("a", "A", 1, 1)]
     with pytest.raises(RuntimeError, match="did not arrive intact"):

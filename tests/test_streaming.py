@@ -1,5 +1,7 @@
 """The streams give the defined result however their input is ordered, cut into batches or interrupted."""
 
+import gzip
+import os
 import random
 import shutil
 from pathlib import Path
@@ -7,17 +9,19 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
+from linernotes.changes import credited_artists
 from linernotes.operators.columns import decimals_as_doubles
 from linernotes.plans.export import Export, read_tracks
+from linernotes.plans.inventory import artist_standings
 from linernotes.plans.load import load
-from linernotes.schemas import ARTIST_GENRES, ARTISTS
+from linernotes.schemas import ARTIST_GENRES, ARTISTS, TRACK_ARTISTS, TRACKS
 from linernotes.sinks.store import TableStore
 from linernotes.sinks.warehouse import Warehouse
 from linernotes.sources.datasets import stream_dataset
-from linernotes.sources.deliveries import dataset_texts, watch_folder
-from linernotes.streaming import leaders, loads, monitoring, sessions, unknown_artists, upserts
-from tests.compare import assert_as_defined, tuples
-from tests.records import arrow_table, at, csv_text, frame, message, track
+from linernotes.sources.deliveries import dataset_texts
+from linernotes.streaming import drop_folder, jobs, leaders, loads, monitoring, sessions, unknown_artists, upserts
+from tests.compare import assert_as_defined, defined, tuples
+from tests.records import arrow_table, artist, at, csv_text, frame, message, track, write_datasets
 
 
 class Inbox:
@@ -69,6 +73,10 @@ def shuffled_thirds(table):
     return [table.take(order[start::3]) for start in range(3)]
 
 
+def backdate(path, days):
+    os.utime(path, (path.stat().st_mtime - days * 86_400,) * 2)
+
+
 def checkpoint_folder(job):
     return Path(job.checkpoint_location.removeprefix("file:"))
 
@@ -111,6 +119,48 @@ def test_artist_upserts(spark, run_roughly, inbox, tmp_path, awkward_dir, merge_
     assert len({row[0] for row in genres}) == len(genres)
 
 
+def test_track_upserts(spark, run_roughly, inbox, tmp_path, awkward_dir):
+    warehouse = Warehouse(spark, str(tmp_path / "warehouse"))
+    load(Export.read(spark, awkward_dir), warehouse, [TRACKS, TRACK_ARTISTS])
+    run_roughly(lambda: upserts.tracks_job(inbox.stream("track_feed"), warehouse), "track_feed")
+
+    assert_as_defined(decimals_as_doubles(warehouse.rows(TRACKS).select(*TRACKS.names)), awkward_dir, "merged_tracks")
+    links = tuples(warehouse.rows(TRACK_ARTISTS).select(*TRACK_ARTISTS.names))
+    expected = sorted((row["TrackId"], row["ArtistId"]) for row in defined(awkward_dir, "merged_track_artists"))
+    assert sorted(row[1:] for row in links) == expected and len({row[0] for row in links}) == len(links)
+
+
+def test_the_whole_catalogue(spark, run_roughly, inbox, tmp_path, awkward_dir):
+    warehouse = load(Export.read(spark, awkward_dir), Warehouse(spark, str(tmp_path / "warehouse"))).prepare()
+    feeds = ("track_feed", "artist_feed")
+    run_roughly(lambda: upserts.catalogue_job(*map(inbox.stream, feeds), warehouse), *feeds)
+    assert_as_defined(artist_standings(warehouse), awkward_dir, "synced_artists")
+
+
+@pytest.mark.parametrize("order", [("upsert-tracks", "upsert-artists"), ("upsert-artists", "upsert-tracks")])
+def test_either_order_of_the_feeds_gives_the_same_artists_and_loses_none(spark, tmp_path, order):
+    data_dir = write_datasets(
+        tmp_path / "data",
+        raw_tracks=[track("t1", "a", "unknown")],
+        raw_artists=[artist("a")],
+        track_feed=[message(1, 1, track("t2", "new"))],
+        artist_feed=[message(1, 1, artist("new")), message(2, 1, artist("unknown")), message(3, 1, artist("idle"))],
+    )
+    warehouse = load(Export.read(spark, data_dir), Warehouse(spark, str(tmp_path / "warehouse")))
+    for name in order:
+        jobs.create(name, data_dir, warehouse).catch_up()
+    assert tuples(warehouse.rows(ARTISTS).select("ArtistId")) == [("a",), ("unknown",)]
+    assert tuples(credited_artists.sync(warehouse)) == [("new", "add", 1, 0)]
+
+
+def test_a_feed_file_that_is_a_month_old_is_still_read(inbox, store):
+    for number in (1, 2):
+        inbox.add("track_feed", arrow_table("track_feed", [message(number, 1, track("t"))]))
+        backdate(inbox.folder / "track_feed.parquet" / f"{number}.parquet", days=30 * (number - 1))
+        loads.track_versions_job(inbox.stream("track_feed"), store).catch_up()
+    assert tuples(loads.track_versions(store).select("message_id")) == [(1,), (2,)]
+
+
 def test_year_leaders(spark, run_roughly, inbox, store, awkward_dir):
     tracks = read_tracks(spark, awkward_dir)
     run_roughly(lambda: leaders.year_leaders_job(inbox.stream("track_feed"), tracks, store), "track_feed")
@@ -171,7 +221,7 @@ def test_a_leader_gives_way_and_an_emptied_year_disappears(spark, inbox, store):
 def test_a_drop_folder_is_loaded_once_even_if_the_checkpoint_is_lost(spark, tmp_path, store):
     drops = tmp_path / "drops"
     drops.mkdir()
-    job = loads.deliveries_job(watch_folder(spark, str(drops)), store)
+    job = drop_folder.drop_folder_job(str(drops), store)
     (drops / "first.csv").write_text(csv_text([track("t1"), track("t1")]))
     job.catch_up()
 
@@ -185,3 +235,28 @@ def test_a_drop_folder_is_loaded_once_even_if_the_checkpoint_is_lost(spark, tmp_
     set_aside = Warehouse(spark, store.location)
     assert tuples(set_aside.broken_files().select("status")) == [("bad_header",)]
     assert tuples(set_aside.quarantine().select("column_name")) == [("Tempo",)]
+
+
+def test_a_drop_folder_loses_no_file_to_its_age_name_or_size(spark, tmp_path, store, configure):
+    configure(**{"spark.sql.files.maxPartitionBytes": 4000})
+    drops = tmp_path / "drops [new]"
+    drops.mkdir()
+    job = drop_folder.drop_folder_job(str(drops), store, files_per_batch=3)
+    assert job.catch_up().live_folders() == []
+    (drops / "daily.csv").write_text("")
+    forget_commits(job)
+    job.catch_up()
+
+    (drops / "daily.csv").write_text(csv_text([track("monday")]))
+    (drops / "old.csv.gz").write_bytes(gzip.compress(csv_text([track("old")]).encode()))
+    backdate(drops / "old.csv.gz", days=30)
+    (drops / "large[1].csv").write_text(csv_text([track("large", name="two\nlines")] * 200))
+    (drops / "cut.csv").write_text(csv_text([track("cut")]) + '"')
+    job.catch_up()
+    (drops / "daily.csv").write_text(csv_text([track("friday")]))
+    job.catch_up()
+
+    loaded = tuples(loads.delivered_tracks(store).groupBy("TrackId").count())
+    assert loaded == [("friday", 1), ("large", 200), ("monday", 1), ("old", 1)]
+    broken = [(Path(file).name, status) for _, file, status in tuples(Warehouse(spark, store.location).broken_files())]
+    assert broken == [("cut.csv", "bad_quoting"), ("daily.csv", "empty")]
