@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linernotes.functions.aggregates import row_count
-from linernotes.operators.joins import lookup, tiled_join
+from linernotes.operators.joins import having, lookup, tiled_join
 from linernotes.plans.catalogue import Catalogue
 from linernotes.scratch import checkpoint
 
@@ -16,6 +16,7 @@ def dated_credits(catalogue: Catalogue) -> DataFrame:
 
 def artist_pairs(credits: DataFrame) -> DataFrame:
     """Per pair of artists with a track in common: how many they share, and the first and last year of those."""
+    credits = checkpoint(having(credits, credits.groupBy("TrackId").count().where("count > 1"), "TrackId"))
     first = credits.withColumnRenamed("ArtistId", "artist_a")
     second = credits.select("TrackId", F.col("ArtistId").alias("artist_b"))
     return (

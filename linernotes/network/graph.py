@@ -76,13 +76,12 @@ class Network:
         return direct.union(lookup(self.crowds, merged, "crowd").select("node", *by, "value", F.lit(1)))
 
     def skeleton(self) -> DataFrame:
-        """The links, with each crowd as a star around its first member. It connects the same nodes as all pairs do."""
+        """Unweighted links that connect the same nodes as all pairs do: a crowd is a star around its first member."""
         if self.crowds is None:
-            return self.links
+            return self.links.drop("weight")
         centres = self.crowds.groupBy("crowd").agg(F.min("node").alias("partner"))
-        spokes = lookup(self.crowds, centres, "crowd").selectExpr("node", "partner", "size - 1 AS weight")
-        both = self.links.unionByName(both_ways(spokes.where("node != partner")))
-        return checkpoint(both.groupBy("node", "partner").agg(F.sum("weight").alias("weight")))
+        spokes = lookup(self.crowds, centres, "crowd").select("node", "partner").where("node != partner")
+        return checkpoint(self.links.drop("weight").unionByName(both_ways(spokes)).distinct())
 
     def partners(self) -> "Partners":
         """Who is linked to whom, regardless of how often."""

@@ -8,16 +8,16 @@ from pyspark.sql import functions as F
 
 from linernotes.functions.aggregates import row_count, total
 from linernotes.network.graph import Network
-from linernotes.operators.graphs import connected_groups, final_groups, relabel
-from linernotes.operators.joins import broadcast_if_few, lookup
-from linernotes.scratch import carried_over, checkpoint, counted, measured
+from linernotes.operators.graphs import both_ways, connected_groups, final_groups, relabel
+from linernotes.operators.joins import broadcast_if_few, lookup, tiled_join
+from linernotes.scratch import carried_over, checkpoint, counted, measured, scratch_table
 
 log = logging.getLogger(__name__)
 
 
 def components(network: Network) -> DataFrame:
     """Per artist: the smallest id among the artists that it reaches over shared tracks, and their number."""
-    return _named_groups(network, connected_groups(network.artists, network.skeleton().drop("weight")), "component")
+    return _named_groups(network, connected_groups(network.artists, network.skeleton()), "component")
 
 
 def communities(network: Network, least_gain: float = 0.02) -> DataFrame:
@@ -25,26 +25,40 @@ def communities(network: Network, least_gain: float = 0.02) -> DataFrame:
 
     Every artist starts alone. In each pass groups join the linked group that raises weighted modularity most, so a
     community is always connected. This goes on until a pass gains less than `least_gain`.
+
+    Crowds count with their true weights: two groups with a and b `members` in a crowd have a * b links through it.
     """
-    links, passes, modularity = network.skeleton(), [], -math.inf
+    links, passes, modularity = network.links, [], -math.inf
+    crowds = None if network.crowds is None else network.crowds.withColumn("members", F.lit(1).cast("bigint"))
     while True:
-        groups, weight, reached = _strengths(links)
+        groups, weight, reached = _strengths(links, crowds)
         if reached < modularity:
             passes.pop()
         if weight == 0 or reached < modularity + least_gain:
             log.info("the communities have a modularity of %.3f", max(reached, modularity))
             return _named_groups(network, final_groups(network.artists, passes), "community")
-        modularity = reached
-        passes.append(broadcast_if_few(*counted(_mergers(links, groups, weight))))
-        merged = relabel(links, passes[-1], "node", "partner").groupBy("node", "partner")
-        links = carried_over(checkpoint(merged.agg(F.sum("weight").alias("weight"))), len(passes))
+        modularity, pairs, hosts = reached, links.where("node != partner"), None
+        if crowds is not None:
+            hosts = _hosts(crowds, groups)
+            pairs = _through_crowds(pairs, crowds, hosts, groups)
+        passes.append(broadcast_if_few(*counted(_mergers(pairs, groups, weight, hosts))))
+        links = carried_over(checkpoint(_summed(relabel(links, passes[-1], "node", "partner"))), len(passes))
+        if crowds is not None:
+            merged = relabel(crowds, passes[-1], "node").groupBy("crowd", "size", "node")
+            crowds = scratch_table(merged.agg(F.sum("members").alias("members")))
+
+
+def _summed(links: DataFrame) -> DataFrame:
+    return links.groupBy("node", "partner").agg(F.sum("weight").alias("weight"))
 
 
-def _strengths(links: DataFrame) -> tuple[DataFrame, float, float]:
+def _strengths(links: DataFrame, crowds: DataFrame | None) -> tuple[DataFrame, float, float]:
     """Each group's summed link weight as its `strength`, the sum of those, and the modularity of the grouping."""
-    inside = total(F.when(F.col("node") == F.col("partner"), F.col("weight")))
+    parts = links.selectExpr("node", "double(weight) AS strength", "double(if(node = partner, weight, 0)) AS inside")
+    if crowds is not None:
+        parts = parts.union(crowds.selectExpr("node", "members * (size - 1d)", "members * (members - 1d)"))
     groups, sums = measured(
-        links.groupBy("node").agg(F.sum("weight").cast("double").alias("strength"), inside.alias("inside")),
+        parts.groupBy("node").agg(F.sum("strength").alias("strength"), F.sum("inside").alias("inside")),
         groups=row_count(),
         weight=total("strength"),
         inside=total("inside"),
@@ -55,14 +69,42 @@ def _strengths(links: DataFrame) -> tuple[DataFrame, float, float]:
     return broadcast_if_few(groups.drop("inside"), sums["groups"]), weight, modularity
 
 
-def _mergers(links: DataFrame, groups: DataFrame, weight: float) -> DataFrame:
-    """Each group's best `target`, if that is a stronger group which stays where it is."""
-    offers = lookup(lookup(links.where("node != partner"), groups, "node"), groups.toDF("partner", "other"), "partner")
+def _hosts(crowds: DataFrame, groups: DataFrame) -> DataFrame:
+    """For each crowd, the group with the most members in it and the least besides: the `partner` to join there."""
+    devotion = F.struct(F.col("members") / F.col("strength") * F.col("members"), F.xxhash64("node"), "node")
+    return checkpoint(lookup(crowds, groups, "node").groupBy("crowd").agg(F.max(devotion)["node"].alias("partner")))
+
+
+def _with_strengths(pairs: DataFrame, groups: DataFrame) -> DataFrame:
+    return lookup(lookup(pairs, groups, "node"), groups.toDF("partner", "other"), "partner")
+
+
+def _through_crowds(pairs: DataFrame, crowds: DataFrame, hosts: DataFrame, groups: DataFrame) -> DataFrame:
+    """The listed pairs, and each crowd's groups paired with its host, with the weights of all their common crowds."""
+    guests = lookup(crowds, hosts, "crowd").where("node != partner").select("node", "partner", F.lit(0).alias("weight"))
+    pairs = checkpoint(_summed(pairs.unionByName(both_ways(guests))))
+    # Each pair goes through the crowds of its weaker group, so a group that is in very many is only looked up.
+    upward = _with_strengths(pairs, groups).where("strength < other OR (strength = other AND node < partner)")
+    own = tiled_join(upward.select("node", "partner"), crowds.drop("size"), "node")
+    common = lookup(own, crowds.selectExpr("node AS partner", "crowd", "members AS others"), ["partner", "crowd"])
+    more = both_ways(common.selectExpr("node", "partner", "members * others AS weight"))
+    return _summed(pairs.union(more))
+
+
+def _mergers(pairs: DataFrame, groups: DataFrame, weight: float, hosts: DataFrame | None) -> DataFrame:
+    """Each group's best `target`, if that is a senior group which stays where it is: a host, or else a stronger one."""
+    offers = _with_strengths(pairs, groups)
+    own, other = ["strength", F.xxhash64("node")], [F.col("other").alias("strength"), F.xxhash64("partner")]
+    if hosts is not None:
+        marked = hosts.select("partner", F.lit(True)).distinct()
+        offers = lookup(offers, marked.toDF("node", "hosts"), "node", "left")
+        offers = lookup(offers, marked.toDF("partner", "other_hosts"), "partner", "left")
+        own, other = ["hosts", *own], [F.col("other_hosts").alias("hosts"), *other]
     gain = F.col("weight") - F.col("strength") * F.col("other") / weight
-    stronger = F.expr("other > strength OR (other = strength AND xxhash64(partner) > xxhash64(node))")
-    offer = F.struct(gain, F.xxhash64("partner"), F.col("partner").alias("target"), stronger.alias("stronger"))
+    senior = F.struct(*other) > F.struct(*own)
+    offer = F.struct(gain, F.xxhash64("partner"), F.col("partner").alias("target"), senior.alias("senior"))
     best = offers.where(gain > 0).groupBy("node").agg(F.max(offer).alias("offer"))
-    wishes, count = counted(best.where("offer.stronger").select("node", "offer.target"))
+    wishes, count = counted(best.where("offer.senior").select("node", "offer.target"))
     moving = broadcast_if_few(wishes.select(F.col("node").alias("target")), count)
     return lookup(wishes, moving, "target", "left_anti")
 

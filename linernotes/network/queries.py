@@ -9,7 +9,7 @@ from linernotes.plans.export import read_catalogue, read_credits
 
 def artist_collaborations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Who has worked with whom, how often and when."""
-    return collaborations.collaborations(read_catalogue(spark, data_dir, "ReleaseYear"))
+    return collaborations.collaborations(read_catalogue(spark, data_dir, "ReleaseYear", all_artists=True))
 
 
 def collaboration_components(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -88,6 +88,15 @@ def test_communities_are_connected_and_modular(case):
     assert brute.modularity(graph, communities.values()) >= 0.6
 
 
+def test_large_casts_that_share_one_artist_stay_apart(spark):
+    casts = [["0 shared", *(f"{cast}-{singer}" for singer in range(70))] for cast in range(1, 9)]
+    network, communities = network_of(spark, casts), defaultdict(set)
+    for artist, community in by_artist(groups.communities(network)).items():
+        communities[community].add(artist)
+    assert network.links.count() == 0 and sorted(map(len, communities.values())) == [70] * 7 + [71]
+    assert brute.modularity(brute.graph_of(casts), communities.values()) >= 0.85
+
+
 def test_genres_spread_through_crowds(spark):
     known = {"a01": "pop", "a02": "Pop", "a03": "folk", "a04": "folk", "c05": "jazz", "not credited": "pop"}
     network = network_of(spark, made_up_casts(), largest_listed_cast=3)
