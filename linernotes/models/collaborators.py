@@ -5,74 +5,102 @@ is introduced, divided by that of the one who introduces: busy artists take on m
 closer tie. A candidate scores its best introduction. One imaginary partner knows everybody, so no list stays empty.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from linernotes.functions.aggregates import row_count
 from linernotes.models.evaluation import Predictions, Score
+from linernotes.network.collaborations import artist_pairs
+from linernotes.network.graph import LARGEST_LISTED_CAST, Network, Partners
+from linernotes.operators.columns import union_all
 from linernotes.operators.graphs import both_ways
 from linernotes.operators.joins import broadcast_if_few, having, lacking, lookup, shuffle_partitions
 from linernotes.operators.ordering import SUM, OrderedGroups, top_per_group
 from linernotes.scratch import checkpoint, counted
 
-# No credited artist has the empty id.
-_KNOWS_EVERYBODY = ""
 
+def recommend(
+    credits: DataFrame, new_from_year: int = 2020, count: int = 10, largest_listed_cast: int = LARGEST_LISTED_CAST
+) -> Predictions:
+    """Per artist with an old link: up to `count` others by `place`, learnt from the tracks before `new_from_year`.
 
-def recommend(artist_pairs: DataFrame, new_from_year: int = 2020, count: int = 10) -> Predictions:
-    """Per artist with an old link: up to `count` others by `place`, learnt from the pairs before `new_from_year`.
-
-    The score is the share of later pairs that were suggested, against suggesting the best-connected artists to all.
+    `credits` are distinct pairs of TrackId and ArtistId with the track's ReleaseYear. The score is the share of later
+    pairs that were suggested, against suggesting the best-connected artists to all.
     """
-    pairs = checkpoint(artist_pairs.selectExpr("artist_a AS node", "artist_b AS partner", "first_year"))
-    is_old = F.col("first_year") < new_from_year
-    links = both_ways(pairs.where(is_old).drop("first_year"))
-    degrees, candidates = counted(links.groupBy("node").agg(row_count().alias("degree")))
-    degrees = broadcast_if_few(degrees, candidates)
-
-    ties = lookup(lookup(links, degrees, "node"), degrees.toDF("partner", "circle"), "partner")
-    with_everybody = degrees.withColumns({"partner": F.lit(_KNOWS_EVERYBODY), "circle": F.lit(candidates)})
-    ranked = OrderedGroups.of(
-        checkpoint(ties.unionByName(with_everybody).withColumn("idleness", -F.col("degree"))),
-        ["partner"],
-        ["idleness", "node"],
-    )
-    circles = checkpoint(ranked.before("position", SUM, F.lit(1)).rows.drop("idleness"))
-
-    old_partners = links.toDF("node", "suggested_id")
-    offers = checkpoint(lacking(_introductions(circles, count), old_partners, *old_partners.columns))
-    later = having(having(pairs.where(~is_old), degrees, "node"), degrees.toDF("partner", "degree"), "partner")
+    is_old = F.col("ReleaseYear") < new_from_year
+    network = Network.of(credits.where(is_old).select("TrackId", "ArtistId"), largest_listed_cast)
+    partners, ids = network.partners(), network.per_node(network.artists)
+    degrees, candidates = counted(partners.counts().toDF("node", "degree"))
+    degrees = network.per_node(degrees)
+
+    met = introductions(partners, degrees, candidates, count).where("partner != node").groupBy("node", "partner")
+    offers = checkpoint(_unlinked(met.agg(F.max("worth").alias("worth"), F.max("degree").alias("busyness")), partners))
+    recent = having(lookup(credits.where(~is_old), ids.toDF("ArtistId", "node"), "ArtistId"), degrees, "node")
+    later = artist_pairs(recent.selectExpr("TrackId", "node AS ArtistId", "ReleaseYear"))
+    later = checkpoint(_unlinked(later.selectExpr("artist_a AS node", "artist_b AS partner"), partners))
 
     def best(rows: DataFrame, measure: str) -> DataFrame:
-        return top_per_group(rows, ["node"], [F.desc(measure), "suggested_id"], count)
+        return top_per_group(rows, ["node"], [F.desc(measure), "partner"], count)
 
     tested = having(offers, broadcast_if_few(*counted(both_ways(later).select("node").distinct())), "node")
+    named = lookup(lookup(best(offers, "worth"), ids, "node"), ids.toDF("suggested_id", "partner"), "partner")
     score = _score(later, best(tested, "worth"), best(tested, "busyness"))
-    return Predictions(best(offers, "worth").selectExpr("node AS artist_id", "place", "suggested_id"), score)
+    return Predictions(named.select("artist_id", "place", "suggested_id"), score)
 
 
-def _introductions(circles: DataFrame, count: int) -> DataFrame:
-    """The worth of every candidate that can be among an artist's best.
+def introductions(partners: Partners, degrees: DataFrame, candidates: int, count: int) -> DataFrame:
+    """For each `node`, every `partner` that can be among its best: its `degree`, and the `worth` of one introduction.
 
-    An artist with d partners rules out at most d + 1 members of a circle, itself included. The first `count` + d + 1
-    members therefore hold its best `count`, and reading no further is exact, however large the circle is.
+    Candidates stand in circles, best first, and an artist reads a circle as far as `count` members beyond those that
+    it may have to rule out. That is exact, however large the circle is. A clique's members make their introductions
+    together and never to each other, so a large cast costs no more than its pairs.
     """
-    needed = F.least(F.col("degree") + count + 1, F.col("circle"))
-    asked = circles.repartition(shuffle_partitions(circles), "node", "partner").select(
-        "node", "partner", F.explode(F.sequence(F.lit(0), needed - 1)).alias("position")
-    )
-    members = circles.selectExpr("partner", "position", "node AS suggested_id", "degree", "circle")
-    return (
-        lookup(asked, members, ["partner", "position"])
-        .where("suggested_id != node")
-        .groupBy("node", "suggested_id")
-        .agg(F.max(F.col("degree") / F.col("circle")).alias("worth"), F.max("degree").alias("busyness"))
-    )
+    links = checkpoint(lookup(lookup(partners.links, degrees, "node"), degrees.toDF("partner", "other"), "partner"))
+    entries = [
+        degrees.select(_circle("everybody", F.lit(0)), "node", "degree", F.lit(candidates).alias("other")),
+        links.select(_circle("partners of", F.col("partner")), "node", "degree", "other"),
+    ]
+    readers = [rows.selectExpr("circle", "node", "degree + 1 AS excluded", "other AS divisor") for rows in entries]
+    entries = [rows.selectExpr("circle", "node", "degree", "double(degree) AS merit") for rows in entries]
+    if partners.cliques is not None:
+        members = lookup(partners.cliques, degrees, "node")
+        guests = lookup(links, partners.cliques.selectExpr("node AS partner", "clique"), "partner")
+        guests = guests.groupBy("clique", "node", "degree").agg(F.min("other").alias("other"))
+        inside, around = _circle("members of", F.col("clique")), _circle("guests of", F.col("clique"))
+        entries += [
+            members.select(inside, "node", "degree", F.col("degree").cast("double").alias("merit")),
+            guests.select(around, "node", "degree", (F.col("degree") / F.col("other")).alias("merit")),
+        ]
+        readers += [
+            guests.select(inside, "node", F.col("degree").alias("excluded"), F.col("other").alias("divisor")),
+            members.select(around, "node", F.expr("degree - size + 1 AS excluded"), F.lit(1).alias("divisor")),
+        ]
+
+    listed = checkpoint(union_all(entries).withColumn("order", -F.col("merit")).withColumnRenamed("node", "partner"))
+    ranked = OrderedGroups.of(listed, ["circle"], ["order", "partner"]).before("position", SUM, F.lit(1)).rows
+    reading = lookup(union_all(readers), listed.groupBy("circle").count(), "circle")
+    positions = F.sequence(F.lit(0), F.least(F.col("excluded") + count, F.col("count")) - 1)
+    spread = reading.repartition(shuffle_partitions(links), "node", "circle")
+    read = lookup(spread.withColumn("position", F.explode(positions)), ranked, ["circle", "position"])
+    return read.selectExpr("node", "partner", "degree", "merit / divisor AS worth")
+
+
+def _circle(kind: str, owner: Column) -> Column:
+    return F.concat_ws(" ", F.lit(kind), owner).alias("circle")
+
+
+def _unlinked(pairs: DataFrame, partners: Partners) -> DataFrame:
+    """The pairs of a `node` and a `partner` that have not worked together."""
+    unlisted = lacking(pairs, partners.links, "node", "partner")
+    if partners.cliques is None:
+        return unlisted
+    homes = partners.cliques.select("node", "clique")
+    placed = lookup(lookup(unlisted, homes, "node", "left"), homes.toDF("partner", "other"), "partner", "left")
+    return placed.where("NOT coalesce(clique = other, false)").select(*pairs.columns)
 
 
 def _score(later: DataFrame, suggested: DataFrame, baseline: DataFrame) -> Score:
     for name, rows in (("model", suggested), ("baseline", baseline)):
-        ends = rows.selectExpr("least(node, suggested_id) AS node", "greatest(node, suggested_id) AS partner")
+        ends = rows.selectExpr("least(node, partner) AS node", "greatest(node, partner) AS partner")
         later = later.join(ends.distinct().withColumn(name, F.lit(1)), ["node", "partner"], "left")
     figures = later.selectExpr("count(*)", "avg(coalesce(model, 0))", "avg(coalesce(baseline, 0))").first()
     return Score("collaborators", "share of new links found", *figures)

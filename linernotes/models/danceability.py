@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -34,8 +34,7 @@ def impute(track_records: DataFrame, order: Sequence[str] = EXPORT_ORDER) -> Pre
     else:
         tracks, labels = tracks.withColumn("features", array_to_vector("inputs")), F.lit(seen)
         labelled = tracks.where(is_training).withColumn("class", F.array_position(labels, F.col("label")) - 1)
-        model = LogisticRegression(labelCol="class", regParam=0.001, maxIter=15).fit(labelled)
-        rows = model.transform(tracks).withColumn("predicted", labels[F.col("prediction").cast("int")])
+        rows = fit(labelled).transform(tracks).withColumn("predicted", labels[F.col("prediction").cast("int")])
 
     rows = rows.select("track_id", "role", "label", "predicted")
     accuracies = [F.avg((F.col("label") == guess).cast("int")) for guess in (F.col("predicted"), commonest)]
@@ -43,6 +42,11 @@ def impute(track_records: DataFrame, order: Sequence[str] = EXPORT_ORDER) -> Pre
     return Predictions(rows, Score("danceability", "accuracy", *figures))
 
 
+def fit(labelled: DataFrame, tolerance: float = 1e-6) -> LogisticRegressionModel:
+    """A model of the `class` given the `features`. Only convergence ends the fit; its loss is convex, so that comes."""
+    return LogisticRegression(labelCol="class", regParam=0.001, tol=tolerance, maxIter=2**31 - 1).fit(labelled)
+
+
 def _examples(track_records: DataFrame, order: Sequence[str]) -> DataFrame:
     scored = F.col("scored")
     role = F.when(~scored, "missing").when(is_held_out("TrackId"), "held_out").otherwise("train")

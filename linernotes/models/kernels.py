@@ -11,7 +11,6 @@ from pyspark import cloudpickle
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _CHUNK_ROWS = 128
-_REACHES_PER_BATCH = 50
 
 
 def matrix(vectors: pa.Array) -> np.ndarray:
@@ -42,17 +41,30 @@ def on_curves(batches: Iterator[pa.RecordBatch], frames: np.ndarray, offsets: np
             yield numbered.append_column("position", position.cast(pa.binary()))
 
 
-def nearest_on_curves(batches: Iterator[pa.RecordBatch], count: int, reach: int) -> Iterator[pa.RecordBatch]:
-    """For rows sorted along their curves: the `count` nearest tracks among at least `reach` rows to either side."""
-    for batch in _gathered(batches, _REACHES_PER_BATCH * reach):
-        points, ids = matrix(batch["sound"]), batch["track_id"]
-        edges = [0, *(np.flatnonzero(np.diff(batch["curve"].to_numpy())) + 1), len(batch)]
-        for first, end in zip(edges, edges[1:]):
-            found = _nearest(points[first:end], min(count, end - first - 1), reach) + first
-            distances = np.linalg.norm(points[found] - points[first:end, None], axis=2)
-            near = pa.StructArray.from_arrays([distances.ravel(), ids.take(found.ravel())], ["distance", "similar_id"])
-            lists = pa.ListArray.from_arrays(np.arange(end - first + 1, dtype=np.int32) * found.shape[1], near)
-            yield pa.record_batch({"track_id": ids[first:end], "near": lists})
+def nearest_in_block(rows: pa.Table, count: int, reach: int) -> pa.Table:
+    """For each row that is not lent: the `count` nearest tracks among at least `reach` rows to either side."""
+    rows = rows.sort_by("number")
+    points, ids = matrix(rows["sound"].combine_chunks()), rows["track_id"].combine_chunks()
+    own = np.flatnonzero(~rows["is_lent"].to_numpy())
+    found = _nearest(points, min(count, len(rows) - 1), reach)[own]
+    distances = np.linalg.norm(points[found] - points[own, None], axis=2)
+    near = pa.StructArray.from_arrays([distances.ravel(), ids.take(found.ravel())], ["distance", "similar_id"])
+    lists = pa.ListArray.from_arrays(np.arange(len(own) + 1, dtype=np.int32) * found.shape[1], near)
+    return pa.table({"track_id": ids.take(own), "near": lists})
+
+
+def nearest_to_probes(
+    batches: Iterator[pa.RecordBatch], probes: list[pa.RecordBatch], count: int
+) -> Iterator[pa.RecordBatch]:
+    """Each probe's `track_id` with the `distance` to each of its `count` nearest rows of every batch."""
+    for batch in filter(len, batches):
+        points = matrix(batch["sound"])
+        for some in probes:
+            asking = matrix(some["sound"])
+            found = lowest(np.einsum("ij,ij->i", points, points) - 2 * asking @ points.T, min(count, len(points)))
+            distances = np.linalg.norm(points[found] - asking[:, None], axis=2)
+            ids = some["track_id"].take(np.repeat(np.arange(len(some)), found.shape[1]))
+            yield pa.record_batch({"track_id": ids, "distance": distances.ravel()})
 
 
 def best_classes(
@@ -69,18 +81,6 @@ def best_classes(
         yield rows.append_column("class", names.take(best.ravel())).append_column("score", pa.array(scores.ravel()))
 
 
-def _gathered(batches: Iterator[pa.RecordBatch], rows: int) -> Iterator[pa.RecordBatch]:
-    """Batches of at least so many rows, but for the last, whatever batch size the session sends."""
-    waiting = []
-    for batch in filter(len, batches):
-        waiting.append(batch)
-        if sum(map(len, waiting)) >= rows:
-            yield pa.concat_batches(waiting)
-            waiting = []
-    if waiting:
-        yield pa.concat_batches(waiting)
-
-
 def _nearest(points: np.ndarray, count: int, reach: int) -> np.ndarray:
     found = []
     for start in range(0, len(points), _CHUNK_ROWS):

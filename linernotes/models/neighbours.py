@@ -1,6 +1,6 @@
 """For every track, the tracks that sound most like it."""
 
-import math
+import logging
 from functools import partial
 
 import numpy as np
@@ -9,44 +9,69 @@ from pyspark.sql import functions as F
 
 from linernotes.models import kernels
 from linernotes.models.sound import DIMENSIONS, track_sounds
-from linernotes.operators.joins import shuffle_partitions
+from linernotes.operators.columns import no_rows
+from linernotes.operators.joins import broadcast_if_few, shuffle_partitions
+from linernotes.operators.ordering import number_rows, top_per_group
+from linernotes.scratch import counted, scratch_table
 
-# How many tracks to either side along a curve are compared with a track.
+log = logging.getLogger(__name__)
+
+# The tracks whose true neighbours are worked out to measure recall. With these many, it is known to about 0.01.
+PROBES = 500
+_CURVES_PER_PASS = 3
+# How many tracks to either side along a curve are compared with a track in the first pass. Each pass adds as many.
 _REACH = 640
-_LEAST_ROWS_PER_TASK = 20_000
+_REACHES_PER_BLOCK = 20
 _SEED = 7
+_NEAR = "track_id string, near array<struct<distance double, similar_id string>>"
 
 
-def similar_tracks(current_tracks: DataFrame, count: int = 5, curves: int | None = None) -> DataFrame:
+def similar_tracks(current_tracks: DataFrame, count: int = 5, recall: float = 0.94) -> DataFrame:
     """Per track: `count` near tracks by `place`, each with its true distance. Nearly all are among the nearest.
 
     The tracks are sorted along several Z-order curves, each through a differently turned space, and each track is
-    compared with those around it (after Zhang, Li and Jestes, 2012). The work per track hardly grows, and tasks are
-    equally large however the sounds are distributed, even if many are identical.
+    compared with those around it (after Zhang, Li and Jestes, 2012). Tasks are equally large however the sounds are
+    distributed, even if many are identical. Further curves, searched further, are added until the share `recall` of
+    the neighbours found for some probe tracks are as near as their true ones.
     """
-    sounds, tracks = track_sounds(current_tracks)
-    curves = curves or _curves_needed(tracks)
-    random = np.random.default_rng(_SEED)
-    frames = np.linalg.qr(random.normal(size=(curves, DIMENSIONS, DIMENSIONS)))[0]
-    place = partial(kernels.on_curves, frames=frames, offsets=random.random((curves, DIMENSIONS)))
-
-    tasks = max(1, min(shuffle_partitions(sounds), tracks * curves // _LEAST_ROWS_PER_TASK))
-    order = ["curve", "position", "track_id"]
-    candidates = (
-        sounds.mapInArrow(place, "track_id string, sound array<double>, curve int, position binary")
-        .repartitionByRange(tasks, *order)
-        .sortWithinPartitions(*order)
-        .drop("position")
-        .mapInArrow(
-            partial(kernels.nearest_on_curves, count=count, reach=max(_REACH, count)),
-            "track_id string, near array<struct<distance double, similar_id string>>",
-        )
-    )
-    nearest = F.slice(F.sort_array(F.array_distinct(F.flatten(F.collect_list("near")))), 1, count)
-    ranked = candidates.groupBy("track_id").agg(nearest.alias("near")).select("track_id", F.posexplode("near"))
+    if not 0 < recall <= 1:
+        raise ValueError("recall must be above 0 and at most 1")
+    sounds, _ = track_sounds(current_tracks)
+    limits, random = _true_limits(sounds, count), np.random.default_rng(_SEED)
+    nearest = F.slice(F.sort_array(F.array_distinct(F.flatten(F.collect_list("near")))), 1, count).alias("near")
+    found, reach, reached = no_rows(sounds.sparkSession, _NEAR), count, 0.0
+    while reached < recall:
+        reach += _REACH
+        found = scratch_table(found.union(_along_curves(sounds, random, count, reach)).groupBy("track_id").agg(nearest))
+        probed = found.join(limits, "track_id").selectExpr("limit", "explode(near.distance) AS distance")
+        reached = probed.selectExpr("coalesce(avg(int(distance <= limit + 1e-9)), 1)").first()[0]
+        log.info("%.3f of the neighbours found within a reach of %d are among the nearest", reached, reach)
+    ranked = found.select("track_id", F.posexplode("near"))
     return ranked.selectExpr("track_id", "pos + 1 AS place", "col.similar_id", "col.distance")
 
 
-def _curves_needed(tracks: int) -> int:
-    """One curve finds fewer of the true neighbours the more tracks there are, so each fourfold growth adds one."""
-    return max(3, round(math.log(max(tracks, 1) / 100, 4)))
+def _true_limits(sounds: DataFrame, count: int) -> DataFrame:
+    """For each probe's `track_id`, the distance to the last of its true neighbours as its `limit`."""
+    probes = sounds.orderBy(F.xxhash64("track_id")).limit(PROBES).toArrow().combine_chunks().to_batches()
+    # A probe's nearest track is itself.
+    compare = partial(kernels.nearest_to_probes, probes=probes, count=count + 1)
+    distances = sounds.mapInArrow(compare, "track_id string, distance double")
+    nearest = top_per_group(distances, ["track_id"], ["distance"], count + 1)
+    return broadcast_if_few(*counted(nearest.groupBy("track_id").agg(F.max("distance").alias("limit"))))
+
+
+def _along_curves(sounds: DataFrame, random: np.random.Generator, count: int, reach: int) -> DataFrame:
+    """Each track's nearest within `reach` rows on each of some new curves.
+
+    The sorted rows are cut into blocks, and those near an edge are also lent to the next block. So no track's reach is
+    cut short, and the result does not depend on partitions.
+    """
+    frames = np.linalg.qr(random.normal(size=(_CURVES_PER_PASS, DIMENSIONS, DIMENSIONS)))[0]
+    place = partial(kernels.on_curves, frames=frames, offsets=random.random((_CURVES_PER_PASS, DIMENSIONS)))
+    placed = sounds.mapInArrow(place, "track_id string, sound array<double>, curve int, position binary")
+    numbered, _ = number_rows(placed, ["curve", "position", "track_id"], "number")
+    before, own, after = (f"(number + {shift}) div {_REACHES_PER_BLOCK * reach}" for shift in (-reach, 0, reach))
+    dealt = numbered.drop("position").withColumn("block", F.expr(f"explode(sequence({before}, {after}))"))
+    blocks = dealt.withColumn("is_lent", F.expr(f"block != {own}")).repartition(shuffle_partitions(sounds), "block")
+    stretches = blocks.groupBy("block", "curve")
+    return stretches.applyInArrow(lambda rows: kernels.nearest_in_block(rows, count, reach), _NEAR)

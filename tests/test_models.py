@@ -7,6 +7,7 @@ from itertools import combinations
 
 import numpy as np
 import pytest
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
 from linernotes.models import (
@@ -20,7 +21,8 @@ from linernotes.models import (
     sound,
 )
 from linernotes.models.evaluation import is_held_out, scores
-from linernotes.network.collaborations import artist_pairs, dated_credits
+from linernotes.network.collaborations import dated_credits
+from linernotes.network.graph import Network
 from linernotes.operators.columns import small_table
 from linernotes.plans.export import read_catalogue
 from linernotes.schemas import FEATURES
@@ -81,6 +83,18 @@ def test_similar_tracks_among_few_or_identical_sounds(spark, energies, each):
     assert rows.select("track_id", "similar_id").distinct().count() == each * len(energies)
 
 
+def test_similar_tracks_are_searched_for_until_enough_are_right_in_any_partitioning(spark, configure):
+    points = np.random.default_rng(3).normal(size=(30_000, 8))
+    points = (points - points.mean(axis=0)) / points.std(axis=0)
+    schema = f"TrackId string, {', '.join(f'{name} double' for name in FEATURES)}"
+    tracks = small_table(spark, [(str(number), *point) for number, point in enumerate(points.tolist())], schema)
+    configure(**{"spark.sql.shuffle.partitions": 64, "spark.sql.adaptive.coalescePartitions.enabled": False})
+
+    found = tuples(neighbours.similar_tracks(tracks).where("int(track_id) < 400").select("track_id", "distance"))
+    limits = [np.partition(np.linalg.norm(points - point, axis=1), 5)[5] for point in points[:400]]
+    assert np.mean([distance <= limits[int(track_id)] + 1e-9 for track_id, distance in found]) >= 0.9
+
+
 def test_clusters_are_tight_and_settled(catalogue, space, store):
     ids, points = space
     rows = tuples(clusters.sound_clusters(catalogue.current_tracks, store))
@@ -153,6 +167,17 @@ def test_danceability_beats_the_commonest_label_without_seeing_held_out_tracks(s
     assert tuples(again.select("track_id", "predicted")) == tuples(predictions.rows.select("track_id", "predicted"))
 
 
+def test_the_classifier_is_fitted_until_it_converges(spark):
+    # The class depends on the small differences between nearly equal inputs, which takes many steps to learn.
+    noises = [f"randn({seed}) AS noise{seed}" for seed in range(1, 7)]
+    inputs = F.array(*[F.col("common") + F.col(f"noise{seed}") / 2**seed for seed in range(1, 7)])
+    rows = spark.range(0, 3000, 1, 1).selectExpr("randn(0) AS common", *noises)
+    classes = F.expr("int(noise3 > 0) + int(noise4 > 1) AS class")
+    labelled = rows.select(array_to_vector(inputs).alias("features"), classes)
+    losses = danceability.fit(labelled).summary.objectiveHistory
+    assert len(losses) > 16 and losses[-2] - losses[-1] < 1e-6
+
+
 def test_genre_suggestions_beat_the_commonest_without_seeing_held_out_artists(catalogue, sample_dir):
     genres = defaultdict(set)
     for row in defined(sample_dir, "genre_tags"):
@@ -196,7 +221,8 @@ def test_association_rules(spark, sample_dir):
     assert_close(tuples(queries.genre_association_rules(spark, sample_dir)), sorted(expected))
 
 
-def test_recommendations_equal_those_from_all_introductions(catalogue, sample_dir):
+@pytest.mark.parametrize("largest_listed_cast", [64, 3], ids=["pairs", "crowds"])
+def test_recommendations_equal_those_from_all_introductions(catalogue, sample_dir, largest_listed_cast):
     pairs, old = defined(sample_dir, "artist_collaborations"), defaultdict(set)
     for pair in pairs:
         if pair["first_year"] < 2020:
@@ -215,13 +241,21 @@ def test_recommendations_equal_those_from_all_introductions(catalogue, sample_di
         return np.mean([a in lists[b] or b in lists[a] for a, b in new if a in old and b in old])
 
     expected, busiest = {name: best_ten(name, old[name]) for name in old}, {name: best_ten(name, []) for name in old}
-    predictions = collaborators.recommend(artist_pairs(dated_credits(catalogue)))
+    predictions = collaborators.recommend(dated_credits(catalogue), largest_listed_cast=largest_listed_cast)
     assert {name: sum(rows, []) for name, rows in lists_by_first(predictions.rows).items()} == expected
     assert predictions.score.value == pytest.approx(share_found(expected))
     assert predictions.score.baseline == pytest.approx(share_found(busiest))
     assert predictions.score.value >= 1.2 * predictions.score.baseline
 
 
+def test_a_large_cast_is_introduced_to_no_more_artists_than_it_has_pairs(spark):
+    choir = spark.range(2000).selectExpr("'choir' AS TrackId", "string(id) AS ArtistId")
+    duets = spark.range(200).selectExpr("string(id) AS TrackId", "explode(array(string(id), 'guest ' || id))")
+    partners = Network.of(choir.union(duets)).partners()
+    rows = collaborators.introductions(partners, partners.counts().toDF("node", "degree"), 2200, 10)
+    assert rows.count() < 1.05 * 2000 * 1999
+
+
 @pytest.mark.parametrize(
     ("query", "rows"),
     [
