@@ -1,6 +1,6 @@
 """Raw records with their cells typed or split, before any filter or validation. For looking into an export."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linernotes.functions.dates import date_piece
@@ -30,8 +30,12 @@ def typed_tracks(records: DataFrame) -> DataFrame:
 
 
 def typed_artists(records: DataFrame) -> DataFrame:
-    """Per artist record: its id and name, and its two integers, which are 0 where no bigint can be read."""
-    integers = [F.coalesce(leading_integer(F.col(field)), F.lit(0)).alias(field) for field in ARTIST_INTEGER_FIELDS]
+    """Per artist record: its id and name, and its two integers, 0 if unparsable and null if beyond a bigint."""
+
+    def integer(text: Column) -> Column:
+        return F.when(leading_integer(text, "double").isNull(), 0).otherwise(leading_integer(text))
+
+    integers = [integer(F.col(field)).alias(field) for field in ARTIST_INTEGER_FIELDS]
     return records.select("record_no", cell("id").alias("id"), cell("name").alias("name"), *integers)
 
 

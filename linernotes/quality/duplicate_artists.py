@@ -1,10 +1,12 @@
 """Decide which artist ids are the same act.
 
-A name alone proves nothing: many acts share one. Two ids are taken for the same act if their plain names are equal or
-one typing error apart, and they also share a clue:
+A name alone proves nothing: many acts share one. Two ids whose plain names are equal or one typing error apart are
+therefore compared by their clues: their colleagues, the whole rest of a cast, and their genres in each decade.
 
-- both have worked with the same other artist or the same large ensemble, or
-- both have the same genre and released a track in the same decade.
+A common clue is worth the share that it has of each id's record, divided by the share that it has of everybody's. So
+it counts for less the larger the cast, and for next to nothing if it is the commonest genre or the busiest colleague.
+The sum is divided by the number of rivals for the name, and for a typing error discounted the more, the shorter the
+name. The result is read as the odds that the two are one act.
 
 Matches chain, so an act is a connected group of ids. Its surviving id is the one with the most followers.
 """
@@ -12,29 +14,31 @@ Matches chain, so an act is a connected group of ids. Its surviving id is the on
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linernotes.functions.aggregates import row_count
+from linernotes.functions.aggregates import row_count, set_fingerprint
 from linernotes.functions.dates import decade
 from linernotes.functions.text import plain_name
 from linernotes.operators.columns import union_all
 from linernotes.operators.graphs import both_ways, connected_groups
-from linernotes.operators.joins import having, lookup
+from linernotes.operators.joins import having, lookup, tiled_join
 from linernotes.plans.catalogue import Catalogue
 from linernotes.quality.artist_names import one_edit_apart
-from linernotes.scratch import checkpoint
+from linernotes.scratch import checkpoint, counted, measured
 
 # Plain names that stand for no act in particular.
 PLACEHOLDER_NAMES = ("", "n/a", "null", "unknown", "unknown artist", "various", "various artists")
-# In a shorter name, one changed character is more likely another name than a typing error.
-SHORTEST_MISTYPED_NAME = 5
-# A larger cast, such as a choir, counts as one colleague: having a single singer in common shows nothing.
-LARGEST_BAND = 10
+# In a name of this length, one changed character is as likely another name as a typing error.
+_DOUBTFUL_LENGTH = 6
+# Shares of the whole are taken as if it had this many more entries, since in a small catalogue nothing looks rare.
+_UNSEEN = 1000
+LEAST_ODDS = 20.0
 
 
-def resolve(catalogue: Catalogue) -> DataFrame:
+def resolve(catalogue: Catalogue, least_odds: float = LEAST_ODDS) -> DataFrame:
     """Per stored artist: the `surviving_id` and name of its act, and the number of ids that the act has."""
     name = plain_name(F.col("ArtistName")).alias("name")
     artists = checkpoint(catalogue.current_artists.select("ArtistId", "ArtistName", "Followers", name))
-    links = checkpoint(both_ways(_matches(artists.where(~F.col("name").isin(*PLACEHOLDER_NAMES)), catalogue)))
+    pairs = match_odds(artists.where(~F.col("name").isin(*PLACEHOLDER_NAMES)), catalogue)
+    links = checkpoint(both_ways(pairs.where(F.col("odds") >= least_odds).drop("odds")))
     members = connected_groups(artists.withColumnRenamed("ArtistId", "node"), links)
 
     standing = F.struct((-F.col("Followers").cast("bigint")).alias("obscurity"), "node", "ArtistName")
@@ -48,43 +52,69 @@ def resolve(catalogue: Catalogue) -> DataFrame:
     )
 
 
-def _matches(artists: DataFrame, catalogue: Catalogue) -> DataFrame:
-    """Enough pairs to connect all matching ids: those with one name and clue are each tied to the first of them."""
-    names = artists.groupBy("name").count()
-    long_names = names.where(F.length("name") >= SHORTEST_MISTYPED_NAME).select("name")
-    typos = checkpoint(one_edit_apart(long_names).selectExpr("a.name AS name", "b.name AS other"))
-    doubtful = names.where("count > 1").select("name").union(typos.select(F.explode(F.array("name", "other"))))
-    suspects = checkpoint(having(artists, doubtful.distinct(), "name").select("ArtistId", "name"))
-
-    clues = checkpoint(_clues(suspects, catalogue))
-    firsts = clues.groupBy("name", "clue").agg(F.min("ArtistId").alias("partner"))
-    misspelt = lookup(firsts, typos, "name").selectExpr("partner AS ArtistId", "other AS name", "clue")
-    ties = lookup(clues.unionByName(misspelt), firsts, ["name", "clue"])
-    return ties.selectExpr("ArtistId AS node", "partner").where("node != partner").distinct()
-
-
-def _clues(suspects: DataFrame, catalogue: Catalogue) -> DataFrame:
-    """The distinct clues of each suspect, as `ArtistId`, `name` and `clue`."""
-    credits = checkpoint(lookup(catalogue.credits, suspects, "ArtistId"))
-    dated = lookup(credits, catalogue.current_tracks, "TrackId")
-    decades = dated.select("ArtistId", "name", decade(F.col("ReleaseYear")).alias("decade")).distinct()
-    scenes = lookup(catalogue.genres, decades, "ArtistId").withColumn("clue", F.concat_ws(" ", "decade", "GenreName"))
-    return union_all([scenes, _colleagues(credits, catalogue.credits)]).select("ArtistId", "name", "clue").distinct()
-
-
-def _colleagues(credits: DataFrame, all_credits: DataFrame) -> DataFrame:
-    """Some credits, each with a `clue` for every other member of its band, or one for the rest of its ensemble."""
-    tracks = credits.select("TrackId").distinct()
-    members = checkpoint(having(all_credits, tracks, "TrackId").withColumnRenamed("ArtistId", "colleague"))
-    casts = members.groupBy("TrackId").agg(row_count().alias("size"), F.bit_xor(F.xxhash64("colleague")).alias("all"))
-    is_band = F.col("size") <= LARGEST_BAND
-
-    in_bands = lookup(credits, having(members, casts.where(is_band), "TrackId"), "TrackId")
-    in_ensembles = lookup(credits, casts.where(~is_band), "TrackId")
-    the_rest = F.hex(F.col("all").bitwiseXOR(F.xxhash64("ArtistId")))
-    return union_all(
-        [
-            in_bands.where("colleague != ArtistId").withColumn("clue", F.concat(F.lit("with "), "colleague")),
-            in_ensembles.withColumn("clue", F.concat(F.lit("among "), the_rest)),
-        ]
+def match_odds(artists: DataFrame, catalogue: Catalogue) -> DataFrame:
+    """The `odds` that the ids `node` and `partner` are one act, for artists with an `ArtistId` and a plain `name`.
+
+    Each id is compared, clue by clue, with the id of a like name that has most of that clue, and not with all of them.
+    """
+    names = checkpoint(artists.groupBy("name").agg(row_count().alias("bearers")))
+    length = F.greatest(F.length("a.name"), F.length("b.name"))
+    trust = 1 / (1 + F.pow(_DOUBTFUL_LENGTH / length, 4))
+    typos = one_edit_apart(names).select("a.name", "b.name", trust / (F.col("a.bearers") + F.col("b.bearers") - 1))
+    shared = names.where("bearers > 1").selectExpr("name", "name AS other", "1 / (bearers - 1) AS prior")
+    alike = checkpoint(shared.union(typos))
+    doubtful = alike.select(F.explode(F.array("name", "other")).alias("name")).distinct()
+    suspects = checkpoint(having(artists, doubtful, "name").select("ArtistId", "name"))
+
+    credits = checkpoint(catalogue.credited_tracks("ReleaseYear"))
+    clues = checkpoint(union_all([_scenes(suspects, credits, catalogue.genres), *_company(suspects, credits)]))
+    keepers = clues.groupBy(F.col("name").alias("other"), "clue")
+    keepers = keepers.agg(F.max(F.struct("share", "ArtistId", "is_own")).alias("keeper"))
+    ties = lookup(tiled_join(clues, alike, "name"), keepers, ["other", "clue"]).where("ArtistId != keeper.ArtistId")
+    worth = F.expr("prior * (times - int(is_own) - int(keeper.is_own)) * share * keeper.share / commonness")
+    ends = "ArtistId", "keeper.ArtistId"
+    pairs = ties.groupBy(F.least(*ends).alias("node"), F.greatest(*ends).alias("partner"))
+    return pairs.agg(F.sum(worth).alias("odds"))
+
+
+def _shares(rows: DataFrame, suspects: DataFrame, value: str, unseen: int = _UNSEEN) -> DataFrame:
+    """For each suspect and each `value` in its rows: the `share` of them with it, and its `commonness` among all."""
+    overall, sums = measured(rows.groupBy(value).count(), rows=F.sum("count"))
+    overall = overall.select(value, (F.col("count") / ((sums["rows"] or 1) + unseen)).alias("commonness"))
+    own = checkpoint(lookup(rows, suspects, "ArtistId").groupBy("ArtistId", "name", value).count())
+    own = lookup(own, own.groupBy("ArtistId").agg(F.sum("count").alias("all")), "ArtistId")
+    return lookup(own, overall, value).selectExpr("ArtistId", "name", value, "count / all AS share", "commonness")
+
+
+def _scenes(suspects: DataFrame, credits: DataFrame, genres: DataFrame) -> DataFrame:
+    decades = _shares(credits.withColumn("decade", decade(F.col("ReleaseYear"))), suspects, "decade", unseen=0)
+    decades = checkpoint(decades.select("ArtistId", F.struct("decade", "share", "commonness").alias("era")))
+    return tiled_join(checkpoint(_shares(checkpoint(genres), suspects, "GenreName")), decades, "ArtistId").selectExpr(
+        "ArtistId",
+        "name",
+        "concat(era.decade, ' ', GenreName) AS clue",
+        "share * era.share AS share",
+        "commonness * era.commonness AS commonness",
+        "1 AS times",
+        "false AS is_own",
     )
+
+
+def _company(suspects: DataFrame, credits: DataFrame) -> list[DataFrame]:
+    """The clues that are the whole rest of a cast, and those that are colleagues.
+
+    Artists who have all their shared tracks in common, like the members of a choir, are one `troupe`. It is one clue
+    that counts as many `times`, less one for each of the compared ids that `is_own` to it.
+    """
+    casts = credits.groupBy("TrackId").agg(row_count().alias("size"), F.bit_xor(F.xxhash64("ArtistId")).alias("cast"))
+    joint, appearances = counted(lookup(credits.drop("ReleaseYear"), casts.where("size > 1"), "TrackId"))
+    rest = F.concat(F.lit("among "), F.hex(F.col("cast").bitwiseXOR(F.xxhash64("ArtistId"))))
+    rests = _shares(joint.withColumn("clue", rest), suspects, "clue").selectExpr("*", "1 AS times", "false AS is_own")
+
+    careers = joint.groupBy("ArtistId").agg(set_fingerprint("TrackId").alias("troupe"), row_count().alias("tracks"))
+    joint = checkpoint(lookup(joint, careers, "ArtistId"))
+    commonness = (F.col("tracks") / (appearances + _UNSEEN)).alias("commonness")
+    troupes = joint.groupBy("TrackId", F.col("troupe").alias("clue"), commonness).agg(row_count().alias("times"))
+    met = tiled_join(lookup(joint, suspects, "ArtistId"), troupes, "TrackId")
+    met = met.groupBy("ArtistId", "name", "clue", "commonness", "times", F.expr("clue = troupe AS is_own"))
+    return [rests, met.agg(F.sum(1 / (F.col("size") - 1) / F.col("tracks")).alias("share"))]

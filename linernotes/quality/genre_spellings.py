@@ -7,17 +7,24 @@ from linernotes.functions.aggregates import row_count
 from linernotes.operators.joins import lookup
 from linernotes.scratch import checkpoint
 
+# What a broken list leaves at the ends of an item: brackets, quotes, commas and spaces.
+_DEBRIS = "[]'\", "
+
 
 def variant_spellings(genres: DataFrame) -> DataFrame:
-    """Each genre that has the same letters and digits as a commoner one, ignoring case, and the `preferred` spelling.
+    """Each genre that should be spelt otherwise, the `preferred` spelling, and how many artists have that one already.
 
-    `genres` are distinct pairs of ArtistId and GenreName. Among equally common spellings the smallest is preferred.
+    `genres` are distinct pairs of ArtistId and GenreName. Spellings with the same letters and digits, ignoring case,
+    are one genre. Those without list debris are preferred, then the commonest, then the smallest. If all of them have
+    debris, the first is preferred without it.
     """
     counts = genres.groupBy(F.col("GenreName").alias("genre")).agg(row_count().alias("artists"))
     letters = F.regexp_replace(F.lower("genre"), r"[^\p{L}\p{M}\p{N}]", "")
     spellings = checkpoint(counts.withColumn("letters", letters)).where(F.col("letters") != "")
-    commonest = spellings.groupBy("letters").agg(
-        F.min_by("genre", F.struct(-F.col("artists"), "genre")).alias("preferred"),
-        F.max("artists").alias("preferred_artists"),
+    bare = F.btrim("genre", F.lit(_DEBRIS))
+    is_clean = bare == F.col("genre")
+    best = spellings.groupBy("letters").agg(
+        F.min_by(bare, F.struct(~is_clean, -F.col("artists"), "genre")).alias("preferred"),
+        F.max(F.when(is_clean, F.col("artists")).otherwise(0)).alias("preferred_artists"),
     )
-    return lookup(spellings, commonest, "letters").where("genre != preferred").drop("letters")
+    return lookup(spellings, best, "letters").where("genre != preferred").drop("letters")

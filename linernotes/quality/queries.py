@@ -65,7 +65,7 @@ def audio_feature_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reissued_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tracks that are the same song issued under different ids, each with the original."""
-    return reissues.reissued_tracks(read_catalogue(spark, data_dir, "TrackName", *DATE_PARTS))
+    return reissues.reissued_tracks(read_catalogue(spark, data_dir, "TrackName", *DATE_PARTS, all_artists=True))
 
 
 def similar_artist_names(spark: SparkSession, data_dir: str) -> DataFrame:

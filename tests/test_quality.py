@@ -1,12 +1,19 @@
 """The quality checks that plain SQL does not state."""
 
+import math
+import random
+from collections import Counter, defaultdict
 from itertools import combinations, product
 
+import pyarrow.parquet as pq
+
 from linernotes.operators.columns import small_table
-from linernotes.quality import artist_names, drift, queries, repairs
+from linernotes.plans.export import read_catalogue
+from linernotes.plans.staging import stored_tracks
+from linernotes.quality import artist_names, drift, duplicate_artists, genre_spellings, queries, repairs
 from linernotes.schemas import ARTIST
-from tests.compare import tuples
-from tests.records import artist, file, frame, track, write_datasets
+from tests.compare import assert_close, defined, tuples
+from tests.records import artist, at, file, frame, track, write_datasets
 
 
 def edit_distance(first, second):
@@ -51,6 +58,74 @@ def test_ids_are_one_act_only_with_a_name_and_a_clue_in_common(spark, tmp_path):
     assert resolved == alone | folk_act | jazz_act
 
 
+def test_the_odds_of_a_match_fall_smoothly_with_cast_size_and_rise_with_name_length(spark, tmp_path):
+    tracks, names = [], []
+    for side in "ab":
+        for size in range(8, 14):
+            names.append((f"cast{size:02d}{side}", f"{size} and {size}"))
+            extras = [f"extra{size}{side}{number}" for number in range(size - 2)]
+            tracks.append(track(names[-1][0], names[-1][0], f"colleague{size}", *extras))
+        for length in range(3, 9):
+            names.append((f"typo{length}{side}", str(length) * (length - 1) + side))
+            tracks.append(track(names[-1][0], names[-1][0], f"friend{length}"))
+    catalogue = read_catalogue(spark, write_datasets(tmp_path, raw_tracks=tracks), "ReleaseYear")
+    pairs = duplicate_artists.match_odds(small_table(spark, names, "ArtistId string, name string"), catalogue)
+
+    odds = [row[2] for row in tuples(pairs)]
+    assert len(odds) == 12
+    assert all(0.7 < after / before < 1 for before, after in zip(odds[:5], odds[1:6]))
+    assert all(1 < after / before < 3 for before, after in zip(odds[6:], odds[7:]))
+
+
+def test_planted_duplicates_are_found_and_planted_namesakes_are_not(spark, sample_dir, tmp_path):
+    tracks, artists = (pq.read_table(f"{sample_dir}/raw_{name}.parquet").to_pylist() for name in ("tracks", "artists"))
+    output, chance = Counter(row["ArtistId"] for row in defined(sample_dir, "credits")), random.Random(6)
+    active = {row["id"]: row for row in artists if 4 <= output[row["id"]] < 100 and 5 < len(row["name"] or "") < 50}
+    picked = chance.sample(sorted(active), 180)
+    # Made-up damage: 60 acts lose every second track to a second id, and 60 others take an unrelated act's name.
+    for number, act in enumerate(picked[:60]):
+        name, genres = active[act]["name"][number % 2 :], active[act]["genres"] if number % 3 else "[]"
+        artists.append(active[act] | {"record_no": -number - 1, "id": f"twin{number}", "name": name, "genres": genres})
+        for row in [row for row in tracks if act in (row["id_artists"] or "")][::2]:
+            row["id_artists"] = row["id_artists"].replace(act, f"twin{number}")
+    for act, other in zip(picked[60:120], picked[120:]):
+        active[act]["name"] = active[other]["name"]
+
+    data_dir, acts = write_datasets(tmp_path, raw_tracks=tracks, raw_artists=artists), defaultdict(list)
+    for row in tuples(queries.resolve_duplicate_artists(spark, data_dir)):
+        acts[row[2]].append(row[0])
+    merged = {frozenset(pair) for ids in acts.values() for pair in combinations(ids, 2)}
+    right = len(merged & {frozenset((act, f"twin{number}")) for number, act in enumerate(picked[:60])})
+    assert right >= 0.9 * len(merged) and right >= 0.6 * 60
+
+
+def test_a_spelling_with_list_debris_is_never_the_one_to_use(spark):
+    tags = {"'neo-pop',": 3, "neo-pop": 1, "Neo Pop": 2, "['dub": 1, "jazz": 1, "Jazz": 1, "rock'n'roll": 1, "?": 1}
+    rows = [(str(number), genre) for genre, artists in tags.items() for number in range(artists)]
+    assert tuples(genre_spellings.variant_spellings(small_table(spark, rows, "ArtistId string, GenreName string"))) == [
+        ("'neo-pop',", 3, "Neo Pop", 2),
+        ("['dub", 1, "dub", 0),
+        ("jazz", 1, "Jazz", 1),
+        ("neo-pop", 1, "Neo Pop", 2),
+    ]
+
+
+def test_an_outlier_lies_beyond_three_quartile_ranges(spark, tmp_path):
+    tracks = [track(f"t{n}", tempo=str(tempo)) for n, tempo in enumerate([70, 100, 101, 102, 103, 110, 140, 140.1])]
+    outliers = queries.audio_feature_outliers(spark, write_datasets(tmp_path, raw_tracks=tracks))
+    assert tuples(outliers) == [("t7", "Tempo", 2000, 140.1, 100.0, 110.0)]
+
+
+def test_drift_compares_padded_shares(spark):
+    def with_energies(*energies):
+        return stored_tracks(frame(spark, "raw_tracks", [track("t", energy=energy) for energy in energies]))
+
+    rows = drift.feature_drift(with_energies("0.05", "0.05", "0.95"), with_energies("0.95"))
+    # The shares of the two bins go from 2.5 and 1.5 of 4 to 0.5 and 1.5 of 2.
+    expected = [("Energy", 0.35, 0.95, 0.375 * math.log(5)), ("Tempo", 120.5, 120.5, 0.0)]
+    assert_close(tuples(rows.where("feature IN ('Energy', 'Tempo')")), expected)
+
+
 def test_only_unambiguous_cells_are_repaired(spark):
     records = frame(
         spark,
@@ -82,9 +157,10 @@ def test_only_unambiguous_cells_are_repaired(spark):
 
 
 def test_header_layouts(spark):
-    usual, changed = "id,followers,genres,name,popularity", '"name",id,label,followers,genres'
-    files = frame(spark, "artist_files", [file(text) for text in (usual, usual + "\r\n1", changed + "\n", "", None)])
-    assert tuples(drift.header_layouts(files, ARTIST).drop("first_seen", "last_seen")) == [
-        ("artists", changed, 1, "popularity", "label", True),
-        ("artists", usual, 2, "", "", False),
+    usual, changed = "id,followers,genres,name,popularity", '"name",id,"record\nlabel",followers,genres'
+    texts = (usual, usual + "\r\n1", changed + "\n", "", None)
+    files = frame(spark, "artist_files", [file(text) | {"arrived_at": at(-age)} for age, text in enumerate(texts)])
+    assert tuples(drift.header_layouts(files, ARTIST)) == [
+        ("artists", changed, 1, at(-2), at(-2), "popularity", "record\nlabel", True),
+        ("artists", usual, 2, at(-1), at(0), "", "", False),
     ]
