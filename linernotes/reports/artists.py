@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from linernotes.functions.aggregates import mean, row_count
-from linernotes.operators.joins import lookup
 from linernotes.operators.ordering import top_per_group
 from linernotes.plans.catalogue import Catalogue
 
@@ -12,9 +11,9 @@ from linernotes.plans.catalogue import Catalogue
 def artist_summary(catalogue: Catalogue) -> DataFrame:
     """Per stored artist: its genres, its tracks in all and alone, its first and last year, and their typical values."""
     cast_sizes = catalogue.credits.groupBy("TrackId").agg(row_count().alias("cast_size"))
-    tracks = catalogue.current_tracks.join(cast_sizes, "TrackId")
     careers = (
-        lookup(catalogue.credits, tracks, "TrackId")
+        catalogue.current_tracks.join(cast_sizes, "TrackId")
+        .join(catalogue.credits, "TrackId")
         .groupBy("ArtistId")
         .agg(
             row_count().alias("tracks"),

@@ -1,7 +1,8 @@
 """Reports on genres. A track belongs to a genre once, however many of its artists have it.
 
-Tracks with the same set of artists, a *lineup*, have the same genres. They are therefore aggregated by lineup before
-they meet any genre, so that an artist's genres are repeated once per lineup and not once per track.
+Tracks are aggregated before they meet any genre, in two kinds of *pool*. One holds all tracks whose most versatile
+artist is the same, and has that artist's genres. The other holds the tracks with the same set of artists, and has only
+the genres that the rest of them add. So even an artist with every genre and a part in every lineup is listed once.
 """
 
 from pyspark.sql import DataFrame, Window
@@ -9,15 +10,17 @@ from pyspark.sql import functions as F
 
 from linernotes.functions.aggregates import row_count, set_fingerprint
 from linernotes.functions.dates import decade
-from linernotes.operators.joins import having, lookup
+from linernotes.operators.columns import union_all
+from linernotes.operators.joins import having, lacking, lookup, tiled_join
 from linernotes.plans.catalogue import Catalogue
 from linernotes.scratch import checkpoint
 
 
 def genre_summary(catalogue: Catalogue) -> DataFrame:
     """Per genre: its artists and their followers, its tracks and how those sound."""
+    artist_genres = checkpoint(catalogue.genres)
     audience = (
-        lookup(catalogue.genres, catalogue.current_artists, "ArtistId")
+        lookup(artist_genres, catalogue.current_artists, "ArtistId")
         .groupBy(F.col("GenreName").alias("genre"))
         .agg(row_count().alias("artists"), F.sum("Followers").alias("followers"))
     )
@@ -27,26 +30,26 @@ def genre_summary(catalogue: Catalogue) -> DataFrame:
         "mean_tempo": F.col("Tempo"),
         "high_dance_share": F.col("Danceability") == "High",
     }
-    tracks, genres = _by_lineup(catalogue, catalogue.genres)
-    sums = tracks.groupBy("lineup").agg(
+    tracks, genres = _pooled(catalogue, artist_genres)
+    sums = tracks.groupBy("pool").agg(
         row_count().alias("tracks"), *[F.sum(value.cast("double")).alias(name) for name, value in measures.items()]
     )
     means = [(F.sum(name) / F.sum("tracks")).alias(name) for name in measures]
-    sound = lookup(genres, sums, "lineup").groupBy("genre").agg(F.sum("tracks").alias("tracks"), *means)
+    sound = lookup(genres, sums, "pool").groupBy("genre").agg(F.sum("tracks").alias("tracks"), *means)
     return audience.join(sound, "genre", "left").fillna(0, "tracks")
 
 
 def most_energetic_by_year(catalogue: Catalogue) -> DataFrame:
     """Per genre and release year: the tracks by followed artists of that genre, and the most energetic of them."""
     followed = catalogue.current_artists.where("Followers > 0")
-    tracks, genres = _by_lineup(catalogue, having(catalogue.genres, followed, "ArtistId"))
-    years = tracks.groupBy("lineup", F.col("ReleaseYear").cast("int").alias("release_year")).agg(
+    tracks, genres = _pooled(catalogue, checkpoint(having(catalogue.genres, followed, "ArtistId")))
+    years = tracks.groupBy("pool", F.col("ReleaseYear").cast("int").alias("release_year")).agg(
         row_count().alias("candidates"),
         F.min(F.struct((-F.col("Energy")).alias("calm"), "TrackId", "TrackName")).alias("best"),
     )
     best = F.min("best")
     return (
-        lookup(years, genres, "lineup")
+        lookup(years, genres, "pool")
         .groupBy("genre", "release_year")
         .agg(
             F.sum("candidates").alias("candidates"),
@@ -59,13 +62,14 @@ def most_energetic_by_year(catalogue: Catalogue) -> DataFrame:
 
 def share_by_decade(catalogue: Catalogue) -> DataFrame:
     """Per decade and genre: its tracks, its `place` by them, and its share when each track splits one vote."""
-    tracks, genres = _by_lineup(catalogue, catalogue.genres)
-    decades = tracks.groupBy("lineup", decade(F.col("ReleaseYear")).alias("decade")).agg(row_count().alias("tracks"))
-    ballots = lookup(decades, genres.groupBy("lineup").agg(row_count().alias("genres")), "lineup")
+    tracks, genres = _pooled(catalogue, checkpoint(catalogue.genres))
+    ballots = tracks.groupBy("pool", decade(F.col("ReleaseYear")).alias("decade")).agg(
+        row_count().alias("tracks"), F.sum(1 / F.col("genres")).alias("votes")
+    )
     tallies = checkpoint(
-        lookup(genres, ballots, "lineup")
+        lookup(genres, ballots, "pool")
         .groupBy("decade", "genre")
-        .agg(F.sum("tracks").alias("tracks"), F.sum(F.col("tracks") / F.col("genres")).alias("votes"))
+        .agg(F.sum("tracks").alias("tracks"), F.sum("votes").alias("votes"))
     )
 
     # The windows run over a decade's distinct track counts, whose number grows only as the root of their sum.
@@ -79,9 +83,23 @@ def share_by_decade(catalogue: Catalogue) -> DataFrame:
     return lookup(tallies, standings, ["decade", "tracks"]).select("decade", "genre", "tracks", share, "place")
 
 
-def _by_lineup(catalogue: Catalogue, artist_genres: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The credited current tracks, each with its `lineup`; and each lineup with every distinct `genre` of it."""
-    lineups = checkpoint(catalogue.credits.groupBy("TrackId").agg(set_fingerprint("ArtistId").alias("lineup")))
-    members = lookup(catalogue.credits, lineups.groupBy("lineup").agg(F.min("TrackId").alias("TrackId")), "TrackId")
-    genres = lookup(members, artist_genres, "ArtistId").select("lineup", F.col("GenreName").alias("genre"))
-    return catalogue.current_tracks.join(lineups, "TrackId"), genres.distinct()
+def _pooled(catalogue: Catalogue, artist_genres: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The current tracks, once for each `pool` and with their number of `genres`; and every `genre` of each pool."""
+    tags = artist_genres.selectExpr("ArtistId", "GenreName AS genre")
+    tagged = checkpoint(lookup(catalogue.credits, tags.groupBy("ArtistId").count(), "ArtistId"))
+    lineup = F.when(row_count() > 1, set_fingerprint("ArtistId")).alias("lineup")
+    lineups = checkpoint(tagged.groupBy("TrackId").agg(lineup, F.max(F.struct("count", "ArtistId")).alias("lead")))
+
+    examples = lineups.where("lineup IS NOT NULL").groupBy("lineup", F.col("lead.ArtistId").alias("lead"))
+    others = lookup(tagged, examples.agg(F.min("TrackId").alias("TrackId")), "TrackId").where("ArtistId != lead")
+    offered = tiled_join(checkpoint(others.select("ArtistId", "lineup", "lead")), tags, "ArtistId")
+    added = lacking(offered, tags.toDF("lead", "genre"), "lead", "genre")
+    added = checkpoint(added.select("lineup", "genre").distinct())
+
+    more = added.groupBy("lineup").agg(row_count().alias("more"))
+    shared = lookup(lineups.where("lineup IS NOT NULL"), more, "lineup", "left")
+    counted = union_all([shared, lineups.where("lineup IS NULL")])
+    pools = F.array(F.concat(F.lit("led by "), "lead.ArtistId"), F.when(F.col("more") > 0, F.col("lineup")))
+    tracks = catalogue.current_tracks.join(counted, "TrackId").withColumn("pool", F.explode(F.array_compact(pools)))
+    genres = tags.select(F.concat(F.lit("led by "), "ArtistId").alias("pool"), "genre").union(added)
+    return tracks.withColumn("genres", F.col("lead.count") + F.coalesce("more", F.lit(0))), genres

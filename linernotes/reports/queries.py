@@ -29,12 +29,12 @@ def artist_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_tracks_per_artist(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three most popular tracks of every credited artist."""
-    return artists.top_tracks(read_catalogue(spark, data_dir, "TrackName", "Popularity"))
+    return artists.top_tracks(read_catalogue(spark, data_dir, "TrackName", "Popularity", all_artists=True))
 
 
 def artist_active_spells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each artist's career as unbroken runs of release years, showing pauses and comebacks."""
-    return artists.active_spells(read_catalogue(spark, data_dir, "ReleaseYear"))
+    return artists.active_spells(read_catalogue(spark, data_dir, "ReleaseYear", all_artists=True))
 
 
 def genre_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,7 +77,7 @@ def feature_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_artists_per_period(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store a sketch of each year's artists, and estimate from those the artists per year, per decade and overall."""
-    sketches = estimates.yearly_artist_sketches(read_catalogue(spark, data_dir, "ReleaseYear"))
+    sketches = estimates.yearly_artist_sketches(read_catalogue(spark, data_dir, "ReleaseYear", all_artists=True))
     return estimates.artists_per_period(scratch_store(spark).save(estimates.YEARLY_SKETCHES, sketches))
 
 

@@ -12,9 +12,11 @@ from pyspark.sql import functions as F
 from linernotes import scratch
 from linernotes.operators.joins import lookup
 from linernotes.plans import queries as plans
+from linernotes.plans.catalogue import Catalogue
 from linernotes.plans.export import Export
 from linernotes.plans.views import TRACK_FOLLOWERS
 from linernotes.reports import queries as reports
+from linernotes.reports.genres import share_by_decade
 from linernotes.sources import queries as sources
 from linernotes.sources.datasets import read_dataset
 from tests.compare import tuples
@@ -64,6 +66,14 @@ def test_the_followers_view_splits_a_hot_artist(spark, as_if_large):
     assert "skew=true" in plan(view)
 
 
+def test_the_followers_view_splits_a_track_id_that_many_different_tracks_have(spark, as_if_large):
+    tracks = hot_links(spark).selectExpr("ArtistId AS TrackId", "TrackId AS TrackName", *TRACK_VALUES[1:])
+    links = spark.range(1000).selectExpr("string(id) AS TrackId", "string(id) AS ArtistId")
+    view = TRACK_FOLLOWERS.over(tracks, links, links.selectExpr("ArtistId", "1 AS Followers"))
+    view.collect()
+    assert "skew=true" in plan(view)
+
+
 def test_the_followers_view_never_pairs_up_repeats(spark):
     copies = spark.range(1_000_000)
     tracks = copies.selectExpr("'t' AS TrackId", *TRACK_VALUES)
@@ -92,6 +102,34 @@ def test_counting_reads_three_track_fields_and_pushes_the_filter_down(spark, awk
     assert "PushedFilters: [IsNotNull(name), Not(EqualTo(name,))]" in text
 
 
+def test_the_name_filter_reaches_the_scan_of_a_load_and_of_a_view(spark, awkward_dir):
+    for rows in (Export.read(spark, awkward_dir).kept_tracks(), plans.annual_energising_track(spark, awkward_dir)):
+        assert "PushedFilters: [IsNotNull(name), Not(EqualTo(name,))]" in plan(rows, "formatted")
+
+
+@pytest.mark.parametrize(
+    ("query", "shuffles"),
+    [
+        (plans.annual_energising_track, 2),
+        (plans.track_followers, 7),
+        (plans.followed_tracks, 7),
+        (reports.artist_summary, 9),
+        (reports.genre_summary, 13),
+    ],
+)
+def test_the_number_of_shuffles(spark, awkward_dir, as_if_large, query, shuffles):
+    assert plan(query(spark, awkward_dir)).count("Exchange") == shuffles
+
+
+def test_an_artist_with_every_genre_in_every_lineup_is_listed_once(spark):
+    duets = spark.range(30_000).selectExpr("string(id) AS TrackId", "id AS record_no")
+    links = duets.selectExpr("TrackId", "explode(array('star', TrackId)) AS ArtistId")
+    tags = duets.selectExpr("inline(array(('star', 'genre ' || TrackId), (TrackId || '', 'own' || '')))")
+    tracks, tags = duets.withColumn("ReleaseYear", F.lit(2001)), tags.toDF("ArtistId", "GenreName")
+    shares = share_by_decade(Catalogue(tracks, links, None, tags))
+    assert tuples(shares.groupBy("tracks", "place").count()) == [(30_000, 1, 30_001)]
+
+
 def test_top_tracks_are_cut_before_each_shuffle(spark, awkward_dir):
     assert len(re.findall("WindowGroupLimit .* Partial", plan(reports.top_tracks_per_artist(spark, awkward_dir)))) == 2
 
