@@ -7,6 +7,7 @@ import logging
 import os
 import sys
 from collections.abc import Callable, Sequence
+from contextlib import nullcontext
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,6 +15,7 @@ from linernotes.analyses import ANALYSES
 from linernotes.changes import credited_artists, followers_table, tidying
 from linernotes.plans import ingest
 from linernotes.plans.staging import GENRE_READERS, MIN_DURATION_MS
+from linernotes.scratch import scratch_scope
 from linernotes.session import create_session
 from linernotes.sinks import documents
 from linernotes.sinks.database import Database
@@ -30,7 +32,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("linernotes").setLevel(logging.INFO)
     try:
-        options.command(options)
+        with nullcontext() if options.command is _queries else scratch_scope(create_session()):
+            options.command(options)
     except ValueError as refusal:
         sys.exit(f"linernotes: {refusal}")
 

@@ -2,6 +2,8 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import cache
 from typing import Any
 
@@ -12,6 +14,8 @@ from linernotes import filesystem
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 _PASSES_PER_TABLE = 6
+# A local property of Spark's, so that the threads which a job starts inherit it.
+_SCOPE = "linernotes.scratch.scope"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -36,7 +40,21 @@ def _local_folder() -> tempfile.TemporaryDirectory:
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """A path in the shared folder that nothing has used yet."""
-    return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
+    parent = spark.sparkContext.getLocalProperty(_SCOPE) or shared_folder(spark)
+    return f"{parent}/{label}-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Keep the scratch tables of some work in a new folder, and remove that afterwards. Use up its results inside."""
+    context, folder = spark.sparkContext, filesystem.new_folder(shared_folder(spark), "scope")
+    outer = context.getLocalProperty(_SCOPE)
+    context.setLocalProperty(_SCOPE, folder)
+    try:
+        yield
+    finally:
+        context.setLocalProperty(_SCOPE, outer)
+        filesystem.remove_if_own(spark, folder)
 
 
 def scratch_table(rows: DataFrame) -> DataFrame:

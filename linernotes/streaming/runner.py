@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from linernotes.operators.joins import broadcast_if_few, having, lacking
-from linernotes.scratch import checkpoint, measured
+from linernotes.scratch import checkpoint, measured, scratch_scope
 from linernotes.sinks.store import TableStore, Update
 
 
@@ -49,8 +49,9 @@ class StreamJob:
         query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
         progress = f"{self.name}/{query_id}"
         self.store.refresh()
-        if batch_id > self.store.mark(progress, default=-1) and (update := self.update_for(batch)):
-            self.store.apply(update | Update(marks={progress: batch_id}))
+        with scratch_scope(batch.sparkSession):
+            if batch_id > self.store.mark(progress, default=-1) and (update := self.update_for(batch)):
+                self.store.apply(update | Update(marks={progress: batch_id}))
 
 
 def first_seen(batch: DataFrame, store: TableStore, table: str, key: str = "message_id") -> tuple[DataFrame, Update]:

@@ -3,6 +3,7 @@
 import contextlib
 import io
 import re
+from pathlib import Path
 from types import SimpleNamespace
 
 import pyarrow.parquet as pq
@@ -10,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from linernotes import scratch
+from linernotes.concurrency import concurrently
 from linernotes.operators.joins import lookup
 from linernotes.plans import queries as plans
 from linernotes.plans.catalogue import Catalogue
@@ -146,6 +148,17 @@ def test_intermediate_results_go_to_the_configured_folder(spark):
     assert spark.conf.get(scratch.CHECKPOINT_SETTING) in file
 
 
+def test_a_scope_removes_the_scratch_tables_of_its_own_threads_and_no_others(spark):
+    def new_table():
+        (file,) = scratch.scratch_table(spark.range(1, numPartitions=1)).inputFiles()
+        return Path(file.removeprefix("file://"))
+
+    before = new_table()
+    with scratch.scratch_scope(spark):
+        inside = [new_table(), *concurrently(spark, new_table)]
+    assert [file.exists() for file in (before, *inside, new_table())] == [True, False, False, True]
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match=scratch.CHECKPOINT_SETTING):
