@@ -12,7 +12,7 @@ from linernotes.plans.catalogue import FILE_ORDER
 from linernotes.schemas import ARTIST, ARTIST_GENRES, ARTISTS, TRACK_ARTISTS
 from linernotes.scratch import checkpoint, counted
 from linernotes.sinks.store import Update
-from linernotes.sinks.warehouse import Warehouse
+from linernotes.sinks.warehouse import CREDITED_AT_LOAD, Warehouse
 
 _SYNCED_LINKS, _SYNCED_RECORDS = "CreditedArtists/links", "CreditedArtists/records"
 
@@ -65,7 +65,7 @@ def sync(warehouse: Warehouse) -> DataFrame:
 
 
 def _require_records(warehouse: Warehouse) -> None:
-    if warehouse.folders(ARTISTS.name) and not warehouse.folders(warehouse.artist_records.name):
+    if warehouse.folders(ARTISTS.name) and not warehouse.folders(CREDITED_AT_LOAD):
         raise ValueError("the artist records are missing; only a load of all four tables stores them")
 
 

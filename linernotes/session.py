@@ -11,6 +11,8 @@ DEFAULTS = {
     # Splits a hot key's partition sooner than by default. Its rows compress well, so it is more work than it seems.
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "3",
+    # Gives stored timestamps the statistics by which a filter on time skips rows.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }
 
 

@@ -100,8 +100,8 @@ class TableStore:
         for table, folder in zip(written, concurrently(self.spark, *writes)):
             folders[table].append(folder)
         self.publish(folders, update.marks)
-        for table in update.append:
-            self._merge_newest(table)
+        for table, rows in update.append.items():
+            self._merge_newest(rows.sparkSession, table)
 
     def save(self, table: str, rows: DataFrame) -> DataFrame:
         """Replace one table, and return its rows as they are now stored."""
@@ -137,7 +137,7 @@ class TableStore:
         """Rewrite each table that has grown by appends as a single folder of large files."""
         scattered = [table for table, folders in self._manifest["tables"].items() if len(folders) > 1]
         if scattered:
-            self.apply(Update({table: self._merged(self.folders(table)) for table in scattered}))
+            self.apply(Update({table: self._merged(self.spark, self.folders(table)) for table in scattered}))
 
     def sweep(self) -> list[str]:
         """Remove the outdated folders that this process has written, and return those that other runs have left.
@@ -152,15 +152,16 @@ class TableStore:
         """Rows that come from these folders, in as few partitions as their size calls for."""
         return rows.coalesce(max(1, math.ceil(filesystem.size_in_bytes(self.spark, folders) / FILE_BYTES)))
 
-    def _merged(self, folders: list[str]) -> DataFrame:
-        return self.in_large_files(self.spark.read.option("mergeSchema", True).parquet(*folders), folders)
+    def _merged(self, spark: SparkSession, folders: list[str]) -> DataFrame:
+        return self.in_large_files(spark.read.option("mergeSchema", True).parquet(*folders), folders)
 
-    def _merge_newest(self, table: str) -> None:
+    def _merge_newest(self, spark: SparkSession, table: str) -> None:
+        """Merge in the session that has appended, so that the new files are encoded like the old ones."""
         folders = self.folders(table)
         older, newest, level = folders[:-FOLDERS_PER_LEVEL], folders[-FOLDERS_PER_LEVEL:], append_level(folders[-1])
         if list(map(append_level, newest)) == [level] * FOLDERS_PER_LEVEL:
-            self.publish({table: [*older, self.write(table, self._merged(newest), f"appended.{level + 1}")]})
-            self._merge_newest(table)
+            self.publish({table: [*older, self.write(table, self._merged(spark, newest), f"appended.{level + 1}")]})
+            self._merge_newest(spark, table)
 
     def _manifest_path(self, version: int) -> str:
         return f"{self.location}/_manifests/{version:012d}.json"
