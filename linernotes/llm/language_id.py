@@ -1,7 +1,7 @@
 """Tell a text's language by cross-parsing (Ziv and Merhav, 1993).
 
-A text is cut into the longest phrases that occur in a language's reference text. The number of phrases, times the
-logarithm of the reference's length, estimates the bits that the text needs in that language. The fewest bits win.
+A text is cut into the longest phrases that occur in a specimen of each language. The number of phrases, times the
+logarithm of the specimen's length, estimates the bits that the text needs in that language. The fewest bits win.
 """
 
 from collections.abc import Iterator
@@ -29,14 +29,14 @@ STRETCH_BYTES = 512
 _PORTION_BYTES = 4 << 20
 _BLANK = ord(" ")
 _LETTERS_ONLY = bytes(code if code >= 0x80 or chr(code).isalpha() else _BLANK for code in range(256))
-_MODEL = "lang string, reference_bytes bigint, automaton binary"
+_MODEL = "lang string, specimen_bytes bigint, automaton binary"
 _PREDICTIONS = "doc_id bigint, lang_pred string, score double, bits_per_byte double"
 
 
 def train(labelled: DataFrame, sample_rows: int = SAMPLE_ROWS, excerpt_chars: int = EXCERPT_CHARS) -> DataFrame:
     """A model, which is a table with one suffix automaton per `lang` and can be stored like any other.
 
-    A language's reference is a bounded sample: one excerpt of `excerpt_chars` from each of at most `sample_rows` texts.
+    A language's specimen is a bounded sample: one excerpt of `excerpt_chars` from each of at most `sample_rows` texts.
     A text's hash decides whether it is taken and where, so ids, partitioning and copies of a text have no say. Rows
     without a language or without a letter teach nothing.
     """
@@ -46,8 +46,8 @@ def train(labelled: DataFrame, sample_rows: int = SAMPLE_ROWS, excerpt_chars: in
         "lang", luck.alias("luck"), F.substring("text", start + 1, excerpt_chars).alias("excerpt")
     )
     sample = excerpts.groupBy("lang", F.pmod("luck", F.lit(sample_rows))).agg(F.min_by("excerpt", "luck").alias("text"))
-    references = sample.groupBy("lang").agg(F.array_join(F.sort_array(F.collect_list("text")), " ").alias("text"))
-    return references.mapInArrow(_build_automata, _MODEL)
+    specimens = sample.groupBy("lang").agg(F.array_join(F.sort_array(F.collect_list("text")), " ").alias("text"))
+    return specimens.mapInArrow(_build_automata, _MODEL)
 
 
 def predict(docs: DataFrame, model: DataFrame, max_model_bytes: int = MAX_MODEL_BYTES) -> DataFrame:
@@ -62,7 +62,7 @@ def predict(docs: DataFrame, model: DataFrame, max_model_bytes: int = MAX_MODEL_
     if (size["bytes"] or 0) > max_model_bytes:
         raise ValueError(f"the model has {size['bytes']} bytes; train it on a smaller sample or raise max_model_bytes")
     languages = docs.sparkSession.sparkContext.broadcast(
-        sorted((row.lang, row.reference_bytes, bytes(row.automaton)) for row in model.collect())
+        sorted((row.lang, row.specimen_bytes, bytes(row.automaton)) for row in model.collect())
     )
     return texts(docs).mapInArrow(partial(_predict_batches, languages), _PREDICTIONS)
 
@@ -79,9 +79,9 @@ def _normalised(column: pa.Array) -> Ragged:
 
 def _build_automata(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in portions(batches):
-        references = _normalised(batch["text"])
-        automata = [transitions(reference.tobytes()).tobytes() for reference in references]
-        yield pa.record_batch({"lang": batch["lang"], "reference_bytes": references.lengths, "automaton": automata})
+        specimens = _normalised(batch["text"])
+        automata = [transitions(specimen.tobytes()).tobytes() for specimen in specimens]
+        yield pa.record_batch({"lang": batch["lang"], "specimen_bytes": specimens.lengths, "automaton": automata})
 
 
 def _bits(normalised: Ragged, languages: list[tuple[str, int, bytes]]) -> np.ndarray:
@@ -91,10 +91,10 @@ def _bits(normalised: Ragged, languages: list[tuple[str, int, bytes]]) -> np.nda
     padded = b"".join(text.tobytes() + bytes([PADDING]) * more for text, more in zip(normalised, padding.tolist()))
     lanes = np.ascontiguousarray(np.frombuffer(padded, np.uint8).reshape(-1, STRETCH_BYTES).T)
     bits = np.empty((len(languages), len(normalised)))
-    for row, (_, reference_bytes, automaton) in enumerate(languages):
+    for row, (_, specimen_bytes, automaton) in enumerate(languages):
         phrases = count_phrases(np.frombuffer(automaton, np.int32).reshape(-1, 3), lanes)
         phrases = np.add.reduceat(phrases, np.cumsum(stretches) - stretches) - padding
-        bits[row] = phrases * np.log2(reference_bytes + 1)
+        bits[row] = phrases * np.log2(specimen_bytes + 1)
     return bits
 
 

@@ -1,19 +1,19 @@
-"""The suffix automaton of a reference text, and the parsing of other texts into phrases of that reference."""
+"""The suffix automaton of a specimen of text, and the parsing of other texts into phrases of that specimen."""
 
 import numpy as np
 
-# A byte that UTF-8 never uses. No reference has it, so it is always a phrase of its own.
+# A byte that UTF-8 never uses. No specimen has it, so it is always a phrase of its own.
 PADDING = 0xFF
 
 
-def transitions(reference: bytes) -> np.ndarray:
-    """Rows of (state, byte, next state). From state 0, they spell exactly the substrings of `reference`.
+def transitions(specimen: bytes) -> np.ndarray:
+    """Rows of (state, byte, next state). From state 0, they spell exactly the substrings of `specimen`.
 
     There are at most two states and three rows per byte (Blumer and others, 1985).
     """
     edges: list[dict[int, int]] = [{}]
     link, longest, last = [-1], [0], 0
-    for byte in reference:
+    for byte in specimen:
         state, last = last, len(edges)
         edges.append({})
         link.append(0)
@@ -37,9 +37,9 @@ def transitions(reference: bytes) -> np.ndarray:
 
 
 def count_phrases(automaton: np.ndarray, lanes: np.ndarray) -> np.ndarray:
-    """Into how many phrases each column of bytes falls, if every phrase is the longest match in the reference.
+    """Into how many phrases each column of bytes falls, if every phrase is the longest match in the specimen.
 
-    A byte that the reference lacks is a phrase. All columns step through the automaton side by side.
+    A byte that the specimen lacks is a phrase. All columns step through the automaton side by side.
     """
     sources, labels, targets = automaton.T
     alphabet = np.flatnonzero(np.bincount(labels))

@@ -20,11 +20,11 @@ def labelled(spark, rows):
     return small_table(spark, rows, "lang string, text string")
 
 
-def greedy_phrases(text, reference):
+def greedy_phrases(text, specimen):
     phrases = start = 0
     while start < len(text):
         stop = start + 1
-        while stop < len(text) and text[start : stop + 1] in reference:
+        while stop < len(text) and text[start : stop + 1] in specimen:
             stop += 1
         phrases, start = phrases + 1, stop
     return phrases
@@ -32,9 +32,9 @@ def greedy_phrases(text, reference):
 
 @settings(max_examples=300)
 @given(st.text("abc", max_size=40), st.text("abcd", min_size=1, max_size=60))
-def test_the_automaton_parses_as_substring_search_does(reference, text):
+def test_the_automaton_parses_as_substring_search_does(specimen, text):
     lanes = np.frombuffer(text.encode(), np.uint8)[:, None]
-    assert count_phrases(transitions(reference.encode()), lanes).tolist() == [greedy_phrases(text, reference)]
+    assert count_phrases(transitions(specimen.encode()), lanes).tolist() == [greedy_phrases(text, specimen)]
 
 
 def test_held_out_documents_of_the_sample_are_recognised(spark, sample_dir, sample_docs):
