@@ -8,6 +8,7 @@ closer tie. A candidate scores its best introduction. One imaginary partner know
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from linernotes.functions.aggregates import set_fingerprint
 from linernotes.models.evaluation import Predictions, Score
 from linernotes.network.collaborations import artist_pairs
 from linernotes.network.graph import LARGEST_LISTED_CAST, Network, Partners
@@ -52,13 +53,14 @@ def introductions(partners: Partners, degrees: DataFrame, candidates: int, count
 
     Candidates stand in circles, best first, and an artist reads a circle as far as `count` members beyond those that
     it may have to rule out. That is exact, however large the circle is. A clique's members make their introductions
-    together and never to each other, so a large cast costs no more than its pairs.
+    together and never to each other, and artists with the same partners have one circle. So large casts cost no more
+    than their pairs.
     """
     links = checkpoint(lookup(lookup(partners.links, degrees, "node"), degrees.toDF("partner", "other"), "partner"))
-    entries = [
-        degrees.select(_circle("everybody", F.lit(0)), "node", "degree", F.lit(candidates).alias("other")),
-        links.select(_circle("partners of", F.col("partner")), "node", "degree", "other"),
-    ]
+    names = links.groupBy("partner").agg(_circle("partners", set_fingerprint("node")))
+    circles = lookup(links, names, "partner").groupBy("circle", "node", "degree").agg(F.min("other").alias("other"))
+    everybody = degrees.select(F.lit("everybody").alias("circle"), "node", "degree", F.lit(candidates).alias("other"))
+    entries = [everybody, checkpoint(circles)]
     readers = [rows.selectExpr("circle", "node", "degree + 1 AS excluded", "other AS divisor") for rows in entries]
     entries = [rows.selectExpr("circle", "node", "degree", "double(degree) AS merit") for rows in entries]
     if partners.cliques is not None:

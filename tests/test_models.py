@@ -256,6 +256,12 @@ def test_a_large_cast_is_introduced_to_no_more_artists_than_it_has_pairs(spark):
     assert rows.count() < 1.05 * 2000 * 1999
 
 
+def test_two_large_casts_that_overlap_are_not_cubic_either(spark):
+    casts = [spark.range(low, low + 400).selectExpr(f"'{low}' TrackId", "string(id) ArtistId") for low in (0, 200)]
+    partners = Network.of(casts[0].union(casts[1])).partners()
+    assert collaborators.introductions(partners, partners.counts().toDF("node", "degree"), 600, 10).count() < 2 * 600**2
+
+
 @pytest.mark.parametrize(
     ("query", "rows"),
     [
