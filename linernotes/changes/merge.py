@@ -6,12 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linernotes.changes import messages
+from linernotes.functions.aggregates import row_count
 from linernotes.operators.columns import union_all
 from linernotes.operators.joins import broadcast_if_few, having, lacking
 from linernotes.operators.ordering import number_rows
 from linernotes.plans import staging
 from linernotes.schemas import ARTIST, ARTISTS, TABLES, TRACK, Entity, Table
-from linernotes.scratch import checkpoint, counted
+from linernotes.scratch import checkpoint, counted, measured
 from linernotes.sinks.store import Update
 from linernotes.sinks.warehouse import QUARANTINE, Warehouse, applied_table
 
@@ -75,16 +76,21 @@ def replacement(
 
 def _news(warehouse: Warehouse, entity: Entity, staged: DataFrame) -> tuple[DataFrame | None, Update]:
     """The deciding messages that have not been applied, if any; and the update that notes them and the faults."""
-    staged = checkpoint(staged)
-    decided = messages.deciding(staged, entity.key).drop("flawed", "record")
-    news, count = counted(messages.newer_than(decided, warehouse.applied_messages(entity), entity.key))
-    faults = Update(append={QUARANTINE: _new_faults(warehouse, entity, staged)})
+    is_faulty = F.col("flawed") & ~F.col("is_deleted")
+    staged, sizes = measured(staged, messages=row_count(), faulty=F.count_if(is_faulty))
+    sound, applied = staged.drop("flawed", "record"), warehouse.applied_messages(entity)
+    news, count = counted(messages.news(sound, sizes["messages"], applied, entity.key))
+    faults = _new_faults(warehouse, entity, staged.where(is_faulty), sizes["faulty"])
     if count == 0:
         return None, faults
     return news, faults | Update(append={applied_table(entity): news.select(entity.key, *messages.VERSION)})
 
 
-def _new_faults(warehouse: Warehouse, entity: Entity, staged: DataFrame) -> DataFrame:
-    faults = staging.quarantine_rows(staged.where(~F.col("is_deleted")), entity, ["message_id"]).distinct()
+def _new_faults(warehouse: Warehouse, entity: Entity, faulty: DataFrame, count: int) -> Update:
+    """The update that quarantines those of `count` faulty messages which are not in the quarantine yet."""
+    if count == 0:
+        return Update()
     known = warehouse.quarantine().where(F.col("message_id").isNotNull())
-    return lacking(faults, known, "target", "message_id")
+    known = having(known, broadcast_if_few(faulty.select("message_id").distinct(), count), "message_id")
+    faults = staging.quarantine_rows(faulty, entity, ["message_id"]).distinct()
+    return Update(append={QUARANTINE: lacking(faults, known, "target", "message_id")})

@@ -43,9 +43,8 @@ def year_leaders(store: TableStore) -> DataFrame:
 
 def _update_for(staged: DataFrame, store: TableStore) -> Update:
     log, start = store.read(_CHANGES, _CHANGE_SCHEMA), store.read(_STARTING_TRACKS, _TRACK_SCHEMA)
-    adds = messages.adds_row().alias("adds")
-    decided = messages.deciding(staged, "TrackId").select(*_COLUMNS, *messages.VERSION, adds)
-    news, count = counted(messages.newer_than(decided, log, "TrackId"))
+    news = messages.news(*counted(staged.select(*_COLUMNS, *messages.VERSION, "is_deleted", "outcome")), log, "TrackId")
+    news, count = counted(news.select(*_COLUMNS, *messages.VERSION, messages.adds_row().alias("adds")))
     changed = broadcast_if_few(news.select("TrackId"), count)
 
     leaders = store.read(LEADERS, _LEADER_SCHEMA)
