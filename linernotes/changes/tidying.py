@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from linernotes.functions.aggregates import row_count, total
 from linernotes.operators.columns import union_all
+from linernotes.plans.staging import REJECTED
 from linernotes.schemas import TABLES, Table
 from linernotes.scratch import checkpoint
 from linernotes.sinks.warehouse import Warehouse
@@ -26,8 +27,9 @@ def footprint(warehouse: Warehouse) -> DataFrame:
     """Per table, as of now: the `rows` that are in its storage, outdated ones included, and the `files` with any."""
 
     def stored(table: Table) -> DataFrame:
-        rows = warehouse.spark.read.schema(table.ddl).parquet(*warehouse.stored_folders(table.name))
-        return rows.select("_metadata.file_path").agg(
+        reader = warehouse.spark.read.schema(table.ddl).option("recursiveFileLookup", True)
+        rows = reader.parquet(*warehouse.stored_folders(table.name)).select("_metadata.file_path")
+        return rows.where(~F.col("file_path").contains(f"/outcome={REJECTED}/")).agg(
             F.lit(table.name).alias("relation"), row_count().alias("rows"), F.count_distinct("file_path").alias("files")
         )
 

@@ -6,6 +6,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from linernotes import filesystem
 from linernotes.functions.aggregates import row_count, total
 from linernotes.functions.text import cell
 from linernotes.operators.columns import union_all
@@ -62,24 +63,31 @@ class Export:
         """Per ArtistId, the last of the stored artist records."""
         return last_per_key(self.stored_artists(), "ArtistId", self.order)
 
-    def stage(self, tables: Sequence[Table] = TABLES) -> "StagedExport":
-        """The kept records. Those that fill the given tables are parsed now, once; the others only on demand."""
-        if TRACKS in tables or TRACK_ARTISTS in tables:
-            tracks = scratch_table(self.kept_tracks().drop(*([] if TRACKS in tables else TRACKS.names[1:])))
-            if set(tables) == set(TABLES):
-                return self._with_all_artists(tracks)
-            artists = self.kept_artists(tracks)
-        else:
-            tracks, artists = self.kept_tracks(), self.kept_artists()
-        if ARTISTS in tables or ARTIST_GENRES in tables:
-            artists = scratch_table(artists)
-        return StagedExport(tracks, artists, self.order)
-
-    def _with_all_artists(self, tracks: DataFrame) -> "StagedExport":
-        credited = _credited_ids(tracks).withColumn("credited", F.lit(True))
+    def stage(self, tables: Sequence[Table] = TABLES, tracks_folder: str | None = None) -> "StagedExport":
+        """The kept records. Those that fill the given tables are parsed now, once; the others only on demand.
+
+        Tracks go to scratch or, by outcome, to a new `tracks_folder`, whose stored part can then be published as it is.
+        """
+        tracks, stored_folder = self.kept_tracks(), None
+        is_written = TRACKS in tables or TRACK_ARTISTS in tables
+        if TRACKS in tables and tracks_folder:
+            spark, stored_folder = tracks.sparkSession, f"{tracks_folder}/outcome={staging.STORED}"
+            tracks.write.partitionBy("outcome").parquet(tracks_folder)
+            filesystem.make_folder(spark, stored_folder)
+            tracks = spark.read.schema(tracks.schema).parquet(tracks_folder)
+        elif is_written:
+            tracks = scratch_table(tracks.drop(*([] if TRACKS in tables else TRACKS.names[1:])))
+        artists, uncredited = self._stage_artists(tables, tracks if is_written else self.credit_lists)
+        return StagedExport(tracks, artists, self.order, uncredited, stored_folder)
+
+    def _stage_artists(self, tables: Sequence[Table], credit_lists: DataFrame) -> tuple[DataFrame, DataFrame | None]:
+        """The kept artist records and, for a load of all tables, the others."""
+        if set(tables) != set(TABLES):
+            kept = self.kept_artists(credit_lists)
+            return scratch_table(kept) if ARTISTS in tables or ARTIST_GENRES in tables else kept, None
+        credited = _credited_ids(credit_lists).withColumn("credited", F.lit(True))
         artists = scratch_table(lookup(staging.stage_artists(self.artists, self.genres), credited, "ArtistId", "left"))
-        kept, others = (artists.where(condition).drop("credited") for condition in ("credited", "credited IS NULL"))
-        return StagedExport(tracks, kept, self.order, others)
+        return artists.where("credited").drop("credited"), artists.where("credited IS NULL").drop("credited")
 
     def catalogue(self, *track_columns: str, all_artists: bool = False) -> Catalogue:
         """What a load would store, for analysis without one. Tracks has its id and the given columns only.
@@ -98,18 +106,20 @@ class StagedExport:
     """The staged rows of the records that pass the filters, whether or not they can be stored.
 
     A load of all four tables also keeps the `uncredited` artist records, for tracks that may credit them later.
+    If there is a `stored_folder`, it holds exactly the tracks that are stored.
     """
 
     tracks: DataFrame
     artists: DataFrame
     order: tuple[str, ...]
     uncredited: DataFrame | None = None
+    stored_folder: str | None = None
 
     def __getitem__(self, entity: Entity) -> DataFrame:
         return self.tracks if entity == TRACK else self.artists
 
     def with_rows(self, entity: Entity, staged: DataFrame) -> "StagedExport":
-        return replace(self, **{entity.dataset: staged})
+        return replace(self, tracks=staged, stored_folder=None) if entity == TRACK else replace(self, artists=staged)
 
     def counts(self) -> DataFrame:
         return _counts(self.tracks, self.artists)

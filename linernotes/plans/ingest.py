@@ -105,7 +105,10 @@ def reload(
     """Replace the four tables with raw records, which have a `record_no` and may have a `file`."""
     order = FILE_ORDER if "file" in tracks.columns else EXPORT_ORDER
     tracks, artists = tracks.select(*order, *TRACK.fields), artists.select(*order, *ARTIST.fields)
-    staged = Export(tracks, artists, order, options.min_duration_ms, options.genres).stage()
+    # Tracks are staged in place, unless a strict load may cut them short or an earlier attempt may have stored them.
+    in_place = options.on_error == "quarantine" and options.run_id is None
+    export = Export(tracks, artists, order, options.min_duration_ms, options.genres)
+    staged = export.stage(tracks_folder=warehouse.new_folder(TRACK.table.name) if in_place else None)
     counts = staged.counts().first()
     log.info("%d tracks pass the filters; they credit %d artist ids, which %d artist records have", *counts)
 

@@ -13,7 +13,7 @@ from linernotes.concurrency import concurrently
 from linernotes.operators.columns import union_all
 from linernotes.operators.ordering import number_rows
 from linernotes.plans.export import Export, StagedExport
-from linernotes.schemas import ARTISTS, ENTITIES, TABLES, LinkTable, Table
+from linernotes.schemas import ARTISTS, ENTITIES, TABLES, TRACKS, LinkTable, Table
 from linernotes.sinks.warehouse import BROKEN_FILES, CREDITED_AT_LOAD, QUARANTINE, Warehouse, applied_table
 
 log = logging.getLogger(__name__)
@@ -77,6 +77,8 @@ class Load:
         if finished := self._warehouse.finished_folder(name, self._run_id):
             log.info("run %s has already written %s", self._run_id, name)
             return finished
+        if name == TRACKS.name and self._staged.stored_folder:
+            return self._staged.stored_folder
         return self._warehouse.write(name, self._outputs[name](), self._run_id)
 
     def _rows(self, table: Table) -> DataFrame:
@@ -97,5 +99,5 @@ class Load:
 
 def load(export: Export, warehouse: Warehouse, tables: Sequence[Table] = TABLES) -> Warehouse:
     """Replace the given tables with the export's rows, and quarantine what they cannot store."""
-    Load(export.stage(tables), warehouse, tables).finish()
+    Load(export.stage(tables, warehouse.new_folder(TRACKS.name)), warehouse, tables).finish()
     return warehouse

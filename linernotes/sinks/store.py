@@ -124,7 +124,7 @@ class TableStore:
 
     def publish(self, folders: Mapping[str, list[str]], marks: Mapping[str, int] | None = None) -> None:
         """Make the given folders the content of their tables. Fails if another job has published in the meantime."""
-        names = {table: [path.rpartition("/")[2] for path in paths] for table, paths in folders.items()}
+        names = {table: [self._name(table, path) for path in paths] for table, paths in folders.items()}
         manifest = {
             "version": self._manifest["version"] + 1,
             "tables": self._manifest["tables"] | names,
@@ -144,9 +144,11 @@ class TableStore:
 
         Nobody may still be reading an earlier state of the tables, or writing a new one.
         """
-        live = set(self.live_folders())
-        stored = [folder for table in sorted(self._manifest["tables"]) for folder in self.stored_folders(table)]
-        return [folder for folder in stored if folder not in live and not filesystem.remove_if_own(self.spark, folder)]
+        outdated = []
+        for table, names in sorted(self._manifest["tables"].items()):
+            in_use = {name.partition("/")[0] for name in names}
+            outdated += [folder for folder in self.stored_folders(table) if self._name(table, folder) not in in_use]
+        return [folder for folder in outdated if not filesystem.remove_if_own(self.spark, folder)]
 
     def in_large_files(self, rows: DataFrame, folders: list[str]) -> DataFrame:
         """Rows that come from these folders, in as few partitions as their size calls for."""
@@ -163,6 +165,9 @@ class TableStore:
             self.publish({table: [*older, self.write(table, self._merged(spark, newest), f"appended.{level + 1}")]})
             self._merge_newest(spark, table)
 
+    def _name(self, table: str, folder: str) -> str:
+        return folder.removeprefix(f"{self.location}/{table}/")
+
     def _manifest_path(self, version: int) -> str:
         return f"{self.location}/_manifests/{version:012d}.json"
 

@@ -129,6 +129,14 @@ def test_an_all_or_nothing_load_stores_nothing(inputs, warehouse):
     assert warehouse.live_folders() == []
 
 
+def test_a_load_writes_its_tracks_once_even_if_none_can_be_stored(spark, warehouse):
+    for records, rows in ((TRACK_RECORDS, 6), (TRACK_RECORDS[-1:], 0), ([], 0)):
+        export = Export(frame(spark, "raw_tracks", records), frame(spark, "raw_artists", []))
+        load(export, warehouse.prepare(), [TRACKS])
+        assert warehouse.folders(TRACKS.name)[0].endswith("/outcome=stored")
+        assert warehouse.sweep() == [] and warehouse.relation(TRACKS).count() == rows
+
+
 def test_a_crash_leaves_the_old_tables_and_a_restart_keeps_the_finished_ones(spark, warehouse):
     artists = frame(spark, "raw_artists", ARTIST_RECORDS)
     load(Export(frame(spark, "raw_tracks", [track("old", "a4")]), artists), warehouse.prepare())
