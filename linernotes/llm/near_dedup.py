@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from linernotes.llm import crowds
 from linernotes.llm.batches import Ragged, portions
 from linernotes.llm.components import contract
-from linernotes.llm.corpus import ROW_KEY, row_key, texts, without
+from linernotes.llm.corpus import ROW_KEY, for_texts, row_key, texts, without
 from linernotes.llm.lsh_forest import Forest
 from linernotes.llm.words import WHITE_SPACE, Words, as_sets, shingles
 from linernotes.operators.graphs import both_ways, final_groups
@@ -54,7 +54,7 @@ def near_duplicate_groups(
     involved = both_ways(proposed).where("node IS NOT NULL").groupBy("node")
     involved = involved.agg(F.bool_or(F.col("partner").isNull()).alias("crowded"))
     nodes, count = counted(sets.drop("signature").join(involved, "node"))
-    whole_sets = _whole_sets(rows, broadcast_if_few(nodes.select(*ROW_KEY, "node", "crowded"), count), shingle_words)
+    whole_sets = _whole_sets(rows, for_texts(nodes.select(*ROW_KEY, "node", "crowded"), count), shingle_words)
 
     listed = crowds.postings(whole_sets.where("crowded"), percent)
     candidates = _shortlist(proposed, broadcast_if_few(nodes.select("node", "n_shingles", "crowded"), count), percent)
@@ -78,7 +78,7 @@ def drop_near_duplicates(docs: DataFrame, percent: int = 80, shingle_words: int
 
 def _whole_sets(rows: DataFrame, nodes: DataFrame, shingle_words: int) -> DataFrame:
     """The `shingles` of these nodes. Reading their texts again costs less than storing the sets of all documents."""
-    own = rows.join(nodes.hint("shuffle_hash"), ROW_KEY).select("node", "crowded", "text").dropDuplicates(["node"])
+    own = rows.join(nodes, ROW_KEY).select("node", "crowded", "text").dropDuplicates(["node"])
     schema = "node bigint, crowded boolean, shingles array<bigint>"
     return scratch_table(own.mapInArrow(partial(_list_shingles, shingle_words), schema))
 
