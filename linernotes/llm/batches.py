@@ -1,6 +1,6 @@
 """Arrow batches as flat NumPy arrays, in portions that keep a task's memory bounded."""
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from itertools import pairwise
 
 import numpy as np
@@ -82,10 +82,16 @@ def distinct(values: np.ndarray) -> np.ndarray:
     return ordered[is_new]
 
 
-def portions(batches: Iterable[pa.RecordBatch], size: int = PORTION_BYTES) -> Iterator[pa.RecordBatch]:
-    """The same rows, in batches that are never empty and hold at most `size` bytes of `text` plus one text."""
+def text_bytes(batch: pa.RecordBatch) -> pa.Array:
+    return pc.binary_length(batch["text"])
+
+
+def portions(
+    batches: Iterable[pa.RecordBatch], size: int = PORTION_BYTES, measure: Callable = text_bytes
+) -> Iterator[pa.RecordBatch]:
+    """The same rows, in batches that are never empty and whose rows, but for the last, `measure` at most `size`."""
     for batch in batches:
-        sizes = pc.binary_length(batch["text"]).fill_null(0).to_numpy().astype(np.int64)
+        sizes = measure(batch).fill_null(0).to_numpy().astype(np.int64)
         firsts = np.flatnonzero(np.diff((np.cumsum(sizes) - sizes) // size, prepend=-1))
         for start, stop in pairwise([*firsts.tolist(), len(batch)]):
             yield batch.slice(start, stop - start)

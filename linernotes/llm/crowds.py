@@ -2,28 +2,51 @@
 
 With all shingles ordered from rare to common, two sets can share at most the shingles from their first common one on
 (Xiao and others, 2008). In a crowd of variations on one text, what is a set's own comes first, so this bound rules out
-most sets without a single pair being formed. Of the others, only those not yet connected are paired.
+most sets without a single pair being formed. Of the others, only those not yet connected are compared, and a second
+bound leaves little but true links: two sets differ in at least as many shingles as their parity bitmaps do in bits
+(Sandes and others, 2020).
 """
 
+from collections.abc import Iterator
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from linernotes.operators.joins import lookup, tiled_join
+from linernotes.llm.batches import Ragged, portions, ranges
+from linernotes.operators.joins import MAX_BROADCAST_ROWS, lookup, tiled_join
 from linernotes.scratch import checkpoint
 
+_HOT_FROM_HOLDERS = 32
+_BITMAP_WORDS = 16
+_PORTION_SHINGLES = 1 << 20
+_PLACED = "node bigint, size bigint, shingle bigint, rest bigint, holders bigint"
+
 
-def postings(sets: DataFrame, percent: int) -> DataFrame:
+def postings(sets: DataFrame, percent: int, most_hot: int = MAX_BROADCAST_ROWS) -> DataFrame:
     """The shingles at which each set (`node`, `shingles`) could begin to overlap enough with another.
 
     A row has the `shingle`, its number of `holders`, the `node`, its `size`, and its `reach`: the size of the largest
     set that it can be similar to if this is their first common shingle. The shingle's `hub` is its set of widest reach.
+
+    Most of a large crowd's shingles are the same hot ones. Up to `most_hot` of the commonest are sent to the sets and
+    ordered there; the others are ordered by a join. The result does not depend on that number.
     """
-    held = sets.select("node", F.size("shingles").alias("size"), "shingles")
-    held = held.select("node", "size", F.explode("shingles").alias("shingle"))
-    shared = lookup(held, held.groupBy("shingle").agg(F.count("*").alias("holders")).where("holders > 1"), "shingle")
-    rest = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("holders"), "shingle")).cast("bigint")
-    reach = F.floor(rest * (100 + percent) / percent) - F.col("size")
-    early = checkpoint(shared.withColumn("reach", reach).where(f"100 * reach >= {percent}L * size"))
+    commonest_first = [F.desc("holders"), "shingle"]
+    tallies = sets.select("shingles").mapInArrow(_tally, "shingle bigint, holders bigint")
+    shared = checkpoint(tallies.groupBy("shingle").agg(F.sum("holders").alias("holders")).where("holders > 1"))
+    hot = shared.where(F.col("holders") >= _HOT_FROM_HOLDERS).orderBy(*commonest_first).limit(most_hot).toArrow()
+    place = partial(_place_hot, sets.sparkSession.sparkContext.broadcast(hot), percent)
+    placed = checkpoint(sets.select("node", "shingles").mapInArrow(place, _PLACED))
+    cold = lookup(placed.where("holders IS NULL").drop("holders"), shared, "shingle")
+    behind_hot = F.col("rest") + F.row_number().over(Window.partitionBy("node").orderBy(*commonest_first))
+    ordered = placed.where("holders IS NOT NULL").unionByName(cold.withColumn("rest", behind_hot))
+    reach = F.floor(F.col("rest") * (100 + percent) / percent) - F.col("size")
+    early = checkpoint(ordered.where(f"100 * rest >= {percent} * size").withColumn("reach", reach).drop("rest"))
 
     # The smaller set of a similar pair reaches at least its own size.
     lists = early.groupBy("shingle").agg(
@@ -40,15 +63,68 @@ def hub_pairs(listed: DataFrame) -> DataFrame:
     return best.select(F.least("node", "hub").alias("node"), F.greatest("node", "hub").alias("partner"))
 
 
-def open_pairs(listed: DataFrame) -> DataFrame:
-    """Every pair that the bound allows and whose sets are not yet in one `group`, a further column of the postings.
+def open_pairs(listed: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Every pair that both bounds allow and whose sets are not yet in one `group`, a further column of the postings.
 
     The largest group of each shingle is never paired with itself, so a crowd that is already connected costs nothing.
     """
-    sizes = listed.groupBy("shingle", "group").count()
-    largest = sizes.groupBy("shingle").agg(F.max(F.struct("count", "group"))["group"].alias("largest"))
-    outsiders = checkpoint(lookup(listed, largest, "shingle").where("group != largest"))
-    others = listed.select("shingle", F.struct("node", "group", "size", "reach").alias("other"))
-    pairs = tiled_join(outsiders, others, "shingle")
-    pairs = pairs.where("group != other.group AND size <= other.reach AND other.size <= reach")
-    return pairs.select(F.least("node", "other.node").alias("node"), F.greatest("node", "other.node").alias("partner"))
+    sizes = listed.groupBy("shingle", "group").count().groupBy("shingle")
+    lists = sizes.agg(F.max(F.struct("count", "group"))["group"].alias("largest"), F.count("*").alias("groups"))
+    bitmaps = sets.select("node", "shingles").mapInArrow(_parity_bitmaps, "node bigint, bitmap array<bigint>")
+    mixed = checkpoint(lookup(listed, lists.where("groups > 1"), "shingle").join(bitmaps, "node"))
+
+    own = F.struct("node", "group", "size", "reach", "bitmap")
+    outsiders = mixed.where("group != largest").select("shingle", own.alias("a"))
+    pairs = tiled_join(outsiders, mixed.select("shingle", "largest", own.alias("b")), "shingle")
+    differing = " + ".join(f"bit_count(a.bitmap[{word}] ^ b.bitmap[{word}])" for word in range(_BITMAP_WORDS))
+    return (
+        pairs.where("(b.group = largest OR a.group < b.group) AND a.size <= b.reach AND b.size <= a.reach")
+        .where(f"{100 + percent} * ({differing}) <= {100 - percent} * (a.size + b.size)")
+        .selectExpr("least(a.node, b.node) AS node", "greatest(a.node, b.node) AS partner")
+    )
+
+
+def _sets_in(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, Ragged]]:
+    for batch in portions(batches, _PORTION_SHINGLES, lambda batch: batch["shingles"].value_lengths()):
+        lists = batch["shingles"]
+        yield batch, Ragged.of_lengths(lists.flatten().to_numpy(), lists.value_lengths().to_numpy())
+
+
+def _tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for _, sets in _sets_in(batches):
+        yield pa.record_batch(list(np.unique(sets.values, return_counts=True)), ["shingle", "holders"])
+
+
+def _place_hot(hot: Broadcast, percent: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The hot shingles that stand early enough, with the `rest` of their set from there on; and all other shingles.
+
+    These have no `holders` yet, and their `rest` counts only the hot ones.
+    """
+    hot_shingles, holders = (column.combine_chunks() for column in hot.value.columns)
+    for batch, sets in _sets_in(batches):
+        owners = np.repeat(np.arange(len(sets)), sets.lengths)
+        ranks = pc.index_in(sets.values, hot_shingles).fill_null(len(holders)).to_numpy()
+        order = np.argsort(owners * (len(holders) + 1) + ranks)
+        is_cold, sizes = ranks[order] == len(holders), sets.lengths[owners]
+        hot_counts = np.bincount(owners[~is_cold], minlength=len(sets))
+        rests = np.minimum(ranges(np.ones(len(sets), np.int64), sets.lengths), hot_counts[owners])
+        rows = np.flatnonzero(is_cold | (100 * rests >= percent * sizes))
+        yield pa.record_batch(
+            {
+                "node": batch["node"].take(owners[rows]),
+                "size": sizes[rows],
+                "shingle": sets.values[order[rows]],
+                "rest": rests[rows],
+                "holders": holders.take(pa.array(ranks[order[rows]], mask=is_cold[rows])),
+            }
+        )
+
+
+def _parity_bitmaps(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Every shingle flips one bit of its set's bitmap."""
+    for batch, sets in _sets_in(batches):
+        words = np.zeros((len(sets), _BITMAP_WORDS), np.int64)
+        owners = np.repeat(np.arange(len(sets)), sets.lengths)
+        np.bitwise_xor.at(words, (owners, (sets.values >> 6) % _BITMAP_WORDS), 1 << (sets.values & 63))
+        bitmaps = Ragged.of_lengths(words.ravel(), np.full(len(sets), _BITMAP_WORDS))
+        yield pa.record_batch({"node": batch["node"], "bitmap": bitmaps.as_list()})

@@ -50,16 +50,17 @@ def near_duplicate_groups(
     sets = first_per_group(sketches.where("n_shingles > 0"), ["digest"], [F.asc_nulls_last("doc_id"), "text_hash"])
     sets = scratch_table(sets.withColumn("node", F.monotonically_increasing_id()))
 
-    proposed = checkpoint(forest.neighbours(sets))
+    proposed = checkpoint(forest.neighbours(sets).groupBy("node", "partner").agg(F.max("depth").alias("depth")))
     involved = both_ways(proposed).where("node IS NOT NULL").groupBy("node")
     involved = involved.agg(F.bool_or(F.col("partner").isNull()).alias("crowded"))
     nodes, count = counted(sets.drop("signature").join(involved, "node"))
     whole_sets = _whole_sets(rows, for_texts(nodes.select(*ROW_KEY, "node", "crowded"), count), shingle_words)
 
-    listed = crowds.postings(whole_sets.where("crowded"), percent)
+    crowded = whole_sets.where("crowded")
+    listed = crowds.postings(crowded, percent)
     candidates = _shortlist(proposed, broadcast_if_few(nodes.select("node", "n_shingles", "crowded"), count), percent)
     passes = contract(_confirmed(candidates.union(crowds.hub_pairs(listed)), whole_sets, percent))
-    late_links = _confirmed(crowds.open_pairs(final_groups(listed, passes)), whole_sets, percent)
+    late_links = _confirmed(crowds.open_pairs(final_groups(listed, passes), crowded, percent), whole_sets, percent)
     grouped = final_groups(nodes.select("node", "digest", "doc_id"), contract(late_links, passes))
 
     names = grouped.groupBy("group").agg(F.min("doc_id").alias("linked_id"))

@@ -85,10 +85,20 @@ def test_a_crowd_of_variations_needs_one_pair_per_member(spark):
     for node in range(1, 2000):
         edits = generator.choice([5, 10, 30])
         sets.append((node, generator.sample(base, 100 - edits) + [1000 * node + own for own in range(edits)]))
-    listed = postings(small_table(spark, sets, "node bigint, shingles array<bigint>"), 85)
+    table = small_table(spark, sets, "node bigint, shingles array<bigint>")
+    listed = postings(table, 85)
+    assert set(listed.collect()) == set(postings(table, 85, most_hot=90).collect())
     links = hub_pairs(listed)
     assert set(links.collect()) == {(0, node) for node, own in sets[1:] if own[94] < 100}
-    assert open_pairs(final_groups(listed, contract(links))).count() == 0
+    assert open_pairs(final_groups(listed, contract(links)), table, 85).count() == 0
+
+
+def test_sets_made_of_the_same_few_parts_are_paired_only_with_their_likes(spark):
+    generator = random.Random(10)
+    parts = [[generator.getrandbits(63) for _ in range(40)] for _ in range(12)]
+    sets = [(node, sum(chosen, [])) for node, chosen in enumerate(combinations(parts, 5))]
+    table = small_table(spark, [*sets, (-1, sets[7][1][9:])], "node bigint, shingles array<bigint>")
+    assert set(open_pairs(final_groups(postings(table, 80), []), table, 80).collect()) == {(-1, 7)}
 
 
 def test_components_are_found_in_blocks_far_smaller_than_they_are(spark):
