@@ -65,6 +65,13 @@ def without(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
     return unpacked(_packed(docs).join(keys, ROW_KEY, "left_anti"))
 
 
+def once_each(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """One document for each row key in `wanted`. If there is none, the documents are not read."""
+    keys, count = counted(wanted.select(*ROW_KEY).distinct())
+    found = _packed(docs if count else docs.limit(0)).join(for_texts(keys, count), ROW_KEY, "left_semi")
+    return unpacked(found.dropDuplicates(ROW_KEY))
+
+
 def _packed(docs: DataFrame) -> DataFrame:
     """Inside a struct, no column of a document can clash with another table's."""
     return docs.select(F.struct("*").alias("doc"), *row_key())

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from linernotes.llm import crowds
 from linernotes.llm.batches import Ragged, portions
 from linernotes.llm.components import contract
-from linernotes.llm.corpus import ROW_KEY, for_texts, row_key, texts, without
+from linernotes.llm.corpus import ROW_KEY, for_texts, once_each, row_key, texts, without
 from linernotes.llm.lsh_forest import Forest
 from linernotes.llm.words import WHITE_SPACE, Words, as_sets, shingles
 from linernotes.operators.graphs import both_ways, final_groups
@@ -73,8 +73,10 @@ def near_duplicate_groups(
 
 
 def drop_near_duplicates(docs: DataFrame, percent: int = 80, shingle_words: int = 5) -> DataFrame:
-    """The rows that `near_duplicate_groups` keeps, unchanged and with all their columns."""
-    return without(docs, near_duplicate_groups(docs, percent, shingle_words).where(~F.col("kept")))
+    """The rows that `near_duplicate_groups` keeps, with all their columns; of rows equal in id and text, any one."""
+    copies = near_duplicate_groups(docs, percent, shingle_words).groupBy(*ROW_KEY, "kept").count()
+    surplus = checkpoint(copies.where("NOT kept OR count > 1"))
+    return without(docs, surplus).union(once_each(docs, surplus.where("kept")))
 
 
 def _whole_sets(rows: DataFrame, nodes: DataFrame, shingle_words: int) -> DataFrame:

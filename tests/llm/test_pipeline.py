@@ -40,7 +40,7 @@ def test_each_stage_takes_odd_rows_by_itself(spark, data_dir):
     docs = with_all_columns(documents(spark, rows))
     for name, stage in corpus_pipeline.STAGES[:-1]:
         result = stage(spark, docs, data_dir).collect()
-        assert len(result) == (4 if name == "quality_rules" else len(rows))
+        assert len(result) == {"quality_rules": 4, "near_dedup": len(rows) - 1}.get(name, len(rows))
         assert all(row[2:] == (None, None, None if row.text is None else len(row.text)) for row in result)
     assert corpus_pipeline.pack(spark, docs, data_dir).where("start = 0").count() == len(rows)
 
