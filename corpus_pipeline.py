@@ -27,7 +27,7 @@ def remove_common_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the smallest id of each group of documents that are 80% alike, and every document without a word.
 
-    Rows that are equal in id and text are one document, and stay or go together.
+    Of rows that are equal in id and text, at most one stays.
     """
     return as_documents(near_dedup.drop_near_duplicates(docs, percent=80, shingle_words=5))
 
