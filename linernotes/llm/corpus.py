@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linernotes.operators.joins import MAX_BROADCAST_ROWS
+from linernotes.operators.sieve import matching, unmatched
 from linernotes.scratch import counted
 from linernotes.sources.datasets import shared_out
 
@@ -40,11 +40,6 @@ def row_key() -> list[Column]:
     ]
 
 
-def for_texts(keys: DataFrame, count: int) -> DataFrame:
-    """Prepare `count` narrow rows for a join with texts: few spare the texts a shuffle, and more at least a sort."""
-    return keys.hint("broadcast" if count <= MAX_BROADCAST_ROWS else "shuffle_hash")
-
-
 def beside(docs: DataFrame, findings: DataFrame) -> DataFrame:
     """Every document, as the struct `doc`, with its `findings`, of which there is at most one row per row key.
 
@@ -60,15 +55,14 @@ def unpacked(rows: DataFrame, /, **results: Column) -> DataFrame:
 
 
 def without(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
-    """The documents whose row key is not in `unwanted`. Texts are shuffled only if the keys are too many to send."""
-    keys = for_texts(*counted(unwanted.select(*ROW_KEY).distinct()))
-    return unpacked(_packed(docs).join(keys, ROW_KEY, "left_anti"))
+    """The documents whose row key is not in `unwanted`. The keys go to the texts, so that these can stay in place."""
+    return unpacked(unmatched(_packed(docs), *counted(unwanted.select(*ROW_KEY).distinct()), *ROW_KEY))
 
 
 def once_each(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     """One document for each row key in `wanted`. If there is none, the documents are not read."""
     keys, count = counted(wanted.select(*ROW_KEY).distinct())
-    found = _packed(docs if count else docs.limit(0)).join(for_texts(keys, count), ROW_KEY, "left_semi")
+    found = matching(_packed(docs if count else docs.limit(0)), keys, count, *ROW_KEY)
     return unpacked(found.dropDuplicates(ROW_KEY))
 
 

@@ -12,12 +12,13 @@ from pyspark.sql import functions as F
 from linernotes.llm import crowds
 from linernotes.llm.batches import Ragged, portions
 from linernotes.llm.components import contract
-from linernotes.llm.corpus import ROW_KEY, for_texts, once_each, row_key, texts, without
+from linernotes.llm.corpus import ROW_KEY, once_each, row_key, texts, without
 from linernotes.llm.lsh_forest import Forest
 from linernotes.llm.words import WHITE_SPACE, Words, as_sets, shingles
 from linernotes.operators.graphs import both_ways, final_groups
 from linernotes.operators.joins import broadcast_if_few, lookup
 from linernotes.operators.ordering import first_per_group
+from linernotes.operators.sieve import matching
 from linernotes.scratch import checkpoint, counted, scratch_table
 
 _SKETCHES = "doc_id bigint, doc_key bigint, text_hash bigint, n_shingles bigint, digest binary, signature binary"
@@ -54,7 +55,7 @@ def near_duplicate_groups(
     involved = both_ways(proposed).where("node IS NOT NULL").groupBy("node")
     involved = involved.agg(F.bool_or(F.col("partner").isNull()).alias("crowded"))
     nodes, count = counted(sets.drop("signature").join(involved, "node"))
-    whole_sets = _whole_sets(rows, for_texts(nodes.select(*ROW_KEY, "node", "crowded"), count), shingle_words)
+    whole_sets = _whole_sets(matching(rows, nodes.select(*ROW_KEY, "node", "crowded"), count, *ROW_KEY), shingle_words)
 
     crowded = whole_sets.where("crowded")
     listed = crowds.postings(crowded, percent)
@@ -79,9 +80,9 @@ def drop_near_duplicates(docs: DataFrame, percent: int = 80, shingle_words: int
     return without(docs, surplus).union(once_each(docs, surplus.where("kept")))
 
 
-def _whole_sets(rows: DataFrame, nodes: DataFrame, shingle_words: int) -> DataFrame:
+def _whole_sets(nodes: DataFrame, shingle_words: int) -> DataFrame:
     """The `shingles` of these nodes. Reading their texts again costs less than storing the sets of all documents."""
-    own = rows.join(nodes, ROW_KEY).select("node", "crowded", "text").dropDuplicates(["node"])
+    own = nodes.select("node", "crowded", "text").dropDuplicates(["node"])
     schema = "node bigint, crowded boolean, shingles array<bigint>"
     return scratch_table(own.mapInArrow(partial(_list_shingles, shingle_words), schema))
 
