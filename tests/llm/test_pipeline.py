@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from linernotes.operators.columns import small_table
 from linernotes.scratch import scratch_table
+from tests.cluster import losing_executors
 from tests.llm.made_up import ODD_ROWS, documents, ids_of, prose
 
 ITEM = prose("exam question", 25)
@@ -50,3 +51,17 @@ def test_an_empty_table_stays_empty(spark, data_dir):
     for _, stage in corpus_pipeline.STAGES:
         docs = scratch_table(stage(spark, docs, data_dir))
     assert docs.collect() == []
+
+
+def test_lost_executors_neither_lose_nor_double_an_id(spark, data_dir, encode):
+    bodies = [f"{prose(n % 20, 200, line_words=200)} copy{n}." for n in range(60)]
+    rows = [*((n, f"{body}\n{FOOTER}") for n, body in enumerate(bodies)), (60, f"{prose(60)} {ITEM}")]
+    with_all_columns(documents(spark, rows)).write.parquet(f"{data_dir}/documents.parquet")
+    with losing_executors(spark) as hit:
+        pieces = corpus_pipeline.run(spark, data_dir).collect()
+    packed, position = defaultdict(list), 0
+    for piece in sorted(pieces, key=lambda piece: (piece.sequence_id, piece.offset)):
+        assert (piece.sequence_id, piece.offset) == divmod(position, 1024)
+        packed[piece.doc_id] += ids_of(piece.ids)
+        position += piece.length
+    assert hit and packed == {doc_id: encode(body) + [0] for doc_id, body in enumerate(bodies[:20])}
