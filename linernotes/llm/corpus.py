@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linernotes.operators.sieve import matching, unmatched
+from linernotes.operators.sieve import annotated, matching, unmatched
 from linernotes.scratch import counted
 from linernotes.sources.datasets import shared_out
 
@@ -43,9 +43,9 @@ def row_key() -> list[Column]:
 def beside(docs: DataFrame, findings: DataFrame) -> DataFrame:
     """Every document, as the struct `doc`, with its `findings`, of which there is at most one row per row key.
 
-    The findings are much the smaller side, and hashing them spares sorting the texts.
+    Texts without findings stay in place, and the others are shuffled but not sorted.
     """
-    return _packed(docs).join(findings.hint("shuffle_hash"), ROW_KEY, "left")
+    return annotated(_packed(docs), *counted(findings), *ROW_KEY)
 
 
 def unpacked(rows: DataFrame, /, **results: Column) -> DataFrame:
