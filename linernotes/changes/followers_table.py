@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linernotes.operators.columns import no_rows, union_all
-from linernotes.operators.joins import broadcast_if_few, having
+from linernotes.operators.joins import having
+from linernotes.operators.sieve import matching
 from linernotes.plans.views import TRACK_FOLLOWERS
 from linernotes.schemas import TRACK_ARTISTS
 from linernotes.scratch import checkpoint, counted
@@ -41,12 +42,13 @@ def refresh(warehouse: Warehouse) -> DataFrame:
 
     *changed_tracks, changed_artists = changed
     by_artist = having(warehouse.rows(TRACK_ARTISTS), changed_artists.distinct(), "ArtistId").select("TrackId")
-    touched = broadcast_if_few(*counted(union_all([*changed_tracks, by_artist]).distinct()))
+    touched, count = counted(union_all([*changed_tracks, by_artist]).distinct())
     catalogue = warehouse.catalogue()
-    tracks, links = (having(rows, touched, "TrackId") for rows in (catalogue.tracks, catalogue.track_artists))
+    tables = catalogue.tracks, catalogue.track_artists, before
+    tracks, links, stale = (matching(rows, touched, count, "TrackId") for rows in tables)
     fresh = checkpoint(TRACK_FOLLOWERS.over(tracks, links, catalogue.artists))
     warehouse.apply(warehouse.track_followers.replacing(touched, fresh) | Update(marks=revisions))
-    return _difference(having(before, touched, "TrackId"), fresh)
+    return _difference(stale, fresh)
 
 
 def _revisions(warehouse: Warehouse) -> dict[str, int]:

@@ -7,8 +7,9 @@ A message either deletes an id or carries its whole new record. Messages come la
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from linernotes.operators.joins import broadcast_if_few, having, lookup
+from linernotes.operators.joins import lookup
 from linernotes.operators.ordering import last_per_key
+from linernotes.operators.sieve import matching
 from linernotes.plans import staging
 from linernotes.schemas import ID_LENGTH
 
@@ -38,9 +39,9 @@ def deciding(staged: DataFrame, key: str) -> DataFrame:
 def news(staged: DataFrame, count: int, applied: DataFrame, key: str) -> DataFrame:
     """The deciding ones of `count` staged messages that are later than every message already applied to their key.
 
-    The keys of a small batch are sent to the applied messages, so these are scanned but not shuffled.
+    The keys of a batch are sent to the applied messages, so these are scanned but not shuffled.
     """
-    version, keys = F.struct(*VERSION), broadcast_if_few(staged.select(key).distinct(), count)
-    latest = having(applied, keys, key).groupBy(key).agg(F.max(version).alias("applied"))
+    version, keys = F.struct(*VERSION), staged.select(key).distinct()
+    latest = matching(applied, keys, count, key).groupBy(key).agg(F.max(version).alias("applied"))
     compared = lookup(deciding(staged, key), latest, key, "left")
     return compared.where(F.col("applied").isNull() | (version > F.col("applied"))).drop("applied")

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linernotes import filesystem
+from linernotes.operators.sieve import annotated
 from linernotes.sinks.store import TableStore, Update, append_level
 
 # Settling is due when the log has this many bytes, and this share of the table's. A key is a small part of its row.
@@ -40,11 +41,16 @@ class KeyedTable:
         return not self.store.folders(self.log)
 
     def rows(self) -> DataFrame:
-        stored = self.stored_rows()
-        if not self.is_settled:
-            outdated = (F.col(self.key) == F.col("replaced")) & (F.coalesce("revision", F.lit(0)) < F.col("by"))
-            stored = stored.join(self._logged().toDF("replaced", "by"), outdated, "left_anti")
-        return stored.drop("revision")
+        """The rows that hold now. Spark broadcasts a small log by itself; a large one is sent as a filter."""
+        stored, is_older = self.stored_rows(), F.coalesce("revision", F.lit(0)) < F.coalesce("by", F.lit(0))
+        if self.is_settled:
+            return stored.drop("revision")
+        logged = self._logged()
+        if self._bytes(self.log) <= _LARGE_LOG_BYTES:
+            outdated = (F.col(self.key) == F.col("replaced")) & is_older
+            return stored.join(logged.toDF("replaced", "by"), outdated, "left_anti").drop("revision")
+        latest = logged.groupBy(self.key).agg(F.max("revision").alias("by"))
+        return annotated(stored, latest, logged.count(), self.key).where(~is_older).drop("revision", "by")
 
     def stored_rows(self) -> DataFrame:
         """The outdated rows as well. Those that a change has added have its `revision`."""

@@ -11,6 +11,7 @@ from linernotes.changes import messages
 from linernotes.operators.columns import union_all
 from linernotes.operators.joins import broadcast_if_few, having, lacking
 from linernotes.operators.ordering import last_per_key
+from linernotes.operators.sieve import matching
 from linernotes.plans.staging import stage_tracks
 from linernotes.schemas import TRACKS
 from linernotes.scratch import counted
@@ -52,7 +53,7 @@ def _update_for(staged: DataFrame, store: TableStore) -> Update:
     open_years = [row.ReleaseYear for row in having(leaders, changed, "TrackId").collect()]
     is_open = F.col("ReleaseYear").isin(open_years)
     contenders = union_all([leaders.select(*_COLUMNS), _tracks(start.where(is_open), log).where(is_open)])
-    replaced = _tracks(having(start, changed, "TrackId"), having(log, changed, "TrackId"))
+    replaced = _tracks(*[matching(rows, news.select("TrackId"), count, "TrackId") for rows in (start, log)])
     evidence = [
         lacking(contenders, changed, "TrackId"),
         leaders.select("ReleaseYear", "track_rows"),

@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from linernotes.operators.joins import broadcast_if_few, having, lacking
+from linernotes.operators.joins import broadcast_if_few, lacking
+from linernotes.operators.sieve import matching
 from linernotes.scratch import checkpoint, measured, scratch_scope
 from linernotes.sinks.store import TableStore, Update
 
@@ -58,11 +59,12 @@ def first_seen(batch: DataFrame, store: TableStore, table: str, key: str = "mess
     """One row per key of a batch that no earlier batch had, and the update that notes those keys in `table`.
 
     Copies are merged before the shuffle, which streaming `dropDuplicates` does not do. Only the batch's range of keys
-    is looked up, so as long as keys mostly rise, Parquet statistics skip nearly all of the history.
+    is looked up, so as long as keys mostly rise, Parquet statistics skip nearly all of the history. The rest of it is
+    sieved where it lies.
     """
     rows, keys = measured(batch.dropDuplicates([key]), low=F.min(key), high=F.max(key), count=F.count(key))
     if store.folders(table):
         seen = store.read(table, rows.select(key).schema.toDDL()).where(F.col(key).between(keys["low"], keys["high"]))
-        again = having(seen, broadcast_if_few(rows.select(key), keys["count"]), key)
+        again = matching(seen, rows.select(key), keys["count"], key)
         rows = checkpoint(lacking(rows, broadcast_if_few(again, keys["count"]), key))
     return rows, Update(append={table: rows.select(key)})

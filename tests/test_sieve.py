@@ -5,6 +5,9 @@ import pytest
 from linernotes.operators.joins import MAX_BROADCAST_ROWS
 from linernotes.operators.sieve import MAX_SIEVED_KEYS, annotated, matching, unmatched
 from linernotes.scratch import scratch_table
+from linernotes.sinks import keyed
+from linernotes.sinks.store import TableStore
+from linernotes.streaming.runner import first_seen
 from tests.cluster import rows_shuffled_with
 
 
@@ -36,3 +39,30 @@ def test_with_too_many_keys_to_send_hardly_a_row_without_one_is_shuffled(spark,
     result = pick(rows, spark.range(0, 10 * count, 10), count, "id")
     assert len(result.collect()) == expected
     assert 10_000 <= rows_shuffled_with(result, "payload") < 11_000
+
+
+def test_a_table_with_a_large_log_is_read_without_shuffling_its_untouched_rows(spark, tmp_path, monkeypatch):
+    def versions(ids, payload):
+        return spark.range(ids.start, ids.stop).selectExpr("string(id) AS key", f"'{payload}' AS payload")
+
+    table = keyed.KeyedTable(TableStore(spark, str(tmp_path)), "Rows", "key string, payload string", "key")
+    table.store.apply(table.replacing_all(versions(range(5000), "old")))
+    table.store.apply(table.replacing(versions(range(100), ""), versions(range(60), "new")))
+    table.store.apply(table.replacing(versions(range(20), ""), versions(range(10), "newer")))
+    held = {"newer": range(10), "new": range(20, 60), "old": range(100, 5000)}
+    expected = Counter((str(key), payload) for payload, keys in held.items() for key in keys)
+    assert Counter(table.rows().collect()) == expected
+    monkeypatch.setattr(keyed, "_LARGE_LOG_BYTES", 0)
+    rows = table.rows()
+    assert Counter(rows.collect()) == expected
+    assert 170 <= rows_shuffled_with(rows, "payload") < 300
+
+
+def test_a_batch_too_large_to_send_is_still_told_from_the_history(spark, tmp_path):
+    def digests(start, stop):
+        return spark.range(start, stop).selectExpr("id", "md5(string(id)) AS digest")
+
+    store = TableStore(spark, str(tmp_path))
+    store.apply(first_seen(digests(0, 50_000), store, "Seen", "digest")[1])
+    new, _ = first_seen(digests(40_000, 50_000 + MAX_BROADCAST_ROWS), store, "Seen", "digest")
+    assert new.selectExpr("min(id)", "count(*)").first() == (50_000, MAX_BROADCAST_ROWS)
