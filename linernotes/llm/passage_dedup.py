@@ -14,7 +14,8 @@ from linernotes.llm.batches import Ragged, distinct, portions, ranges
 from linernotes.llm.corpus import ROW_KEY, beside, row_key, unpacked
 from linernotes.llm.words import PUNCTUATION_AND_SPACE, Words, window_hashes
 from linernotes.operators.joins import lookup
-from linernotes.scratch import scratch_table
+from linernotes.operators.sieve import matching
+from linernotes.scratch import counted, scratch_table
 
 # How many line breaks between two words end a unit of each kind.
 _LINE_BREAKS = {"line": 1, "paragraph": 2}
@@ -51,10 +52,11 @@ def remove_repeated_passages(
     splitter = _Splitter(_LINE_BREAKS[unit], min_words, passage_words)
     units = scratch_table(docs.select(rank.alias("rank"), *row_key(), "text").mapInArrow(splitter.units, _UNITS))
 
-    firsts = units.groupBy("digest").agg(
-        F.min(F.struct(*_RANKING, "start", "stop")).alias("first"), F.count("*").alias("copies")
-    )
-    repeated = lookup(units, firsts.where("copies > 1").drop("copies"), "digest")
+    # Most units occur once, and of those nothing but the digest is shuffled.
+    digests, count = counted(units.groupBy("digest").count().where("count > 1").select("digest"))
+    copies = scratch_table(matching(units, digests, count, "digest"))
+    firsts = copies.groupBy("digest").agg(F.min(F.struct(*_RANKING, "start", "stop")).alias("first"))
+    repeated = lookup(copies, firsts, "digest")
     # In the document that keeps a unit, a repeat must begin behind it, or cutting the repeat would damage it.
     elsewhere = (F.col("doc_key") != F.col("first.doc_key")) | (F.col("text_hash") != F.col("first.text_hash"))
     later = repeated.where(elsewhere | (F.col("start") >= F.col("first.stop")))
