@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from linernotes.operators import sieve
 from linernotes.operators.columns import small_table
 from linernotes.scratch import scratch_table
 from tests.cluster import losing_executors
@@ -24,10 +25,12 @@ def with_all_columns(docs):
     return docs.withColumns({"lang": nothing, "source": nothing, "n_chars": nothing.cast("bigint")})
 
 
-def test_the_decisions_of_every_stage_reach_the_sequences(spark, data_dir, encode):
+@pytest.mark.parametrize("most_sent", [sieve.MAX_BROADCAST_ROWS, 1], ids=["keys sent", "keys sieved"])
+def test_the_decisions_of_every_stage_reach_the_sequences(spark, data_dir, encode, monkeypatch, most_sent):
+    monkeypatch.setattr(sieve, "MAX_BROADCAST_ROWS", most_sent)
     rows = [(n, f"Home | News | Shop\n{prose(n, 200)}\n{FOOTER}") for n in (1, 2, 3)]
     rows += [(4, prose(1, 200).replace(".", " too.", 1)), (5, f"{prose(5)} {ITEM}")]
-    rows += [(6, "buy!! " * 99), (None, prose(7))]
+    rows += [(6, "buy!! " * 99), (None, prose(7)), (8, prose(2, 200)), (9, f"{ITEM} {prose(9)}")]
     with_all_columns(documents(spark, rows + ODD_ROWS)).write.parquet(f"{data_dir}/documents.parquet")
     packed = defaultdict(list)
     for piece in corpus_pipeline.run(spark, data_dir).orderBy("start").collect():
