@@ -11,7 +11,7 @@ name. The result is read as the odds that the two are one act.
 Matches chain, so an act is a connected group of ids. Its surviving id is the one with the most followers.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from linernotes.functions.aggregates import row_count, set_fingerprint
@@ -19,10 +19,10 @@ from linernotes.functions.dates import decade
 from linernotes.functions.text import plain_name
 from linernotes.operators.columns import union_all
 from linernotes.operators.graphs import both_ways, connected_groups
-from linernotes.operators.joins import having, lookup, tiled_join
+from linernotes.operators.joins import having, lacking, lookup, tiled_join
 from linernotes.plans.catalogue import Catalogue
 from linernotes.quality.artist_names import one_edit_apart
-from linernotes.scratch import checkpoint, counted, measured
+from linernotes.scratch import checkpoint, counted, measured, scratch_table
 
 # Plain names that stand for no act in particular.
 PLACEHOLDER_NAMES = ("", "n/a", "null", "unknown", "unknown artist", "various", "various artists")
@@ -31,15 +31,16 @@ _DOUBTFUL_LENGTH = 6
 # Shares of the whole are taken as if it had this many more entries, since in a small catalogue nothing looks rare.
 _UNSEEN = 1000
 LEAST_ODDS = 20.0
+# A bound is summed in another order than the odds, and must not fall below them by rounding.
+_ROUNDING = 1e-6
 
 
 def resolve(catalogue: Catalogue, least_odds: float = LEAST_ODDS) -> DataFrame:
     """Per stored artist: the `surviving_id` and name of its act, and the number of ids that the act has."""
     name = plain_name(F.col("ArtistName")).alias("name")
     artists = checkpoint(catalogue.current_artists.select("ArtistId", "ArtistName", "Followers", name))
-    pairs = match_odds(artists.where(~F.col("name").isin(*PLACEHOLDER_NAMES)), catalogue)
-    links = checkpoint(both_ways(pairs.where(F.col("odds") >= least_odds).drop("odds")))
-    members = connected_groups(artists.withColumnRenamed("ArtistId", "node"), links)
+    pairs = match_odds(artists.where(~F.col("name").isin(*PLACEHOLDER_NAMES)), catalogue, least_odds)
+    members = _grouped(artists, pairs, least_odds)
 
     standing = F.struct((-F.col("Followers").cast("bigint")).alias("obscurity"), "node", "ArtistName")
     acts = members.groupBy("group").agg(F.min(standing).alias("survivor"), row_count().alias("group_size"))
@@ -52,10 +53,12 @@ def resolve(catalogue: Catalogue, least_odds: float = LEAST_ODDS) -> DataFrame:
     )
 
 
-def match_odds(artists: DataFrame, catalogue: Catalogue) -> DataFrame:
+def match_odds(artists: DataFrame, catalogue: Catalogue, least_odds: float = LEAST_ODDS) -> DataFrame:
     """The `odds` that the ids `node` and `partner` are one act, for artists with an `ArtistId` and a plain `name`.
 
-    Each id is compared, clue by clue, with the id of a like name that has most of that clue, and not with all of them.
+    A pair is scored on all its common clues, and left out only if it is below `least_odds` or other pairs that reach
+    them connect it. So the acts are those that scoring every pair would give. Each id first meets the `keeper` of each
+    of its clues, the id of a like name that has most of it, and then the ids that could still add to its act.
     """
     names = checkpoint(artists.groupBy("name").agg(row_count().alias("bearers")))
     length = F.greatest(F.length("a.name"), F.length("b.name"))
@@ -67,14 +70,78 @@ def match_odds(artists: DataFrame, catalogue: Catalogue) -> DataFrame:
     suspects = checkpoint(having(artists, doubtful, "name").select("ArtistId", "name"))
 
     credits = checkpoint(catalogue.credited_tracks("ReleaseYear"))
-    clues = checkpoint(union_all([_scenes(suspects, credits, catalogue.genres), *_company(suspects, credits)]))
+    clues = scratch_table(union_all([_scenes(suspects, credits, catalogue.genres), *_company(suspects, credits)]))
     keepers = clues.groupBy(F.col("name").alias("other"), "clue")
-    keepers = keepers.agg(F.max(F.struct("share", "ArtistId", "is_own")).alias("keeper"))
+    keepers = keepers.agg(F.max(F.struct("share", "ArtistId")).alias("keeper"), row_count().alias("holders"))
     ties = lookup(tiled_join(clues, alike, "name"), keepers, ["other", "clue"]).where("ArtistId != keeper.ArtistId")
-    worth = F.expr("prior * (times - int(is_own) - int(keeper.is_own)) * share * keeper.share / commonness")
-    ends = "ArtistId", "keeper.ArtistId"
-    pairs = ties.groupBy(F.least(*ends).alias("node"), F.greatest(*ends).alias("partner"))
-    return pairs.agg(F.sum(worth).alias("odds"))
+    ties = scratch_table(ties)
+    first = scratch_table(_scored(_pairs(ties, "keeper.ArtistId"), clues))
+
+    leads, count = counted(_leads(ties, least_odds))
+    if count == 0:
+        return first
+    groups = _grouped(suspects, first, least_odds).selectExpr("node AS ArtistId", "group")
+    further = lacking(_open_pairs(leads, clues, groups), first, "node", "partner")
+    return scratch_table(first.union(_scored(further, clues)))
+
+
+def _grouped(artists: DataFrame, pairs: DataFrame, least_odds: float) -> DataFrame:
+    """Each artist as a `node`, with the `group` into which the pairs of at least `least_odds` connect it."""
+    links = checkpoint(both_ways(pairs.where(F.col("odds") >= least_odds).drop("odds")))
+    return connected_groups(artists.withColumnRenamed("ArtistId", "node"), links)
+
+
+def _pairs(rows: DataFrame, partner: str) -> DataFrame:
+    ends = "ArtistId", partner
+    return rows.select(F.least(*ends).alias("node"), F.greatest(*ends).alias("partner"), "prior").distinct()
+
+
+def _scored(pairs: DataFrame, clues: DataFrame) -> DataFrame:
+    """The `odds` of each pair. The clues of the id that has fewer are looked up among those of the other."""
+    for end in ("node", "partner"):
+        sizes = clues.groupBy(F.col("ArtistId").alias(end)).agg(row_count().alias(f"{end}_clues"))
+        pairs = lookup(pairs, sizes, end)
+    ends = F.expr("if(node_clues <= partner_clues, array(node, partner), array(partner, node))")
+    pairs = checkpoint(pairs.select("node", "partner", "prior", ends[0].alias("ArtistId"), ends[1].alias("larger")))
+    theirs = clues.selectExpr("ArtistId AS larger", "clue", "struct(share, is_own) AS their")
+    common = lookup(tiled_join(pairs, clues.drop("name"), "ArtistId"), theirs, ["larger", "clue"])
+    worth = F.expr("prior * (times - int(is_own) - int(their.is_own)) * share * their.share / commonness")
+    return common.groupBy("node", "partner").agg(F.sum(worth).alias("odds"))
+
+
+def _leads(ties: DataFrame, least_odds: float) -> DataFrame:
+    """The clues of which an id must share one to reach `least_odds` with an id of the `other` name that it has not met.
+
+    Such a pair has no clue in common that only the id and the keeper hold, and none at a larger share than the
+    keeper's. The clues that are worth least for their number of holders are left out, as long as all of them together
+    stay below `least_odds` even at that share. This is a prefix filter (Bayardo and others, 2007), and loses no match.
+    """
+    most = F.expr("prior * (times - int(is_own)) * share * keeper.share / commonness")
+    weakest_first = Window.partitionBy("ArtistId", "other").orderBy(most / F.col("holders"), "clue")
+    bounded = ties.where("holders > 1 + int(name = other)").withColumn("bound", F.sum(most).over(weakest_first))
+    return bounded.where(F.col("bound") * (1 + _ROUNDING) >= least_odds).select("ArtistId", "other", "clue", "prior")
+
+
+def _open_pairs(leads: DataFrame, clues: DataFrame, groups: DataFrame) -> DataFrame:
+    """Each id with all holders of its leads that are in another `group`.
+
+    The largest group among a clue's holders is never paired with itself, so an act that is connected costs nothing.
+    """
+    holders = clues.selectExpr("ArtistId", "name AS other", "clue")
+    holders = having(holders, leads.select("other", "clue").distinct(), "other", "clue")
+    holders = checkpoint(lookup(holders, groups, "ArtistId"))
+    sizes = holders.groupBy("other", "clue", "group").count().groupBy("other", "clue")
+    largest = sizes.agg(F.max(F.struct("count", "group"))["group"].alias("largest"))
+
+    # Leads of the largest group go to a meeting of their own, to which only the holders outside it come.
+    meeting = F.struct("other", "clue", "of_largest").alias("meeting")
+    leads = lookup(lookup(leads, groups, "ArtistId"), largest, ["other", "clue"])
+    leads = leads.withColumn("of_largest", F.expr("group <=> largest")).select(meeting, "ArtistId", "group", "prior")
+    attended = F.explode(F.expr("if(group = largest, array(false), array(false, true))"))
+    holders = lookup(holders, largest, ["other", "clue"]).withColumn("of_largest", attended)
+    holders = holders.select(meeting, F.struct("ArtistId", "group").alias("holder"))
+    met = tiled_join(checkpoint(leads), checkpoint(holders), "meeting")
+    return _pairs(met.where("group != holder.group"), "holder.ArtistId")
 
 
 def _shares(rows: DataFrame, suspects: DataFrame, value: str, unseen: int = _UNSEEN) -> DataFrame:

@@ -77,6 +77,49 @@ def test_the_odds_of_a_match_fall_smoothly_with_cast_size_and_rise_with_name_len
     assert all(1 < after / before < 3 for before, after in zip(odds[6:], odds[7:]))
 
 
+def acts_by_genres(spark, folder, ids):
+    """The acts found among ids, each given with its name and genres, that have one solo track each in the same year."""
+    artists = [artist(own, *genres, name=name) for own, (name, genres) in ids.items()]
+    data_dir = write_datasets(folder, raw_tracks=[track(f"by {own}", own) for own in ids], raw_artists=artists)
+    acts = defaultdict(set)
+    for row in tuples(queries.resolve_duplicate_artists(spark, data_dir)):
+        acts[row[2]].add(row[0])
+    return set(map(frozenset, acts.values()))
+
+
+def test_clues_add_up_although_namesakes_have_more_of_each(spark, tmp_path):
+    # Either genre is worth 12.5 between a and b, and 18.8 between one of them and the namesake that has more of it.
+    ids = {
+        "a": ("The Larks", ["folk", "jazz", "ska"]),
+        "b": ("The Larks", ["folk", "jazz", "dub"]),
+        "c": ("The Larks", ["folk", "soul"]),
+        "d": ("The Larks", ["jazz", "funk"]),
+    }
+    assert acts_by_genres(spark, tmp_path, ids) == {frozenset("ab"), frozenset("c"), frozenset("d")}
+
+
+def test_acts_of_many_ids_are_those_that_scoring_every_pair_gives(spark, tmp_path):
+    # Made-up damage: each act is split over 15 ids, a third of them misspelt, that have a few of its genres each.
+    chance, ids = random.Random(3), {}
+    for act, number in product("abcdefghijkl", range(15)):
+        genres = chance.sample([f"{act}{genre}" for genre in range(14)], chance.randint(1, 4))
+        ids[f"{act}{number}"] = (act * 12 + "x" * (number % 3 == 0), genres)
+    ids["bystander"] = ("Bystander", [f"other{genre}" for genre in range(2500)])
+    tags = Counter(genre for _, genres in ids.values() for genre in genres)
+    bearers = Counter(name for name, _ in ids.values())
+
+    acts = {own: frozenset([own]) for own in ids}
+    for (first, (name, genres)), (second, (other, theirs)) in combinations(ids.items(), 2):
+        rarity = sum((tags.total() + 1000) / tags[genre] for genre in set(genres) & set(theirs))
+        if rarity and edit_distance(name, other) <= 1:
+            trust = 1 if name == other else 1 / (1 + (6 / 13) ** 4)
+            rivals = sum(bearers[spelling] for spelling in {name, other}) - 1
+            if trust / rivals * rarity / len(genres) / len(theirs) >= duplicate_artists.LEAST_ODDS:
+                acts |= dict.fromkeys(merged := acts[first] | acts[second], merged)
+    assert max(map(len, acts.values())) >= 10
+    assert acts_by_genres(spark, tmp_path, ids) == set(acts.values())
+
+
 def test_planted_duplicates_are_found_and_planted_namesakes_are_not(spark, sample_dir, tmp_path):
     tracks, artists = (pq.read_table(f"{sample_dir}/raw_{name}.parquet").to_pylist() for name in ("tracks", "artists"))
     output, chance = Counter(row["ArtistId"] for row in defined(sample_dir, "credits")), random.Random(6)
