@@ -2,6 +2,7 @@
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -37,8 +38,8 @@ def remove_repeated_passages(
     The units are a text's lines or paragraphs of at least `min_words` words, compared without case, ASCII punctuation
     and spacing. A passage pasted into the middle of a line changes that line, so there are inner units as well: runs
     of `min_words` words that begin at places which the words themselves choose. Any two copies of a passage of
-    `passage_words` words share one; at either end, up to `passage_words - min_words` of its words may stay. With
-    `passage_words=None` there are only whole units.
+    `passage_words` words share one, and the cut is extended from there to the passage's first and last word. With
+    `passage_words=None` there are only whole units, and cuts are not extended.
 
     A unit stays where it ranks first: by the number `rank`, if given, with nulls last; then by `doc_id`, with nulls
     first; then by place. Units are known by 64-bit digests, so among 10^12 units, one in 10^7 is mistaken for another.
@@ -55,11 +56,8 @@ def remove_repeated_passages(
     # Most units occur once, and of those nothing but the digest is shuffled.
     digests, count = counted(units.groupBy("digest").count().where("count > 1").select("digest"))
     copies = scratch_table(matching(units, digests, count, "digest"))
-    firsts = copies.groupBy("digest").agg(F.min(F.struct(*_RANKING, "start", "stop")).alias("first"))
-    repeated = lookup(copies, firsts, "digest")
-    # In the document that keeps a unit, a repeat must begin behind it, or cutting the repeat would damage it.
-    elsewhere = (F.col("doc_key") != F.col("first.doc_key")) | (F.col("text_hash") != F.col("first.text_hash"))
-    later = repeated.where(elsewhere | (F.col("start") >= F.col("first.stop")))
+    ranked = _ranked(copies, copies)
+    later = (_extended(docs, ranked, splitter) if splitter.reach else ranked).where("is_later")
     spans = later.groupBy(*ROW_KEY).agg(F.collect_set(F.struct("start", "stop")).alias("spans"))
 
     cut = F.arrow_udf(_cut_texts, _CUT)(F.when(F.col("spans").isNotNull(), F.col("doc.text")), "spans")
@@ -67,28 +65,69 @@ def remove_repeated_passages(
     return unpacked(rows, text=F.coalesce("cut.text", "doc.text"), removed=F.col("cut.removed"))
 
 
+def _ranked(units: DataFrame, copies: DataFrame) -> DataFrame:
+    """The `units`, and whether each `is_later` than the first of the `copies` that have its digest."""
+    firsts = copies.groupBy("digest").agg(F.min(F.struct(*_RANKING, "start", "stop")).alias("first"))
+    # In the document that keeps a unit, a repeat must begin behind it, or cutting the repeat would damage it.
+    elsewhere = (F.col("doc_key") != F.col("first.doc_key")) | (F.col("text_hash") != F.col("first.text_hash"))
+    return lookup(units, firsts, "digest").withColumn("is_later", elsewhere | (F.col("start") >= F.col("first.stop")))
+
+
+def _extended(docs: DataFrame, ranked: DataFrame, splitter: "_Splitter") -> DataFrame:
+    """The places of the `ranked` units, and those of the runs that reach beyond the ends of their cuts, ranked too.
+
+    In every copy of a passage, each run lies within reach of a repeated unit. So the runs at a cut's ends are ranked
+    among the runs around all such units: the copy that shares most with a text need not be the one that keeps the unit.
+    """
+    place = ["start", "stop", "is_later"]
+    marks = ranked.groupBy(*ROW_KEY).agg(F.min("rank").alias("rank"), F.collect_set(F.struct(*place)).alias("units"))
+    marked = beside(docs.select("doc_id", "text"), marks).where("units IS NOT NULL")
+    marked = scratch_table(marked.select(*_RANKING, "doc.text", "units"))
+    ends = scratch_table(marked.mapInArrow(partial(splitter.runs_around, only_ends=True), _UNITS))
+    digests, count = counted(ends.select("digest").distinct())
+    copies = matching(marked.mapInArrow(splitter.runs_around, _UNITS), digests, count, "digest")
+    return marked.select(*ROW_KEY, F.inline("units")).unionByName(_ranked(ends, copies).select(*ROW_KEY, *place))
+
+
 @dataclass(frozen=True)
 class _Splitter:
     line_breaks: int
     min_words: int
     passage_words: int | None
 
+    @property
+    def reach(self) -> int:
+        """How many words a repeated passage can have before its first shared unit, or behind its last."""
+        return self.passage_words - self.min_words if self.passage_words else 0
+
     def units(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """A unit reaches from its first word up to the next word after it, or to the end of the text."""
         for batch in portions(batches):
-            # Lower-casing keeps the number of code points, so offsets into this text are offsets into the original.
-            utf8 = Ragged.of_texts(pc.utf8_lower(batch["text"]))
-            words = Words.of(utf8, PUNCTUATION_AND_SPACE)
-            hashes = words.hashes()
-            found = [self._whole_units(utf8, words.starts, hashes)]
+            utf8, word_starts, hashes = _split(batch)
+            found = [self._whole_units(utf8, word_starts, hashes)]
             if self.passage_words:
                 found.append(self._inner_units(hashes))
-            firsts, nexts, digests = map(np.concatenate, zip(*found))
-            owners = hashes.owners(firsts)
-            stops = np.minimum(np.append(words.starts, len(utf8.values))[nexts], utf8.bounds[owners + 1])
-            origin, start, stop = _in_code_points(utf8.values, utf8.bounds[owners], words.starts[firsts], stops)
-            columns = {"start": start - origin, "stop": stop - origin, "digest": digests.view(np.int64)}
-            yield pa.record_batch({name: batch[name].take(owners) for name in _RANKING} | columns)
+            yield _as_units(batch, utf8, word_starts, *map(np.concatenate, zip(*found)))
+
+    def runs_around(self, batches: Iterator[pa.RecordBatch], only_ends: bool = False) -> Iterator[pa.RecordBatch]:
+        """Every run of `min_words` words within reach of a text's `units`.
+
+        With `only_ends`, just those within reach of a unit that is cut which have a word that is not.
+        """
+        for batch in portions(batches):
+            utf8, word_starts, hashes = _split(batch)
+            owners = np.repeat(np.arange(len(batch)), batch["units"].value_lengths().to_numpy())
+            *edges, is_later = (field.to_numpy(zero_copy_only=False) for field in batch["units"].flatten().flatten())
+            origins, offsets = _in_code_points(utf8.values, utf8.bounds[owners], word_starts)
+            firsts, nexts = (np.searchsorted(offsets, origins + edge) for edge in edges)
+            lows = np.maximum(firsts - self.reach, hashes.bounds[owners])
+            highs = np.minimum(nexts + self.reach, hashes.bounds[owners + 1]) - self.min_words + 1
+            if only_ends:
+                runs, cut = _covered(lows[is_later], highs[is_later]), _covered(firsts[is_later], nexts[is_later])
+                runs = runs[np.searchsorted(cut, runs + self.min_words) - np.searchsorted(cut, runs) < self.min_words]
+            else:
+                runs = _covered(lows, highs)
+            digests = window_hashes(hashes.values, self.min_words)[runs]
+            yield _as_units(batch, utf8, word_starts, runs, runs + self.min_words, digests)
 
     def _whole_units(self, utf8: Ragged, word_starts: np.ndarray, hashes: Ragged) -> tuple[np.ndarray, ...]:
         """The first word, the next word and the digest of each line or paragraph that is long enough."""
@@ -118,6 +157,36 @@ class _Splitter:
         return firsts[chosen], firsts[chosen] + self.min_words, digests[chosen]
 
 
+def _split(batch: pa.RecordBatch) -> tuple[Ragged, np.ndarray, Ragged]:
+    """The texts in lower case, the byte at which each word starts, and each text's words as hashes."""
+    # Lower-casing keeps the number of code points, so offsets into this text are offsets into the original.
+    utf8 = Ragged.of_texts(pc.utf8_lower(batch["text"]))
+    words = Words.of(utf8, PUNCTUATION_AND_SPACE)
+    return utf8, words.starts, words.hashes()
+
+
+def _as_units(
+    batch: pa.RecordBatch,
+    utf8: Ragged,
+    word_starts: np.ndarray,
+    firsts: np.ndarray,
+    nexts: np.ndarray,
+    digests: np.ndarray,
+) -> pa.RecordBatch:
+    """A unit reaches from its first word up to the next word after it, or to the end of the text."""
+    owners = utf8.owners(word_starts[firsts])
+    stops = np.minimum(np.append(word_starts, len(utf8.values))[nexts], utf8.bounds[owners + 1])
+    origin, start, stop = _in_code_points(utf8.values, utf8.bounds[owners], word_starts[firsts], stops)
+    columns = {"start": start - origin, "stop": stop - origin, "digest": digests.view(np.int64)}
+    return pa.record_batch({name: batch[name].take(owners) for name in _RANKING} | columns)
+
+
+def _covered(starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
+    """The numbers that lie in any of the ranges from a start up to its stop, in order."""
+    size = stops.max(initial=0) + 1
+    return np.flatnonzero(np.cumsum(np.bincount(starts, minlength=size) - np.bincount(stops, minlength=size)))
+
+
 def _sliding(extreme: np.ufunc, values: np.ndarray, width: int) -> np.ndarray:
     """The extreme of each value and the `width - 1` after it, as far as there are any."""
     values, covered = values.copy(), 1

@@ -35,7 +35,7 @@ def test_every_long_repeat_of_the_sample_is_cut_and_nothing_else(spark, sample_d
         assert result.removed_chars == len(doc["text"]) - len(result.text)
         for _, start, stop in (run for run in long if run[0] in seen_long):
             repeats += 1
-            assert any(span.start < stop and start < span.stop for span in result.removed)
+            assert any(span.start <= start and stop <= span.stop for span in result.removed)
         repeat_starts = {start for digest, start, _ in short if digest in seen_short or seen_short.add(digest)}
         assert {span.start for span in result.removed} <= repeat_starts
         seen_long |= {digest for digest, _, _ in long}
@@ -62,10 +62,33 @@ def test_a_passage_inside_lines_goes_from_all_but_the_first_of_many(spark, many_
     rows = [(n, " ".join(words(n, 30 + n) + passage + words(f"after {n}", 60))) for n in range(300)]
     found = texts_by_id(spark, rows)
     assert found[0] == rows[0][1]
-    for doc_id in range(1, 300):
-        own = [word for word in found[doc_id].split() if word not in passage]
-        assert own == [word for word in rows[doc_id][1].split() if word not in passage]
-        assert " ".join(passage[18:21]) not in found[doc_id] and " ".join(passage[69:72]) not in found[doc_id]
+    expected = {n: words(n, 30 + n) + words(f"after {n}", 60) for n in range(1, 300)}
+    # By chance two texts go on with the same word, so what the later one repeats is a word longer.
+    assert expected[124].pop(30 + 124) == expected[49][30 + 49]
+    for doc_id, own in expected.items():
+        assert found[doc_id] == " ".join(own)
+
+
+def test_a_passage_is_cut_from_its_first_word_to_its_last(spark):
+    rows, expected = [], {}
+    for n in range(40):
+        passage, before, after = words(f"passage {n}", 50 + n), ["Été😀", *words(n, n)], words(f"after {n}", 40 - n)
+        first = words(f"head {n}", 25) + passage + words(f"tail {n}", 25)
+        rows += [(n, " ".join(first + passage + ["end"])), (100 + n, " ".join(before + passage + after))]
+        expected |= {n: " ".join([*first, "end"]), 100 + n: " ".join(before + after)}
+    assert texts_by_id(spark, rows) == expected
+
+
+def test_a_passage_is_cut_whole_although_another_text_keeps_its_middle(spark):
+    rows, expected = [], {}
+    for n in range(20):
+        passage = words(f"passage {n}", 70)
+        for doc_id, shared in ((200 + n, passage[4:-4]), (100 + n, passage), (n, passage)):
+            before, after = words(doc_id, 30), words(f"after {doc_id}", 30)
+            rows.append((doc_id, " ".join(before + shared + after)))
+            kept = {200 + n: shared, 100 + n: passage[:4] + passage[-4:], n: []}[doc_id]
+            expected[doc_id] = " ".join(before + kept + after)
+    assert texts_by_id(spark, rows, rank=-F.col("doc_id")) == expected
 
 
 def test_odd_rows(spark):
