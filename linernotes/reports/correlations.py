@@ -5,7 +5,7 @@ from itertools import combinations, combinations_with_replacement
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from linernotes.operators.joins import lookup
+from linernotes.operators.joins import broadcast_if_few, lookup
 from linernotes.operators.quantiles import value_ranks
 from linernotes.schemas import FEATURES
 from linernotes.scratch import measured
@@ -17,31 +17,17 @@ def correlations(current_tracks: DataFrame) -> DataFrame:
     """Per pair of measures: Pearson's and Spearman's correlation, null if either measure is constant.
 
     Both are cosines of centred columns: the values themselves, and their exact ranks with ties sharing their mean.
+    A track stays one row and looks up one rank after the other, so nothing has to be gathered per track.
     """
     indexes = range(len(MEASURES))
     tracks, means = measured(
-        current_tracks.select("TrackId", *MEASURES), **{name: F.avg(F.col(name).cast("double")) for name in MEASURES}
+        current_tracks.select(*MEASURES), **{name: F.avg(F.col(name).cast("double")) for name in MEASURES}
     )
     # Ranks come from the stored decimals, some of which would be equal as doubles.
-    cells = tracks.select("TrackId", F.posexplode(F.array(*map(_units, MEASURES))).alias("measure", "units"))
-    centre = F.lit([means[name] or 0.0 for name in MEASURES])[F.col("measure")]
-    unit = F.lit([1e10 if name in FEATURES else 1.0 for name in MEASURES])[F.col("measure")]
-    centred = value_ranks(cells, ["measure"], "units").select(
-        "measure",
-        "units",
-        (F.col("units") / unit - centre).alias("value"),
-        (F.col("below") + (F.col("equal") - F.col("total")) / 2).alias("rank"),
-    )
-
-    def vector(column: str) -> str:
-        return f"array({', '.join(f'max(if(measure = {index}, {column}, NULL))' for index in indexes)})"
-
-    vectors = (
-        lookup(cells, centred, ["measure", "units"])
-        .groupBy("TrackId")
-        .agg(F.expr(vector("value")).alias("pearson"), F.expr(vector("rank")).alias("spearman"))
-        .unpivot([], ["pearson", "spearman"], "method", "x")
-    )
+    ranked = _with_ranks(tracks.select(*[_units(name).alias(name) for name in MEASURES]))
+    values = F.array(*[F.col(name) / (1e10 if name in FEATURES else 1.0) - (means[name] or 0.0) for name in MEASURES])
+    ranks = F.array(*[f"{name}_rank" for name in MEASURES])
+    vectors = ranked.select(values.alias("pearson"), ranks.alias("spearman")).unpivot([], None, "method", "x")
     products = vectors.groupBy("method").agg(
         *[F.expr(f"sum(x[{a}] * x[{b}]) AS p{a}_{b}") for a, b in combinations_with_replacement(indexes, 2)]
     )
@@ -58,6 +44,21 @@ def correlations(current_tracks: DataFrame) -> DataFrame:
     return pairs.agg(F.when(spearman.isNotNull(), pearson).alias("pearson"), spearman.alias("spearman"))
 
 
+def _with_ranks(tracks: DataFrame) -> DataFrame:
+    """Add each measure's centred rank as `<measure>_rank`. Only a measure with very many values needs a shuffle."""
+    cells = tracks.select(F.posexplode(F.array(*MEASURES)).alias("measure", "units"))
+    centred = (F.col("below") + (F.col("equal") - F.col("total")) / 2).alias("rank")
+    is_of = {name: F.col("measure") == index for index, name in enumerate(MEASURES)}
+    ranks, sizes = measured(
+        value_ranks(cells, ["measure"], "units").select("measure", "units", centred),
+        **{name: F.count_if(is_of[name]) for name in MEASURES},
+    )
+    for name in MEASURES:
+        own = ranks.where(is_of[name]).select(F.col("units").alias(name), F.col("rank").alias(f"{name}_rank"))
+        tracks = lookup(tracks, broadcast_if_few(own, sizes[name]), name, "left")
+    return tracks
+
+
 def _units(measure: str) -> Column:
     """A measure as a whole number of its smallest stored step."""
     return (F.col(measure) * 10**10 if measure in FEATURES else F.col(measure)).cast("bigint")

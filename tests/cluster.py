@@ -2,6 +2,7 @@
 
 import threading
 from contextlib import contextmanager
+from unittest.mock import patch
 
 
 @contextmanager
@@ -30,6 +31,25 @@ def losing_executors(spark):
         saboteur.join()
 
 
+@contextmanager
+def stored_steps(spark):
+    """Yield the list of all DataFrames that are checkpointed or written meanwhile, ready for `rows_shuffled_with`."""
+    frame, steps = type(spark.range(0)), []
+    checkpoint, write = frame.checkpoint, frame.write.fget
+
+    def checkpointed(rows):
+        steps.append(rows)
+        return checkpoint(rows)
+
+    def written(rows):
+        rows.collect()
+        steps.append(rows)
+        return write(rows)
+
+    with patch.object(frame, "checkpoint", checkpointed), patch.object(frame, "write", property(written)):
+        yield steps
+
+
 def rows_shuffled_with(result, column):
     """How many rows with this column went through shuffles when `result` was collected."""
 
