@@ -2,6 +2,7 @@
 
 import sys
 from collections.abc import Iterator
+from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -41,6 +42,12 @@ def on_curves(batches: Iterator[pa.RecordBatch], frames: np.ndarray, offsets: np
             yield numbered.append_column("position", position.cast(pa.binary()))
 
 
+def nearest_in_blocks(batches: Iterator[pa.RecordBatch], count: int, reach: int) -> Iterator[pa.RecordBatch]:
+    """`nearest_in_block` for each `block` and `curve` in turn, of rows that are sorted by those."""
+    for _, pieces in groupby(_block_pieces(batches), key=lambda piece: piece[0]):
+        yield from nearest_in_block(pa.Table.from_batches([rows for _, rows in pieces]), count, reach).to_batches()
+
+
 def nearest_in_block(rows: pa.Table, count: int, reach: int) -> pa.Table:
     """For each row that is not lent: the `count` nearest tracks among at least `reach` rows to either side."""
     rows = rows.sort_by("number")
@@ -81,6 +88,14 @@ def best_classes(
         yield rows.append_column("class", names.take(best.ravel())).append_column("score", pa.array(scores.ravel()))
 
 
+def _block_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[tuple[int, int], pa.RecordBatch]]:
+    for batch in filter(len, batches):
+        blocks, curves = batch["block"].to_numpy(), batch["curve"].to_numpy()
+        cuts = np.flatnonzero(np.diff(blocks) | np.diff(curves)) + 1
+        for start, end in pairwise([0, *cuts, len(batch)]):
+            yield (blocks[start], curves[start]), batch.slice(start, end - start)
+
+
 def _nearest(points: np.ndarray, count: int, reach: int) -> np.ndarray:
     found = []
     for start in range(0, len(points), _CHUNK_ROWS):

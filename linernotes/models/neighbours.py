@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from linernotes.models import kernels
 from linernotes.models.sound import DIMENSIONS, track_sounds
 from linernotes.operators.columns import no_rows
-from linernotes.operators.joins import broadcast_if_few, shuffle_partitions
+from linernotes.operators.joins import broadcast_if_few, lookup, shuffle_partitions
 from linernotes.operators.ordering import number_rows, top_per_group
 from linernotes.scratch import counted, scratch_table
 
@@ -23,7 +23,7 @@ _CURVES_PER_PASS = 3
 _REACH = 640
 _REACHES_PER_BLOCK = 20
 _SEED = 7
-_NEAR = "track_id string, near array<struct<distance double, similar_id string>>"
+_NEAR = "track_id bigint, near array<struct<distance double, similar_id bigint>>"
 
 
 def similar_tracks(current_tracks: DataFrame, count: int = 5, recall: float = 0.94) -> DataFrame:
@@ -36,8 +36,10 @@ def similar_tracks(current_tracks: DataFrame, count: int = 5, recall: float = 0.
     """
     if not 0 < recall <= 1:
         raise ValueError("recall must be above 0 and at most 1")
-    sounds, _ = track_sounds(current_tracks)
-    limits, random = _true_limits(sounds, count), np.random.default_rng(_SEED)
+    # An id travels six times per curve, so during the search a number that sorts like it takes its place.
+    named, tracks = number_rows(track_sounds(current_tracks)[0].toDF("name", "sound"), ["name"], "track_id")
+    sounds, names = named.select("track_id", "sound"), broadcast_if_few(named.select("track_id", "name"), tracks)
+    limits, random = _true_limits(named, count), np.random.default_rng(_SEED)
     nearest = F.slice(F.sort_array(F.array_distinct(F.flatten(F.collect_list("near")))), 1, count).alias("near")
     found, reach, reached = no_rows(sounds.sparkSession, _NEAR), count, 0.0
     while reached < recall:
@@ -46,16 +48,17 @@ def similar_tracks(current_tracks: DataFrame, count: int = 5, recall: float = 0.
         probed = found.join(limits, "track_id").selectExpr("limit", "explode(near.distance) AS distance")
         reached = probed.selectExpr("coalesce(avg(int(distance <= limit + 1e-9)), 1)").first()[0]
         log.info("%.3f of the neighbours found within a reach of %d are among the nearest", reached, reach)
-    ranked = found.select("track_id", F.posexplode("near"))
-    return ranked.selectExpr("track_id", "pos + 1 AS place", "col.similar_id", "col.distance")
+    ranked = lookup(found, names, "track_id").select("name", F.posexplode("near")).select("name", "pos", "col.*")
+    ranked = lookup(ranked, names.toDF("similar_id", "similar_name"), "similar_id")
+    return ranked.selectExpr("name AS track_id", "pos + 1 AS place", "similar_name AS similar_id", "distance")
 
 
-def _true_limits(sounds: DataFrame, count: int) -> DataFrame:
+def _true_limits(named: DataFrame, count: int) -> DataFrame:
     """For each probe's `track_id`, the distance to the last of its true neighbours as its `limit`."""
-    probes = sounds.orderBy(F.xxhash64("track_id")).limit(PROBES).toArrow().combine_chunks().to_batches()
+    probes = named.orderBy(F.xxhash64("name")).limit(PROBES).toArrow().combine_chunks().to_batches()
     # A probe's nearest track is itself.
     compare = partial(kernels.nearest_to_probes, probes=probes, count=count + 1)
-    distances = sounds.mapInArrow(compare, "track_id string, distance double")
+    distances = named.drop("name").mapInArrow(compare, "track_id bigint, distance double")
     nearest = top_per_group(distances, ["track_id"], ["distance"], count + 1)
     return broadcast_if_few(*counted(nearest.groupBy("track_id").agg(F.max("distance").alias("limit"))))
 
@@ -64,14 +67,17 @@ def _along_curves(sounds: DataFrame, random: np.random.Generator, count: int, re
     """Each track's nearest within `reach` rows on each of some new curves.
 
     The sorted rows are cut into blocks, and those near an edge are also lent to the next block. So no track's reach is
-    cut short, and the result does not depend on partitions.
+    cut short, and the result does not depend on partitions. Only the blocks that span partitions are shuffled again.
     """
     frames = np.linalg.qr(random.normal(size=(_CURVES_PER_PASS, DIMENSIONS, DIMENSIONS)))[0]
     place = partial(kernels.on_curves, frames=frames, offsets=random.random((_CURVES_PER_PASS, DIMENSIONS)))
-    placed = sounds.mapInArrow(place, "track_id string, sound array<double>, curve int, position binary")
+    placed = sounds.mapInArrow(place, "track_id bigint, sound array<double>, curve int, position binary")
     numbered, _ = number_rows(placed, ["curve", "position", "track_id"], "number")
     before, own, after = (f"(number + {shift}) div {_REACHES_PER_BLOCK * reach}" for shift in (-reach, 0, reach))
-    dealt = numbered.drop("position").withColumn("block", F.expr(f"explode(sequence({before}, {after}))"))
-    blocks = dealt.withColumn("is_lent", F.expr(f"block != {own}")).repartition(shuffle_partitions(sounds), "block")
-    stretches = blocks.groupBy("block", "curve")
-    return stretches.applyInArrow(lambda rows: kernels.nearest_in_block(rows, count, reach), _NEAR)
+    block = F.expr(f"explode(sequence({before}, {after}))")
+    dealt = numbered.drop("position").withColumn("block", block).withColumn("is_lent", F.expr(f"block != {own}"))
+    starts = numbered.groupBy(F.spark_partition_id()).agg(F.min("number").alias("number"))
+    spans = F.col("block").isin([row[0] for row in starts.select(block).collect()])
+    gathered = dealt.where(spans).repartition(shuffle_partitions(sounds), "block")
+    blocks = dealt.where(~spans).union(gathered).sortWithinPartitions("block", "curve")
+    return blocks.mapInArrow(partial(kernels.nearest_in_blocks, count=count, reach=reach), _NEAR)
