@@ -44,10 +44,16 @@ def annotated(rows: DataFrame, table: DataFrame, count: int, *keys: str) -> Data
 
     Only the filter is ever broadcast, so the table's rows may have any size. Both sides are read twice.
     """
+    likely, others = annotated_parts(rows, table, count, *keys)
+    return likely.union(others)
+
+
+def annotated_parts(rows: DataFrame, table: DataFrame, count: int, *keys: str) -> tuple[DataFrame, DataFrame]:
+    """The result of `annotated` in two parts: the rows that are shuffled to meet the table, and those that stay."""
     sieved, added = _sieved(rows, table, count, keys), table.drop(*keys).schema
     likely = lookup(sieved.where("_likely"), table.hint("shuffle_hash"), keys, "left")
     others = sieved.where("NOT _likely").select(*rows.columns, *[F.lit(None).cast(field.dataType) for field in added])
-    return likely.select(*rows.columns, *added.names).union(others)
+    return likely.select(*rows.columns, *added.names), others.toDF(*rows.columns, *added.names)
 
 
 def _sieved(rows: DataFrame, table: DataFrame, count: int, keys: tuple[str, ...]) -> DataFrame:

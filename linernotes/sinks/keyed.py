@@ -5,13 +5,15 @@ outdated once a later revision has logged its key, and readers leave such rows o
 them and empties the log.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linernotes import filesystem
-from linernotes.operators.sieve import annotated
+from linernotes.operators.sieve import annotated_parts
+from linernotes.scratch import scratch_table
 from linernotes.sinks.store import TableStore, Update, append_level
 
 # Settling is due when the log has this many bytes, and this share of the table's. A key is a small part of its row.
@@ -41,16 +43,22 @@ class KeyedTable:
         return not self.store.folders(self.log)
 
     def rows(self) -> DataFrame:
-        """The rows that hold now. Spark broadcasts a small log by itself; a large one is sent as a filter."""
+        """The rows that hold now. A small log is broadcast as it is; a large one is sent as a filter."""
+        return self._current(lambda shuffled: shuffled)
+
+    def _current(self, keep: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """The rows that hold now. Those that have been shuffled to meet a large log pass through `keep`."""
         stored, is_older = self.stored_rows(), F.coalesce("revision", F.lit(0)) < F.coalesce("by", F.lit(0))
         if self.is_settled:
             return stored.drop("revision")
         logged = self._logged()
         if self._bytes(self.log) <= _LARGE_LOG_BYTES:
             outdated = (F.col(self.key) == F.col("replaced")) & is_older
-            return stored.join(logged.toDF("replaced", "by"), outdated, "left_anti").drop("revision")
+            return stored.join(F.broadcast(logged.toDF("replaced", "by")), outdated, "left_anti").drop("revision")
         latest = logged.groupBy(self.key).agg(F.max("revision").alias("by"))
-        return annotated(stored, latest, logged.count(), self.key).where(~is_older).drop("revision", "by")
+        parts = annotated_parts(stored, latest, logged.count(), self.key)
+        shuffled, others = (part.where(~is_older).drop("revision", "by") for part in parts)
+        return keep(shuffled).union(others)
 
     def stored_rows(self) -> DataFrame:
         """The outdated rows as well. Those that a change has added have its `revision`."""
@@ -88,7 +96,8 @@ class KeyedTable:
         """The update that leaves the same rows in one folder, and no outdated ones."""
         if self.is_settled:
             return Update()
-        rows = self.store.in_large_files(self.rows(), self.store.folders(self.name))
+        # The join is finished first. Merged into a few partitions, all of it would fall to one of the writing tasks.
+        rows = self.store.in_large_files(self._current(scratch_table), self.store.folders(self.name))
         return Update({self.name: rows, self.log: None}, marks={f"{self.name}/settled": self.revision})
 
     def settle_if_due(self) -> None:
