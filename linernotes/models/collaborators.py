@@ -14,10 +14,13 @@ from linernotes.network.collaborations import artist_pairs
 from linernotes.network.graph import LARGEST_LISTED_CAST, Network, Partners
 from linernotes.operators.columns import union_all
 from linernotes.operators.graphs import both_ways
-from linernotes.operators.joins import broadcast_if_few, having, lacking, lookup, shuffle_partitions
+from linernotes.operators.joins import broadcast_if_few, having, lookup, shuffle_partitions
 from linernotes.operators.ordering import SUM, OrderedGroups, top_per_group
 from linernotes.scratch import checkpoint, counted
 
+# A circle is read in pages of this many members, so that most readers ask for it with a single row.
+_PAGE = 16
+
 
 def recommend(
     credits: DataFrame, new_from_year: int = 2020, count: int = 10, largest_listed_cast: int = LARGEST_LISTED_CAST
@@ -33,8 +36,8 @@ def recommend(
     degrees, candidates = counted(partners.counts().toDF("node", "degree"))
     degrees = network.per_node(degrees)
 
-    met = introductions(partners, degrees, candidates, count).where("partner != node").groupBy("node", "partner")
-    offers = checkpoint(_unlinked(met.agg(F.max("worth").alias("worth"), F.max("degree").alias("busyness")), partners))
+    met = introductions(partners, degrees, candidates, count).where("partner != node")
+    offers = checkpoint(_unlisted(met, partners, F.max("worth").alias("worth"), F.max("degree").alias("busyness")))
     recent = having(lookup(credits.where(~is_old), ids.toDF("ArtistId", "node"), "ArtistId"), degrees, "node")
     later = artist_pairs(recent.selectExpr("TrackId", "node AS ArtistId", "ReleaseYear"))
     later = checkpoint(_unlinked(later.selectExpr("artist_a AS node", "artist_b AS partner"), partners))
@@ -54,35 +57,54 @@ def introductions(partners: Partners, degrees: DataFrame, candidates: int, count
     Candidates stand in circles, best first, and an artist reads a circle as far as `count` members beyond those that
     it may have to rule out. That is exact, however large the circle is. A clique's members make their introductions
     together and never to each other, and artists with the same partners have one circle. So large casts cost no more
-    than their pairs.
+    than their pairs. Artists whose `home` is the same clique are not introduced to each other.
     """
-    links = checkpoint(lookup(lookup(partners.links, degrees, "node"), degrees.toDF("partner", "other"), "partner"))
+    others, artist = degrees.toDF("partner", "other"), ("node", "home")
+    if partners.cliques is None:
+        degrees = degrees.withColumn("home", F.lit(None).cast("string"))
+    else:
+        homes = partners.cliques.selectExpr("node", "clique AS home")
+        degrees = broadcast_if_few(checkpoint(lookup(degrees, homes, "node", "left")), candidates)
+    links = checkpoint(lookup(lookup(partners.links, others, "partner"), degrees, "node"))
     names = links.groupBy("partner").agg(_circle("partners", set_fingerprint("node")))
-    circles = lookup(links, names, "partner").groupBy("circle", "node", "degree").agg(F.min("other").alias("other"))
-    everybody = degrees.select(F.lit("everybody").alias("circle"), "node", "degree", F.lit(candidates).alias("other"))
+    circles = lookup(links, names, "partner").groupBy("circle", *artist, "degree").agg(F.min("other").alias("other"))
+    everybody = degrees.select(F.lit("everybody").alias("circle"), *artist, "degree", F.lit(candidates).alias("other"))
     entries = [everybody, checkpoint(circles)]
-    readers = [rows.selectExpr("circle", "node", "degree + 1 AS excluded", "other AS divisor") for rows in entries]
-    entries = [rows.selectExpr("circle", "node", "degree", "double(degree) AS merit") for rows in entries]
+    readers = [rows.selectExpr("circle", *artist, "degree + 1 AS excluded", "other AS divisor") for rows in entries]
+    entries = [rows.selectExpr("circle", *artist, "degree", "double(degree) AS merit") for rows in entries]
     if partners.cliques is not None:
         members = lookup(partners.cliques, degrees, "node")
         guests = lookup(links, partners.cliques.selectExpr("node AS partner", "clique"), "partner")
-        guests = guests.groupBy("clique", "node", "degree").agg(F.min("other").alias("other"))
+        guests = guests.groupBy("clique", *artist, "degree").agg(F.min("other").alias("other"))
         inside, around = _circle("members of", F.col("clique")), _circle("guests of", F.col("clique"))
         entries += [
-            members.select(inside, "node", "degree", F.col("degree").cast("double").alias("merit")),
-            guests.select(around, "node", "degree", (F.col("degree") / F.col("other")).alias("merit")),
+            members.select(inside, *artist, "degree", F.col("degree").cast("double").alias("merit")),
+            guests.select(around, *artist, "degree", (F.col("degree") / F.col("other")).alias("merit")),
         ]
         readers += [
-            guests.select(inside, "node", F.col("degree").alias("excluded"), F.col("other").alias("divisor")),
-            members.select(around, "node", F.expr("degree - size + 1 AS excluded"), F.lit(1).alias("divisor")),
+            guests.select(inside, *artist, F.col("degree").alias("excluded"), F.col("other").alias("divisor")),
+            members.select(around, *artist, F.expr("degree - size + 1 AS excluded"), F.lit(1).alias("divisor")),
         ]
 
     listed = checkpoint(union_all(entries).withColumn("order", -F.col("merit")).withColumnRenamed("node", "partner"))
     ranked = OrderedGroups.of(listed, ["circle"], ["order", "partner"]).before("position", SUM, F.lit(1)).rows
-    reading = lookup(union_all(readers), listed.groupBy("circle").count(), "circle")
-    positions = F.sequence(F.lit(0), F.least(F.col("excluded") + count, F.col("count")) - 1)
-    spread = reading.repartition(shuffle_partitions(links), "node", "circle")
-    read = lookup(spread.withColumn("position", F.explode(positions)), ranked, ["circle", "position"])
+    member = F.struct("position", "partner", "degree", "merit", F.col("home").alias("their_home"))
+    pages = ranked.groupBy("circle", F.expr(f"position div {_PAGE} AS page"))
+    pages = checkpoint(pages.agg(F.collect_list(member).alias("members")))
+
+    def asking(rows: DataFrame) -> DataFrame:
+        rows = rows.withColumn("depth", F.least(F.col("excluded") + count, F.col("count")))
+        return rows.withColumn("page", F.expr(f"explode(sequence(0, (depth - 1) div {_PAGE}))"))
+
+    # All artists read the first pages of everybody's circle, so those are sent to them.
+    last_page = ((degrees.agg(F.max("degree")).first()[0] or 0) + count) // _PAGE
+    front = pages.where((F.col("circle") == "everybody") & (F.col("page") <= last_page))
+    front = broadcast_if_few(front, (last_page + 1) * _PAGE)
+    of_all = readers[0].withColumn("count", F.lit(candidates)).repartition(shuffle_partitions(links), "node")
+    of_others = lookup(union_all(readers[1:]), listed.groupBy("circle").count(), "circle")
+    opened = [lookup(asking(rows), book, ["circle", "page"]) for rows, book in ((of_all, front), (of_others, pages))]
+    read = union_all(opened).select(*artist, "depth", "divisor", F.inline("members"))
+    read = read.where("position < depth AND NOT coalesce(home = their_home, false)")
     return read.selectExpr("node", "partner", "degree", "merit / divisor AS worth")
 
 
@@ -90,9 +112,19 @@ def _circle(kind: str, owner: Column) -> Column:
     return F.concat_ws(" ", F.lit(kind), owner).alias("circle")
 
 
+def _unlisted(pairs: DataFrame, partners: Partners, *measures: Column) -> DataFrame:
+    """The distinct pairs of a `node` and a `partner` that have no listed link, with some aggregates of each.
+
+    The links go through the same shuffle as the pairs. A pair's rows seldom lie together, so none are merged before it.
+    """
+    marked = union_all([pairs, partners.links.withColumn("linked", F.lit(True))]).repartition("node", "partner")
+    merged = marked.groupBy("node", "partner").agg(F.count("linked").alias("links"), *measures)
+    return merged.where("links = 0").drop("links")
+
+
 def _unlinked(pairs: DataFrame, partners: Partners) -> DataFrame:
     """The pairs of a `node` and a `partner` that have not worked together."""
-    unlisted = lacking(pairs, partners.links, "node", "partner")
+    unlisted = _unlisted(pairs, partners)
     if partners.cliques is None:
         return unlisted
     homes = partners.cliques.select("node", "clique")

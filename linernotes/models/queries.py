@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from linernotes.models import artist_genres, clusters, collaborators, danceability, genre_rules, neighbours, popularity
 from linernotes.models.sound import principal_components
-from linernotes.network.collaborations import dated_credits
+from linernotes.network.collaborations import linking_credits
 from linernotes.plans.export import read_catalogue, read_current_tracks, read_genres
 from linernotes.schemas import FEATURES
 from linernotes.sinks.store import scratch_store
@@ -51,5 +51,5 @@ def genre_association_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def recommend_collaborators(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whom each artist is likely to work with next, judging by the collaborations before 2020."""
-    credits = dated_credits(read_catalogue(spark, data_dir, "ReleaseYear", all_artists=True))
+    credits = linking_credits(read_catalogue(spark, data_dir, "ReleaseYear", all_artists=True))
     return collaborators.recommend(credits).reported(scratch_store(spark))

@@ -1,12 +1,15 @@
 """Who has worked with whom. The pairs are the result here, so all of them have to be listed."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linernotes.functions.aggregates import row_count
 from linernotes.operators.joins import having, lookup, tiled_join
+from linernotes.operators.sieve import possibly_matching
 from linernotes.plans.catalogue import Catalogue
-from linernotes.scratch import checkpoint
+from linernotes.scratch import checkpoint, counted
 
 
 def dated_credits(catalogue: Catalogue) -> DataFrame:
@@ -14,6 +17,18 @@ def dated_credits(catalogue: Catalogue) -> DataFrame:
     return checkpoint(catalogue.credited_tracks("ReleaseYear"))
 
 
+def linking_credits(catalogue: Catalogue) -> DataFrame:
+    """The dated credits of every track with several artists. The other tracks link nobody, and few of them stay."""
+    digest = F.xxhash64("TrackId")
+    sizes = catalogue.track_artists.groupBy(digest.alias("digest")).count()
+    joint, count = counted(sizes.where("count > 1").select("digest"))
+    tracks, links = (
+        possibly_matching(rows.withColumn("digest", digest), joint, count, "digest").drop("digest")
+        for rows in (catalogue.tracks, catalogue.track_artists)
+    )
+    return dated_credits(replace(catalogue, tracks=tracks, track_artists=links))
+
+
 def artist_pairs(credits: DataFrame) -> DataFrame:
     """Per pair of artists with a track in common: how many they share, and the first and last year of those."""
     credits = checkpoint(having(credits, credits.groupBy("TrackId").count().where("count > 1"), "TrackId"))

@@ -26,8 +26,12 @@ def matching(rows: DataFrame, table: DataFrame, count: int, *keys: str) -> DataF
     """
     if count <= MAX_BROADCAST_ROWS:
         return rows.join(F.broadcast(table), list(keys))
-    likely = _sieved(rows, table, count, keys).where("_likely").drop("_likely")
-    return lookup(likely, table.hint("shuffle_hash"), keys)
+    return lookup(possibly_matching(rows, table, count, *keys), table.hint("shuffle_hash"), keys)
+
+
+def possibly_matching(rows: DataFrame, table: DataFrame, count: int, *keys: str) -> DataFrame:
+    """All `rows` whose key is in the table, and all rows of some other keys. None of them is shuffled."""
+    return _sieved(rows, table, count, keys).where("_likely").drop("_likely")
 
 
 def unmatched(rows: DataFrame, table: DataFrame, count: int, *keys: str) -> DataFrame:
