@@ -24,6 +24,8 @@ from linernotes.scratch import scratch_folder
 
 FOLDERS_PER_LEVEL = 8
 FILE_BYTES = 256 << 20
+# Files may be as small as this, if larger ones would leave cores idle while they are written.
+LEAST_FILE_BYTES = 16 << 20
 
 
 @dataclass(frozen=True)
@@ -151,8 +153,14 @@ class TableStore:
         return [folder for folder in outdated if not filesystem.remove_if_own(self.spark, folder)]
 
     def in_large_files(self, rows: DataFrame, folders: list[str]) -> DataFrame:
-        """Rows that come from these folders, in as few partitions as their size calls for."""
-        return rows.coalesce(max(1, math.ceil(filesystem.size_in_bytes(self.spark, folders) / FILE_BYTES)))
+        """Rows that come from these folders, in as few partitions as their size and the cores call for."""
+        size = filesystem.size_in_bytes(self.spark, folders)
+        writers = min(self.spark.sparkContext.defaultParallelism, size // LEAST_FILE_BYTES)
+        if writers > 1:
+            # Sharing out the work must not add files. Each folder may have one without rows, which does not count.
+            files = self.spark.read.schema(rows.schema).parquet(*folders).inputFiles()
+            writers = min(writers, len(files) - len(folders))
+        return rows.coalesce(max(1, writers, math.ceil(size / FILE_BYTES)))
 
     def _merged(self, spark: SparkSession, folders: list[str]) -> DataFrame:
         return self.in_large_files(spark.read.option("mergeSchema", True).parquet(*folders), folders)
