@@ -4,17 +4,19 @@ A track with n artists links n(n-1) ordered pairs. Ordinary casts are small, and
 cast is kept as a *crowd*, a list of its members, and the algorithms deal with it as a whole.
 """
 
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linernotes.concurrency import concurrently
 from linernotes.functions.aggregates import row_count
+from linernotes.operators import joins
 from linernotes.operators.columns import union_all
 from linernotes.operators.graphs import both_ways
-from linernotes.operators.joins import broadcast_if_few, lacking, lookup, tiled_join
+from linernotes.operators.joins import broadcast_if_few, lacking, lookup, shuffle_partitions, tiled_join
 from linernotes.scratch import checkpoint, counted
 
 LARGEST_LISTED_CAST = 64
@@ -27,12 +29,14 @@ class Network:
     - `artists` has each `artist_id` and its `node`, a number that sorts like the id; there are `size` of them.
     - `links` has `node`, `partner` and `weight`: both directions of each pair, and its tracks with ordinary casts.
     - `crowds` has each `crowd`, its `size` and a row per member `node`. It is None if there is no large cast.
+    - `hubs` has each `node` whose links lie in several `tiles`. It is None unless the links are held `in_place`.
     """
 
     artists: DataFrame
     size: int
     links: DataFrame
     crowds: DataFrame | None
+    hubs: DataFrame | None = None
 
     @classmethod
     def of(cls, credits: DataFrame, largest_listed_cast: int = LARGEST_LISTED_CAST) -> "Network":
@@ -64,17 +68,45 @@ class Network:
         """Every `artist_id`, with the other columns of its node's row if it has one."""
         return self.artists.join(self.per_node(rows), "node", "left").drop("node")
 
+    @contextmanager
+    def in_place(self) -> Iterator["Network"]:
+        """This network for a job that sends many times: its links are shuffled once, and then only the messages.
+
+        The links of a node with very many are dealt into tiles. A small network broadcasts its messages anyway.
+        """
+        if self.size <= joins.MAX_BROADCAST_ROWS:
+            yield self
+            return
+        sizes = self.links.groupBy("node").agg(F.ceil(row_count() / joins.TILE_ROWS).alias("tiles"))
+        hubs = broadcast_if_few(*counted(sizes.where("tiles > 1")))
+        tile = F.expr("pmod(xxhash64(partner), coalesce(tiles, 1)) AS tile")
+        links = lookup(self.links, hubs, "node", "left").select(*self.links.columns, tile)
+        links = links.repartition(shuffle_partitions(links), "node", "tile").sortWithinPartitions("node", "tile")
+        try:
+            # Spark relies on the partitioning of cached rows only once they have been computed.
+            links.persist().count()
+            yield replace(self, links=links, hubs=hubs)
+        finally:
+            links.unpersist()
+
     def send(self, messages: DataFrame, merge: Callable[[str], Column], by: Sequence[str] = ()) -> DataFrame:
         """Deliver each node's `value` to its partners, as rows of the receiving `node`, `by`, `value` and `weight`.
 
         Within a crowd, the values that are equal in `by` are merged first. A member's own value is among them.
         """
-        direct = lookup(self.links, messages, "node").select(F.col("partner").alias("node"), *by, "value", "weight")
+        direct = self._along_links(messages).select(F.col("partner").alias("node"), *by, "value", "weight")
         if self.crowds is None:
             return direct
         merged = lookup(self.crowds, messages, "node").groupBy("crowd", *by).agg(merge("value").alias("value"))
         return direct.union(lookup(self.crowds, merged, "crowd").select("node", *by, "value", F.lit(1)))
 
+    def _along_links(self, messages: DataFrame) -> DataFrame:
+        if self.hubs is None:
+            return lookup(self.links, messages, "node")
+        tiles = F.expr("explode(sequence(0, coalesce(tiles, 1) - 1)) AS tile")
+        copied = lookup(messages, self.hubs, "node", "left").select(*messages.columns, tiles)
+        return self.links.join(copied.hint("merge"), ["node", "tile"])
+
     def skeleton(self) -> DataFrame:
         """Unweighted links that connect the same nodes as all pairs do: a crowd is a star around its first member."""
         if self.crowds is None:

@@ -24,27 +24,28 @@ def influence(network: Network, damping: float = 0.85, tolerance: float = 0.009)
     start = jump + damping * F.col("strength") / F.lit(sums["strength"])
     state = nodes.withColumns({"score": start, "previous": start})
 
-    for passes, boost in enumerate(_boosts(damping), 1):
-        shares = network.per_node(state.selectExpr("node", "score / strength AS value"))
-        received = network.send(shares, F.sum).selectExpr("node", "value * weight AS flow")
-        # Each of a node's crowds has sent its own share back to it.
-        own = state.selectExpr("node", "-crowds * score / strength AS flow", "strength", "crowds", "score", "previous")
-        target = f"({jump}D + {damping}D * sum(flow))"
-        stepped = (
-            union_all([received, own])
-            .groupBy("node")
-            .agg(
-                F.expr("max(strength) AS strength"),
-                F.expr("max(crowds) AS crowds"),
-                F.expr(f"max(previous) + {boost}D * ({target} - max(previous)) AS score"),
-                F.expr("max(score) AS previous"),
-                F.expr(f"{target} AS target"),
+    with network.in_place() as held:
+        for passes, boost in enumerate(_boosts(damping), 1):
+            shares = network.per_node(state.selectExpr("node", "score / strength AS value"))
+            received = held.send(shares, F.sum).selectExpr("node", "value * weight AS flow")
+            # Each of a node's crowds has sent its own share back to it.
+            own = state.drop("target").withColumn("flow", F.expr("-crowds * score / strength"))
+            target = f"({jump}D + {damping}D * sum(flow))"
+            stepped = (
+                union_all([received, own])
+                .groupBy("node")
+                .agg(
+                    F.expr("max(strength) AS strength"),
+                    F.expr("max(crowds) AS crowds"),
+                    F.expr(f"max(previous) + {boost}D * ({target} - max(previous)) AS score"),
+                    F.expr("max(score) AS previous"),
+                    F.expr(f"{target} AS target"),
+                )
             )
-        )
-        state, misses = measured(stepped, worst=F.expr("coalesce(max(abs(target - previous)), 0)"))
-        if misses["worst"] <= tolerance * jump:
-            break
-        state = carried_over(state, passes)
+            state, misses = measured(stepped, worst=F.expr("coalesce(max(abs(target - previous)), 0)"))
+            if misses["worst"] <= tolerance * jump:
+                break
+            state = carried_over(state, passes)
 
     # The solution averages 1 over the linked nodes and is `jump` for every other.
     scale = network.size / (sums["linked"] + jump * (network.size - sums["linked"])) if network.size else 1.0
