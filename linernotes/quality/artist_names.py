@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from linernotes.functions.aggregates import row_count
 from linernotes.functions.text import plain_name
-from linernotes.operators.joins import having, shuffle_partitions, tiled_join
-from linernotes.scratch import checkpoint
+from linernotes.operators.joins import shuffle_partitions, tiled_join
+from linernotes.operators.sieve import matching
+from linernotes.scratch import checkpoint, counted
 
 
 def similar_names(current_artists: DataFrame) -> DataFrame:
@@ -39,7 +40,9 @@ def one_edit_apart(names: DataFrame) -> DataFrame:
     others = [column for column in names.columns if column != "name"]
     patterns = places.select(F.struct("name", *others).alias("a"), pattern.alias("pattern"))
 
-    meeting = checkpoint(having(patterns, patterns.groupBy("pattern").count().where("count > 1"), "pattern"))
+    # Most patterns belong to one name only, so they are counted without their names.
+    common, count = counted(patterns.groupBy("pattern").count().where("count > 1").select("pattern"))
+    meeting = checkpoint(matching(patterns, common, count, "pattern"))
     pairs = tiled_join(meeting, meeting.withColumnRenamed("a", "b"), "pattern")
     # The patterns are hashed, so the distance is confirmed.
     return pairs.where("a.name < b.name AND levenshtein(a.name, b.name, 1) = 1").select("a", "b").distinct()

@@ -11,6 +11,8 @@ name. The result is read as the odds that the two are one act.
 Matches chain, so an act is a connected group of ids. Its surviving id is the one with the most followers.
 """
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -20,6 +22,7 @@ from linernotes.functions.text import plain_name
 from linernotes.operators.columns import union_all
 from linernotes.operators.graphs import both_ways, connected_groups
 from linernotes.operators.joins import having, lacking, lookup, tiled_join
+from linernotes.operators.sieve import matching
 from linernotes.plans.catalogue import Catalogue
 from linernotes.quality.artist_names import one_edit_apart
 from linernotes.scratch import checkpoint, counted, measured, scratch_table
@@ -35,6 +38,18 @@ LEAST_ODDS = 20.0
 _ROUNDING = 1e-6
 
 
+@dataclass(frozen=True)
+class _Suspects:
+    """The `ArtistId` and `name` of the `count` artists whose name is like that of another."""
+
+    artists: DataFrame
+    count: int
+
+    def among(self, rows: DataFrame) -> DataFrame:
+        """The rows of the suspects, each with its `name`. Those of other artists are not shuffled."""
+        return matching(rows, self.artists, self.count, "ArtistId")
+
+
 def resolve(catalogue: Catalogue, least_odds: float = LEAST_ODDS) -> DataFrame:
     """Per stored artist: the `surviving_id` and name of its act, and the number of ids that the act has."""
     name = plain_name(F.col("ArtistName")).alias("name")
@@ -67,7 +82,7 @@ def match_odds(artists: DataFrame, catalogue: Catalogue, least_odds: float = LEA
     shared = names.where("bearers > 1").selectExpr("name", "name AS other", "1 / (bearers - 1) AS prior")
     alike = checkpoint(shared.union(typos))
     doubtful = alike.select(F.explode(F.array("name", "other")).alias("name")).distinct()
-    suspects = checkpoint(having(artists, doubtful, "name").select("ArtistId", "name"))
+    suspects = _Suspects(*counted(having(artists, doubtful, "name").select("ArtistId", "name")))
 
     credits = checkpoint(catalogue.credited_tracks("ReleaseYear"))
     clues = scratch_table(union_all([_scenes(suspects, credits, catalogue.genres), *_company(suspects, credits)]))
@@ -80,7 +95,7 @@ def match_odds(artists: DataFrame, catalogue: Catalogue, least_odds: float = LEA
     leads, count = counted(_leads(ties, least_odds))
     if count == 0:
         return first
-    groups = _grouped(suspects, first, least_odds).selectExpr("node AS ArtistId", "group")
+    groups = _grouped(suspects.artists, first, least_odds).selectExpr("node AS ArtistId", "group")
     further = lacking(_open_pairs(leads, clues, groups), first, "node", "partner")
     return scratch_table(first.union(_scored(further, clues)))
 
@@ -144,16 +159,17 @@ def _open_pairs(leads: DataFrame, clues: DataFrame, groups: DataFrame) -> DataFr
     return _pairs(met.where("group != holder.group"), "holder.ArtistId")
 
 
-def _shares(rows: DataFrame, suspects: DataFrame, value: str, unseen: int = _UNSEEN) -> DataFrame:
+def _shares(rows: DataFrame, suspects: _Suspects, value: str, unseen: int = _UNSEEN) -> DataFrame:
     """For each suspect and each `value` in its rows: the `share` of them with it, and its `commonness` among all."""
     overall, sums = measured(rows.groupBy(value).count(), rows=F.sum("count"))
     overall = overall.select(value, (F.col("count") / ((sums["rows"] or 1) + unseen)).alias("commonness"))
-    own = checkpoint(lookup(rows, suspects, "ArtistId").groupBy("ArtistId", "name", value).count())
+    own, count = counted(suspects.among(rows).groupBy("ArtistId", "name", value).count())
+    overall = matching(overall, own.select(value).distinct(), count, value)
     own = lookup(own, own.groupBy("ArtistId").agg(F.sum("count").alias("all")), "ArtistId")
     return lookup(own, overall, value).selectExpr("ArtistId", "name", value, "count / all AS share", "commonness")
 
 
-def _scenes(suspects: DataFrame, credits: DataFrame, genres: DataFrame) -> DataFrame:
+def _scenes(suspects: _Suspects, credits: DataFrame, genres: DataFrame) -> DataFrame:
     decades = _shares(credits.withColumn("decade", decade(F.col("ReleaseYear"))), suspects, "decade", unseen=0)
     decades = checkpoint(decades.select("ArtistId", F.struct("decade", "share", "commonness").alias("era")))
     return tiled_join(checkpoint(_shares(checkpoint(genres), suspects, "GenreName")), decades, "ArtistId").selectExpr(
@@ -167,7 +183,7 @@ def _scenes(suspects: DataFrame, credits: DataFrame, genres: DataFrame) -> DataF
     )
 
 
-def _company(suspects: DataFrame, credits: DataFrame) -> list[DataFrame]:
+def _company(suspects: _Suspects, credits: DataFrame) -> list[DataFrame]:
     """The clues that are the whole rest of a cast, and those that are colleagues.
 
     Artists who have all their shared tracks in common, like the members of a choir, are one `troupe`. It is one clue
@@ -179,9 +195,10 @@ def _company(suspects: DataFrame, credits: DataFrame) -> list[DataFrame]:
     rests = _shares(joint.withColumn("clue", rest), suspects, "clue").selectExpr("*", "1 AS times", "false AS is_own")
 
     careers = joint.groupBy("ArtistId").agg(set_fingerprint("TrackId").alias("troupe"), row_count().alias("tracks"))
-    joint = checkpoint(lookup(joint, careers, "ArtistId"))
+    concerned = matching(joint, *counted(suspects.among(joint).select("TrackId").distinct()), "TrackId")
+    joint = checkpoint(lookup(concerned.drop("cast"), careers, "ArtistId"))
     commonness = (F.col("tracks") / (appearances + _UNSEEN)).alias("commonness")
     troupes = joint.groupBy("TrackId", F.col("troupe").alias("clue"), commonness).agg(row_count().alias("times"))
-    met = tiled_join(lookup(joint, suspects, "ArtistId"), troupes, "TrackId")
+    met = tiled_join(suspects.among(joint), troupes, "TrackId")
     met = met.groupBy("ArtistId", "name", "clue", "commonness", "times", F.expr("clue = troupe AS is_own"))
     return [rests, met.agg(F.sum(1 / (F.col("size") - 1) / F.col("tracks")).alias("share"))]
