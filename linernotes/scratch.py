@@ -57,11 +57,11 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         filesystem.remove_if_own(spark, folder)
 
 
-def scratch_table(rows: DataFrame) -> DataFrame:
+def scratch_table(rows: DataFrame, compression: str | None = None) -> DataFrame:
     """Compute `rows` once, now, as Parquet: later plans can prune its columns and know its true size."""
     spark = rows.sparkSession
     path = scratch_folder(spark, "table")
-    rows.write.parquet(path)
+    rows.write.parquet(path, compression=compression)
     return spark.read.schema(rows.schema).parquet(path)
 
 

@@ -2,16 +2,24 @@
 
 Spark reads such a file in a single task, because a task that starts in the middle cannot know whether it is inside
 quotes. But that is just the parity of the quotes before it: the files are read as lines, which Spark does split, and
-a running count of quotes says which lines belong together.
+a running count of quotes says which lines belong together. That count runs over short summaries of the lines, so
+only the text of records with line breaks has to be shuffled.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linernotes.functions import csv
-from linernotes.operators.joins import having
+from linernotes.functions.aggregates import row_count, total
+from linernotes.operators.columns import evaluate_once
+from linernotes.operators.joins import broadcast_if_few, having, lookup
 from linernotes.operators.ordering import SUM, OrderedGroups
-from linernotes.scratch import scratch_table
+from linernotes.scratch import counted, measured, scratch_table
+
+# One summary stands for a stretch of up to this many lines.
+_STRETCH_LINES = 512
+# This many line numbers in a summary weigh about as much as the rest of it.
+_TURNS_PER_ROW = 32
 
 
 def scan_lines(spark: SparkSession, *patterns: str) -> DataFrame:
@@ -25,15 +33,15 @@ def read_split_records(scan: DataFrame) -> tuple[DataFrame, DataFrame]:
     starts_inside, ends_inside = F.col("starts_inside"), F.col("ends_inside")
     closed_line = F.concat_ws("", F.when(starts_inside, '"'), "text", F.when(ends_inside, '"'))
     well_quoted = F.bool_and(csv.is_well_quoted(closed_line)) & (F.sum("quotes") % 2 == 0)
-    files = scratch_table(lines.groupBy("file").agg(well_quoted.alias("well_quoted")))
+    files, count = counted(lines.groupBy("file").agg(well_quoted.alias("well_quoted")))
 
     # Judging line by line first keeps a stray quote from gluing the rest of its file into one record.
-    sound = having(lines, files.where("well_quoted"), "file")
+    sound = having(lines, broadcast_if_few(files.where("well_quoted"), count), "file")
     in_order = F.array_sort(F.collect_list(F.struct("block", "line", "text")))
     pieces = sound.where(starts_inside | ends_inside).groupBy("file", "record_no")
     joined = pieces.agg(F.array_join(in_order["text"], "\n").alias("text"))
     records = sound.where(~starts_inside & ~ends_inside).select(*joined.columns).unionByName(joined)
-    return files, scratch_table(records.select("file", "record_no", csv.split_cells(F.col("text")).alias("cells")))
+    return files, evaluate_once(records, cells=csv.split_cells(F.col("text"))).drop("text")
 
 
 def _numbered_lines(scan: DataFrame) -> DataFrame:
@@ -45,16 +53,47 @@ def _numbered_lines(scan: DataFrame) -> DataFrame:
             F.monotonically_increasing_id().alias("line"),
             F.col("value").alias("text"),
             csv.count_quotes(F.col("value")).alias("quotes"),
-        )
+        ),
+        compression="zstd",
     )
-    starts_inside = F.col("earlier_quotes") % 2 == 1
-    ends_inside = (F.col("earlier_quotes") + F.col("quotes")) % 2 == 1
-    numbered = (
-        OrderedGroups.presliced(lines, ["file"], "block", ["line"])
-        .before("earlier_quotes", SUM, F.col("quotes"))
-        .before("record_no", SUM, (~ends_inside).cast("int"))
+    lines = lines.withColumn("stretch", F.expr(f"line div {_STRETCH_LINES}"))
+    placed = lookup(lines, _stretches(lines), ["file", "block", "stretch"])
+    turns = F.col("earlier_turns") + F.size(_turns_before(F.col("line")))
+    numbered = evaluate_once(
+        placed, starts_inside=turns % 2 == 1, record_no=F.col("earlier_records") + _records_before(F.col("line"))
     )
+    ends_inside = F.col("starts_inside") != (F.col("quotes") % 2 == 1)
     ends_in_crlf = ~ends_inside & F.col("text").endswith("\r")
     text = F.when(ends_in_crlf, F.left("text", F.length("text") - 1)).otherwise(F.col("text"))
-    columns = {"text": text, "starts_inside": starts_inside, "ends_inside": ends_inside}
-    return scratch_table(numbered.rows.withColumns(columns))
+    return numbered.withColumns({"text": text, "ends_inside": ends_inside})
+
+
+def _stretches(lines: DataFrame) -> DataFrame:
+    """Per stretch: its `first` line, its `turns`, and the `earlier_turns` and `earlier_records` of its file.
+
+    A turn is a line with an odd number of quotes, which leads into a quoted cell or out of one.
+    """
+    keys, turn = ["file", "block", "stretch"], F.when(F.col("quotes") % 2 == 1, F.col("line")).alias("turn")
+    # Collecting makes Spark sort its input, so the lines that are no turns are merged first.
+    merged = lines.groupBy(*keys, turn).agg(F.min("line").alias("first"), F.max("line").alias("last"))
+    summaries = merged.groupBy(*keys).agg(
+        F.min("first").alias("first"), F.max("last").alias("last"), F.sort_array(F.collect_list("turn")).alias("turns")
+    )
+    summaries, sizes = measured(summaries, rows=row_count(), turns=total(F.size("turns")))
+    running = (
+        OrderedGroups.presliced(summaries, ["file"], "block", ["stretch"])
+        .before("earlier_turns", SUM, F.size("turns"))
+        .before("earlier_records", SUM, _records_before(F.col("last") + 1))
+    )
+    return broadcast_if_few(scratch_table(running.rows), sizes["rows"] + sizes["turns"] // _TURNS_PER_ROW)
+
+
+def _turns_before(line: Column) -> Column:
+    return F.filter("turns", lambda turn: turn < line)
+
+
+def _records_before(line: Column) -> Column:
+    """How many of a stretch's lines before `line` end outside quotes, and so end a record."""
+    spans = F.transform(_turns_before(line), lambda turn, index: (line - turn) * (1 - index % 2 * 2))
+    turned = F.aggregate(spans, F.lit(0).cast("bigint"), lambda sum_, span: sum_ + span)
+    return F.when(F.col("earlier_turns") % 2 == 1, turned).otherwise(line - F.col("first") - turned)
