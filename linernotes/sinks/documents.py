@@ -33,11 +33,13 @@ def track_documents(catalogue: Catalogue) -> DataFrame:
 
 
 def export_documents(documents: DataFrame, store: TableStore) -> str:
-    """Write JSON lines to a new folder, which then replaces the store's earlier export. Returns that folder."""
+    """Write JSON lines to a new folder, which then replaces the store's earlier export. Returns that folder.
+
+    Documents are far larger than the rows that they are made of, so they are written where they were put together.
+    Each task adds one file to the folder of every year that it has.
+    """
     folder = store.new_folder(DOCUMENTS)
-    # Rebalancing gives a small year one file, and splits a large year among many tasks.
-    by_year = documents.withColumn("release_year", F.col("ReleaseYear")).hint("rebalance", "release_year")
-    by_year.write.partitionBy("release_year").json(folder)
+    documents.withColumn("release_year", F.col("ReleaseYear")).write.partitionBy("release_year").json(folder)
     store.publish({DOCUMENTS: [folder]})
     return folder
 
