@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from linernotes.operators.columns import no_rows, union_all
 from linernotes.operators.joins import having
-from linernotes.operators.sieve import matching
+from linernotes.operators.sieve import matching, possibly_matching
 from linernotes.plans.views import TRACK_FOLLOWERS
 from linernotes.schemas import TRACK_ARTISTS
 from linernotes.scratch import checkpoint, counted
@@ -44,8 +44,9 @@ def refresh(warehouse: Warehouse) -> DataFrame:
     by_artist = having(warehouse.rows(TRACK_ARTISTS), changed_artists.distinct(), "ArtistId").select("TrackId")
     touched, count = counted(union_all([*changed_tracks, by_artist]).distinct())
     catalogue = warehouse.catalogue()
-    tables = catalogue.tracks, catalogue.track_artists, before
-    tracks, links, stale = (matching(rows, touched, count, "TrackId") for rows in tables)
+    tracks, stale = (matching(rows, touched, count, "TrackId") for rows in (catalogue.tracks, before))
+    # The view ignores the links of other tracks, so the few that pass the filter need no shuffle to sort them out.
+    links = possibly_matching(catalogue.track_artists, touched, count, "TrackId")
     fresh = checkpoint(TRACK_FOLLOWERS.over(tracks, links, catalogue.artists))
     warehouse.apply(warehouse.track_followers.replacing(touched, fresh) | Update(marks=revisions))
     return _difference(stale, fresh)

@@ -52,9 +52,16 @@ def annotated(rows: DataFrame, table: DataFrame, count: int, *keys: str) -> Data
     return likely.union(others)
 
 
-def annotated_parts(rows: DataFrame, table: DataFrame, count: int, *keys: str) -> tuple[DataFrame, DataFrame]:
-    """The result of `annotated` in two parts: the rows that are shuffled to meet the table, and those that stay."""
+def annotated_parts(
+    rows: DataFrame, table: DataFrame, count: int, *keys: str, exempt: Column | None = None
+) -> tuple[DataFrame, DataFrame]:
+    """The result of `annotated` in two parts: the rows that are shuffled to meet the table, and those that stay.
+
+    Rows for which `exempt` is true are not looked up. They stay and get nulls, whatever their key.
+    """
     sieved, added = _sieved(rows, table, count, keys), table.drop(*keys).schema
+    if exempt is not None:
+        sieved = sieved.withColumn("_likely", F.col("_likely") & ~exempt.eqNullSafe(True))
     likely = lookup(sieved.where("_likely"), table.hint("shuffle_hash"), keys, "left")
     others = sieved.where("NOT _likely").select(*rows.columns, *[F.lit(None).cast(field.dataType) for field in added])
     return likely.select(*rows.columns, *added.names), others.toDF(*rows.columns, *added.names)

@@ -8,7 +8,7 @@ them and empties the log.
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linernotes import filesystem
@@ -46,8 +46,11 @@ class KeyedTable:
         """The rows that hold now. A small log is broadcast as it is; a large one is sent as a filter."""
         return self._current(lambda shuffled: shuffled)
 
-    def _current(self, keep: Callable[[DataFrame], DataFrame]) -> DataFrame:
-        """The rows that hold now. Those that have been shuffled to meet a large log pass through `keep`."""
+    def _current(self, keep: Callable[[DataFrame], DataFrame], sure_to_hold: Column | None = None) -> DataFrame:
+        """The rows that hold now. Those that have been shuffled to meet a large log pass through `keep`.
+
+        Rows that are `sure_to_hold` are spared that shuffle.
+        """
         stored, is_older = self.stored_rows(), F.coalesce("revision", F.lit(0)) < F.coalesce("by", F.lit(0))
         if self.is_settled:
             return stored.drop("revision")
@@ -55,8 +58,11 @@ class KeyedTable:
         if self._bytes(self.log) <= _LARGE_LOG_BYTES:
             outdated = (F.col(self.key) == F.col("replaced")) & is_older
             return stored.join(F.broadcast(logged.toDF("replaced", "by")), outdated, "left_anti").drop("revision")
-        latest = logged.groupBy(self.key).agg(F.max("revision").alias("by"))
-        parts = annotated_parts(stored, latest, logged.count(), self.key)
+        latest = logged.toDF(self.key, "by")
+        # One revision logs each key once, so only a log of several needs a shuffle to find a key's last.
+        if self.revision > self.store.mark(f"{self.name}/settled") + 1:
+            latest = latest.groupBy(self.key).agg(F.max("by").alias("by"))
+        parts = annotated_parts(stored, latest, logged.count(), self.key, exempt=sure_to_hold)
         shuffled, others = (part.where(~is_older).drop("revision", "by") for part in parts)
         return keep(shuffled).union(others)
 
@@ -96,8 +102,10 @@ class KeyedTable:
         """The update that leaves the same rows in one folder, and no outdated ones."""
         if self.is_settled:
             return Update()
+        # The newest rows all have their keys in the log, but nothing can have replaced them yet.
+        is_newest = F.col("revision") == self.revision
         # The join is finished first. Merged into a few partitions, all of it would fall to one of the writing tasks.
-        rows = self.store.in_large_files(self._current(scratch_table), self.store.folders(self.name))
+        rows = self.store.in_large_files(self._current(scratch_table, is_newest), self.store.folders(self.name))
         return Update({self.name: rows, self.log: None}, marks={f"{self.name}/settled": self.revision})
 
     def settle_if_due(self) -> None:

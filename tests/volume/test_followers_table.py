@@ -1,9 +1,11 @@
 from linernotes.changes import followers_table, merge
+from linernotes.operators import sieve
 from linernotes.plans.export import Export
 from linernotes.plans.load import load
 from linernotes.sinks import keyed
 from linernotes.sinks.warehouse import scratch_warehouse
 from tests.cluster import rows_shuffled_with, stored_steps
+from tests.compare import tuples
 from tests.records import artist, frame, message, track
 
 
@@ -19,3 +21,23 @@ def test_a_refresh_of_most_tracks_does_not_join_them_in_the_writing_task(spark,
     assert warehouse.track_followers.is_settled
     assert [row.Followers for row in followers_table.read(warehouse).collect()] == [7] * 50
     assert rows_shuffled_with(steps[-1], "TrackName") == 0
+
+
+def test_a_refresh_of_many_tracks_shuffles_their_links_only_to_meet_the_artists(spark, monkeypatch):
+    ids = sorted(f"t{number}" for number in range(50))
+    tracks = frame(spark, "raw_tracks", [track("other", "guest"), *[track(name, "star", "guest") for name in ids]])
+    artists = frame(spark, "raw_artists", [artist("star"), artist("guest", followers="1")])
+    warehouse = load(Export(tracks, artists), scratch_warehouse(spark))
+    followers_table.rebuild(warehouse)
+    feed = frame(spark, "artist_feed", [message(1, 0, artist("star", followers="7"))])
+    warehouse.apply(merge.artist_changes(warehouse, feed))
+    monkeypatch.setattr(sieve, "MAX_BROADCAST_ROWS", 10)
+    # Without a filter, the link of the untouched track gets through as well.
+    monkeypatch.setattr(sieve, "MAX_SIEVED_KEYS", 10)
+    with stored_steps(spark) as steps:
+        difference = followers_table.refresh(warehouse).select("TrackId", "action", "Followers")
+    assert tuples(difference) == [(name, *change) for name in ids for change in [("added", 8), ("removed", 101)]]
+    stored = followers_table.read(warehouse).select("TrackId", "Followers")
+    assert tuples(stored) == [("other", 1), *[(name, 8) for name in ids]]
+    recomputed = next(step for step in steps if "Followers" in step.columns)
+    assert 100 <= rows_shuffled_with(recomputed, "ArtistId") < 110

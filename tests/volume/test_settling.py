@@ -2,7 +2,7 @@ import pytest
 
 from linernotes.sinks import keyed
 from linernotes.sinks.store import scratch_store
-from tests.cluster import rows_shuffled_with
+from tests.cluster import rows_shuffled_with, stored_steps
 
 
 @pytest.mark.parametrize("large_log_bytes", [0, 1 << 20])
@@ -16,3 +16,33 @@ def test_the_few_tasks_that_rewrite_a_table_read_no_shuffle(spark, monkeypatch,
     rewritten = table.settling().replace["Numbers"]
     assert sorted(row.value for row in rewritten.collect()) == [*range(-399, 1), *range(500, 1000)]
     assert rows_shuffled_with(rewritten, "value") == 0
+
+
+def numbers(spark, count, value):
+    return spark.range(count).selectExpr("string(id) AS name", f"{value}L AS value")
+
+
+@pytest.fixture
+def replaced_once(spark, monkeypatch):
+    monkeypatch.setattr(keyed, "_LARGE_LOG_BYTES", 0)
+    table = keyed.KeyedTable(scratch_store(spark), "Numbers", "name string, value bigint", "name")
+    table.store.apply(table.replacing_all(numbers(spark, 100, 0)))
+    table.store.apply(table.replacing(numbers(spark, 100, 1), numbers(spark, 90, 1)))
+    return table
+
+
+def test_a_single_change_shuffles_only_the_rows_that_it_replaces(spark, replaced_once):
+    with stored_steps(spark) as steps:
+        rows = replaced_once.settling().replace["Numbers"]
+    assert [row.value for row in rows.collect()] == [1] * 90
+    assert rows_shuffled_with(steps[0], "value") == 100
+    assert rows_shuffled_with(steps[0], "name") == 100 + 100
+
+
+def test_a_later_change_outdates_rows_of_an_earlier_one_and_its_own_are_not_shuffled(spark, replaced_once):
+    replaced_once.store.apply(replaced_once.replacing(numbers(spark, 50, 2), numbers(spark, 30, 2)))
+    with stored_steps(spark) as steps:
+        rows = replaced_once.settling().replace["Numbers"]
+    expected = [(number, 2) for number in range(30)] + [(number, 1) for number in range(50, 90)]
+    assert sorted((int(row.name), row.value) for row in rows.collect()) == expected
+    assert rows_shuffled_with(steps[0], "value") == 100 + 90
